@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flyby.functions.literals import array_of
+from flyby.operators.joins import null_safe_join
 from flyby.operators.ranges import MAX_RANGES, RANGE, KeyRanges
 
 
@@ -26,7 +27,7 @@ def number_chosen_rows(chosen: DataFrame, rows: DataFrame, order: Sequence[str],
     """Give a few of ``rows`` the numbers that :func:`number_rows` would, by counting instead of sorting."""
     ranges = KeyRanges.at(chosen, order, MAX_RANGES + 1)
     if len(ranges.splits) > MAX_RANGES:
-        return chosen.join(number_rows(rows.select(*order), order, name), list(order))
+        return null_safe_join(chosen, number_rows(rows.select(*order), order, name), order)
     rows_before = _rows_before(ranges.assign(rows.select(*order)), ranges)
     return ranges.assign(chosen).withColumn(name, rows_before[F.col(RANGE) + 1]).drop(RANGE)
 

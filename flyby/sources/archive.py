@@ -5,7 +5,6 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from flyby.sources.payloads import FEED, STRICT_JSON
 
@@ -26,5 +25,5 @@ def write_archive(responses: DataFrame, path: str) -> None:
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """One row per archived payload, parsed into the column ``feed``. A damaged file fails the job."""
-    reader = spark.read.schema(StructType.fromDDL(FEED)).options(**STRICT_JSON, multiLine=True, mode="FAILFAST")
+    reader = spark.read.schema(FEED).options(**STRICT_JSON, multiLine=True, mode="FAILFAST")
     return reader.json(path).select(F.struct("*").alias("feed"))

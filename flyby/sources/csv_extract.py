@@ -9,6 +9,7 @@ DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,
@@ -26,5 +27,6 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what :func:`write_csv` wrote."""
-    # Spark reads both an empty field and the text of nullValue as null. Text that never occurs keeps "" from being null.
-    return spark.read.schema(schema).options(**DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex).csv(path)
+    # An empty field is always null, and so is the text of nullValue. By default that is "", which must stay text.
+    reader = spark.read.schema(schema).options(**DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
+    return reader.csv(path)

@@ -31,7 +31,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = folder
+        self.folder = folder
         self._known = 0
 
     def last_number(self) -> int:
@@ -66,4 +66,4 @@ class Journal:
             raise FileExistsError(f"another writer has added {self._path(number)}")
 
     def _path(self, number: int) -> str:
-        return f"{self._folder}/{number:08d}.json"
+        return f"{self.folder}/{number:08d}.json"

@@ -24,34 +24,33 @@ _OBJECT = f"""struct<
     close_approach_data: array<{_APPROACH}>>"""
 
 # All that staging reads, and the much cheaper outline that is enough for counting days and objects.
-FEED = f"struct<near_earth_objects: map<string, array<{_OBJECT}>>>"
-OUTLINE = "struct<element_count: variant, near_earth_objects: map<string, array<struct<id: string>>>>"
+FEED = f"near_earth_objects map<string, array<{_OBJECT}>>"
+OUTLINE = "element_count variant, near_earth_objects map<string, array<struct<id: string>>>"
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def with_feed(responses: DataFrame, shape: str = FEED) -> DataFrame:
+def with_feed(responses: DataFrame, fields: str = FEED) -> DataFrame:
     """Add ``feed``: the parsed payload if the status is 200 and it is one well-formed JSON object, otherwise null.
 
-    Spark's parser stops after the first value and would accept anything behind it. So the payload is parsed inside
-    an envelope, whose closing seal is only reached if the payload is a complete value with nothing after it.
+    Spark's parser stops after the first value and would accept anything behind it. So the payload is parsed as the
+    middle of a list, between two seals that it cannot forge. Only one complete value leaves both in their places.
     """
-    seal = F.xxhash64("payload")
-    text = F.concat(F.lit('{"items":[{"body":['), "payload", F.lit('],"seal":'), seal.cast("string"), F.lit("}]}"))
+    seal = F.xxhash64("payload").cast("string")
+    text = F.concat(F.lit('{"items":[{"_seal":"'), seal, F.lit('"},'), "payload", F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
     envelope = F.from_json(
         F.when(F.col("http_status") == HTTP_OK, text),
-        f"items array<struct<body: array<{shape}>, seal: bigint>>, error string",
+        f"items array<struct<_seal string, {fields}>>, error string",
         {**STRICT_JSON, "columnNameOfCorruptRecord": "error"},
     )
-    item = F.get("_envelope.items", 0)
+    opening, body, closing = (F.get("_envelope.items", position) for position in range(3))
     intact = (
         F.col("_envelope.error").isNull()
-        & (F.array_size("_envelope.items") == 1)
-        & (F.array_size(item["body"]) == 1)
-        & (item["seal"] == seal)
+        & (F.array_size("_envelope.items") == 3)
+        & (opening["_seal"] == seal)
+        & (closing["_seal"] == seal)
     )
-    feed = F.when(intact, F.get(item["body"], 0))
-    return responses.withColumn("_envelope", envelope).withColumn("feed", feed).drop("_envelope")
+    return responses.withColumn("_envelope", envelope).withColumn("feed", F.when(intact, body)).drop("_envelope")
 
 
 def total_size(lists: Column) -> Column:

@@ -76,7 +76,8 @@ class StoredTable:
         """The name of the partition that a row belongs to."""
         if self.partition_by is None:
             return F.lit(_WHOLE_TABLE)
-        return F.coalesce(F.expr(self.partition_by).cast("string"), F.lit("null"))
+        value = f"CAST({self.partition_by} AS string)"
+        return F.expr(f"decode({value}, NULL, '(null)', '', '(empty)', {value})")
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that these rows belong to."""

@@ -138,7 +138,9 @@ def add_file(data_dir: Path, table: str, rows) -> None:
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     name = f"part-{len(list(folder.iterdir())):03d}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), SCHEMAS[table]), folder / name)
+    # Hidden until it is complete, because a running stream may be watching the folder.
+    pq.write_table(pa.Table.from_pylist(list(rows), SCHEMAS[table]), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
 
 
 def data_set(data_dir: Path, **tables) -> str:

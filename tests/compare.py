@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tests.builders import SCHEMAS
@@ -50,6 +51,10 @@ def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(statement)
 
 
+def read_rows(data_dir: str, table: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     expected = run_sql(data_dir, statement)
     assert result.columns == expected.columns

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from flyby.session import start_session
+from tests.awkward import write_awkward_tables
+from tests.builders import data_set
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +36,22 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return data_set(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def data_dir(request) -> str:
+    """Each of the three data sets in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def configure(spark):
     """Sets Spark options until the end of the test."""

@@ -24,8 +24,6 @@ from flyby.queries import (
     warehouse,
     warehouse_sql,
 )
-from tests.awkward import write_awkward_tables
-from tests.builders import data_set
 from tests.compare import assert_matches_sql
 
 STATEMENTS = {
@@ -93,14 +91,6 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def data_dir(request, tmp_path_factory) -> str:
-    if request.param == "sample":
-        return request.getfixturevalue("sample_dir")
-    folder = tmp_path_factory.mktemp(request.param)
-    return write_awkward_tables(folder) if request.param == "awkward" else data_set(folder)
-
-
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_matches_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
