@@ -1,18 +1,20 @@
 """Turning delivered text into numbers and dates. Bad text gives null and never fails a job."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's own casts accept more than these, such as '1d', '0x1p3', 'NaN' and '2024-3-1T'.
-DECIMAL_NUMBER = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+# Spark's casts decide what is valid, but would also accept forms such as '1d', '0x1p3', 'NaN' and '2024-3-1T'.
+DECIMAL_CHARACTERS = r"^[-+.0123456789eE ]+\z"
 ISO_DAY = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number, with optional sign, exponent and outer spaces; otherwise null."""
-    number = F.when(text.rlike(DECIMAL_NUMBER), text).cast("double")
-    # The remainder by infinity keeps a finite number and makes NaN of an overflow, while reading the text only once.
-    return F.nanvl(number % float("inf"), F.lit(None))
+    number = F.when(text.rlike(DECIMAL_CHARACTERS), text).try_cast("double")
+    # An exponent that overflows gives infinity. Unlike a condition on the number, nullif parses the text only once.
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_day(text: Column) -> Column:

@@ -16,7 +16,7 @@ from flyby.functions.literals import json_array
 
 RANGE = "_range"
 
-ROWS_PER_RANGE = 1_000_000
+ROWS_PER_RANGE = 50_000
 RANGES_PER_CORE = 4
 MAX_RANGES = 32_768
 SAMPLES_PER_RANGE = 16

@@ -25,5 +25,6 @@ def write_archive(responses: DataFrame, path: str) -> None:
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """One row per archived payload, parsed into the column ``feed``. A damaged file fails the job."""
-    reader = spark.read.schema(FEED).options(**STRICT_JSON, multiLine=True, mode="FAILFAST")
+    # Without a stated encoding, Spark goes back to the file for every bare number that it reads as text.
+    reader = spark.read.schema(FEED).options(**STRICT_JSON, multiLine=True, encoding="UTF-8", mode="FAILFAST")
     return reader.json(path).select(F.struct("*").alias("feed"))
