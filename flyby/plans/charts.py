@@ -2,6 +2,7 @@
 
 import logging
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from flyby.plans import marts, risk, star
 from flyby.plans.warehouse import MART_DAILY, MART_RANKING, MART_RISK, MART_SIZE_BANDS, MART_SIZE_BINS, Warehouse
 from flyby.schemas import HAZARD, MISS_KM, SIZE, SPEED
 from flyby.session import run_together
+from flyby.sources.editions import current_edition, new_edition
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +78,7 @@ def scatter_sample(approaches: DataFrame, per_class: int = POINTS_PER_CLASS, see
     return sample_per_class(points, HAZARD, per_class, ["record_id"], seed)
 
 
-def write_figures(warehouse: Warehouse, folder: str) -> dict[str, list[str]]:
+def write_figures(warehouse: Warehouse, folder: str) -> dict[str, Any]:
     """Replace the figures' data in ``folder``, one Parquet table each, from the aggregate and risk marts."""
     leaderboard = risk.places(warehouse.table(MART_RANKING).read(), risk.LEADERBOARD_LENGTH, ["approach_id"])
     figures = {
@@ -84,11 +86,11 @@ def write_figures(warehouse: Warehouse, folder: str) -> dict[str, list[str]]:
         "scatter_points": scatter_points(warehouse.table(MART_RISK).read()),
         "risk_leaderboard": leaderboard.select(*risk.LEADERBOARD_COLUMNS),
     }
-    writes = (partial(rows.write.parquet, f"{folder}/{name}", mode="overwrite") for name, rows in figures.items())
-    run_together(warehouse.spark, writes)
-    log.info("wrote the figures' data to %s", folder)
-    return {"figures": list(figures)}
+    with new_edition(warehouse.spark, folder) as path:
+        run_together(warehouse.spark, (partial(rows.write.parquet, f"{path}/{name}") for name, rows in figures.items()))
+    log.info("wrote the figures' data to %s", path)
+    return {"figures": list(figures), "path": path}
 
 
 def read_figure(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}")
+    return spark.read.parquet(f"{current_edition(spark, folder)}/{name}")

@@ -1,10 +1,8 @@
-"""The export for reporting tools: plain Parquet and CSV folders, and a manifest that lists them.
-
-The folders are ``parquet/<table>``, ``csv/<table>`` and ``manifest``.
-"""
+"""The export for reporting tools. An edition has the folders ``parquet/<table>``, ``csv/<table>`` and ``manifest``."""
 
 import logging
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,45 +11,36 @@ from flyby.plans.warehouse import Warehouse
 from flyby.session import run_together
 from flyby.settings import DEFAULTS
 from flyby.sources.csv_extract import write_csv
-from flyby.sources.files import exists
+from flyby.sources.editions import current_edition, new_edition
 
 log = logging.getLogger(__name__)
 
 MANIFEST_SCHEMA = "table_name string, row_count bigint, column_names array<string>, formats array<string>"
 
 
-def export_tables(warehouse: Warehouse, folder: str, csv_row_limit: int = DEFAULTS.csv_row_limit) -> dict[str, int]:
-    """Export every finished table, replacing an earlier export of it. Tables above the limit get no CSV.
-
-    The manifest is written last. While an earlier export is being replaced, it lists no tables.
-    """
+def export_tables(warehouse: Warehouse, folder: str, csv_row_limit: int = DEFAULTS.csv_row_limit) -> dict[str, Any]:
+    """Replace the export in ``folder`` with one of every finished table. Tables above the limit get no CSV."""
     spark = warehouse.spark
-    if exists(spark, f"{folder}/manifest"):
-        _write_manifest(spark, folder, [])
-    exports = (partial(_export_table, warehouse, name, folder, csv_row_limit) for name in warehouse.names())
-    entries = run_together(spark, exports)
-    _write_manifest(spark, folder, entries)
-    log.info("exported %d tables to %s", len(entries), folder)
-    return {"tables": len(entries)}
+    with new_edition(spark, folder) as path:
+        exports = (partial(_export_table, warehouse, name, path, csv_row_limit) for name in warehouse.names())
+        entries = run_together(spark, exports)
+        small_table(spark, entries, MANIFEST_SCHEMA).coalesce(1).write.json(f"{path}/manifest")
+    log.info("exported %d tables to %s", len(entries), path)
+    return {"tables": len(entries), "path": path}
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(MANIFEST_SCHEMA).json(f"{folder}/manifest")
+    """The current export's tables, in name order."""
+    return spark.read.schema(MANIFEST_SCHEMA).json(f"{current_edition(spark, folder)}/manifest")
 
 
-def _export_table(warehouse: Warehouse, name: str, folder: str, csv_row_limit: int) -> tuple:
+def _export_table(warehouse: Warehouse, name: str, path: str, csv_row_limit: int) -> tuple:
+    """Write one table and return its row of the manifest."""
     rows = warehouse.read(name)
     observed, row_count = counted(rows)
-    observed.write.parquet(f"{folder}/parquet/{name}", mode="overwrite")
-    csv_path = f"{folder}/csv/{name}"
+    observed.write.parquet(f"{path}/parquet/{name}")
+    formats = ["parquet"]
     if row_count() <= csv_row_limit:
-        write_csv(rows, csv_path, mode="overwrite")
-        return name, row_count(), rows.columns, ["parquet", "csv"]
-    if exists(warehouse.spark, csv_path):
-        # The table has outgrown CSV. A tool that still reads the extract must not be served its old rows.
-        write_csv(rows.limit(0), csv_path, mode="overwrite")
-    return name, row_count(), rows.columns, ["parquet"]
-
-
-def _write_manifest(spark: SparkSession, folder: str, entries: list[tuple]) -> None:
-    small_table(spark, entries, MANIFEST_SCHEMA).coalesce(1).write.json(f"{folder}/manifest", mode="overwrite")
+        write_csv(rows, f"{path}/csv/{name}")
+        formats.append("csv")
+    return name, row_count(), rows.columns, formats

@@ -18,6 +18,7 @@ from flyby.operators.validation import (
     with_failures,
 )
 from flyby.schemas import DAY, HAZARD, KEY_MEASURES, MAGNITUDE, MISS_KM, MISS_LUNAR, SENTRY, SIZE, SPEED
+from flyby.sources.editions import current_edition, new_edition
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +45,6 @@ REPORT_SCHEMA = """
         range_failures: bigint, passed: boolean>>,
     measures array<struct<column_name: string, null_count: bigint, null_rate: double, min_value: double,
         max_value: double>>"""
-_REPORT_NAME = "approaches_quality"
 
 
 def measure_profiles() -> Column:
@@ -84,12 +84,13 @@ def report(approaches: DataFrame) -> DataFrame:
 
 def write_report(approaches: DataFrame, folder: str) -> dict[str, Any]:
     """Replace the JSON report in ``folder`` and return its headline. A failed contract is reported, not raised."""
-    report(approaches).write.mode("overwrite").json(f"{folder}/{_REPORT_NAME}", ignoreNullFields=False)
+    with new_edition(approaches.sparkSession, folder) as path:
+        report(approaches).write.json(path, ignoreNullFields=False)
     [stored] = read_report(approaches.sparkSession, folder).select("status", "row_count", "checks").collect()
-    headline = {"status": stored.status, "row_count": stored.row_count, "failures": dict(stored.checks)}
+    headline = {"status": stored.status, "row_count": stored.row_count, "failures": dict(stored.checks), "path": path}
     log.info("data quality: %(status)s over %(row_count)d rows, failures by check: %(failures)s", headline)
     return headline
 
 
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(REPORT_SCHEMA).json(f"{folder}/{_REPORT_NAME}")
+    return spark.read.schema(REPORT_SCHEMA).json(current_edition(spark, folder))

@@ -5,15 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from flyby.plans import anomalies, features
 from flyby.plans.warehouse import MART_ANOMALIES
 from flyby.queries.warehouse import scratch_warehouse
+from flyby.settings import DEFAULTS
 from flyby.sources import inputs
 from flyby.sources.scratch import scratch_folder
 from flyby.sources.table import StoredTable
 
 
-def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_anomalies(spark: SparkSession, data_dir: str, contamination: float = DEFAULTS.contamination) -> DataFrame:
     """Publish the approaches that the forest or a physical rule flags, and return them."""
     warehouse = scratch_warehouse(inputs.staged_approaches(spark, data_dir))
-    anomalies.publish(warehouse)
+    anomalies.publish(warehouse, contamination)
     return warehouse.read(MART_ANOMALIES)
 
 

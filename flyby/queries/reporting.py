@@ -8,6 +8,7 @@ from flyby.plans import anomalies, charts, export, marts, measures, report, risk
 from flyby.plans.warehouse import FACT, build_marts
 from flyby.queries.warehouse import scratch_warehouse
 from flyby.session import run_together
+from flyby.settings import DEFAULTS
 from flyby.sources import inputs
 from flyby.sources.csv_extract import read_csv, write_csv
 from flyby.sources.scratch import materialize, scratch_folder
@@ -72,13 +73,13 @@ def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.scatter_sample(inputs.staged_approaches(spark, data_dir))
 
 
-def export_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_tables(spark: SparkSession, data_dir: str, csv_row_limit: int = DEFAULTS.csv_row_limit) -> DataFrame:
     """Build the warehouse with its risk and statistics marts, export every table, and return the manifest."""
     warehouse = scratch_warehouse(inputs.staged_approaches(spark, data_dir))
     jobs = [build_marts, risk.publish, partial(stats.publish, warehouse.read(FACT))]
     run_together(spark, (partial(job, warehouse) for job in jobs))
     folder = scratch_folder(spark, "export")
-    export.export_tables(warehouse, folder)
+    export.export_tables(warehouse, folder, csv_row_limit)
     return export.read_manifest(spark, folder)
 
 

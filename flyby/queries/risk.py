@@ -1,17 +1,20 @@
 """Risk scores and the rankings made from them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flyby.plans import risk
 from flyby.plans.warehouse import MART_RISK
 from flyby.queries.warehouse import scratch_warehouse
+from flyby.settings import DEFAULTS, RiskWeights
 from flyby.sources import inputs
 
 
-def score_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_risk(spark: SparkSession, data_dir: str, weights: RiskWeights = DEFAULTS.weights) -> DataFrame:
     """Publish the risk mart and the ranking from the star schema, and return the mart."""
     warehouse = scratch_warehouse(inputs.staged_approaches(spark, data_dir))
-    risk.publish(warehouse)
+    risk.publish(warehouse, weights)
     return warehouse.read(MART_RISK)
 
 
@@ -30,9 +33,9 @@ def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.summary(risk.score(inputs.staged_approaches(spark, data_dir)))
 
 
-def risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_bands(spark: SparkSession, data_dir: str, cuts: Sequence[float] = risk.BAND_CUTS) -> DataFrame:
     """The risk band of every scored approach."""
-    banded = risk.with_bands(risk.score(inputs.staged_approaches(spark, data_dir)))
+    banded = risk.with_bands(risk.score(inputs.staged_approaches(spark, data_dir)), cuts)
     return banded.select("record_id", "risk_score", "band_order", "risk_band")
 
 

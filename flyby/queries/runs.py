@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flyby.operators.frames import small_table
 from flyby.plans.warehouse import MART_MONTHLY
+from flyby.settings import DEFAULTS, Settings
 from flyby.sources import inputs
 from flyby.sources.feed import LoggedFeed
 from flyby.sources.scratch import scratch_folder
@@ -23,10 +24,10 @@ _SUMMARY = {
 }
 
 
-def run_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_all(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run every stage from ingestion to export, and summarize the run in one row."""
     source = LoggedFeed(inputs.feed_responses(spark, data_dir))
-    reports = Workflow(spark, scratch_folder(spark, "run"), source=source).run()
+    reports = Workflow(spark, scratch_folder(spark, "run"), settings, source).run()
     return small_table(spark, [[reports[step][entry] for step, entry in _SUMMARY.values()]], ", ".join(_SUMMARY))
 
 

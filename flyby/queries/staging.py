@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flyby.plans import cleaning, staging
 from flyby.schemas import APPROACH_COLUMNS
+from flyby.settings import DEFAULTS, Settings
 from flyby.sources import inputs
 from flyby.sources.scratch import scratch_folder
 from flyby.sources.table import StoredTable
@@ -32,9 +33,9 @@ def parse_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.type_fields(inputs.raw_approaches(spark, data_dir)).select("row_seq", *APPROACH_COLUMNS)
 
 
-def clean_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivery's complete, near and in-window approaches, each once."""
-    return cleaning.clean(parse_raw_fields(spark, data_dir), ["row_seq"])
+def clean_approaches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The delivery's complete approaches within the settings' window and distance cap, each once."""
+    return cleaning.clean(parse_raw_fields(spark, data_dir), ["row_seq"], settings)
 
 
 def dedupe_first(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,9 @@ DIALECT = {
 ROWS_PER_FILE = 500_000
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a folder of CSV files. Null is an empty field and empty text is ``""``."""
-    rows.write.mode(mode).options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a new folder of CSV files. Null is an empty field and empty text is ``""``."""
+    rows.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

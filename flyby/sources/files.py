@@ -26,6 +26,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 class Journal:
     """A folder of JSON entries numbered from 1. An entry appears whole or not at all, and never changes."""
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flyby.schemas import APPROACH_SCHEMA
 from flyby.settings import DEFAULTS, Settings
+from flyby.sources.files import size_of
 
 RESPONSE_SCHEMA = (
     "response_id bigint, feed_id bigint, start_date date, end_date date, fetched_at timestamp_ntz, "
@@ -20,6 +21,7 @@ SCHEMAS = {
     ),
 }
 MAX_PROFILES = 10_000
+UNSPLIT_BYTES = 32 * 2**20
 
 
 def as_delivered(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -43,11 +45,12 @@ def as_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: i
 def feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per request to a feed, with the answer's status and payload.
 
-    Payloads compress well and are slow to parse, so a table with fewer splits than there are cores is spread out.
+    Payloads compress well and are slow to parse, so a table too small for Spark to split is spread over the cores.
     """
     responses = _declared(spark, data_dir, "feed_responses")
-    cores = spark.sparkContext.defaultParallelism
-    return responses if responses.rdd.getNumPartitions() >= cores else responses.repartition(cores, "response_id")
+    if size_of(spark, f"{data_dir}/feed_responses.parquet") > UNSPLIT_BYTES:
+        return responses
+    return responses.repartition(spark.sparkContext.defaultParallelism, "response_id")
 
 
 def raw_approaches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,9 +23,11 @@ _OBJECT = f"""struct<
     is_sentry_object: string,
     close_approach_data: array<{_APPROACH}>>"""
 
-# All that staging reads, and the much cheaper outline that is enough for counting days and objects.
+# All that staging reads, and the cheaper outline of its lists, which is enough for checking and counting.
 FEED = f"near_earth_objects map<string, array<{_OBJECT}>>"
-OUTLINE = "element_count variant, near_earth_objects map<string, array<struct<id: string>>>"
+OUTLINE = """
+    element_count variant,
+    near_earth_objects map<string, array<struct<close_approach_data: array<struct<orbiting_body: string>>>>>"""
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -37,20 +39,20 @@ def with_feed(responses: DataFrame, fields: str = FEED) -> DataFrame:
     middle of a list, between two seals that it cannot forge. Only one complete value leaves both in their places.
     """
     seal = F.xxhash64("payload").cast("string")
-    text = F.concat(F.lit('{"items":[{"_seal":"'), seal, F.lit('"},'), "payload", F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
-    envelope = F.from_json(
-        F.when(F.col("http_status") == HTTP_OK, text),
-        f"items array<struct<_seal string, {fields}>>, error string",
-        {**STRICT_JSON, "columnNameOfCorruptRecord": "error"},
-    )
+    seal_item = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
+    text = F.concat(F.lit('{"items":['), F.concat_ws(",", seal_item, "payload", seal_item), F.lit("]}"))
+
+    def parse(item_fields: str) -> Column:
+        schema = f"items array<struct<{item_fields}>>, error string"
+        options = {**STRICT_JSON, "columnNameOfCorruptRecord": "error"}
+        return F.from_json(F.when(F.col("http_status") == HTTP_OK, text), schema, options)
+
     opening, body, closing = (F.get("_envelope.items", position) for position in range(3))
-    intact = (
-        F.col("_envelope.error").isNull()
-        & (F.array_size("_envelope.items") == 3)
-        & (opening["_seal"] == seal)
-        & (closing["_seal"] == seal)
-    )
-    return responses.withColumn("_envelope", envelope).withColumn("feed", F.when(intact, body)).drop("_envelope")
+    sealed = (F.array_size("_envelope.items") == 3) & (opening["_seal"] == seal) & (closing["_seal"] == seal)
+    # A value of the wrong type counts as an error too, but only leaves its field null. A look at the syntax tells.
+    well_formed = F.isnull("_envelope.error") | F.isnull(parse("_seal string")["error"])
+    parsed = responses.withColumn("_envelope", parse(f"_seal string, {fields}"))
+    return parsed.withColumn("feed", F.when(sealed.eqNullSafe(True) & well_formed, body)).drop("_envelope")
 
 
 def total_size(lists: Column) -> Column:

@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 from flyby.operators.frames import small_table
 from flyby.sources.files import Journal, list_names
 
+MAX_FOLDERS = 100
+
 _PARTITION = "part"
 _WHOLE_TABLE = "all"
 
@@ -97,13 +99,19 @@ class StoredTable:
         self.swap((), rows, **notes)
 
     def swap(self, partitions: Collection[str], rows: DataFrame, **notes: Any) -> None:
-        """Empty the given partitions and add the rows, in one step. The rows may be derived from this table."""
+        """Empty the given partitions and add the rows, in one step. The rows may be derived from this table.
+
+        A partition that many appends have scattered over small folders is gathered into one on the way.
+        """
         current = self.version()
         if current.schema is not None:
             self._check_layout(current)
             columns = StructType.fromJson(current.schema)
             rows = rows.selectExpr(*(f"CAST(`{c.name}` AS {c.dataType.simpleString()})" for c in columns))
-        self._commit(current, rows, partitions, notes)
+        scattered = {name for name, kept in current.folders.items() if len(kept) >= MAX_FOLDERS} - set(partitions)
+        if scattered:
+            rows = rows.unionByName(self.read(scattered))
+        self._commit(current, rows, {*partitions, *scattered}, notes)
 
     def unused_folders(self) -> list[str]:
         """Subfolders left by earlier versions and stopped jobs, for the storage's retention policy to remove."""

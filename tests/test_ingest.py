@@ -14,6 +14,7 @@ from flyby.plans import ingest
 from flyby.sources import feed
 from flyby.sources.archive import read_archive, write_archive
 from flyby.sources.feed import HttpFeed, LoggedFeed
+from flyby.sources.payloads import with_feed
 from tests.awkward import MALFORMED
 from tests.builders import frame, listed_object, payload, response
 from tests.compare import rows_of
@@ -142,6 +143,20 @@ def test_only_one_complete_json_object_is_a_good_payload(spark):
     assert [bodies[n] for n, state in rows_of(audited, "response_id", "state") if state != "malformed"] == []
 
 
+def test_damage_anywhere_in_a_payload_is_noticed(spark):
+    def is_json(text: str) -> bool:
+        try:
+            return json.loads(text) is not None
+        except ValueError:
+            return False
+
+    # Deliberately corrupted, one character at a time.
+    edits = (GOOD[:at] + junk + GOOD[at + cut :] for at in range(len(GOOD)) for junk in ["", *'{}[]",:x'] for cut in (0, 1))
+    bodies = [body for body in edits if not is_json(body)]
+    parsed = with_feed(frame(spark, "feed_responses", (response(n, body) for n, body in enumerate(bodies))))
+    assert rows_of(parsed.where("feed IS NOT NULL"), "payload") == []
+
+
 def test_an_archive_has_one_json_array_per_file(spark, tmp_path, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
     responses = frame(spark, "feed_responses", (response(n, GOOD) for n in range(5))).coalesce(1)

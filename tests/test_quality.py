@@ -1,5 +1,6 @@
 import json
 import math
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,8 +16,7 @@ def sound(spark):
 
 
 def stored_report(approaches, folder) -> dict:
-    quality.write_report(approaches, str(folder))
-    [path] = folder.glob("*/*.json")
+    [path] = Path(quality.write_report(approaches, str(folder))["path"]).glob("*.json")
     return json.loads(path.read_text())
 
 
@@ -32,7 +32,8 @@ def test_all_failures_are_counted_and_replace_the_earlier_report(spark, sound, t
     rows = [*(staged(n, size=-1.0) for n in range(5)), staged(5, neo_id=None, low=None, kmh=0.0, magnitude=41.0)]
     failures = {"not_nullable": 2, "greater_than(0)": 6, "greater_than_or_equal_to(0)": 0, "in_range(5, 40)": 1}
     headline = quality.write_report(frame(spark, "staged_approaches", rows), str(tmp_path))
-    assert headline == {"status": "fail", "row_count": 6, "failures": failures}
+    assert (headline["status"], headline["row_count"], headline["failures"]) == ("fail", 6, failures)
+    assert [report.status for report in quality.read_report(spark, str(tmp_path)).collect()] == ["fail"]
 
 
 def test_convertible_types_pass(sound, tmp_path):

@@ -2,7 +2,7 @@ from datetime import date
 
 from flyby import DateWindow, Settings
 from flyby.plans import cleaning, staging
-from flyby.schemas import APPROACH_COLUMNS, DAY
+from flyby.schemas import APPROACH_COLUMNS, DAY, MISS_LUNAR, SIZE
 from flyby.sources.table import StoredTable
 from tests.builders import frame, listed_object, payload, raw, response
 from tests.compare import rows_of
@@ -58,6 +58,13 @@ def test_staging_keeps_the_earliest_listing_and_accounts_for_the_rest(spark, tmp
     assert (tuple(view.columns), rows_of(view, "name")) == (APPROACH_COLUMNS, [("first in the text",)])
 
 
+def test_a_value_of_the_wrong_type_loses_only_itself(spark):
+    objects = [listed_object("A") | {"estimated_diameter": "unknown"}, listed_object("B") | {"close_approach_data": {}}]
+    responses = frame(spark, "feed_responses", [response(1, payload({"2024-01-01": [*objects, listed_object("C")]}))])
+    listed = rows_of(staging.listed_approaches(responses), "neo_id", SIZE, MISS_LUNAR)
+    assert listed == [("A", None, 10.0), ("B", 100.0, None), ("C", 100.0, 10.0)]
+
+
 def test_quarantine_keeps_rejected_rows_as_delivered(spark, tmp_path):
     delivery = frame(spark, "raw_approaches", [raw(1, kmh="12 km"), raw(2), raw(3, hazard=None), raw(4, lunar="201")])
     kept, rejects = staging.staged_table(spark, str(tmp_path / "kept")), StoredTable(spark, str(tmp_path / "rejects"))

@@ -59,6 +59,14 @@ def test_appending_keeps_all_rows_and_replacing_none(spark, table):
     assert len(table.unused_folders()) == 2
 
 
+def test_many_appends_do_not_pile_up_folders(spark, table, monkeypatch):
+    monkeypatch.setattr("flyby.sources.table.MAX_FOLDERS", 2)
+    for value in (7, 8, 9):
+        table.append(small_table(spark, [("a", value)], SCHEMA))
+        assert len(table.version().folders["a"]) <= 2
+    assert rows_of(table.read({"a"}), "value") == [(2,), (3,), (7,), (8,), (9,)]
+
+
 def test_a_failed_or_stopped_write_leaves_the_table_whole(spark, table):
     with pytest.raises(Exception, match="bad row"):
         table.replace(table.read().withColumn("value", F.when(F.col("value") < 4, 1).otherwise(F.raise_error("bad row"))))

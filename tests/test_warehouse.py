@@ -1,6 +1,7 @@
 """A warehouse of four approaches whose every table can be worked out by hand."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,7 @@ from flyby.plans import charts, export, risk
 from flyby.plans import warehouse as tables
 from flyby.plans.warehouse import Warehouse, build_marts, build_star
 from flyby.sources.csv_extract import read_csv
+from flyby.sources.editions import current_edition
 from tests.builders import frame, staged
 from tests.compare import rows_of
 from tests.faults import stop_at_commit
@@ -90,14 +92,20 @@ def test_an_export_reads_back_and_replaces_the_earlier_one(spark, warehouse, tmp
     with stop_at_commit(warehouse.table("unfinished").path):
         warehouse.replace("unfinished", spark.range(1))
     export.export_tables(warehouse, str(tmp_path))
-    assert export.export_tables(warehouse, str(tmp_path), csv_row_limit=3) == {"tables": 9}
+    path = export.export_tables(warehouse, str(tmp_path), csv_row_limit=3)["path"]
+    with stop_at_commit(str(tmp_path)):
+        export.export_tables(warehouse, str(tmp_path), csv_row_limit=0)
+    assert current_edition(spark, str(tmp_path)) == path
 
     manifest = export.read_manifest(spark, str(tmp_path)).collect()
-    assert [entry.table_name for entry in manifest] == sorted(warehouse.names())
+    assert [entry.table_name for entry in manifest] == sorted(warehouse.names()) and len(manifest) == 9
     for name, row_count, column_names, formats in manifest:
         table = warehouse.read(name)
         rows = rows_of(table)
         assert (row_count, column_names) == (len(rows), table.columns)
-        assert formats == (["parquet", "csv"] if len(rows) <= 3 else ["parquet"])
-        assert rows_of(spark.read.parquet(f"{tmp_path}/parquet/{name}")) == rows
-        assert rows_of(read_csv(spark, f"{tmp_path}/csv/{name}", table.schema)) == (rows if "csv" in formats else [])
+        assert rows_of(spark.read.parquet(f"{path}/parquet/{name}")) == rows
+        if len(rows) <= 3:
+            assert formats == ["parquet", "csv"]
+            assert rows_of(read_csv(spark, f"{path}/csv/{name}", table.schema)) == rows
+        else:
+            assert formats == ["parquet"] and not Path(path, "csv", name).exists()

@@ -114,7 +114,8 @@ def test_the_command_line_runs_with_the_settings_given(spark, tmp_path, capsys):
     assert reports["stage"]["beyond_cap"] == 1
     assert reports["quality"]["status"] == "fail"
     assert reports["risk"] == {"scored": 3, "max_risk": 175.0}
-    assert Path(folder, "export/csv", FACT).exists() and not Path(folder, "export/csv/dim_date").exists()
+    extracts = Path(reports["export"]["path"], "csv")
+    assert (extracts / FACT).exists() and not (extracts / "dim_date").exists()
 
     main(["resume", folder, "--settings", str(settings)])
     assert json.loads(capsys.readouterr().out) == reports
