@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flyby.functions.numeric import percent
-from flyby.operators.frames import small_table
+from flyby.operators.dedupe import first_per_key
+from flyby.operators.frames import as_rows, small_table
 from flyby.operators.isolation_forest import NODE_SCHEMA, forest_score, grow_forest
 from flyby.operators.quantiles import exact_quantiles
 from flyby.operators.ranges import KeyRanges
@@ -152,6 +153,29 @@ def summary(examined: DataFrame) -> DataFrame:
     )
 
 
+def outlier_causes(approaches: DataFrame, contamination: float = DEFAULTS.contamination) -> DataFrame:
+    """A reason for each of the forest's outliers, many of which fire no rule.
+
+    The outlier is scored again with one feature at a time set to its mean. Its ``cause`` is the feature without which
+    it looks most ordinary; ``z_score`` tells in which direction that is off.
+    """
+    model = AnomalyModel.fit(approaches)
+    scores = model.stored_scores(standardize(approaches, model.scaler), ["record_id", *Z_SCORES])
+    variants = as_rows(
+        {
+            "cause": F.lit(cause),
+            "z_score": F.col(reset),
+            **{name: F.lit(0.0) if name == reset else F.col(name) for name in Z_SCORES},
+        }
+        for cause, reset in zip(features(), Z_SCORES, strict=True)
+    )
+    outliers = scores.where(model.calibrated(scores, contamination).is_outlier())
+    rescored = outliers.select("record_id", "anomaly_score", variants).withColumn(
+        "score_without_cause", forest_score(model.nodes, {name: F.col(name) for name in Z_SCORES})
+    )
+    return first_per_key(rescored.drop(*Z_SCORES), ["record_id"], ["score_without_cause", "cause"])
+
+
 def publish(warehouse: Warehouse, contamination: float = DEFAULTS.contamination) -> dict[str, int]:
     """Examine the stored fact and replace the anomaly mart. Returns the rows examined and flagged."""
     # Drawing by staged record gives the same forest as the staged rows do. Facts appended later have only their id.

@@ -1,11 +1,38 @@
-"""Checks across rows: disagreements that the warehouse would hide, and how late deliveries come."""
+"""Checks beyond single cells: disagreements that the warehouse would hide, and what later deliveries bring."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flyby.schemas import DAY, HAZARD, MISS_KM, SENTRY, SIZE
+from flyby.functions.numeric import midpoint
+from flyby.operators.dedupe import first_per_key, last_per_key
+from flyby.operators.frames import as_rows, struct_of
+from flyby.operators.joins import null_safe_join, split_by_keys
+from flyby.schemas import APPROACH_COLUMNS, APPROACH_KEY, DAY, HAZARD, MISS_KM, MISS_LUNAR, SENTRY, SIZE, SPEED
 from flyby.settings import DEFAULTS
 
+KM_PER_LUNAR_DISTANCE = 384_400
+KM_PER_ASTRONOMICAL_UNIT = 149_597_870.7
+SECONDS_PER_HOUR = 3_600
+
+# A difference this small may come from rounding a value to four decimals.
+ROUNDING_SLACK = 1e-4
+
+
+def unit_mismatches(approaches: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """The cells that differ by more than ``tolerance``, as a fraction, from what the row says in another unit.
+
+    Deduplication goes by kilometres and the risk score by lunar distances, so such a row can mislead either.
+    """
+    implied = {
+        MISS_LUNAR: F.col(MISS_KM) / KM_PER_LUNAR_DISTANCE,
+        "miss_distance_au": F.col(MISS_KM) / KM_PER_ASTRONOMICAL_UNIT,
+        "relative_velocity_kps": F.col(SPEED) / SECONDS_PER_HOUR,
+        SIZE: midpoint(F.col("est_diameter_min_m"), F.col("est_diameter_max_m")),
+    }
+    cells = as_rows({"column_name": F.lit(name), "stated": F.col(name), "implied": x} for name, x in implied.items())
+    allowed = F.least(F.abs("stated"), F.abs("implied")) * tolerance + ROUNDING_SLACK
+    return approaches.select("record_id", cells).where(F.abs(F.col("stated") - F.col("implied")) > allowed)
+
 
 def object_conflicts(approaches: DataFrame) -> DataFrame:
     """The objects whose approaches disagree on name, size or a flag."""
@@ -40,6 +67,29 @@ def revised_approaches(approaches: DataFrame) -> DataFrame:
     return groups.where(F.col("distances") > 1)
 
 
+def update_changes(staged: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per column, what merging the updates would do to approaches that are staged already.
+
+    Each approach's newest update is compared with its first staged row. Of the ``matched`` approaches, it counts
+    those whose value is ``changed``, whose null is ``filled`` and whose value is ``cleared`` to null.
+    """
+    compared = [name for name in APPROACH_COLUMNS if name not in APPROACH_KEY]
+    candidates, _ = split_by_keys(staged, updates, APPROACH_KEY)
+    old = first_per_key(candidates, APPROACH_KEY, ["record_id"]).select(*APPROACH_KEY, F.struct(*compared).alias("old"))
+    pairs = null_safe_join(last_per_key(updates, APPROACH_KEY, ["fetched_at", "update_id"]), old, APPROACH_KEY)
+    counts = (
+        struct_of(
+            column_name=F.lit(name),
+            matched=F.count("*"),
+            changed=F.count_if(F.col(name) != F.col(f"old.{name}")),
+            filled=F.count_if(F.isnotnull(name) & F.isnull(f"old.{name}")),
+            cleared=F.count_if(F.isnull(name) & F.isnotnull(f"old.{name}")),
+        )
+        for name in compared
+    )
+    return pairs.agg(F.array(*counts).alias("columns")).select(F.inline("columns"))
+
+
 def delivery_freshness(updates: DataFrame, late_after_days: int = DEFAULTS.chunk_days) -> DataFrame:
     """Per fetch day: how far the updates lag behind their approaches, and the newest approach known by then."""
     lag = F.datediff("fetch_date", DAY)

@@ -2,13 +2,14 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flyby.functions.dates import day_offsets
 from flyby.functions.redaction import scrub
 from flyby.operators.dedupe import last_per_key
-from flyby.settings import DEFAULTS, Settings
+from flyby.operators.frames import as_rows
+from flyby.settings import DEFAULTS, DateWindow, Settings
 from flyby.sources.feed import REQUEST_KEY, FeedSource
 from flyby.sources.payloads import HTTP_OK, OUTLINE, object_count, size_or_zero, total_size, with_feed
 from flyby.sources.table import StoredTable
@@ -131,6 +132,28 @@ def audit(responses: DataFrame) -> DataFrame:
     return counted.withColumn("count_matches", F.col("element_count") == F.col("objects"))
 
 
+def coverage_gaps(responses: DataFrame, window: DateWindow = DEFAULTS.window) -> DataFrame:
+    """Per feed, each run of days in the window that no good response covers, whatever ranges were asked for."""
+    start, end = F.lit(window.start), F.lit(window.end)
+    first, stop = F.greatest("start_date", start), F.least(F.date_add("end_date", 1), end)
+    covers_days = F.col("feed").isNotNull() & (first < stop)
+    # An empty span at the window's end closes the last gap, also for a feed that has no good response at all.
+    span_and_end = as_rows(
+        [
+            {"first": F.when(covers_days, first).otherwise(end), "stop": F.when(covers_days, stop).otherwise(end)},
+            {"first": end, "stop": end},
+        ]
+    )
+    # Distinct spans within the window are bounded by its days, however many responses a feed has.
+    spans = with_feed(responses, OUTLINE).select("feed_id", span_and_end).distinct()
+    earlier = Window.partitionBy("feed_id").orderBy("first", "stop").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        spans.withColumn("gap_start", F.coalesce(F.max("stop").over(earlier), start))
+        .where(F.col("gap_start") < F.col("first"))
+        .selectExpr("feed_id", "gap_start", "date_sub(first, 1) AS gap_end", "datediff(first, gap_start) AS days")
+    )
+
+
 def day_inventory(feeds: DataFrame) -> DataFrame:
     """Per day key of the parsed ``feed`` column: the responses that have it, and the objects and approaches listed."""
     days = feeds.select(F.explode("feed.near_earth_objects").alias("feed_day", "listed"))

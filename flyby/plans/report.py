@@ -1,10 +1,13 @@
 """The report's headline figures, trends and shares. Windows here run over one row per day, month or size band."""
 
-from pyspark.sql import DataFrame, Window
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flyby.functions.banding import band
 from flyby.functions.numeric import percent
-from flyby.operators.frames import side_by_side
+from flyby.operators.frames import side_by_side, struct_of
 from flyby.plans import marts, risk, star
 from flyby.schemas import DAY, HAZARD, MISS_LUNAR, SIZE
 from flyby.settings import DEFAULTS, DateWindow
@@ -63,13 +66,28 @@ def hazard_shares(bands: DataFrame) -> DataFrame:
     )
 
 
+def volume_alerts(days: DataFrame, baseline_days: int = 14, factor: float = 3.0) -> DataFrame:
+    """The days of :func:`calendar_counts` with ``factor`` times more or fewer approaches than is usual.
+
+    The baseline is the median of the days before, so one odd day does not distort it. The first week has none.
+    """
+    before = Window.orderBy("date").rowsBetween(-baseline_days, -1)
+    approaches, baseline = F.col("approaches"), F.col("baseline")
+    enough_history = F.count("*").over(before) >= min(TRAILING_DAYS, baseline_days)
+    alert = F.when(approaches > baseline * factor, "surge").when(approaches * factor < baseline, "drop")
+    return (
+        days.withColumn("baseline", F.when(enough_history, F.percentile(approaches, 0.5).over(before)))
+        .select("date", approaches, baseline, alert.alias("alert"))
+        .where(F.col("alert").isNotNull())
+    )
+
+
 def slices(approaches: DataFrame, window: DateWindow = DEFAULTS.window) -> DataFrame:
     """The headline figures for every combination of month, size band and hazard class, each of which may be ``all``."""
     filters = ("period", "size_band", "hazard")
     cells = approaches.where(window.contains(DAY)).withColumns(
         {"period": F.trunc(DAY, "month"), "size_band": marts.size_band(), "hazard": F.col(HAZARD)}
     )
-    # Sums roll up from the few finest cells. Distinct counts do not, so only ids go through the cube's fan-out.
     totals = (
         cells.groupBy(*filters)
         .agg(*marts.approach_counts(), F.sum(SIZE).alias("size_sum"), F.min(MISS_LUNAR).alias(MISS_LUNAR))
@@ -81,11 +99,41 @@ def slices(approaches: DataFrame, window: DateWindow = DEFAULTS.window) -> DataF
             F.min(MISS_LUNAR).alias("closest_miss_lunar"),
         )
     )
-    objects = cells.cube(*filters).agg(F.count_distinct("neo_id").alias("distinct_neos"))
     hazard = F.when(F.col("hazard"), "hazardous").when(~F.col("hazard"), "safe")
     return (
-        side_by_side([totals, objects], filters)
+        side_by_side([totals, _objects_per_slice(cells)], filters)
         .withColumns({"period": F.date_format("period", "yyyy-MM"), "hazard": hazard})
-        .fillna(UNFILTERED, filters)
+        .fillna({**dict.fromkeys(filters, UNFILTERED), "distinct_neos": 0})
         .select(*filters, "approaches", "hazardous_count", "distinct_neos", "avg_diameter_m", "closest_miss_lunar")
     )
+
+
+def _objects_per_slice(cells: DataFrame) -> DataFrame:
+    """Exact distinct counts, which do not roll up as sums do.
+
+    A cube would shuffle each id for eight slices. Here it goes once for its month and once for the whole window, with
+    one bit for every choice of size band and hazard class (None being all) under which it appears.
+    """
+    choices = list(enumerate(product([None, *marts.SIZE_BANDS], [None, True, False])))
+
+    def choices_met(hazardous: bool) -> Column:
+        masks = [
+            sum(1 << bit for bit, (size, hazard) in choices if size in (None, label) and hazard in (None, hazardous))
+            for label in marts.SIZE_BANDS
+        ]
+        return band(F.col(SIZE), marts.SIZE_CUTS, masks)
+
+    counts = (
+        struct_of(size_band=F.lit(size), hazard=F.lit(hazard), distinct_neos=F.expr(f"sum(getbit(met, {bit}))"))
+        for bit, (size, hazard) in choices
+    )
+    return (
+        star.of_known_objects(cells)
+        .withColumn("met", F.when(F.col(HAZARD), choices_met(True)).otherwise(choices_met(False)))
+        .groupingSets([["neo_id", "period"], ["neo_id"]], "neo_id", "period")
+        .agg(F.bit_or("met").alias("met"))
+        .groupBy("period")
+        .agg(F.array(*counts).alias("slices"))
+        .select("period", F.inline("slices"))
+        .where(F.col("distinct_neos") > 0)
+    )

@@ -30,16 +30,16 @@ FACT_COLUMNS = (
 )
 
 # How an object's attributes follow from its rows. Each rule gives the same result for any grouping and order of the
-# rows, so a dimension can be merged from parts. Any name would do; the least makes reruns agree.
+# rows, so a dimension can be merged from parts. Any name would do; the greatest is only empty if all are.
 _OBJECT_ATTRIBUTES = {
-    "name": F.min,
+    "name": F.max,
     MAGNITUDE: F.max,
     "est_diameter_min_m": F.max,
     "est_diameter_max_m": F.max,
     SIZE: F.max,
     SENTRY: F.bool_or,
     HAZARD: F.bool_or,
-    "nasa_jpl_url": F.min,
+    "nasa_jpl_url": F.max,
     "approach_count": F.sum,
 }
 

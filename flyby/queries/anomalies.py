@@ -42,6 +42,11 @@ def isolation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return examined.select("record_id", "anomaly_score", "iso_outlier")
 
 
+def outlier_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of the forest's outliers, whether size, distance or speed does most to make it one."""
+    return anomalies.outlier_causes(inputs.staged_approaches(spark, data_dir))
+
+
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many approaches are examined, and how many the rules and the forest flag."""
     return anomalies.summary(anomalies.examine(inputs.staged_approaches(spark, data_dir)))

@@ -87,7 +87,7 @@ def scored(approaches: str = "staged_approaches", history: str | None = None) ->
     FROM (SELECT *, {bounds} FROM {with_features(approaches)}))"""
 
 
-OBJECT_NAMES = "(SELECT neo_id, min(name) AS object_name FROM staged_approaches GROUP BY neo_id)"
+OBJECT_NAMES = "(SELECT neo_id, max(name) AS object_name FROM staged_approaches GROUP BY neo_id)"
 NUMBERED = f"(SELECT *, row_number() OVER (ORDER BY {APPROACH_ORDER}) AS approach_id FROM staged_approaches)"
 DISTINCT_UPDATES = "(SELECT DISTINCT * FROM approach_updates)"
 NEWEST_UPDATES = f"""(

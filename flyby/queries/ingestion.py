@@ -57,3 +57,8 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each response is usable, and whether it lists as many objects as it says."""
     return ingest.audit(inputs.feed_responses(spark, data_dir))
+
+
+def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of days in the window for which a feed has given no good response at all."""
+    return ingest.coverage_gaps(inputs.feed_responses(spark, data_dir))

@@ -61,3 +61,13 @@ SELECT response_id, feed_id,
     if(good, coalesce(len(json_keys(body, '$.near_earth_objects')), 0), NULL) AS days,
     objects, element_count = objects AS count_matches
 FROM {_RESPONSES}"""
+
+FEED_GAPS = f"""
+WITH days AS (
+    SELECT feed_id, DATE '2024-01-01' + unnest(range(182))::INT AS day
+    FROM (SELECT DISTINCT feed_id FROM feed_responses)),
+uncovered AS (
+    SELECT *, day - row_number() OVER (PARTITION BY feed_id ORDER BY day)::INT AS run
+    FROM days ANTI JOIN (FROM feed_responses WHERE {GOOD_RESPONSE}) AS r
+        ON r.feed_id = days.feed_id AND day BETWEEN start_date AND end_date)
+SELECT feed_id, min(day) AS gap_start, max(day) AS gap_end, count(*)::INT AS days FROM uncovered GROUP BY feed_id, run"""

@@ -37,6 +37,11 @@ def contract_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_failures(raw, APPROACH_CONTRACT).agg(results).select(F.inline("columns"))
 
 
+def unit_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distances, speeds and sizes that contradict the same row's value in another unit."""
+    return consistency.unit_mismatches(inputs.staged_approaches(spark, data_dir))
+
+
 def object_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects whose approaches disagree on name, size or a flag."""
     return consistency.object_conflicts(inputs.staged_approaches(spark, data_dir))
@@ -47,6 +52,12 @@ def revised_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.revised_approaches(inputs.staged_approaches(spark, data_dir))
 
 
+def update_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the merge: per column, how many staged approaches the updates would change, fill or clear."""
+    staged = inputs.staged_approaches(spark, data_dir)
+    return consistency.update_changes(staged, inputs.approach_updates(spark, data_dir))
+
+
 def delivery_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fetch day, how far updates lag behind their approaches and how many are late."""
     return consistency.delivery_freshness(inputs.approach_updates(spark, data_dir))

@@ -1,6 +1,15 @@
 """The results of :mod:`flyby.queries.quality` in DuckDB SQL."""
 
-from flyby.queries.common_sql import DISTINCT_UPDATES, HAZARDOUS_COUNT, day, number
+from flyby.queries.common_sql import (
+    APPROACH_COLUMNS,
+    APPROACH_KEY,
+    DISTINCT_UPDATES,
+    HAZARDOUS_COUNT,
+    NEWEST_UPDATES,
+    day,
+    number,
+    same_approach,
+)
 
 _POSITIVE = "est_diameter_min_m est_diameter_max_m est_diameter_mean_m relative_velocity_kmh miss_distance_km".split()
 _UNRANGED = "neo_id name is_potentially_hazardous is_sentry_object close_approach_date".split()
@@ -62,6 +71,30 @@ COLUMN_PROFILE = "\nUNION ALL ".join(
     for name in _MEASURES
 )
 
+UNIT_MISMATCHES = "\nUNION ALL ".join(
+    f"""SELECT record_id, '{name}' AS column_name, {name} AS stated, {implied} AS implied
+    FROM staged_approaches WHERE abs(stated - implied) > 1e-2 * least(abs(stated), abs(implied)) + 1e-4"""
+    for name, implied in [
+        ("miss_distance_lunar", "miss_distance_km / 384400"),
+        ("miss_distance_au", "miss_distance_km / 149597870.7"),
+        ("relative_velocity_kps", "relative_velocity_kmh / 3600"),
+        ("est_diameter_mean_m", "list_avg([est_diameter_min_m, est_diameter_max_m])"),
+    ]
+)
+
+UPDATE_CHANGES = f"""
+WITH pairs AS (
+    SELECT s AS old, u AS new
+    FROM (FROM staged_approaches QUALIFY record_id = min(record_id) OVER (PARTITION BY {APPROACH_KEY})) AS s
+    JOIN {NEWEST_UPDATES} AS u ON {same_approach("s", "u")})
+""" + "\nUNION ALL ".join(
+    f"""SELECT '{name}' AS column_name, count(*) AS matched, count(*) FILTER (old.{name} <> new.{name}) AS changed,
+        count(new.{name}) FILTER (old.{name} IS NULL) AS filled, count(old.{name}) FILTER (new.{name} IS NULL) AS cleared
+    FROM pairs"""
+    for name in APPROACH_COLUMNS.replace(",", "").split()
+    if name not in APPROACH_KEY.split(", ")
+)
+
 OBJECT_CONFLICTS = """
 SELECT neo_id, count(*) AS approaches, count(DISTINCT name) AS name_variants,
     min(est_diameter_mean_m) AS min_size_m, max(est_diameter_mean_m) AS max_size_m,

@@ -42,6 +42,11 @@ def month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.month_over_month(report.calendar_counts(inputs.staged_approaches(spark, data_dir)))
 
 
+def volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days with far more or far fewer approaches than the two weeks before, as after a doubled or lost delivery."""
+    return report.volume_alerts(report.calendar_counts(inputs.staged_approaches(spark, data_dir)))
+
+
 def hazard_share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each size band's share of all hazardous approaches, beside its own and the overall hazard rate."""
     return report.hazard_shares(marts.hazard_by_size_band(inputs.staged_approaches(spark, data_dir)))

@@ -27,6 +27,14 @@ FROM (
     SELECT year(date)::INT AS year, month(date)::INT AS month, sum(approaches)::BIGINT AS approaches
     FROM {_CALENDAR_COUNTS} GROUP BY 1, 2)"""
 
+VOLUME_ALERTS = f"""
+WITH days AS {_CALENDAR_COUNTS}
+SELECT today.date, today.approaches, median(earlier.approaches) AS baseline,
+    if(today.approaches > baseline, 'surge', 'drop') AS alert
+FROM days AS today JOIN days AS earlier ON today.date - earlier.date BETWEEN 1 AND 14
+GROUP BY today.date, today.approaches
+HAVING count(*) >= 7 AND (today.approaches > 3 * baseline OR 3 * today.approaches < baseline)"""
+
 HAZARD_SHARE_OF_TOTAL = f"""
 SELECT size_band, approaches, hazardous_count, 1e2 * hazardous_count / approaches AS band_rate_pct,
     (SELECT 1e2 * {HAZARDOUS_COUNT} / count(*) FROM staged_approaches) AS overall_rate_pct,

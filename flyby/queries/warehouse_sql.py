@@ -11,9 +11,9 @@ _HAZARD_FIGURES = f"{HAZARDOUS_COUNT} AS hazardous_count, {HAZARDOUS_SHARE} AS h
 
 def objects(approaches: str) -> str:
     return f"""
-SELECT neo_id, min(name) AS name, max(COLUMNS('^(absolute_magnitude_h|est_diameter_.*)$')),
+SELECT neo_id, max(name) AS name, max(COLUMNS('^(absolute_magnitude_h|est_diameter_.*)$')),
     max(is_sentry_object) AS is_sentry_object, max(is_potentially_hazardous) AS is_potentially_hazardous,
-    min(nasa_jpl_url) AS nasa_jpl_url, count(*) AS approach_count
+    max(nasa_jpl_url) AS nasa_jpl_url, count(*) AS approach_count
 FROM {approaches} GROUP BY neo_id"""
 
 

@@ -33,6 +33,7 @@ STATEMENTS = {
     ingestion.refetch_feed: ingestion_sql.REFETCH_FEED,
     ingestion.read_feed: ingestion_sql.READ_FEED,
     ingestion.audit_responses: ingestion_sql.AUDIT_RESPONSES,
+    ingestion.feed_gaps: ingestion_sql.FEED_GAPS,
     staging.flatten_feed: staging_sql.FLATTEN_FEED,
     staging.stage_feed: staging_sql.STAGE_FEED,
     staging.staging_summary: staging_sql.STAGING_SUMMARY,
@@ -45,6 +46,8 @@ STATEMENTS = {
     quality.column_profile: quality_sql.COLUMN_PROFILE,
     quality.contract_violations: quality_sql.CONTRACT_VIOLATIONS,
     quality.contract_coercion: quality_sql.CONTRACT_COERCION,
+    quality.unit_mismatches: quality_sql.UNIT_MISMATCHES,
+    quality.update_changes: quality_sql.UPDATE_CHANGES,
     quality.object_conflicts: quality_sql.OBJECT_CONFLICTS,
     quality.revised_approaches: quality_sql.REVISED_APPROACHES,
     quality.delivery_freshness: quality_sql.DELIVERY_FRESHNESS,
@@ -70,6 +73,7 @@ STATEMENTS = {
     reporting.kpi_slices: reporting_sql.KPI_SLICES,
     reporting.moving_average_7d: reporting_sql.MOVING_AVERAGE_7D,
     reporting.month_over_month: reporting_sql.MONTH_OVER_MONTH,
+    reporting.volume_alerts: reporting_sql.VOLUME_ALERTS,
     reporting.hazard_share_of_total: reporting_sql.HAZARD_SHARE_OF_TOTAL,
     reporting.chart_tables: reporting_sql.CHART_TABLES,
     reporting.scatter_points: reporting_sql.SCATTER_POINTS,
