@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], **totals: Column) -> DataFrame:
@@ -28,7 +29,9 @@ def _one_per_key(
     totals: dict[str, Column],
 ) -> DataFrame:
     others = F.struct(*(name for name in rows.columns if name not in key))
-    chosen = rows.groupBy(*key).agg(
+    # Such an aggregation sorts by key, fastest if the first eight bytes differ. Those of text ids rarely do.
+    sort_aid = [F.xxhash64(*key)] if isinstance(rows.schema[key[0]].dataType, StringType) else []
+    chosen = rows.groupBy(*sort_aid, *key).agg(
         choose(others, F.struct(*order)).alias("_row"), *(total.alias(name) for name, total in totals.items())
     )
     return chosen.select(*(name if name in key else f"_row.{name}" for name in rows.columns), *totals)

@@ -48,8 +48,8 @@ def filter_in_place(rows: DataFrame, condition: Column) -> DataFrame:
 
 def local_copy(rows: DataFrame, max_rows: int) -> DataFrame | None:
     """The rows as a constant table, safe to broadcast and free to reuse; None if there are more than ``max_rows``."""
-    head = rows.limit(max_rows + 1).toArrow()
-    return rows.sparkSession.createDataFrame(head, rows.schema) if head.num_rows <= max_rows else None
+    head = rows.take(max_rows + 1)
+    return small_table(rows.sparkSession, head, rows.schema) if len(head) <= max_rows else None
 
 
 def top_rows(rows: DataFrame, order: Iterable[Column | str], count: int) -> DataFrame:

@@ -4,7 +4,7 @@ MLlib's solvers return whatever they have reached when classes are separable. Ne
 near a finite optimum its steps vanish, while on separable classes they never do. Each step is one aggregation.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -21,23 +21,30 @@ FLAT_CURVATURE = 1e-12
 
 
 class _Fit(NamedTuple):
+    """The negative log-likelihood at some coefficients, and the likelihood's slope and curvature there."""
+
     loss: float
-    separated: bool
     gradient: np.ndarray
     curvature: np.ndarray
 
 
-def fit_logistic(rows: DataFrame, label: str, features: Sequence[str]) -> list[float] | None:
+def fit_logistic(
+    rows: DataFrame, label: str, features: Sequence[str], start: Sequence[float] | None = None
+) -> list[float] | None:
     """The maximum-likelihood intercept and coefficients for a boolean label and standardized, non-null features.
 
     None if there is no unique finite optimum: no rows, one class, a constant or redundant feature, separable classes.
+    A ``start`` near the optimum saves passes; a poor one is abandoned, so it never changes the result.
     """
-    coefficients = np.zeros(len(features) + 1)
-    step = np.zeros_like(coefficients)
-    best_loss = np.inf
+    evaluate = _evaluator(rows, label, features)
+    return (start and _climb(evaluate, np.array(start))) or _climb(evaluate, np.zeros(len(features) + 1))
+
+
+def _climb(evaluate: Callable[[np.ndarray], _Fit | None], coefficients: np.ndarray) -> list[float] | None:
+    step, best_loss = np.zeros(len(coefficients)), np.inf
     for _ in range(MAX_STEPS):
-        fit = _evaluate(rows, label, features, coefficients + step)
-        if fit is None or fit.separated:
+        fit = evaluate(coefficients + step)
+        if fit is None:
             return None
         if fit.loss > best_loss * (1 + 1e-9):
             step /= 2
@@ -52,27 +59,29 @@ def fit_logistic(rows: DataFrame, label: str, features: Sequence[str]) -> list[f
     return None
 
 
-def _evaluate(rows: DataFrame, label: str, features: Sequence[str], coefficients: np.ndarray) -> _Fit | None:
-    """The negative log-likelihood at these coefficients, with the likelihood's slope and curvature."""
-    terms = ["1", *(f"`{name}`" for name in features)]
-    log_odds = " + ".join(f"{weight:.17e} * {term}" for weight, term in zip(coefficients, terms))
+def _evaluator(rows: DataFrame, label: str, features: Sequence[str]) -> Callable[[np.ndarray], _Fit | None]:
+    """A function that makes one pass over the rows. It gives None for coefficients that separate the classes."""
+    terms = [F.lit(1.0), *map(F.col, features)]
     upper = np.triu_indices(len(terms))
-    # In terms of exp(-|margin|), which cannot overflow. The margin is positive where a row is classified correctly.
-    loss, least_margin, gradient, curvature = (
-        rows.withColumn("_sign", F.expr(f"if(`{label}`, 1, -1)"))
-        .withColumn("_margin", F.expr(f"_sign * ({log_odds})"))
-        .withColumn("_odds", F.expr("exp(-abs(_margin))"))
-        .selectExpr("*", "_sign * if(_margin > 0, _odds, 1) / (1 + _odds) AS _error", "_odds / ((1 + _odds) * (1 + _odds)) AS _variance")
-        .selectExpr(
-            "sum(log1p(_odds) - least(_margin, 0))",
-            "min(_margin)",
-            f"array({', '.join(f'sum(_error * {term})' for term in terms)})",
-            f"array({', '.join(f'sum(_variance * {terms[i]} * {terms[j]})' for i, j in zip(*upper))})",
-        )
-        .collect()[0]
-    )
-    if loss is None:
-        return None
-    matrix = np.zeros((len(terms), len(terms)))
-    matrix[upper] = matrix.T[upper] = curvature
-    return _Fit(loss, least_margin > 0, np.array(gradient), matrix)
+    # The margin is positive where a row is classified correctly. All else uses exp(-|margin|), which cannot overflow.
+    sign, margin, odds = F.when(F.col(label), 1.0).otherwise(-1.0), F.col("_margin"), F.col("_odds")
+    error = sign * F.when(margin > 0, odds).otherwise(1.0) / (1 + odds)
+    variance = odds / ((1 + odds) * (1 + odds))
+    totals = [
+        F.sum(F.log1p(odds) - F.least(margin, F.lit(0.0))),
+        F.min(margin),
+        F.array(*(F.sum(error * term) for term in terms)),
+        F.array(*(F.sum(variance * terms[i] * terms[j]) for i, j in zip(*upper))),
+    ]
+
+    def evaluate(coefficients: np.ndarray) -> _Fit | None:
+        log_odds = sum(term * weight for term, weight in zip(terms, coefficients.tolist()))
+        classified = rows.withColumn("_margin", sign * log_odds).withColumn("_odds", F.exp(-F.abs(margin)))
+        [(loss, least_margin, gradient, curvature)] = classified.agg(*totals).collect()
+        if loss is None or least_margin > 0:
+            return None
+        matrix = np.zeros((len(terms), len(terms)))
+        matrix[upper] = matrix.T[upper] = curvature
+        return _Fit(loss, np.array(gradient), matrix)
+
+    return evaluate

@@ -42,7 +42,7 @@ def _unscaled() -> dict[str, Column]:
 
 
 def usable(approaches: DataFrame) -> DataFrame:
-    """The rows that a forest can judge: those of known objects that have all three features."""
+    """The rows that a forest can score: those of known objects that have all three features."""
     return star.of_known_objects(approaches).where(has_all_features())
 
 
@@ -57,7 +57,7 @@ def standardize(approaches: DataFrame, scaler: StandardScaler) -> DataFrame:
 
 @dataclass(frozen=True)
 class AnomalyModel:
-    """All that is needed to judge a new approach: the scaling, the trees and, once calibrated, the threshold."""
+    """All that is needed to assess a new approach: the scaling, the trees and, once calibrated, the threshold."""
 
     scaler: StandardScaler
     nodes: pa.Table
@@ -130,7 +130,7 @@ def examine(
     contamination: float = DEFAULTS.contamination,
     row_id: Sequence[Column | str] = ("record_id",),
 ) -> DataFrame:
-    """Fit a forest on the known objects' approaches and judge each of them.
+    """Fit a forest on the known objects' approaches and assess each of them.
 
     Returns ``keep``, ``rules``, ``anomaly_score``, ``iso_outlier`` and ``is_anomaly``. The rules also apply to rows
     that the forest cannot score.

@@ -126,8 +126,8 @@ def tally(typed: DataFrame, order: Sequence[str], settings: Settings = DEFAULTS)
     with the data, they take no second pass and stay exact when tasks are retried.
     """
     passes = F.col("reason").isNull()
-    judged = typed.withColumn("reason", rejection_reason(settings))
-    keyed = judged.withColumns({name: F.when(passes, F.col(name)) for name in APPROACH_KEY})
+    checked = typed.withColumn("reason", rejection_reason(settings))
+    keyed = checked.withColumns({name: F.when(passes, F.col(name)) for name in APPROACH_KEY})
     return first_per_key(keyed, [*APPROACH_KEY, "reason"], order, copies=F.count("*"))
 
 

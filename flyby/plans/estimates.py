@@ -1,12 +1,12 @@
 """One-pass estimates of figures whose exact forms shuffle ids or values. Only fixed-size sketches are shuffled."""
 
 from collections.abc import Sequence
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flyby.functions.literals import array_of
-from flyby.operators.frames import struct_of
+from flyby.operators.frames import small_table
 from flyby.plans import star
 from flyby.plans.report import TRAILING_DAYS
 from flyby.schemas import DAY, KEY_MEASURES, SIZE
@@ -42,19 +42,15 @@ def daily_activity(approaches: DataFrame, window: DateWindow = DEFAULTS.window)
 
 def measure_quantiles(approaches: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """One row per key measure and percentile: the exact number of values, and one of them near that percentile."""
-    fractions = [pct / 100 for pct in percentiles]
-    sketches = (
-        struct_of(
-            column_name=F.lit(name), n=F.count(name), found=F.percentile_approx(name, fractions, PROFILE_ACCURACY)
-        )
-        for name in KEY_MEASURES
-    )
-    return (
-        approaches.agg(F.array(*sketches).alias("measures"))
-        .select(F.inline("measures"))
-        .select("*", F.posexplode(array_of(percentiles, "int")).alias("index", "pct"))
-        .select("column_name", "pct", "n", F.get("found", "index").alias("estimate"))
+    [counts] = approaches.agg(*map(F.count, KEY_MEASURES)).collect()
+    # Unlike percentile_approx, this merges the tasks' sketches in a tree and not all in one task.
+    found = approaches.approxQuantile(KEY_MEASURES, [pct / 100 for pct in percentiles], 1 / PROFILE_ACCURACY)
+    rows = (
+        (name, pct, count, estimate)
+        for name, count, estimates in zip(KEY_MEASURES, counts, found, strict=True)
+        for pct, estimate in zip_longest(percentiles, estimates)
     )
+    return small_table(approaches.sparkSession, rows, "column_name string, pct int, n bigint, estimate double")
 
 
 def rolling_objects(approaches: DataFrame, window: DateWindow = DEFAULTS.window) -> DataFrame:

@@ -7,13 +7,13 @@ running a job again with the same input changes nothing.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flyby.operators.dedupe import first_per_key, last_per_key
 from flyby.operators.frames import small_table
 from flyby.operators.joins import new_rows, null_safe_join, salted_join, split_by_keys
-from flyby.plans import cleaning, marts, risk, staging, star
+from flyby.plans import marts, risk, staging, star
 from flyby.schemas import APPROACH_KEY, DAY
 from flyby.settings import DEFAULTS, DateWindow, RiskWeights, Settings
 from flyby.sources.scratch import materialized
@@ -23,14 +23,14 @@ from flyby.sources.table import StoredTable
 SOURCE_ORDER = ("source", "source_id", "source_pos")
 
 
-def merge_approaches(staged: StoredTable, arrivals: DataFrame, order: Sequence[str], last_wins: bool) -> None:
+def merge_approaches(staged: StoredTable, arrivals: DataFrame, order: Sequence[Column | str], last_wins: bool) -> None:
     """Per approach, the arrival that is last (or first) in ``order`` replaces the stored rows if it beats them too.
 
     Only partitions that lose a row are rewritten; others just gain files. The commit notes the days that changed.
     """
     winners = (last_per_key if last_wins else first_per_key)(arrivals, APPROACH_KEY, order)
     if not staged.version().folders:
-        staged.replace(winners)
+        staged.replace(staging.arranged(winners, staged))
         return
 
     rank, stored_rank = F.struct(*order), F.col("stored_rank")
@@ -65,7 +65,7 @@ def _apply_changes(staged: StoredTable, changes: DataFrame) -> None:
         row_id=SOURCE_ORDER,
         how="left_anti",
     )
-    rows = survivors.unionByName(changes.select(*survivors.columns))
+    rows = survivors.unionByName(staging.arranged(changes.select(*survivors.columns), staged))
     staged.swap(rewritten, rows, changed_days=sorted(day for day, _, _ in touched))
 
 
@@ -80,9 +80,8 @@ def backfill(staged: StoredTable, raw: DataFrame, settings: Settings) -> None:
     days = star.calendar(staged.spark, settings.window).select(F.col("date").alias(DAY))
     partition_of = dict(days.select(F.col(DAY).cast("string"), staged.partition()).collect())
     partitions = set(partition_of.values())
-    delivered = staging.with_source(cleaning.type_fields(raw), "raw", "row_seq")
     neighbours = staged.read(partitions).where(~settings.window.contains(DAY))
-    rows = neighbours.unionByName(cleaning.clean(delivered, ["source_id"], settings))
+    rows = neighbours.unionByName(staging.arranged(staging.clean_delivery(raw, settings), staged))
     staged.swap(partitions, rows, changed_days=sorted(partition_of))
 
 
@@ -135,27 +134,31 @@ def append_new_facts(fact: StoredTable, updates: DataFrame) -> DataFrame:
     return fact.read().where(F.col("approach_id") > last_id).select(*star.FACT_COLUMNS)
 
 
-def fold_objects(dimension: StoredTable, approaches: DataFrame, through: int) -> None:
-    """Merge more approaches into the object dimension, unless it has reached the batch number ``through`` already.
+def fold_objects(dimension: StoredTable, origin: str, approaches: DataFrame, through: int) -> None:
+    """Merge more approaches into the object dimension, unless it has this origin's batches ``through`` this number.
 
     Counts cannot tell a repeat, so the number is committed with them. Only buckets with a changed object are
     rewritten, and their other objects are copied without a shuffle.
     """
     current = dimension.version()
-    if current.notes.get("folded_through", -1) >= through:
+    if current.notes.get(origin, -1) >= through:
         return
+    progress = {**current.notes, origin: through}
     if not current.folders:
-        dimension.replace(star.object_dimension(approaches), folded_through=through)
+        dimension.replace(star.object_dimension(approaches), **progress)
         return
     with materialized(star.object_dimension(approaches), "objects") as changed:
         buckets = dimension.partitions_of(changed)
         candidates, others = split_by_keys(dimension.read(buckets), changed, ["neo_id"])
         merged = star.combine_objects(candidates.unionByName(changed))
-        dimension.swap(buckets, others.unionByName(merged), folded_through=through)
+        dimension.swap(buckets, others.unionByName(merged), **progress)
 
 
 def delivery_ledger(spark: SparkSession, path: str) -> StoredTable:
-    """The approaches that an object dimension counts beyond the staged ones, by the delivery that brought them."""
+    """The approaches that an object dimension counts beyond the staged ones, by the delivery that brought them.
+
+    A dimension that is built anew needs a new ledger.
+    """
     return StoredTable(spark, path, "delivery")
 
 
@@ -168,8 +171,8 @@ def merge_new_objects(dimension: StoredTable, ledger: StoredTable, staged: DataF
     delivery = ledger.version().number
     known = staged.select(*APPROACH_KEY).unionByName(ledger.read().select(*APPROACH_KEY))
     ledger.append(new_rows(updates, known, APPROACH_KEY, ["update_id"]).withColumn("delivery", F.lit(delivery)))
-    folded = dimension.version().notes.get("folded_through", 0)
-    fold_objects(dimension, ledger.read({str(number) for number in range(folded + 1, delivery + 1)}), delivery)
+    pending = range(dimension.version().notes.get("ledger", 0) + 1, delivery + 1)
+    fold_objects(dimension, "ledger", ledger.read(set(map(str, pending))), delivery)
 
 
 def object_changes(dimension: StoredTable, ledger: StoredTable) -> DataFrame:

@@ -1,6 +1,9 @@
 """Ingestion: plan requests, fetch what is missing, and land the responses without links or keys."""
 
 import logging
+from dataclasses import replace
+from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,6 +55,23 @@ def ingest(source: FeedSource, raw: StoredTable, settings: Settings = DEFAULTS,
 
     A range that fails is reported and asked for again next time. It never displaces a response that has landed.
     """
+    for number, window in enumerate(_instalments(settings, source.ranges_per_commit)):
+        _land(source, raw, replace(settings, window=window), force, forget={FAILED} if number == 0 else set())
+    outcomes = dict(request_status(source, raw, settings).groupBy("status").count().collect())
+    report = {"chunks": outcomes.get(LANDED, 0), FAILED: outcomes.get(FAILED, 0), MISSING: outcomes.get(MISSING, 0)}
+    log.info("%(chunks)d ranges have landed, %(failed)d failed and %(missing)d got no answer", report)
+    return report
+
+
+def _instalments(settings: Settings, ranges_per_commit: int | None) -> list[DateWindow]:
+    """The window, cut between ranges into parts that are each fetched and committed on their own."""
+    window, days = settings.window, settings.chunk_days * (ranges_per_commit or 0)
+    cuts = [window.start + timedelta(offset) for offset in range(days, window.days, days)] if days > 0 else []
+    return [DateWindow(start, end) for start, end in pairwise([window.start, *cuts, window.end])]
+
+
+def _land(source: FeedSource, raw: StoredTable, settings: Settings, force: bool, forget: set[str]) -> None:
+    """Fetch and commit the ranges of one window, emptying the partitions to ``forget`` in the same step."""
     requests = plan_requests(source.feeds(raw.spark), settings)
     if not raw.exists():
         raw.replace(_fetch(source, requests))
@@ -60,15 +80,10 @@ def ingest(source: FeedSource, raw: StoredTable, settings: Settings = DEFAULTS,
         stored = raw.read(months).withColumn("fresh", F.lit(False))
         fetched = _fetch(source, requests).withColumn("fresh", F.lit(True))
         best = last_per_key(stored.unionByName(fetched), REQUEST_KEY, [F.col("status") == LANDED, "fresh"])
-        raw.swap({*months, FAILED}, best)
+        raw.swap(months | forget, best)
     else:
         landed = raw.read().where(F.col("status") == LANDED)
-        raw.swap({FAILED}, _fetch(source, requests.join(landed, list(REQUEST_KEY), "left_anti")))
-
-    outcomes = dict(request_status(source, raw, settings).groupBy("status").count().collect())
-    report = {"chunks": outcomes.get(LANDED, 0), FAILED: outcomes.get(FAILED, 0), MISSING: outcomes.get(MISSING, 0)}
-    log.info("%(chunks)d ranges have landed, %(failed)d failed and %(missing)d got no answer", report)
-    return report
+        raw.swap(forget, _fetch(source, requests.join(landed, list(REQUEST_KEY), "left_anti")))
 
 
 def _fetch(source: FeedSource, requests: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The report's 23 measures over the warehouse, for any number of filters at once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flyby.functions.numeric import percent, ratio
 from flyby.operators.frames import as_rows, side_by_side, small_table
-from flyby.plans import marts, risk
+from flyby.plans import marts, risk, star
 from flyby.plans.report import TRAILING_DAYS, UNFILTERED
 from flyby.plans.warehouse import DIM_DATE, FACT, MART_ANOMALIES, MART_RISK, Warehouse
 from flyby.schemas import DAY, HAZARD, MISS_KM, MISS_LUNAR, SENTRY, SIZE, SPEED
@@ -84,31 +84,41 @@ def evaluate(
 ) -> DataFrame:
     """One row per named filter: ``report_filter`` and the :data:`MEASURES`. Trends use only the calendar's days."""
     periods = [_trend_periods(selection.dates or calendar, calendar) for selection in filters.values()]
+    matches = {f"_matches_{number}": F.expr(selection.where) for number, selection in enumerate(filters.values())}
+    selected = [
+        F.col(match) & selection.dates.contains(DAY) if selection.dates else F.col(match)
+        for match, selection in zip(matches, filters.values())
+    ]
+    model = report_model(warehouse).withColumns(matches)
+
+    # Rows of one day that match the same conditions count alike. So they are added up first, and only those few
+    # cells are repeated for each filter.
+    partials = _partials()
+    cells = model.groupBy(DAY, *matches).agg(*(combine(x).alias(name) for name, (combine, x) in partials.items()))
     memberships = as_rows(
         {
             "filter_no": F.lit(number),
-            "matches": F.expr(selection.where),
-            "selected": selection.dates.contains(DAY) if selection.dates else F.lit(True),
-            **{name: period.contains(DAY) for name, period in periods[number].items()},
+            "selected": selected[number],
+            **{name: F.col(match) & period.contains(DAY) for name, period in periods[number].items()},
         }
-        for number, selection in enumerate(filters.values())
+        for number, match in enumerate(matches)
+    )
+    totals = (
+        cells.select("*", memberships)
+        .groupBy("filter_no")
+        .agg(
+            *(combine(F.when(F.col("selected"), F.col(name))).alias(name) for name, (combine, _) in partials.items()),
+            *(F.sum(F.when(F.col(period), F.col("approaches"))).alias(period) for period in periods[0]),
+        )
     )
-    matching = report_model(warehouse).select("*", memberships).where("matches")
-    selected = matching.where("selected").groupBy("filter_no")
     header = small_table(
         warehouse.spark,
         ((n, name, periods[n]["last_week"].days, periods[n]["month_before"].days) for n, name in enumerate(filters)),
         "filter_no int, report_filter string, days_in_week int, days_in_month_before int",
     )
-    parts = [
-        header,
-        selected.agg(*_selection_totals()),
-        selected.agg(F.count_distinct("neo_id").alias("distinct_neos")),
-        matching.groupBy("filter_no").agg(*(F.count_if(name).alias(name) for name in periods[0])),
-    ]
-    totals = side_by_side(parts, ["filter_no"])
-    counts = [name for name, dtype in totals.dtypes if dtype == "bigint"]
-    return totals.fillna(0, counts).withColumns(_derived(warehouse)).select("report_filter", *MEASURES)
+    figures = side_by_side([header, totals, _distinct_objects(model, selected)], ["filter_no"])
+    counts = [name for name, dtype in figures.dtypes if dtype == "bigint"]
+    return figures.fillna(0, counts).withColumns(_derived(warehouse)).select("report_filter", *MEASURES)
 
 
 def _trend_periods(dates: DateWindow, calendar: DateWindow) -> dict[str, DateWindow]:
@@ -123,25 +133,39 @@ def _trend_periods(dates: DateWindow, calendar: DateWindow) -> dict[str, DateWin
     return {name: DateWindow(max(p.start, calendar.start), min(p.end, calendar.end)) for name, p in periods.items()}
 
 
-def _selection_totals() -> list[Column]:
-    closest = F.min(F.when(F.col("neo_id").isNotNull(), F.struct(MISS_KM, "approach_id", "name")))
-    return [
-        *marts.approach_counts(),
-        F.count("neo_id").alias("examined"),
-        F.count_if(SENTRY).alias("sentry_count"),
-        F.avg(SIZE).alias("avg_diameter_m"),
-        F.max(SIZE).alias("max_diameter_m"),
-        F.min(MISS_KM).alias("closest_miss_km"),
-        F.min(MISS_LUNAR).alias("closest_miss_lunar"),
-        F.avg(SPEED).alias("avg_velocity_kmh"),
-        F.max(SPEED).alias("max_velocity_kmh"),
-        F.avg("risk_score").alias("avg_risk"),
-        F.max("risk_score").alias("max_risk"),
-        F.count_if(F.col("risk_score") >= risk.HIGH_RISK).alias("high_risk"),
-        closest["name"].alias("closest_object"),
-        risk.riskiest_row("name", tie_order=["approach_id"])["name"].alias("riskiest_object"),
-        F.count_if("is_anomaly").alias("anomalies"),
-    ]
+def _partials() -> dict[str, tuple[Callable[[Column], Column], Column]]:
+    """The figures that can be combined from parts: how, and what one row contributes."""
+    score = F.col("risk_score")
+    counted = {
+        "approaches": F.lit(True),
+        "hazardous_count": F.col(HAZARD),
+        "sentry_count": F.col(SENTRY),
+        "examined": F.isnotnull("neo_id"),
+        "scored": score.isNotNull(),
+        "high_risk": score >= risk.HIGH_RISK,
+        "anomalies": F.col("is_anomaly"),
+    }
+    return {
+        **{name: (F.sum, condition.cast("int")) for name, condition in counted.items()},
+        "size_sum": (F.sum, F.col(SIZE)),
+        "speed_sum": (F.sum, F.col(SPEED)),
+        "risk_sum": (F.sum, score),
+        "max_diameter_m": (F.max, F.col(SIZE)),
+        "max_velocity_kmh": (F.max, F.col(SPEED)),
+        "max_risk": (F.max, score),
+        "closest_miss_km": (F.min, F.col(MISS_KM)),
+        "closest_miss_lunar": (F.min, F.col(MISS_LUNAR)),
+        "closest": (F.min, F.when(F.isnotnull("neo_id"), F.struct(MISS_KM, "approach_id", "name"))),
+        "riskiest": (F.min, risk.ranked_entry("name", tie_order=["approach_id"])),
+    }
+
+
+def _distinct_objects(model: DataFrame, selected: Sequence[Column]) -> DataFrame:
+    """Each id is shuffled once, with a flag per filter that selects any of its approaches."""
+    flags = {f"_selected_{number}": F.bool_or(condition) for number, condition in enumerate(selected)}
+    objects = star.of_known_objects(model).groupBy("neo_id").agg(*(flag.alias(name) for name, flag in flags.items()))
+    counts = objects.agg(F.array(*map(F.count_if, flags)).alias("counts"))
+    return counts.select(F.posexplode("counts").alias("filter_no", "distinct_neos"))
 
 
 def _derived(warehouse: Warehouse) -> dict[str, Column]:
@@ -153,8 +177,13 @@ def _derived(warehouse: Warehouse) -> dict[str, Column]:
         "hazardous_share_pct": percent(hazardous, F.col("approaches")),
         "overall_hazardous_share_pct": percent(all_hazardous, all_approaches),
         "share_of_all_hazardous_pct": percent(hazardous, all_hazardous),
+        "avg_diameter_m": ratio(F.col("size_sum"), F.col("approaches")),
+        "avg_velocity_kmh": ratio(F.col("speed_sum"), F.col("approaches")),
         "moving_avg_7d": ratio(F.col("last_week"), F.col("days_in_week")),
         "previous_month_approaches": before,
         "month_over_month_pct": percent(F.col("last_month") - before, before),
+        "avg_risk": ratio(F.col("risk_sum"), F.col("scored")),
+        "closest_object": F.col("closest.name"),
+        "riskiest_object": F.col("riskiest.name"),
         "anomaly_pct": percent(F.col("anomalies"), F.col("examined")),
     }

@@ -137,15 +137,15 @@ def with_bands(scored: DataFrame, cuts: Sequence[float] = BAND_CUTS) -> DataFram
     )
 
 
-def riskiest_row(*carried: str, tie_order: Sequence[str] = APPROACH_ORDER) -> Column:
-    """An aggregate: a struct with the tie order, score and ``carried`` columns of the row with the highest score."""
+def ranked_entry(*carried: str, tie_order: Sequence[str] = APPROACH_ORDER) -> Column:
+    """A struct of tie order, score and ``carried`` columns that is least for the riskiest row; null without a score."""
     value = F.col("risk_score")
-    return F.min(F.when(value.isNotNull(), F.struct((-value).alias("rank"), *tie_order, value, *carried)))
+    return F.when(value.isNotNull(), F.struct((-value).alias("rank"), *tie_order, value, *carried))
 
 
 def object_profiles(scored: DataFrame) -> DataFrame:
     """Per object: how often it scores high, how close it comes, and its riskiest approach."""
-    peak = riskiest_row()
+    peak = F.min(ranked_entry())
     return scored.groupBy("neo_id").agg(
         F.count("*").alias("approaches"),
         F.count_if(F.col("risk_score") >= HIGH_RISK).alias("high_risk"),
@@ -163,7 +163,7 @@ def leaders(staged: DataFrame, weights: RiskWeights = DEFAULTS.weights) -> DataF
         .groupBy(F.trunc(DAY, "month").alias("month"))
         .agg(
             F.min(F.struct(MISS_KM, DAY, "record_id", "neo_id")).alias("closest"),
-            riskiest_row("neo_id").alias("riskiest"),
+            F.min(ranked_entry("neo_id")).alias("riskiest"),
         )
     )
     periods = months.rollup("month").agg(F.min("closest").alias("closest"), F.min("riskiest").alias("riskiest"))

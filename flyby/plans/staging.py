@@ -1,6 +1,7 @@
 """Staging: store clean approaches, and keep the rejected ones where someone can look at them."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ STAGED_VIEW = "stg_approaches"
 BY_MONTH = f"trunc({DAY}, 'month')"
 BY_DAY = DAY
 
-# Lowest response first, then earliest in the payload's text.
+# The source of rows listed in responses, and their order: lowest response first, then earliest in the payload's text.
+FROM_FEED = "feed"
 FEED_ORDER = ("source_id", "source_pos")
 
 
@@ -30,6 +32,11 @@ def staged_table(spark: SparkSession, path: str, layout: str = BY_MONTH) -> Stor
     return StoredTable(spark, path, layout)
 
 
+def arranged(approaches: DataFrame, staged: StoredTable) -> DataFrame:
+    """New rows, ready to be written. Without a shuffle, every task would add a small file to every day's partition."""
+    return approaches.hint("rebalance", DAY) if staged.partition_by == BY_DAY else approaches
+
+
 def with_source(approaches: DataFrame, source: str, id_column: str) -> DataFrame:
     """The approach columns behind four that tell where the row came from.
 
@@ -54,13 +61,18 @@ def records(staged: StoredTable) -> DataFrame:
 
 def listed_approaches(responses: DataFrame) -> DataFrame:
     """Every approach that the good responses list, typed and in the form of :func:`with_source`."""
-    return with_source(cleaning.type_fields(cleaning.unnest(responses)), "feed", "response_id")
+    return with_source(cleaning.type_fields(cleaning.unnest(responses)), FROM_FEED, "response_id")
+
+
+def clean_delivery(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The clean approaches of an unnested delivery, in the form of :func:`with_source`."""
+    return cleaning.clean(with_source(cleaning.type_fields(raw), "raw", "row_seq"), ["source_id"], settings)
 
 
 def stage(responses: DataFrame, staged: StoredTable, settings: Settings = DEFAULTS) -> dict[str, int]:
     """Replace the staged table with the responses' clean approaches. Returns how many rows were kept and removed."""
     accounts = Observation()
-    tallied = cleaning.tally(listed_approaches(responses), FEED_ORDER, settings)
+    tallied = arranged(cleaning.tally(listed_approaches(responses), FEED_ORDER, settings), staged)
     kept = tallied.observe(accounts, *cleaning.tally_totals()).where(F.col("reason").isNull())
     staged.replace(kept.drop("reason", "copies"))
     staged.read().select(*APPROACH_COLUMNS).createOrReplaceTempView(STAGED_VIEW)
@@ -73,28 +85,26 @@ def quarantine(raw: DataFrame, staged: StoredTable, rejects: StoredTable, settin
 
     A rejected row has its ``reason`` and, if it is a repeat, ``duplicate_of``: the ``row_seq`` of the row kept.
     """
-    typed = cleaning.type_fields(raw.withColumn("delivered", F.struct(*raw.columns)))
+    kept = arranged(clean_delivery(raw, settings), staged)
+    run_together(raw.sparkSession, [partial(staged.replace, kept), partial(_store_rejected, raw, rejects, settings)])
 
-    def store_kept() -> None:
-        staged.replace(cleaning.clean(with_source(typed, "raw", "row_seq"), ["source_id"], settings))
-
-    def store_rejected() -> None:
-        judged = typed.withColumn("reason", cleaning.rejection_reason(settings))
-        passes = F.col("reason").isNull()
-        # Failing rows count as copies too, because the join below must know of every hot key.
-        repeated = (
-            judged.groupBy(*APPROACH_KEY)
-            .agg(F.min(F.when(passes, F.col("row_seq"))).alias("kept_seq"), F.count("*").alias("copies"))
-            .where(F.col("copies") > 1)
-        )
-        with materialized(repeated, "repeats") as repeats:
-            matched = salted_join(judged, repeats, APPROACH_KEY, matches="copies", row_id=["row_seq"], how="left")
-            rejects.replace(
-                matched.where(~passes | (F.col("kept_seq") < F.col("row_seq"))).select(
-                    "delivered.*",
-                    F.coalesce("reason", F.lit(cleaning.DUPLICATE)).alias("reason"),
-                    F.when(passes, F.col("kept_seq")).alias("duplicate_of"),
-                )
-            )
 
-    run_together(raw.sparkSession, [store_kept, store_rejected])
+def _store_rejected(raw: DataFrame, rejects: StoredTable, settings: Settings) -> None:
+    typed = cleaning.type_fields(raw.withColumn("delivered", F.struct(*raw.columns)))
+    checked = typed.withColumn("reason", cleaning.rejection_reason(settings))
+    passes = F.col("reason").isNull()
+    # Failing rows count as copies too, because the join below must know of every hot key.
+    repeated = (
+        checked.groupBy(*APPROACH_KEY)
+        .agg(F.min(F.when(passes, F.col("row_seq"))).alias("kept_seq"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    with materialized(repeated, "repeats") as repeats:
+        matched = salted_join(checked, repeats, APPROACH_KEY, matches="copies", row_id=["row_seq"], how="left")
+        rejects.replace(
+            matched.where(~passes | (F.col("kept_seq") < F.col("row_seq"))).select(
+                "delivered.*",
+                F.coalesce("reason", F.lit(cleaning.DUPLICATE)).alias("reason"),
+                F.when(passes, F.col("kept_seq")).alias("duplicate_of"),
+            )
+        )

@@ -28,7 +28,7 @@ def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refetch_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the earliest good responses, force a new fetch that gets the latest, and show each range before and after."""
+    """Land the earliest good responses, force a fetch of the latest, and show each range before and after."""
     responses = inputs.feed_responses(spark, data_dir)
     raw = ingest.raw_table(spark, scratch_folder(spark, "raw"))
     ingest.ingest(LoggedFeed(responses), raw)

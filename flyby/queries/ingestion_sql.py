@@ -3,7 +3,8 @@
 from flyby.queries.common_sql import GOOD_RESPONSE
 
 _RESPONSES = f"""(
-    SELECT *, if(good, coalesce(list_sum(json_array_length(body, '$.near_earth_objects.*')), 0), NULL)::BIGINT AS objects
+    SELECT *,
+        if(good, coalesce(list_sum(json_array_length(body, '$.near_earth_objects.*')), 0), NULL)::BIGINT AS objects
     FROM (SELECT *, {GOOD_RESPONSE} AS good, if({GOOD_RESPONSE}, payload, NULL) AS body FROM feed_responses))"""
 
 _REQUESTS = """(
@@ -70,4 +71,5 @@ uncovered AS (
     SELECT *, day - row_number() OVER (PARTITION BY feed_id ORDER BY day)::INT AS run
     FROM days ANTI JOIN (FROM feed_responses WHERE {GOOD_RESPONSE}) AS r
         ON r.feed_id = days.feed_id AND day BETWEEN start_date AND end_date)
-SELECT feed_id, min(day) AS gap_start, max(day) AS gap_end, count(*)::INT AS days FROM uncovered GROUP BY feed_id, run"""
+SELECT feed_id, min(day) AS gap_start, max(day) AS gap_end, count(*)::INT AS days
+FROM uncovered GROUP BY feed_id, run"""

@@ -13,7 +13,8 @@ from flyby.queries.common_sql import (
 
 _POSITIVE = "est_diameter_min_m est_diameter_max_m est_diameter_mean_m relative_velocity_kmh miss_distance_km".split()
 _UNRANGED = "neo_id name is_potentially_hazardous is_sentry_object close_approach_date".split()
-_MEASURES = "est_diameter_mean_m relative_velocity_kmh miss_distance_km miss_distance_lunar absolute_magnitude_h".split()
+_MEASURES = """est_diameter_mean_m relative_velocity_kmh miss_distance_km miss_distance_lunar
+    absolute_magnitude_h""".split()
 
 # Per ranged column: the name of its check, and what a failing value is.
 _RANGES = {
@@ -89,7 +90,8 @@ WITH pairs AS (
     JOIN {NEWEST_UPDATES} AS u ON {same_approach("s", "u")})
 """ + "\nUNION ALL ".join(
     f"""SELECT '{name}' AS column_name, count(*) AS matched, count(*) FILTER (old.{name} <> new.{name}) AS changed,
-        count(new.{name}) FILTER (old.{name} IS NULL) AS filled, count(old.{name}) FILTER (new.{name} IS NULL) AS cleared
+        count(new.{name}) FILTER (old.{name} IS NULL) AS filled,
+        count(old.{name}) FILTER (new.{name} IS NULL) AS cleared
     FROM pairs"""
     for name in APPROACH_COLUMNS.replace(",", "").split()
     if name not in APPROACH_KEY.split(", ")

@@ -56,4 +56,5 @@ RISK_WEIGHT_SWEEP = f"""
 WITH factors AS (SELECT * EXCLUDE (risk_score) FROM {scored()} WHERE risk_score IS NOT NULL)
 SELECT profile_id, row_number() OVER (PARTITION BY profile_id ORDER BY {_RISKIEST_FIRST})::INT AS place,
     record_id, neo_id, risk_score
-FROM run_settings, LATERAL (SELECT *, {_PROFILE_SCORE} AS risk_score FROM factors ORDER BY {_RISKIEST_FIRST} LIMIT 100)"""
+FROM run_settings,
+    LATERAL (SELECT *, {_PROFILE_SCORE} AS risk_score FROM factors ORDER BY {_RISKIEST_FIRST} LIMIT 100)"""

@@ -32,6 +32,9 @@ RETRY_STATUSES = frozenset({408, 429, *range(500, 600)})
 class FeedSource(Protocol):
     """What ingestion needs from a service."""
 
+    # How many ranges per feed are fetched between commits, and so at most lost by a stop. None means all of them.
+    ranges_per_commit: int | None
+
     def feeds(self, spark: SparkSession) -> DataFrame:
         """One row per ``feed_id`` that can be asked."""
 
@@ -45,6 +48,7 @@ class LoggedFeed:
 
     responses: DataFrame
     latest: bool = False
+    ranges_per_commit: int | None = None
 
     def feeds(self, spark: SparkSession) -> DataFrame:
         return self.responses.select("feed_id").distinct()
@@ -80,6 +84,7 @@ class HttpFeed:
     endpoints: Sequence[str]
     api_key: str = field(repr=False)
     connections: int = 4
+    ranges_per_commit: int | None = 8
     timeout: float = 60.0
     attempts: int = 3
     backoff: float = 2.0

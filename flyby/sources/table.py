@@ -15,7 +15,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from flyby.operators.frames import small_table
 from flyby.sources.files import Journal, list_names
@@ -24,6 +24,7 @@ MAX_FOLDERS = 100
 
 _PARTITION = "part"
 _WHOLE_TABLE = "all"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,7 @@ class StoredTable:
         if self.partition_by is None:
             return F.lit(_WHOLE_TABLE)
         value = f"CAST({self.partition_by} AS string)"
-        return F.expr(f"decode({value}, NULL, '(null)', '', '(empty)', {value})")
+        return F.expr(f"decode({value}, NULL, '{_NULL_PARTITION}', '', '(empty)', {value})")
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that these rows belong to."""
@@ -135,7 +136,11 @@ class StoredTable:
         if self.partition_by is None:
             rows.write.parquet(path)
             return {_WHOLE_TABLE: folder}
-        rows.withColumn(_PARTITION, self.partition()).write.partitionBy(_PARTITION).parquet(path)
+        # Dates and numbers are quicker to sort as they are, and Spark names their folders as partition() does.
+        placed = rows.withColumn(_PARTITION, F.expr(self.partition_by))
+        if isinstance(placed.schema[_PARTITION].dataType, StringType):
+            placed = rows.withColumn(_PARTITION, self.partition())
+        placed.write.partitionBy(_PARTITION).parquet(path)
         prefix = f"{_PARTITION}="
         written = [name for name in list_names(self.spark, path) if name.startswith(prefix)]
         return {unquote(name.removeprefix(prefix)): f"{folder}/{name}" for name in written}

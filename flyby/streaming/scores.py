@@ -56,7 +56,7 @@ def score_risk(
 def score_anomalies(
     updates: DataFrame, model: AnomalyModel, scores: StoredTable, every: str | None = None
 ) -> StreamingQuery:
-    """Append one anomaly score per update that the forest can judge."""
+    """Append one anomaly score per update that has all features."""
     scored = (
         usable(updates)
         .select("update_id", fetch_date(), "neo_id", model.score())

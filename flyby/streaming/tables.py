@@ -8,23 +8,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flyby.plans import cleaning, incremental, marts, staging, star
 from flyby.schemas import DAY
+from flyby.session import overridden
 from flyby.settings import DEFAULTS, DateWindow, Settings
 from flyby.sources.scratch import materialized
 from flyby.sources.table import StoredTable
 from flyby.streaming.batches import start
 
+DAILY_STATE_PARTITIONS = 4
+
 
 def stage_responses(
     responses: DataFrame, staged: StoredTable, settings: Settings = DEFAULTS, every: str | None = None
 ) -> StreamingQuery:
-    """Stage responses as they arrive. The first listing in feed order wins, even if it arrives after another."""
+    """Stage responses as they arrive. The first listing in feed order wins, even if it arrives after another.
+
+    A listing never displaces a correction or a backfilled row.
+    """
+    precedence = [F.col("source") == staging.FROM_FEED, *staging.FEED_ORDER]
     approaches = cleaning.passing(staging.listed_approaches(responses), settings)
     staged.create(approaches.schema)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         # A merge reads its arrivals several times, and the payloads should be parsed only once.
         with materialized(batch, "listed") as arrivals:
-            incremental.merge_approaches(staged, arrivals, staging.FEED_ORDER, last_wins=False)
+            incremental.merge_approaches(staged, arrivals, precedence, last_wins=False)
 
     return start(approaches, staged, merge, every)
 
@@ -41,10 +48,12 @@ def total_days(
     """Keep each day's counts and extremes current. The stream's state is one small row per day of the window."""
     days = approaches.where(window.contains(DAY)).groupBy(F.col(DAY).alias("date")).agg(*marts.running_day_totals())
     daily.create(days.schema)
-    return start(days, daily, lambda totals, _batch_id: daily.replace(totals), every, output_mode="complete")
+    # A stream keeps the settings that it starts with, and checkpoints every state partition in every batch.
+    with overridden(daily.spark, "spark.sql.shuffle.partitions", DAILY_STATE_PARTITIONS):
+        return start(days, daily, lambda totals, _batch_id: daily.replace(totals), every, output_mode="complete")
 
 
 def describe_objects(approaches: DataFrame, dimension: StoredTable, every: str | None = None) -> StreamingQuery:
     """Fold each batch of approaches into the object dimension."""
     dimension.create(star.object_dimension(approaches).schema)
-    return start(approaches, dimension, partial(incremental.fold_objects, dimension), every)
+    return start(approaches, dimension, partial(incremental.fold_objects, dimension, "stream"), every)

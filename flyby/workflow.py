@@ -37,13 +37,18 @@ class Workflow:
     """Runs any or all steps on the layers in ``folder``. Only ingestion needs a ``source``."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS, source: FeedSource | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        settings: Settings = DEFAULTS,
+        source: FeedSource | None = None,
+        staged_layout: str = staging.BY_MONTH,
     ):
         self.spark = spark
         self.settings = settings
         self.source = source
         self.raw = ingest.raw_table(spark, f"{folder}/raw")
-        self.staged = staging.staged_table(spark, f"{folder}/staged")
+        self.staged = staging.staged_table(spark, f"{folder}/staged", staged_layout)
         self.warehouse = Warehouse(spark, f"{folder}/warehouse")
         self.reports_folder = f"{folder}/reports"
         self.figures_folder = f"{folder}/figures"

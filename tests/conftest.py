@@ -1,17 +1,19 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from flyby.session import start_session
+from flyby.session import overridden, start_session
 from tests.awkward import write_awkward_tables
 from tests.builders import data_set
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """All cores, and a second attempt for a failed task."""
     session = start_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
@@ -55,12 +57,5 @@ def data_dir(request) -> str:
 @pytest.fixture
 def configure(spark):
     """Sets Spark options until the end of the test."""
-    previous = {}
-
-    def set_option(key: str, value: object) -> None:
-        previous.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, value)
-
-    yield set_option
-    for key, value in previous.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(overridden(spark, key, value))

@@ -4,6 +4,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 from flyby.sources.files import Journal
 
@@ -25,3 +27,14 @@ def stop_at_commit(table_path: str, *, after: bool = False) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=STOP_MESSAGE):
         patch.setattr(Journal, "write", write_or_stop)
         yield
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, but the first attempt of every task that reads them dies after handing them on."""
+
+    def pass_on_then_fail(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("task lost on purpose")
+
+    return rows.mapInArrow(pass_on_then_fail, rows.schema)

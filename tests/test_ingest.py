@@ -4,6 +4,7 @@ import io
 import json
 from dataclasses import dataclass, field
 from datetime import date
+from itertools import product
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
@@ -30,12 +31,17 @@ class WatchedFeed:
 
     log: LoggedFeed
     asked: list[int] = field(default_factory=list)
+    ranges_per_commit: int | None = None
+    down_from_day: int = 32
 
     def feeds(self, spark):
         return self.log.feeds(spark)
 
     def fetch(self, requests):
-        self.asked += sorted(row.start_date.day for row in requests.collect())
+        days = sorted(row.start_date.day for row in requests.collect())
+        if any(day >= self.down_from_day for day in days):
+            raise ConnectionError("the service is down")
+        self.asked += days
         return self.log.fetch(requests)
 
 
@@ -82,6 +88,16 @@ def test_a_stopped_fetch_lands_nothing_twice(raw, feed_of):
     assert landed_ids(raw) == [1, 2]
 
 
+def test_instalments_that_landed_before_a_stop_are_not_fetched_again(raw, feed_of):
+    source = feed_of(response(1, "busy", status=503), response(2, GOOD, week=1), response(3, GOOD, week=2))
+    source.ranges_per_commit, source.down_from_day = 2, 15
+    with pytest.raises(ConnectionError):
+        ingest.ingest(source, raw, THREE_WEEKS)
+    source.down_from_day = 32
+    assert ingest.ingest(source, raw, THREE_WEEKS) == {"chunks": 2, "failed": 1, "missing": 0}
+    assert source.asked == [1, 8, 1, 15]
+
+
 def test_other_windows_stay_landed_but_are_not_staged(raw, feed_of):
     source = feed_of(response(1, GOOD), response(2, GOOD, week=3))
     fourth_week = Settings(DateWindow(date(2024, 1, 22), date(2024, 1, 29)))
@@ -137,7 +153,8 @@ def test_endpoints_must_be_web_addresses():
 
 def test_only_one_complete_json_object_is_a_good_payload(spark):
     # Deliberately corrupted, including texts that would close the envelope in which payloads are parsed.
-    bodies = [*MALFORMED, '{"a":NaN}', '{"a":1,}', '{"a":"\\q"}', '{},{"_seal":"0"}]}', '{}],"x":[1', '{}],"items":[{},{}']
+    bodies = [*MALFORMED, '{"a":NaN}', '{"a":1,}', '{"a":"\\q"}']
+    bodies += ['{},{"_seal":"0"}]}', '{}],"x":[1', '{}],"items":[{},{}']
     bodies += [GOOD[:length] for length in range(len(GOOD))]
     audited = ingest.audit(frame(spark, "feed_responses", (response(n, body) for n, body in enumerate(bodies))))
     assert [bodies[n] for n, state in rows_of(audited, "response_id", "state") if state != "malformed"] == []
@@ -151,7 +168,8 @@ def test_damage_anywhere_in_a_payload_is_noticed(spark):
             return False
 
     # Deliberately corrupted, one character at a time.
-    edits = (GOOD[:at] + junk + GOOD[at + cut :] for at in range(len(GOOD)) for junk in ["", *'{}[]",:x'] for cut in (0, 1))
+    damage = product(range(len(GOOD)), ["", *'{}[]",:x'], (0, 1))
+    edits = (GOOD[:at] + junk + GOOD[at + cut :] for at, junk, cut in damage)
     bodies = [body for body in edits if not is_json(body)]
     parsed = with_feed(frame(spark, "feed_responses", (response(n, body) for n, body in enumerate(bodies))))
     assert rows_of(parsed.where("feed IS NOT NULL"), "payload") == []

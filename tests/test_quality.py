@@ -22,7 +22,7 @@ def stored_report(approaches, folder) -> dict:
 
 def test_a_sound_table_passes_and_is_profiled(sound, tmp_path):
     report = stored_report(sound, tmp_path)
-    assert [report[key] for key in ("status", "row_count", "distinct_neos", "hazardous_share")] == ["pass", 3, 1, 0.3333]
+    assert report.items() >= {"status": "pass", "row_count": 3, "distinct_neos": 1, "hazardous_share": 0.3333}.items()
     profile = {"column_name": MAGNITUDE, "null_count": 1, "null_rate": 0.3333, "min_value": 22.0, "max_value": 22.0}
     assert profile in report["measures"]
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flyby.operators.frames import small_table
 from flyby.operators.hypothesis import mann_whitney, point_biserial_r
 from flyby.operators.logistic import fit_logistic
-from flyby.plans.stats import METHODS, hazard_stats
+from flyby.plans.stats import METHODS, PILOT_ROWS, hazard_stats
 from flyby.queries import stats
 from flyby.schemas import DAY, HAZARD, KEY_MEASURES
 from tests.brute_force import correlation, features_of, rank_test
@@ -107,7 +107,9 @@ def test_mann_whitney(spark, data_dir):
     assert found == {name: close([*map(len, pair), *rank_test(*pair)]) for name, pair in sides.items()}
 
 
-def test_the_logistic_fit_is_where_the_likelihood_is_flat(spark, data_dir):
+@pytest.mark.parametrize("pilot_rows", [20, PILOT_ROWS])
+def test_the_logistic_fit_is_where_the_likelihood_is_flat(spark, data_dir, monkeypatch, pilot_rows):
+    monkeypatch.setattr("flyby.plans.stats.PILOT_ROWS", pilot_rows)
     rows = [row for row in read_rows(data_dir, "staged_approaches") if None not in features_of(row)]
     found = stats.hazard_logistic_fit(spark, data_dir).collect()
     assert [(row.term, row.n) for row in found] == [
@@ -124,10 +126,11 @@ def test_the_logistic_fit_is_where_the_likelihood_is_flat(spark, data_dir):
     assert [row.odds_ratio for row in found] == pytest.approx(np.exp(coefficients))
 
 
-def test_a_logistic_fit_on_two_levels_gives_their_log_odds(spark):
+@pytest.mark.parametrize("start", [None, [2.0, 4.0], [-9.0, 3.0], [900.0, -50.0]])
+def test_a_logistic_fit_on_two_levels_gives_their_log_odds(spark, start):
     rows = [(True, 1.0)] * 999 + [(False, 1.0)] + [(True, -1.0)] + [(False, -1.0)] * 3
     high, low = math.log(999), math.log(1 / 3)
-    found = fit_logistic(small_table(spark, rows, "y boolean, x double"), "y", ["x"])
+    found = fit_logistic(small_table(spark, rows, "y boolean, x double"), "y", ["x"], start)
     assert found == pytest.approx([(high + low) / 2, (high - low) / 2], abs=1e-9)
 
 

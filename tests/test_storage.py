@@ -69,7 +69,7 @@ def test_many_appends_do_not_pile_up_folders(spark, table, monkeypatch):
 
 def test_a_failed_or_stopped_write_leaves_the_table_whole(spark, table):
     with pytest.raises(Exception, match="bad row"):
-        table.replace(table.read().withColumn("value", F.when(F.col("value") < 4, 1).otherwise(F.raise_error("bad row"))))
+        table.replace(table.read().withColumn("value", F.expr("if(value < 4, 1, raise_error('bad row'))")))
     with stop_at_commit(table.path):
         table.replace(small_table(spark, [("z", 9)], SCHEMA))
     assert rows_of(table.read()) == ROWS
@@ -129,7 +129,8 @@ def test_any_text_survives_csv(spark, tmp_path):
 
 def test_numbers_flags_and_dates_survive_csv(spark, tmp_path):
     numbers = [None, 0.1 + 0.2, 5e-324, 1.7976931348623157e308, -math.inf, math.inf, 2e23]
-    rows = zip(numbers, itertools.cycle([None, True, False]), itertools.cycle([date(2024, 2, 29), None, date(1900, 1, 1)]))
+    flags, days = [None, True, False], [date(2024, 2, 29), None, date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31)]
+    rows = zip(numbers, itertools.cycle(flags), itertools.cycle(days))
     original = small_table(spark, rows, "x double, flag boolean, day date")
     write_csv(original, str(tmp_path / "extract"))
     assert rows_of(read_csv(spark, str(tmp_path / "extract"), original.schema)) == rows_of(original)

@@ -63,7 +63,8 @@ def test_risk_scores_carry_names_from_the_dimension(warehouse):
 
 def test_weights_and_band_cuts_are_parameters(approaches):
     scored = risk.with_bands(risk.score(approaches, RiskWeights(0, 0, 0, 2)), cuts=[200])
-    assert set(rows_of(scored, "risk_score", "band_order", "risk_band")) == {(0, 1, "Under 200"), (200, 2, "200 and over")}
+    bands = set(rows_of(scored, "risk_score", "band_order", "risk_band"))
+    assert bands == {(0, 1, "Under 200"), (200, 2, "200 and over")}
 
 
 def test_a_size_without_a_logarithm_spoils_only_its_own_score(spark):

@@ -61,7 +61,8 @@ def test_a_crashed_run_resumes_without_repeating_finished_steps(spark, source, t
 
     restarted = Workflow(spark, str(tmp_path / "crashed"))
     assert restarted.resume(THROUGH_WAREHOUSE) == reports
-    assert {table.version().number for table in (restarted.raw, restarted.staged, restarted.warehouse.table(FACT))} == {1}
+    for table in (restarted.raw, restarted.staged, restarted.warehouse.table(FACT)):
+        assert table.version().number == 1
     assert restarted.warehouse.names() == smooth.warehouse.names()
     for name in smooth.warehouse.names():
         assert rows_of(restarted.warehouse.read(name)) == rows_of(smooth.warehouse.read(name))
