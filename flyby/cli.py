@@ -63,8 +63,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error("the ingest step needs --endpoint or --replay")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("flyby").setLevel(logging.INFO)
-    spark = start_session()
+    try:
+        _execute(start_session(), options)
+    except (FileNotFoundError, ValueError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
+
 
+def _execute(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.command == "sql":
         Workflow(spark, options.folder).warehouse.register()
         spark.sql(options.statement).show(options.rows, truncate=False)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flyby.functions.literals import array_of
 from flyby.operators.joins import null_safe_join
-from flyby.operators.ranges import MAX_RANGES, RANGE, KeyRanges
+from flyby.operators.ranges import MAX_RANGES, RANGE, KeyRanges, presorted
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
@@ -20,7 +20,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
     ranges = KeyRanges.sample(rows, order)
     ranged = ranges.assign(rows)
     within = F.row_number().over(Window.partitionBy(RANGE).orderBy(*order))
-    return ranged.withColumn(name, _rows_before(ranged, ranges)[F.col(RANGE)] + within + after).drop(RANGE)
+    number = _rows_before(ranged, ranges)[F.col(RANGE)] + within + after
+    return presorted(ranged, [RANGE], order).withColumn(name, number).drop(RANGE)
 
 
 def number_chosen_rows(chosen: DataFrame, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

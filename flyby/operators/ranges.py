@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from flyby.functions.literals import json_array
 
@@ -53,3 +54,13 @@ class KeyRanges:
             pivots = json_array(self.splits[2**level - 1 :: 2 ** (level + 1)], key_type)
             searching = searching.withColumn(RANGE, found * 2 + F.when(key > F.get(pivots, found), 1).otherwise(0))
         return searching.drop("_key")
+
+
+def presorted(ranged: DataFrame, cell: Sequence[str], key: Sequence[str]) -> DataFrame:
+    """The rows, shuffled for a window that is partitioned by ``cell`` and ordered by ``key``.
+
+    Spark sorts by one number much faster than by several columns, and re-sorts nearly ordered rows almost for free.
+    So sorting by the key's first measure beforehand about halves the window's cost.
+    """
+    measures = [name for name in key if isinstance(ranged.schema[name].dataType, DoubleType)]
+    return ranged.repartition(*cell).sortWithinPartitions(measures[0]) if measures else ranged

@@ -30,10 +30,18 @@ def features() -> dict[str, Column]:
     }
 
 
+def has_feature(name: str) -> Column:
+    """Whether the feature is not null, as plain comparisons that take no logarithm and reach the scan."""
+    measure, lower_limit = {
+        "log_size": (SIZE, 0.0),
+        "log_distance": (MISS_LUNAR, -DISTANCE_OFFSET),
+        "velocity": (SPEED, -math.inf),
+    }[name]
+    return (F.col(measure) > lower_limit) & (F.col(measure) < math.inf)
+
+
 def has_all_features() -> Column:
-    """Whether no feature is null, as plain comparisons that take no logarithm and reach the scan."""
-    lower_limits = {SIZE: 0.0, MISS_LUNAR: -DISTANCE_OFFSET, SPEED: -math.inf}
-    return reduce(and_, ((F.col(name) > limit) & (F.col(name) < math.inf) for name, limit in lower_limits.items()))
+    return reduce(and_, map(has_feature, features()))
 
 
 def fires_any_rule() -> Column:

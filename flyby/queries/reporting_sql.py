@@ -1,7 +1,16 @@
 """Those results of :mod:`flyby.queries.reporting` that involve no random draw, in DuckDB SQL."""
 
 from flyby.queries.common_sql import CALENDAR, HAZARDOUS_COUNT, IN_WINDOW, OBJECT_NAMES, SIZE_BAND, scored
-from flyby.queries.warehouse_sql import DAILY_ACTIVITY, HAZARD_BY_SIZE_BAND, SIZE_HISTOGRAM
+from flyby.queries.risk_sql import RISK_RANKING, SCORE_RISK
+from flyby.queries.warehouse_sql import (
+    DAILY_ACTIVITY,
+    DIM_OBJECT,
+    FACT_APPROACH,
+    HAZARD_BY_SIZE_BAND,
+    MONTHLY_ACTIVITY,
+    SIZE_HISTOGRAM,
+    described,
+)
 
 _CALENDAR_COUNTS = f"""(
     SELECT date, count(record_id) AS approaches
@@ -66,4 +75,23 @@ WHERE neo_id IS NOT NULL AND est_diameter_mean_m > 0 AND miss_distance_km > 0
     AND isfinite(est_diameter_mean_m) AND isfinite(miss_distance_km)
 GROUP BY 1, 2"""
 
+EXPORT_TABLES = "\nUNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, count(*) AS row_count,
+        (SELECT list(column_name) FROM (DESCRIBE {rows})) AS column_names,
+        if(row_count <= 1000000, ['parquet', 'csv'], ['parquet']) AS formats
+    FROM ({rows})"""
+    for table, rows in {
+        "dim_date": described(CALENDAR),
+        "dim_neo": DIM_OBJECT,
+        "fact_close_approach": FACT_APPROACH,
+        "mart_close_approach_risk": SCORE_RISK,
+        "mart_daily_neo": DAILY_ACTIVITY,
+        "mart_hazard_stats": "SELECT '' AS method, 0 AS statistic, 0 AS p_value, '' AS detail FROM range(4)",
+        "mart_hazard_summary": HAZARD_BY_SIZE_BAND,
+        "mart_monthly_neo": MONTHLY_ACTIVITY,
+        "mart_risk_ranking": RISK_RANKING,
+        "mart_size_distribution": SIZE_HISTOGRAM,
+    }.items()
+)
+
 CSV_ROUND_TRIP = "SELECT * FROM staged_approaches"

@@ -34,15 +34,21 @@ SELECT year(close_approach_date)::INT AS year, month(close_approach_date)::INT A
 FROM {approaches} WHERE {IN_WINDOW} GROUP BY 1, 2, 3"""
 
 
-DIM_DATE = """
+def described(dates: str) -> str:
+    return f"""
+SELECT * EXCLUDE (date), strftime(date, '%Y%m%d')::INT AS date_key, date, year(date)::INT AS year,
+    month(date)::INT AS month, strftime(date, '%B') AS month_name, strftime(date, '%u')::INT - 1 AS weekday,
+    strftime(date, '%A') AS weekday_name
+FROM {dates}"""
+
+
+DIM_DATE = f"""
 WITH windows AS (
     SELECT profile_id, coalesce(window_start, DATE '2024-01-01') AS first_day,
         coalesce(window_end, DATE '2024-07-01') AS stop
     FROM run_settings),
 days AS (SELECT profile_id, first_day + unnest(range(stop - first_day))::INT AS date FROM windows)
-SELECT profile_id, strftime(date, '%Y%m%d')::INT AS date_key, date, year(date)::INT AS year, month(date)::INT AS month,
-    strftime(date, '%B') AS month_name, strftime(date, '%u')::INT - 1 AS weekday, strftime(date, '%A') AS weekday_name
-FROM days"""
+{described("days")}"""
 
 DIM_OBJECT = objects("staged_approaches")
 

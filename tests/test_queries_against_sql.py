@@ -78,6 +78,7 @@ STATEMENTS = {
     reporting.chart_tables: reporting_sql.CHART_TABLES,
     reporting.scatter_points: reporting_sql.SCATTER_POINTS,
     reporting.scatter_density: reporting_sql.SCATTER_DENSITY,
+    reporting.export_tables: reporting_sql.EXPORT_TABLES,
     reporting.csv_round_trip: reporting_sql.CSV_ROUND_TRIP,
     incremental.upsert_approaches: incremental_sql.UPSERT_APPROACHES,
     incremental.backfill_month: incremental_sql.BACKFILL_MONTH,

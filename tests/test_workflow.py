@@ -131,3 +131,9 @@ def test_the_command_line_explains_what_is_missing(options, monkeypatch, tmp_pat
     monkeypatch.delenv(API_KEY_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match="2"):
         main(["run", str(tmp_path), *options])
+
+
+def test_the_command_line_names_the_table_that_a_step_lacks(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["run", str(tmp_path), "--steps", "risk"])
+    assert FACT in capsys.readouterr().err
