@@ -43,7 +43,8 @@ class KeyRanges:
     def at(cls, rows: DataFrame, key: Sequence[str], max_splits: int) -> KeyRanges:
         """Ranges that end at the keys of the given rows."""
         ordered = rows.select(*key).orderBy(*key).limit(max_splits)
-        return cls(key, [split for (split,) in ordered.select(F.to_json(F.struct(*key))).collect()])
+        # Through Arrow, one task sorts the few keys. collect() would merge every task's keys into the list one by one.
+        return cls(key, ordered.select(F.to_json(F.struct(*key))).toArrow().column(0).to_pylist())
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's range number, found by a binary search with one generated projection per step."""

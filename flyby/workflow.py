@@ -58,35 +58,42 @@ class Workflow:
     def run(self, steps: Collection[str] = ALL_STEPS, force_fetch: bool = False) -> Results:
         """Run the steps in their proper order and return each one's report. Failed quality checks stop nothing."""
         wanted, jobs = _expand(steps), self._jobs(force_fetch)
-        finished, results = self.finished(), {}
-        for position, together in enumerate(STEPS):
+        staged_version, finished, results = self.staged.version().number, self.finished(), {}
+        for together in STEPS:
             if due := [name for name in together if name in wanted]:
                 # From now on, whatever was built on these steps' earlier output no longer counts as finished.
-                outdated = {*due, *(name for later in STEPS[position + 1 :] for name in later)}
-                if outdated & finished.keys():
-                    finished = {name: report for name, report in finished.items() if name not in outdated}
-                    self._record(finished)
+                finished = _without(finished, {*due, *_later_steps(due)})
+                self._record(finished, staged_version)
                 reports = run_together(self.spark, (partial(_timed, name, jobs[name]) for name in due))
+                if "stage" in due:
+                    staged_version = self.staged.version().number
                 results |= dict(zip(due, reports))
                 finished |= results
-                self._record(finished)
+                self._record(finished, staged_version)
         return results
 
     def resume(self, steps: Collection[str] = ALL_STEPS) -> Results:
-        """Run those of the steps that have not finished under these settings. Returns the reports of all of them."""
-        wanted = _expand(steps)
-        while pending := wanted - self.finished().keys():
-            self.run(pending)
-        return {name: report for name, report in self.finished().items() if name in wanted}
+        """Run those of the steps that are not :meth:`finished`, and any after them. Returns the reports of all."""
+        wanted, finished = _expand(steps), self.finished()
+        pending = wanted - finished.keys()
+        reports = finished | self.run(pending | (wanted & _later_steps(pending)))
+        return {name: reports[name] for name in ALL_STEPS if name in wanted}
 
     def finished(self) -> Results:
-        """The reports of the steps whose stored output is complete and up to date."""
+        """The reports of the steps whose stored output is complete and up to date.
+
+        Other settings outdate every step. A merge or backfill of the staged table outdates those that follow staging.
+        """
         number = self._progress.last_number()
         entry = self._progress.read(number) if number else {}
-        return entry["finished"] if entry.get("settings") == self._fingerprint() else {}
+        if entry.get("settings") != self._fingerprint():
+            return {}
+        staged_changed = entry["staged_version"] != self.staged.version().number
+        return _without(entry["finished"], _later_steps(["stage"]) if staged_changed else ())
 
-    def _record(self, finished: Results) -> None:
-        self._progress.write(self._progress.last_number() + 1, {"settings": self._fingerprint(), "finished": finished})
+    def _record(self, finished: Results, staged_version: int) -> None:
+        entry = {"settings": self._fingerprint(), "staged_version": staged_version, "finished": finished}
+        self._progress.write(self._progress.last_number() + 1, entry)
 
     def _fingerprint(self) -> dict[str, str]:
         return {name: str(value) for name, value in self.settings.to_mapping().items()}
@@ -119,6 +126,18 @@ def _expand(steps: Collection[str]) -> set[str]:
     return names
 
 
+def _later_steps(names: Collection[str]) -> set[str]:
+    """The steps that may read the output of any of these."""
+    for position, together in enumerate(STEPS):
+        if any(name in together for name in names):
+            return {name for later in STEPS[position + 1 :] for name in later}
+    return set()
+
+
+def _without(reports: Results, names: Collection[str]) -> Results:
+    return {name: report for name, report in reports.items() if name not in names}
+
+
 def _timed(name: str, job: Callable[[], dict[str, Any]]) -> dict[str, Any]:
     started = time.monotonic()
     report = job()

@@ -1,5 +1,8 @@
 """Every query that SQL can state, against DuckDB: on sample data, on awkward rows and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
 
 from flyby.queries import (
@@ -96,6 +99,20 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparison_on(spark, request):
+    """Starts all selected comparisons on a data set at once. On tables this small, one leaves most cores idle."""
+    tests = (item for item in request.session.items if item.path == request.path)
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+
+    def compare(query, data_dir: str) -> None:
+        assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+
+    pool = ThreadPoolExecutor(4)
+    yield cache(lambda data_dir: {query: pool.submit(compare, query, data_dir) for query in selected})
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+def test_query_matches_its_sql(comparison_on, data_dir, query):
+    comparison_on(data_dir)[query].result()

@@ -79,9 +79,10 @@ def test_steps_are_unfinished_once_their_input_or_the_settings_change(spark, sou
 
 def test_corrections_flow_from_the_staged_table_into_the_warehouse(spark, source, tmp_path):
     workflow = Workflow(spark, str(tmp_path), source=source)
-    workflow.run(["ingest", "stage"])
+    workflow.run(["ingest", "stage", "star"])
     incremental.upsert(workflow.staged, frame(spark, "approach_updates", [update(1, km=1.0, size=2_000.0)]))
-    assert workflow.run(["star"])["star"][FACT] == 4
+    assert list(workflow.finished()) == ["ingest", "stage"]
+    assert workflow.resume(["ingest", "stage", "star"])["star"][FACT] == 4
     incremental.append_new_facts(workflow.warehouse.table(FACT), frame(spark, "approach_updates", [update(2, kmh=2e5)]))
     workflow.run(["anomalies"])
     flagged = spark.sql("SELECT approach_id, rules FROM mart_neo_anomalies WHERE rules != ''")
