@@ -1,9 +1,16 @@
 """Calendar arithmetic."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def date_literal(day: date) -> Column:
+    """A constant day. Unlike ``lit``, it takes any year, such as that of ``date.min`` for an open start."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def date_key(day: Column | str) -> Column:
     """The day as the integer yyyyMMdd."""
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)

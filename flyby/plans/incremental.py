@@ -94,7 +94,7 @@ def refresh_daily_mart(
     """
     basis = {"staged_path": staged.path, "window": str(window)}
     version, seen = staged.version().number, mart.version().notes
-    days = _changed_days(staged, seen["staged_version"], version) if seen.get("basis") == basis else None
+    days = _changed_days(staged, seen["staged_version"], version, window) if seen.get("basis") == basis else None
 
     def summarize(approaches: DataFrame) -> DataFrame:
         facts = star.with_date_key(approaches.where(window.contains(DAY)))
@@ -110,15 +110,15 @@ def refresh_daily_mart(
     return days
 
 
-def _changed_days(staged: StoredTable, after: int, through: int) -> list[date] | None:
-    """The days that these commits changed; None if one of them may have changed any day."""
+def _changed_days(staged: StoredTable, after: int, through: int, window: DateWindow) -> list[date] | None:
+    """The window's days that these commits changed; None if one of them may have changed any day."""
     days: set[date] = set()
     for number in range(after + 1, through + 1):
         noted = staged.version(number).notes.get("changed_days")
         if noted is None:
             return None
         days.update(map(date.fromisoformat, noted))
-    return sorted(days)
+    return sorted(day for day in days if window.start <= day < window.end)
 
 
 def append_new_facts(fact: StoredTable, updates: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flyby.functions.dates import day_offsets
+from flyby.functions.dates import date_literal, day_offsets
 from flyby.functions.redaction import scrub
 from flyby.operators.dedupe import last_per_key
 from flyby.operators.frames import as_rows
@@ -45,8 +45,8 @@ def request_ranges(windows: DataFrame) -> DataFrame:
 
 def plan_requests(feeds: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each row of ``feeds`` once per range of the window, with its ``start_date`` and ``end_date``."""
-    values = settings.to_mapping()
-    windows = feeds.withColumns({name: F.lit(values[name]) for name in _WINDOW_COLUMNS})
+    values = date_literal(settings.window.start), date_literal(settings.window.end), F.lit(settings.chunk_days)
+    windows = feeds.withColumns(dict(zip(_WINDOW_COLUMNS, values, strict=True)))
     return request_ranges(windows).drop("chunk_no", "days")
 
 
@@ -149,7 +149,7 @@ def audit(responses: DataFrame) -> DataFrame:
 
 def coverage_gaps(responses: DataFrame, window: DateWindow = DEFAULTS.window) -> DataFrame:
     """Per feed, each run of days in the window that no good response covers, whatever ranges were asked for."""
-    start, end = F.lit(window.start), F.lit(window.end)
+    start, end = date_literal(window.start), date_literal(window.end)
     first, stop = F.greatest("start_date", start), F.least(F.date_add("end_date", 1), end)
     covers_days = F.col("feed").isNotNull() & (first < stop)
     # An empty span at the window's end closes the last gap, also for a feed that has no good response at all.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flyby.functions.dates import date_key, day_offsets
+from flyby.functions.dates import date_key, date_literal, day_offsets
 from flyby.operators.frames import local_copy
 from flyby.operators.joins import salted_join
 from flyby.operators.numbering import number_rows
@@ -55,8 +55,8 @@ def calendars(windows: DataFrame) -> DataFrame:
 
 def calendar(spark: SparkSession, window: DateWindow) -> DataFrame:
     """One row per day of the window."""
-    offsets = spark.range(0, window.days, numPartitions=1)
-    return _describe_days(offsets.select(F.date_add(F.lit(window.start), F.col("id").cast("int")).alias("date")))
+    day = F.date_add(date_literal(window.start), F.col("id").cast("int"))
+    return _describe_days(spark.range(0, window.days, numPartitions=1).select(day.alias("date")))
 
 
 def _describe_days(days: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ import yaml
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flyby.functions.dates import date_literal
+
 
 @dataclass(frozen=True)
 class DateWindow:
@@ -29,7 +31,7 @@ class DateWindow:
         return max((self.end - self.start).days, 0)
 
     def contains(self, day: str) -> Column:
-        return (F.col(day) >= self.start) & (F.col(day) < self.end)
+        return (F.col(day) >= date_literal(self.start)) & (F.col(day) < date_literal(self.end))
 
 
 @dataclass(frozen=True)

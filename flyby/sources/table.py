@@ -116,9 +116,11 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Subfolders left by earlier versions and stopped jobs, for the storage's retention policy to remove."""
-        used = {folder.partition("/")[0] for folders in self.version().folders.values() for folder in folders}
-        names = list_names(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if name.startswith("rows-") and name not in used]
+        used = {folder for folders in self.version().folders.values() for folder in folders}
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        found = [name for name in list_names(self.spark, self.path) if name.startswith("rows-")]
+        found += [folder for name in partly_used for folder in self._partitions_in(name).values()]
+        return sorted(f"{self.path}/{folder}" for folder in set(found) - used - partly_used)
 
     def _check_layout(self, current: Version) -> None:
         if current.partition_by != self.partition_by:
@@ -141,6 +143,9 @@ class StoredTable:
         if isinstance(placed.schema[_PARTITION].dataType, StringType):
             placed = rows.withColumn(_PARTITION, self.partition())
         placed.write.partitionBy(_PARTITION).parquet(path)
+        return self._partitions_in(folder)
+
+    def _partitions_in(self, folder: str) -> dict[str, str]:
         prefix = f"{_PARTITION}="
-        written = [name for name in list_names(self.spark, path) if name.startswith(prefix)]
+        written = [name for name in list_names(self.spark, f"{self.path}/{folder}") if name.startswith(prefix)]
         return {unquote(name.removeprefix(prefix)): f"{folder}/{name}" for name in written}

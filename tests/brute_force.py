@@ -27,10 +27,11 @@ def correlation_p(r: float, n: int) -> float:
         return 1.0
     if abs(r) == 1:
         return 0.0
-    edges = np.linspace(math.asin(abs(r)), math.pi / 2, 2_000_001)
-    log_density = (n - 3) * np.log(np.cos((edges[1:] + edges[:-1]) / 2))
+    angles, step = np.linspace(math.asin(abs(r)), math.pi / 2, 2_000_001, retstep=True)
+    log_density = (n - 3) * np.log(np.cos(angles))
     log_scale = math.lgamma((n - 1) / 2) - math.lgamma((n - 2) / 2) - math.lgamma(0.5)
-    area = np.exp(log_density - log_density[0]).sum() * (edges[-1] - edges[0]) / len(log_density)
+    heights = np.exp(log_density - log_density[0])
+    area = (heights[:-1:2] + 4 * heights[1::2] + heights[2::2]).sum() * step / 3
     return 2 * area * math.exp(log_density[0] + log_scale)
 
 

@@ -29,6 +29,11 @@ def test_window_and_cap_come_from_the_settings(spark):
     assert rows_of(cleaning.clean(rows, ["row_seq"], settings), "row_seq") == [(1,)]
 
 
+def test_a_window_may_be_open_at_both_ends(spark):
+    rows = typed(spark, raw(1, day="0001-01-01"), raw(2, day="9999-12-30"))
+    assert cleaning.passing(rows, Settings(DateWindow(date.min, date.max))).count() == 2
+
+
 def test_a_broken_first_copy_does_not_hide_a_good_one(spark):
     rows = typed(spark, raw(1, km="150", kmh="n/a"), raw(2, km="1.5e2"), raw(3, km=" 150.0"))
     cleaned = cleaning.clean(rows, ["row_seq"])

@@ -48,6 +48,7 @@ def test_a_swap_may_read_what_it_replaces_and_leaves_other_files_alone(table):
     assert rows_of(table.read({"a"})) == [("a", 20), ("a", 30)]
     assert others < set(table.read().inputFiles())
     assert rows_of(before) == ROWS
+    assert [os.path.basename(folder) for folder in table.unused_folders()] == ["part=a"]
 
 
 def test_appending_keeps_all_rows_and_replacing_none(spark, table):
