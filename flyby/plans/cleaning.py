@@ -59,11 +59,14 @@ _PROFILES_PER_PASS = 63
 
 
 def unnest(responses: DataFrame) -> DataFrame:
-    """One untyped row per approach listed in a good response. An object without approaches still gives one row."""
+    """One untyped row per approach listed in a good response. An object without approaches still gives one row.
+
+    Besides ``response_id``, the responses have either ``http_status`` and ``payload`` or a parsed ``feed``.
+    """
+    parsed = responses if "feed" in responses.columns else with_feed(responses)
     # The first generator is outer because Spark would guard a plain one with a filter that parses the payload again.
     return (
-        with_feed(responses)
-        .selectExpr("response_id", "posexplode_outer(feed.near_earth_objects) AS (day_pos, feed_day, listed)")
+        parsed.selectExpr("response_id", "posexplode_outer(feed.near_earth_objects) AS (day_pos, feed_day, listed)")
         .selectExpr("*", "posexplode(listed) AS (object_pos, object)")
         .selectExpr("*", "posexplode_outer(object.close_approach_data) AS (approach_pos, approach)")
         .selectExpr(

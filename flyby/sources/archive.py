@@ -6,8 +6,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flyby.operators.frames import small_table
 from flyby.sources.payloads import FEED, STRICT_JSON
 
+_ROW_BITS = 33
+
 
 def write_archive(responses: DataFrame, path: str) -> None:
     """Write the ``payload`` column, which must hold JSON objects, to a new archive.
@@ -28,3 +31,13 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     # Without a stated encoding, Spark goes back to the file for every bare number that it reads as text.
     reader = spark.read.schema(FEED).options(**STRICT_JSON, multiLine=True, encoding="UTF-8", mode="FAILFAST")
     return reader.json(path).select(F.struct("*").alias("feed"))
+
+
+def archived_responses(spark: SparkSession, path: str) -> DataFrame:
+    """An archive in the form that staging takes: ``response_id`` rises by file name and then within the file."""
+    feeds = read_archive(spark, path)
+    files = small_table(spark, enumerate(sorted(feeds.inputFiles())), "file_no bigint, file string")
+    # One task reads a whole file in order, and the lower bits of this id count the task's rows.
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
+    placed = feeds.withColumns({"file": F.input_file_name(), "row_in_task": row_in_task}).join(files, "file")
+    return placed.select((F.shiftleft("file_no", _ROW_BITS) + F.col("row_in_task")).alias("response_id"), "feed")

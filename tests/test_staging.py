@@ -3,6 +3,7 @@ from datetime import date
 from flyby import DateWindow, Settings
 from flyby.plans import cleaning, staging
 from flyby.schemas import APPROACH_COLUMNS, DAY, MISS_LUNAR, SIZE
+from flyby.sources.archive import archived_responses
 from flyby.sources.table import StoredTable
 from tests.builders import frame, listed_object, payload, raw, response
 from tests.compare import rows_of
@@ -63,6 +64,19 @@ def test_staging_keeps_the_earliest_listing_and_accounts_for_the_rest(spark, tmp
     assert (tuple(view.columns), rows_of(view, "name")) == (APPROACH_COLUMNS, [("first in the text",)])
 
 
+def test_an_archive_is_staged_in_the_order_of_its_files(spark, tmp_path):
+    def archive_file(name: str, *responses: list[dict]) -> None:
+        bodies = (payload({"2024-01-01": objects}) for objects in responses)
+        (tmp_path / "old archive" / name).write_text(f"[{','.join(bodies)}]")
+
+    (tmp_path / "old archive").mkdir()
+    archive_file("1 small.json", [listed_object(name="first")], [listed_object(name="second")])
+    archive_file("2 large.json", [listed_object(name="third"), listed_object("B", "only")], [listed_object()] * 9)
+    table = staging.staged_table(spark, str(tmp_path / "staged"))
+    assert staging.stage(archived_responses(spark, str(tmp_path / "old archive")), table)["rows_raw"] == 13
+    assert rows_of(table.read(), "neo_id", "name") == [("A", "first"), ("B", "only")]
+
+
 def test_a_value_of_the_wrong_type_loses_only_itself(spark):
     objects = [listed_object("A") | {"estimated_diameter": "unknown"}, listed_object("B") | {"close_approach_data": {}}]
     responses = frame(spark, "feed_responses", [response(1, payload({"2024-01-01": [*objects, listed_object("C")]}))])
