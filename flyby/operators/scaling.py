@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -49,6 +50,15 @@ class StandardScaler:
         row_count, *fitted = rows.withColumns(dict(features)).agg(F.count("*"), *moments).collect()[0]
         return cls(row_count, dict(zip(features, map(tuple, fitted))))
 
+    def rounded(self, digits: int = 10) -> StandardScaler:
+        """Without the last digits of the moments, which depend on the order in which the rows were added up."""
+        moments = dict(self.moments)
+        for name, (mean, deviation) in self.moments.items():
+            if deviation and math.isfinite(deviation):
+                decimals = digits - math.ceil(math.log10(deviation))
+                moments[name] = round(mean, decimals), round(deviation, decimals)
+        return StandardScaler(self.row_count, moments)
+
     def scale(self, features: Mapping[str, Column]) -> dict[str, Column]:
         """The z-score of each feature. A constant feature gives 0 and null stays null."""
         scaled = {}

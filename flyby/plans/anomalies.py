@@ -72,7 +72,8 @@ class AnomalyModel:
         sample_size: int = SAMPLE_SIZE,
         seed: int = SEED,
     ) -> AnomalyModel:
-        scaler = fit_scaler(approaches)
+        """Grow a forest on the usable rows. The same rows give the same trees, however they are stored."""
+        scaler = fit_scaler(approaches).rounded()
         nodes = grow_forest(
             standardize(approaches, scaler),
             Z_SCORES,
