@@ -35,6 +35,9 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def with_feed(responses: DataFrame, fields: str = FEED) -> DataFrame:
     """Add ``feed``: the parsed payload if the status is 200 and it is one well-formed JSON object, otherwise null.
 
+    Within a listed object, a value of the wrong type becomes null. Day lists of the wrong shape make ``feed`` null,
+    so that such a response is reported and not taken for an empty one.
+
     Spark's parser stops after the first value and would accept anything behind it. So the payload is parsed as the
     middle of a list, between two seals that it cannot forge. Only one complete value leaves both in their places.
     """
@@ -49,10 +52,11 @@ def with_feed(responses: DataFrame, fields: str = FEED) -> DataFrame:
 
     opening, body, closing = (F.get("_envelope.items", position) for position in range(3))
     sealed = (F.array_size("_envelope.items") == 3) & (opening["_seal"] == seal) & (closing["_seal"] == seal)
-    # A value of the wrong type counts as an error too, but only leaves its field null. A look at the syntax tells.
-    well_formed = F.isnull("_envelope.error") | F.isnull(parse("_seal string")["error"])
+    # A value of the wrong type counts as an error too. That is tolerated if the syntax is sound and the days survive.
+    only_mistyped = body["near_earth_objects"].isNotNull() & F.isnull(parse("_seal string")["error"])
+    readable = F.isnull("_envelope.error") | only_mistyped
     parsed = responses.withColumn("_envelope", parse(f"_seal string, {fields}"))
-    return parsed.withColumn("feed", F.when(sealed.eqNullSafe(True) & well_formed, body)).drop("_envelope")
+    return parsed.withColumn("feed", F.when(sealed.eqNullSafe(True) & readable, body)).drop("_envelope")
 
 
 def total_size(lists: Column) -> Column:

@@ -160,6 +160,13 @@ def test_only_one_complete_json_object_is_a_good_payload(spark):
     assert [bodies[n] for n, state in rows_of(audited, "response_id", "state") if state != "malformed"] == []
 
 
+def test_unreadable_day_lists_are_reported_and_not_landed_as_empty(raw, feed_of):
+    unreadable = payload({"2024-01-01": [listed_object(), "junk"]})
+    source = feed_of(response(1, unreadable), response(2, payload(None), week=1))
+    assert ingest.ingest(source, raw, THREE_WEEKS) == {"chunks": 1, "failed": 1, "missing": 1}
+    assert landed_ids(raw) == [2]
+
+
 def test_damage_anywhere_in_a_payload_is_noticed(spark):
     def is_json(text: str) -> bool:
         try:
