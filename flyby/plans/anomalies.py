@@ -41,6 +41,11 @@ def _unscaled() -> dict[str, Column]:
     return dict(zip(Z_SCORES, features().values(), strict=True))
 
 
+def check_contamination(share: float) -> None:
+    if not 0 < share <= MAX_CONTAMINATION:
+        raise ValueError(f"contamination must be above 0 and at most {MAX_CONTAMINATION}")
+
+
 def usable(approaches: DataFrame) -> DataFrame:
     """The rows that a forest can score: those of known objects that have all three features."""
     return star.of_known_objects(approaches).where(has_all_features())
@@ -109,14 +114,13 @@ class AnomalyModel:
 
     def thresholds(self, scores: DataFrame, contaminations: Sequence[float]) -> dict[float, tuple[float, int]]:
         """For each expected share of outliers: the exact quantile of the model's own scores, and the rows above it."""
-        if not all(0 < share <= MAX_CONTAMINATION for share in contaminations):
-            raise ValueError(f"contamination must be above 0 and at most {MAX_CONTAMINATION}")
         ranges = KeyRanges.sample(scores, ["anomaly_score"], self.scaler.row_count)
         found = exact_quantiles(scores, "anomaly_score", [1 - share for share in contaminations], ranges=ranges)
         by_fraction = {row.fraction: (row.quantile, row.rows_above) for row in found.collect()}
         return {share: by_fraction[1 - share] for share in contaminations if 1 - share in by_fraction}
 
     def calibrated(self, scores: DataFrame, contamination: float) -> AnomalyModel:
+        check_contamination(contamination)
         threshold, _ = self.thresholds(scores, [contamination]).get(contamination, (None, 0))
         return replace(self, threshold=threshold)
 

@@ -3,6 +3,7 @@
 import logging
 import time
 from collections.abc import Callable, Collection
+from datetime import date
 from functools import partial
 from typing import Any
 
@@ -30,6 +31,15 @@ ALL_STEPS = tuple(name for together in STEPS for name in together)
 # The warehouse stage has two steps, so that a restart does not number the fact again.
 ALIASES = {"warehouse": ("star", "marts")}
 
+# The earliest step whose result each setting changes.
+FIRST_USED_BY = {
+    **dict.fromkeys(("window_start", "window_end", "chunk_days"), "ingest"),
+    "max_miss_distance_lunar": "stage",
+    **dict.fromkeys(("w_size", "w_proximity", "w_velocity", "w_hazard"), "risk"),
+    "contamination": "anomalies",
+    "csv_row_limit": "export",
+}
+
 type Results = dict[str, dict[str, Any]]
 
 
@@ -58,19 +68,27 @@ class Workflow:
     def run(self, steps: Collection[str] = ALL_STEPS, force_fetch: bool = False) -> Results:
         """Run the steps in their proper order and return each one's report. Failed quality checks stop nothing."""
         wanted, jobs = _expand(steps), self._jobs(force_fetch)
+        if "anomalies" in wanted:
+            anomalies.check_contamination(self.settings.contamination)
         staged_version, finished, results = self.staged.version().number, self.finished(), {}
+
+        def run_step(name: str) -> None:
+            started = time.monotonic()
+            results[name] = jobs[name]()
+            log.info("%s took %.1f s", name, time.monotonic() - started)
+
         for together in STEPS:
             if due := [name for name in together if name in wanted]:
                 # From now on, whatever was built on these steps' earlier output no longer counts as finished.
                 finished = _without(finished, {*due, *_later_steps(due)})
                 self._record(finished, staged_version)
-                reports = run_together(self.spark, (partial(_timed, name, jobs[name]) for name in due))
-                if "stage" in due:
-                    staged_version = self.staged.version().number
-                results |= dict(zip(due, reports))
-                finished |= results
-                self._record(finished, staged_version)
-        return results
+                try:
+                    run_together(self.spark, (partial(run_step, name) for name in due))
+                finally:
+                    staged_version = self.staged.version().number if "stage" in due else staged_version
+                    finished |= results
+                    self._record(finished, staged_version)
+        return {name: results[name] for name in ALL_STEPS if name in wanted}
 
     def resume(self, steps: Collection[str] = ALL_STEPS) -> Results:
         """Run those of the steps that are not :meth:`finished`, and any after them. Returns the reports of all."""
@@ -82,21 +100,26 @@ class Workflow:
     def finished(self) -> Results:
         """The reports of the steps whose stored output is complete and up to date.
 
-        Other settings outdate every step. A merge or backfill of the staged table outdates those that follow staging.
+        A changed setting outdates the first step that uses it and all later ones. A merge or backfill of the staged
+        table outdates those that follow staging.
         """
         number = self._progress.last_number()
-        entry = self._progress.read(number) if number else {}
-        if entry.get("settings") != self._fingerprint():
+        if not number:
             return {}
-        staged_changed = entry["staged_version"] != self.staged.version().number
-        return _without(entry["finished"], _later_steps(["stage"]) if staged_changed else ())
+        entry = self._progress.read(number)
+        changed = {FIRST_USED_BY[name] for name, _ in self._fingerprint().items() - entry["settings"].items()}
+        outdated = changed | _later_steps(changed)
+        if entry["staged_version"] != self.staged.version().number:
+            outdated |= _later_steps(["stage"])
+        return _without(entry["finished"], outdated)
 
     def _record(self, finished: Results, staged_version: int) -> None:
         entry = {"settings": self._fingerprint(), "staged_version": staged_version, "finished": finished}
         self._progress.write(self._progress.last_number() + 1, entry)
 
-    def _fingerprint(self) -> dict[str, str]:
-        return {name: str(value) for name, value in self.settings.to_mapping().items()}
+    def _fingerprint(self) -> dict[str, Any]:
+        values = self.settings.to_mapping()
+        return {name: value.isoformat() if isinstance(value, date) else value for name, value in values.items()}
 
     def _jobs(self, force_fetch: bool) -> dict[str, Callable[[], dict[str, Any]]]:
         settings, warehouse = self.settings, self.warehouse
@@ -136,10 +159,3 @@ def _later_steps(names: Collection[str]) -> set[str]:
 
 def _without(reports: Results, names: Collection[str]) -> Results:
     return {name: report for name, report in reports.items() if name not in names}
-
-
-def _timed(name: str, job: Callable[[], dict[str, Any]]) -> dict[str, Any]:
-    started = time.monotonic()
-    report = job()
-    log.info("%s took %.1f s", name, time.monotonic() - started)
-    return report

@@ -15,7 +15,7 @@ from flyby.queries.quality_sql import failing_cells
 from flyby.queries.runs import run_all
 from flyby.queries.staging_sql import listed, staged
 from flyby.sources.feed import LoggedFeed
-from flyby.workflow import Workflow
+from flyby.workflow import FIRST_USED_BY, Workflow
 from tests.builders import data_set, frame, listed_object, payload, response, update
 from tests.compare import rows_of, run_sql
 from tests.faults import stop_at_commit
@@ -71,12 +71,25 @@ def test_a_crashed_run_resumes_without_repeating_finished_steps(spark, source, t
 def test_steps_are_unfinished_once_their_input_or_the_settings_change(spark, source, tmp_path):
     workflow = Workflow(spark, str(tmp_path), source=source)
     workflow.run(["ingest", "stage", "quality"])
-    assert Workflow(spark, str(tmp_path), Settings(max_miss_distance_lunar=5)).finished() == {}
+    assert FIRST_USED_BY.keys() == Settings().to_mapping().keys()
+    for settings, still_finished in [
+        (Settings(chunk_days=3), []),
+        (Settings(max_miss_distance_lunar=5), ["ingest"]),
+        (Settings(max_miss_distance_lunar=200, contamination=0.1), ["ingest", "stage", "quality"]),
+    ]:
+        assert list(Workflow(spark, str(tmp_path), settings).finished()) == still_finished
     with stop_at_commit(workflow.staged.path, after=True):
         workflow.run(["stage"])
     assert list(workflow.finished()) == ["ingest"]
 
 
+def test_a_step_stays_finished_when_the_one_beside_it_fails(spark, source, tmp_path):
+    workflow = Workflow(spark, str(tmp_path), source=source)
+    with stop_at_commit(workflow.reports_folder):
+        workflow.run()
+    assert list(workflow.finished()) == ["ingest", "stage", "star"]
+
+
 def test_corrections_flow_from_the_staged_table_into_the_warehouse(spark, source, tmp_path):
     workflow = Workflow(spark, str(tmp_path), source=source)
     workflow.run(["ingest", "stage", "star"])
@@ -94,6 +107,8 @@ def test_bad_requests_are_refused(spark, tmp_path):
         Workflow(spark, str(tmp_path)).run(["polish"])
     with pytest.raises(ValueError, match="feed source"):
         Workflow(spark, str(tmp_path)).run(["ingest"])
+    with pytest.raises(ValueError, match="contamination"):
+        Workflow(spark, str(tmp_path), Settings(contamination=0.9)).run()
 
 
 def test_settings_files(tmp_path):
