@@ -119,7 +119,8 @@ def request_status(source: FeedSource, raw: StoredTable, settings: Settings = DE
 def landed_responses(raw: StoredTable, settings: Settings = DEFAULTS) -> DataFrame:
     """The landed responses for the ranges of these settings, leaving out those of other windows or chunk lengths."""
     landed = raw.read().where(F.col("status") == LANDED)
-    return landed.join(_planned_ranges(raw.spark, settings), ["start_date", "end_date"], "left_semi")
+    # At most one pair of dates per day of the window. A shuffle on so few keys would pile the payloads up.
+    return landed.join(F.broadcast(_planned_ranges(raw.spark, settings)), ["start_date", "end_date"], "left_semi")
 
 
 def _planned_ranges(spark: SparkSession, settings: Settings) -> DataFrame:

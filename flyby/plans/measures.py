@@ -70,9 +70,10 @@ def standard_filters(window: DateWindow = DEFAULTS.window) -> dict[str, ReportFi
 
 def report_model(warehouse: Warehouse) -> DataFrame:
     """The fact with its calendar columns, size band, object name, risk score and band, and anomaly flag."""
+    # The calendar has one row per day however many facts there are, and a shuffle by day would be skewed.
     joined = (
         warehouse.read(FACT)
-        .join(warehouse.read(DIM_DATE), "date_key", "left")
+        .join(F.broadcast(warehouse.read(DIM_DATE)), "date_key", "left")
         .join(warehouse.read(MART_RISK).select("approach_id", "name", "risk_score"), "approach_id", "left")
         .join(warehouse.read(MART_ANOMALIES).select("approach_id", "is_anomaly"), "approach_id", "left")
     )
