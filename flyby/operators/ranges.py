@@ -18,6 +18,7 @@ from flyby.functions.literals import json_array
 RANGE = "_range"
 
 ROWS_PER_RANGE = 50_000
+ROWS_PER_TASK = 400_000
 RANGES_PER_CORE = 4
 MAX_RANGES = 32_768
 SAMPLES_PER_RANGE = 16
@@ -29,6 +30,7 @@ class KeyRanges:
 
     key: Sequence[str]
     splits: Sequence[str]
+    row_count: int = 0
 
     @classmethod
     def sample(cls, rows: DataFrame, key: Sequence[str], row_count: int | None = None) -> KeyRanges:
@@ -37,7 +39,7 @@ class KeyRanges:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         wanted = SAMPLES_PER_RANGE * min(max(RANGES_PER_CORE * cores, row_count // ROWS_PER_RANGE), MAX_RANGES)
         drawn = rows.select(*key).sample(min(1.0, wanted / max(row_count, 1)), seed=0)
-        return cls(key, cls.at(drawn, key, 2 * wanted).splits[SAMPLES_PER_RANGE - 1 :: SAMPLES_PER_RANGE])
+        return cls(key, cls.at(drawn, key, 2 * wanted).splits[SAMPLES_PER_RANGE - 1 :: SAMPLES_PER_RANGE], row_count)
 
     @classmethod
     def at(cls, rows: DataFrame, key: Sequence[str], max_splits: int) -> KeyRanges:
@@ -56,12 +58,14 @@ class KeyRanges:
             searching = searching.withColumn(RANGE, found * 2 + F.when(key > F.get(pivots, found), 1).otherwise(0))
         return searching.drop("_key")
 
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """The rows with their range numbers, shuffled for a window that is partitioned by range and ordered by key.
 
-def presorted(ranged: DataFrame, cell: Sequence[str], key: Sequence[str]) -> DataFrame:
-    """The rows, shuffled for a window that is partitioned by ``cell`` and ordered by ``key``.
-
-    Spark sorts by one number much faster than by several columns, and re-sorts nearly ordered rows almost for free.
-    So sorting by the key's first measure beforehand about halves the window's cost.
-    """
-    measures = [name for name in key if isinstance(ranged.schema[name].dataType, DoubleType)]
-    return ranged.repartition(*cell).sortWithinPartitions(measures[0]) if measures else ranged
+        Ranges are dealt to tasks in turn, which is more even than hashing them. Spark sorts by one number much faster
+        than by several columns, and nearly ordered rows faster still, so they are sorted by a measure beforehand.
+        """
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = min(max(cores, self.row_count // ROWS_PER_TASK), len(self.splits) + 1)
+        dealt = self.assign(rows).repartitionById(tasks, RANGE)
+        measures = [name for name in self.key if isinstance(rows.schema[name].dataType, DoubleType)]
+        return dealt.sortWithinPartitions(measures[0]) if measures else dealt
