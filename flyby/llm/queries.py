@@ -43,13 +43,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text again."""
     codec = PieceCodec(spark, _tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    encoded = _documents(spark, data_dir).withColumn("ids", codec.encode(F.col("text")))
-    return encoded.select(
-        "doc_id",
-        F.array_size("ids").cast("bigint").alias("n_pieces"),
-        "ids",
-        codec.decode(F.col("ids")).eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    encoded = _documents(spark, data_dir).select("doc_id", codec.encode_checked(F.col("text")).alias("pieces"))
+    return encoded.select("doc_id", F.array_size("pieces.ids").cast("bigint").alias("n_pieces"), "pieces.*")
 
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Encoding text columns to SentencePiece ids with a compiled transducer, and decoding them again."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ _INVALID_BYTE = re.compile("[\udc80-\udcff]")
 class PieceCodec:
     """Column expressions for the model in a local file. It is compiled once and broadcast; executors need no copy.
 
-    Both work row by row, so repeated rows, other columns and empty tables need no special care.
+    All work row by row, so repeated rows, other columns and empty tables need no special care.
     """
 
     def __init__(self, spark: SparkSession, model_path: str):
@@ -42,15 +42,25 @@ class PieceCodec:
 
         @F.arrow_udf("array<int>")
         def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            machine = transducer.value
-            memo = WordMemo(lambda words: [machine.encode(word) for word in words])
-            for texts in _mapped((batch[rows] for batch in batches for rows in portions(batch)), character_map.value):
-                data, offsets = flat_bytes(texts, BEGIN)
-                ids = memo.encode(data, offsets, machine.word_starts(data))
-                yield _without_repeats(ids, machine.unknown_id, texts.is_null())
+            return (ids for _, ids in _encoded(batches, transducer.value, character_map.value))
 
         return encode_pieces(text.cast("binary"))
 
+    def encode_checked(self, text: Column) -> Column:
+        """A struct of the ``ids`` of :meth:`encode`, and ``lossless``: whether :meth:`decode` gives the text back.
+
+        Unlike the two in a row, this takes one Python worker per task and sends no ids back to it.
+        """
+        transducer, character_map, surfaces = self._transducer, self._character_map, self._surfaces
+
+        @F.arrow_udf("ids array<int>, lossless boolean")
+        def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts, ids in _encoded(batches, transducer.value, character_map.value):
+                same = pc.equal(surfaces.value.decode(ids).cast(texts.type), texts)
+                yield pa.StructArray.from_arrays([ids, same.fill_null(texts.is_null())], ["ids", "lossless"])
+
+        return encode_and_decode(text.cast("binary"))
+
     def decode(self, ids: Column) -> Column:
         """The text of some ids; null if they are null, or hold a null or an id that the model lacks.
 
@@ -67,14 +77,26 @@ class PieceCodec:
         return decode_pieces(ids)
 
 
-def _mapped(batches: Iterator[pa.Array], model: bytes | None) -> Iterator[pa.Array]:
-    """Apply a model's character map, such as NFKC. The file holds it as a finished transducer for its own library."""
+def _encoded(
+    batches: Iterator[pa.Array], transducer: Transducer, character_map: bytes | None
+) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+    """The binary texts in portions, each with its ids."""
+    memo = WordMemo(lambda words: [transducer.encode(word) for word in words])
+    map_characters = _character_mapper(character_map)
+    for texts in (batch[rows] for batch in batches for rows in portions(batch)):
+        data, offsets = flat_bytes(map_characters(texts), BEGIN)
+        ids = memo.encode(data, offsets, transducer.word_starts(data))
+        yield texts, _without_repeats(ids, transducer.unknown_id, texts.is_null())
+
+
+def _character_mapper(model: bytes | None) -> Callable[[pa.Array], pa.Array]:
+    """A model's character map, such as NFKC. The file holds it as a finished transducer for its own library."""
     if model is None:
-        return batches
+        return lambda texts: texts
     mapper = sentencepiece.SentencePieceNormalizer(
         model_proto=model, add_dummy_prefix=False, escape_whitespaces=False, remove_extra_whitespaces=False
     )
-    return (pa.array([text and mapper.normalize(text) for text in texts.to_pylist()], pa.binary()) for texts in batches)
+    return lambda texts: pa.array([text and mapper.normalize(text) for text in texts.to_pylist()], pa.binary())
 
 
 def _without_repeats(lists: pa.ListArray, unknown_id: int, is_null: pa.Array) -> pa.ListArray:

@@ -41,7 +41,8 @@ def made_up_model(kind: int, byte_fallback: bool, normaliser: bytes) -> bytes:
     pieces = [("<unk>", 0.0, piece_model.UNKNOWN), *((text, 0.0, piece_model.CONTROL) for text in ("<s>", "</s>"))]
     pieces += [(f"<0x{byte:02X}>", 0.0, piece_model.BYTE) for byte in range(256 * byte_fallback)]
     pieces += [(text, -rng.uniform(1, 9), piece_model.NORMAL) for text in [*"▁abc", "c▁a", *rng.sample(words, 70)]]
-    listed = b"".join(field(1, b"".join(map(field, (1, 2, 3), piece))) for piece in pieces)
+    messages = (field(1, text.encode()) + field(2, score) + field(3, own) for text, score, own in pieces)
+    listed = b"".join(field(1, message) for message in messages)
     return listed + field(2, field(3, kind) + field(35, byte_fallback)) + field(3, normaliser)
 
 
