@@ -1,4 +1,4 @@
-"""Isolation forests (Liu, Ting and Zhou, 2008) over up to three features.
+"""Isolation forests (Liu, Ting and Zhou, 2008).
 
 Spark draws every tree's sample in one pass and grows the trees in parallel. The forest is a small table of nodes,
 at most 511 per tree by default, which travels with the tasks that score the rows.
@@ -6,7 +6,6 @@ at most 511 per tree by default, which travels with the tasks that score the row
 
 import math
 import random
-from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 from typing import NamedTuple
@@ -22,9 +21,6 @@ from flyby.operators.sampling import oversample, uniform
 
 NODE_SCHEMA = "tree_no int, node_no int, depth int, feature string, threshold double, sample_rows int"
 
-# Scoring tabulates each tree on a grid, whose size grows with the power of the number of features.
-MAX_FEATURES = 3
-
 
 class Node(NamedTuple):
     """The root is node 1. Node k sends values up to its threshold to node 2k and the rest to 2k + 1."""
@@ -98,8 +94,6 @@ def expected_path_length(rows: int) -> float:
 
 def forest_score(nodes: pa.Table, features: dict[str, Column]) -> Column:
     """The anomaly score in (0, 1], higher being more unusual; null if a feature is null or there are no trees."""
-    if len(features) > MAX_FEATURES:
-        raise ValueError(f"a forest is scored on at most {MAX_FEATURES} features")
     if not nodes.num_rows:
         return F.lit(None).cast("double")
     names = list(features)
@@ -107,62 +101,39 @@ def forest_score(nodes: pa.Table, features: dict[str, Column]) -> Column:
 
     @F.arrow_udf("double")
     def isolation_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        grids = _ForestGrids(nodes, names)
+        forest = map(Node, *(column.to_numpy().tolist() for column in nodes.columns))
+        trees = [_FlatTree(list(tree), names) for _, tree in groupby(forest, key=lambda node: node.tree_no)]
         for batch in batches:
-            columns = [batch.field(name).to_numpy(zero_copy_only=False) for name in names]
-            yield pa.array(grids.score(columns), mask=np.isnan(columns).any(axis=0))
+            columns = np.stack([batch.field(name).to_numpy(zero_copy_only=False) for name in names])
+            mean_length = sum(tree.path_lengths(columns) for tree in trees) / len(trees)
+            yield pa.array(np.exp2(-mean_length), mask=np.isnan(columns).any(axis=0))
 
     return isolation_score(F.struct(*(feature.alias(name) for name, feature in features.items())))
 
 
-class _ForestGrids:
-    """A forest as lookup tables.
+class _FlatTree:
+    """A tree as arrays by node number, which all rows of a batch walk together, a level at a time.
 
-    A tree's thresholds cut the feature space into cells of constant path length. A value is ranked once among the
-    thresholds of all trees; after that a tree costs one lookup per feature and one for the cell, not a walk.
+    A leaf has an infinite threshold, so its rows keep going left. Its path length lies where they end up.
     """
 
-    def __init__(self, nodes: pa.Table, features: Sequence[str]):
-        forest = list(map(Node, *(column.to_numpy().tolist() for column in nodes.columns)))
-        self._cuts = [np.array(cuts) for cuts in _thresholds(forest, features)]
-        self._trees = []
-        for _, tree_nodes in groupby(forest, key=lambda node: node.tree_no):
-            tree = list(tree_nodes)
-            own_cuts = _thresholds(tree, features)
-            grid = _relative_path_lengths(tree, features, own_cuts)
-            offset_by_rank = [
-                np.searchsorted(own, np.append(shared, np.inf)) * (stride // grid.itemsize)
-                for own, shared, stride in zip(own_cuts, self._cuts, grid.strides)
-            ]
-            self._trees.append((offset_by_rank, grid.ravel()))
-
-    def score(self, columns: Sequence[np.ndarray]) -> np.ndarray:
-        ranks = [np.searchsorted(cuts, values) for cuts, values in zip(self._cuts, columns)]
-        total = np.zeros(len(columns[0]))
-        for offset_by_rank, grid in self._trees:
-            cell = offset_by_rank[0].take(ranks[0])
-            for offsets, rank in zip(offset_by_rank[1:], ranks[1:]):
-                cell += offsets.take(rank)
-            total += grid.take(cell)
-        return np.exp2(-total / len(self._trees))
-
-
-def _thresholds(nodes: Sequence[Node], features: Sequence[str]) -> list[list[float]]:
-    return [sorted({node.threshold for node in nodes if node.feature == feature}) for feature in features]
-
-
-def _relative_path_lengths(tree: Sequence[Node], features: Sequence[str], cuts: list[list[float]]) -> np.ndarray:
-    """Each cell's path length over the expected one. The nodes are in order, so parents come before children."""
-    expected = expected_path_length(tree[0].sample_rows)
-    grid = np.ones([len(axis_cuts) + 1 for axis_cuts in cuts])
-    boxes = {1: tuple(slice(0, cells) for cells in grid.shape)}
-    for node in tree:
-        box = boxes.pop(node.node_no)
-        if node.feature is not None:
-            axis = features.index(node.feature)
-            edge = bisect_right(cuts[axis], node.threshold)
-            boxes[2 * node.node_no] = (*box[:axis], slice(box[axis].start, edge), *box[axis + 1 :])
-            boxes[2 * node.node_no + 1] = (*box[:axis], slice(edge, box[axis].stop), *box[axis + 1 :])
-        elif expected:
-            grid[box] = (node.depth + expected_path_length(node.sample_rows)) / expected
-    return grid
+    def __init__(self, nodes: Sequence[Node], features: Sequence[str]):
+        self._depth = nodes[-1].depth
+        self._axes = np.zeros(2**self._depth, np.intp)
+        self._thresholds = np.full(2**self._depth, np.inf)
+        self._lengths = np.ones(2 ** (self._depth + 1))
+        expected = expected_path_length(nodes[0].sample_rows)
+        for node in nodes:
+            if node.feature is not None:
+                self._axes[node.node_no], self._thresholds[node.node_no] = features.index(node.feature), node.threshold
+            elif expected:
+                length = node.depth + expected_path_length(node.sample_rows)
+                self._lengths[node.node_no << (self._depth - node.depth)] = length / expected
+
+    def path_lengths(self, columns: np.ndarray) -> np.ndarray:
+        """Each row's path length over the expected one. ``columns`` has one line of values per feature."""
+        rows = np.arange(columns.shape[1])
+        line_starts, at = self._axes * len(rows), np.ones(len(rows), np.intp)
+        for _ in range(self._depth):
+            at += at + (columns.take(line_starts.take(at) + rows) > self._thresholds.take(at))
+        return self._lengths.take(at)

@@ -1,87 +1,125 @@
 """Unpenalized logistic regression that tells when there is no answer.
 
 MLlib's solvers return whatever they have reached when classes are separable. Newton's method shows the difference:
-near a finite optimum its steps vanish, while on separable classes they never do. Each step is one aggregation.
+near a finite optimum its steps vanish, while on separable classes they turn into a direction that harms no row. Each
+step is one aggregation. The features are centred and scaled anew by the rows that still carry weight, so one absurd
+value does not make the others look constant.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from contextlib import suppress
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_STEPS = 100
+MAX_STEPS = 200
 
-# Convergence is quadratic: what remains after a step this short is about its square.
-FINAL_STEP = 1e-6
+# Convergence is quadratic: after a step that changes no row's log-odds by more than this share, one more is enough.
+FINAL_STEP = 1e-4
 
-# A curvature this much weaker than the strongest means that some direction is not determined by the data.
-FLAT_CURVATURE = 1e-12
+# A share of the whole that sums in double precision cannot tell from zero.
+ROUNDING = 1e-13
 
 
-class _Fit(NamedTuple):
-    """The negative log-likelihood at some coefficients, and the likelihood's slope and curvature there."""
+class NotConverged(ArithmeticError):
+    """The steps ran out before they had found the optimum or shown that there is none."""
 
-    loss: float
-    gradient: np.ndarray
-    curvature: np.ndarray
+
+class _Pass(NamedTuple):
+    """What the rows say about some coefficients, and about the step that led there."""
+
+    loss: float | None
+    separates: bool
+    change: float
+    gradient: list[float]
+    curvature: list[float]
 
 
 def fit_logistic(
-    rows: DataFrame, label: str, features: Sequence[str], start: Sequence[float] | None = None
+    rows: DataFrame,
+    label: str,
+    features: Sequence[str],
+    start: Sequence[float] | None = None,
+    max_steps: int = MAX_STEPS,
 ) -> list[float] | None:
     """The maximum-likelihood intercept and coefficients for a boolean label and standardized, non-null features.
 
     None if there is no unique finite optimum: no rows, one class, a constant or redundant feature, separable classes.
-    A ``start`` near the optimum saves passes; a poor one is abandoned, so it never changes the result.
+    A ``start`` near the optimum saves passes; a poor one is abandoned, so it never changes the result. Raises
+    :class:`NotConverged` after ``max_steps`` passes without either outcome.
     """
-    evaluate = _evaluator(rows, label, features)
-    return (start and _climb(evaluate, np.array(start))) or _climb(evaluate, np.zeros(len(features) + 1))
-
-
-def _climb(evaluate: Callable[[np.ndarray], _Fit | None], coefficients: np.ndarray) -> list[float] | None:
-    step, best_loss = np.zeros(len(coefficients)), np.inf
-    for _ in range(MAX_STEPS):
-        fit = evaluate(coefficients + step)
-        if fit is None:
+    with suppress(NotConverged):
+        if start and (found := _climb(rows, label, features, np.array(start), max_steps // 10)):
+            return found
+    return _climb(rows, label, features, np.zeros(len(features) + 1), max_steps)
+
+
+def _climb(rows: DataFrame, label: str, features: Sequence[str], fit: np.ndarray, max_steps: int) -> list[float] | None:
+    """``fit`` holds the log-odds at ``centre``, followed by the slopes."""
+    centre, step, best_loss = np.zeros(len(features)), np.zeros(len(fit)), np.inf
+    whole_step = False
+    for _ in range(max_steps):
+        seen = _evaluate(rows, label, features, centre, fit + step, step)
+        if seen.loss is None or seen.separates:
             return None
-        if fit.loss > best_loss * (1 + 1e-9):
-            step /= 2
+        if seen.loss > best_loss * (1 + 1e-9):
+            step, whole_step = step / 2, False
             continue
-        coefficients, best_loss = coefficients + step, fit.loss
-        strengths = np.linalg.eigvalsh(fit.curvature)
-        if strengths[0] <= FLAT_CURVATURE * strengths[-1]:
+        fit, best_loss = fit + step, seen.loss
+        if not (solved := _newton_step(seen)):
             return None
-        step = np.linalg.solve(fit.curvature, fit.gradient)
-        if np.abs(step).max() < FINAL_STEP:
-            return (coefficients + step).tolist()
-    return None
+        shift, step = solved
+        centre, fit[0] = centre + shift, fit[0] + fit[1:] @ shift
+        if whole_step and seen.change < FINAL_STEP:
+            fit += step
+            return [float(fit[0] - fit[1:] @ centre), *fit[1:].tolist()]
+        whole_step = True
+    raise NotConverged(f"the logistic fit has not converged in {max_steps} steps")
 
 
-def _evaluator(rows: DataFrame, label: str, features: Sequence[str]) -> Callable[[np.ndarray], _Fit | None]:
-    """A function that makes one pass over the rows. It gives None for coefficients that separate the classes."""
-    terms = [F.lit(1.0), *map(F.col, features)]
-    upper = np.triu_indices(len(terms))
+def _newton_step(seen: _Pass) -> tuple[np.ndarray, np.ndarray] | None:
+    """The way to the weighted mean of the features, and the step as seen from there.
+
+    None if the weighted rows lie in a plane. With the equal weights of the first pass, that is the design's rank test.
+    """
+    gradient, curvature = np.array(seen.gradient), np.zeros((len(seen.gradient),) * 2)
+    upper = np.triu_indices(len(gradient))
+    curvature[upper] = curvature.T[upper] = seen.curvature
+    if not (weight := curvature[0, 0]):
+        return None
+    shift = curvature[0, 1:] / weight
+    centred = curvature[1:, 1:] - weight * np.outer(shift, shift)
+    if (centred.diagonal() <= ROUNDING * curvature.diagonal()[1:]).any():
+        return None
+    scale = np.sqrt(centred.diagonal())
+    correlations = centred / np.outer(scale, scale)
+    if np.linalg.eigvalsh(correlations).min(initial=1) <= ROUNDING:
+        return None
+    slopes = np.linalg.solve(correlations, (gradient[1:] - gradient[0] * shift) / scale) / scale
+    return shift, np.append(gradient[0] / weight, slopes)
+
+
+def _evaluate(
+    rows: DataFrame, label: str, features: Sequence[str], centre: np.ndarray, fit: np.ndarray, step: np.ndarray
+) -> _Pass:
+    terms = [F.lit(1.0), *(F.col(name) - middle for name, middle in zip(features, centre.tolist(), strict=True))]
     # The margin is positive where a row is classified correctly. All else uses exp(-|margin|), which cannot overflow.
-    sign, margin, odds = F.when(F.col(label), 1.0).otherwise(-1.0), F.col("_margin"), F.col("_odds")
+    sign = F.when(F.col(label), 1.0).otherwise(-1.0)
+    margin, gain, odds = F.col("_margin"), F.col("_gain"), F.col("_odds")
+    signed = {
+        name: sign * sum(term * weight for term, weight in zip(terms, weights.tolist()))
+        for name, weights in (("_margin", fit), ("_gain", step))
+    }
     error = sign * F.when(margin > 0, odds).otherwise(1.0) / (1 + odds)
     variance = odds / ((1 + odds) * (1 + odds))
-    totals = [
+    classified = rows.withColumns(signed).withColumn("_odds", F.exp(-F.abs(margin)))
+    [totals] = classified.agg(
         F.sum(F.log1p(odds) - F.least(margin, F.lit(0.0))),
-        F.min(margin),
+        (F.min(margin) > 0) | (F.min(gain) > -ROUNDING * F.max(gain)),
+        F.max(F.abs(gain) / (1 + F.abs(margin))),
         F.array(*(F.sum(error * term) for term in terms)),
-        F.array(*(F.sum(variance * terms[i] * terms[j]) for i, j in zip(*upper))),
-    ]
-
-    def evaluate(coefficients: np.ndarray) -> _Fit | None:
-        log_odds = sum(term * weight for term, weight in zip(terms, coefficients.tolist()))
-        classified = rows.withColumn("_margin", sign * log_odds).withColumn("_odds", F.exp(-F.abs(margin)))
-        [(loss, least_margin, gradient, curvature)] = classified.agg(*totals).collect()
-        if loss is None or least_margin > 0:
-            return None
-        matrix = np.zeros((len(terms), len(terms)))
-        matrix[upper] = matrix.T[upper] = curvature
-        return _Fit(loss, np.array(gradient), matrix)
-
-    return evaluate
+        F.array(*(F.sum(variance * terms[i] * terms[j]) for i, j in zip(*np.triu_indices(len(terms))))),
+    ).collect()
+    return _Pass(*totals)
