@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flyby.functions.numeric import midpoint
-from flyby.operators.dedupe import first_per_key, last_per_key
+from flyby.operators.dedupe import last_per_key
 from flyby.operators.frames import as_rows, struct_of
 from flyby.operators.joins import null_safe_join, split_by_keys
 from flyby.schemas import APPROACH_COLUMNS, APPROACH_KEY, DAY, HAZARD, MISS_KM, MISS_LUNAR, SENTRY, SIZE, SPEED
@@ -70,20 +70,26 @@ def revised_approaches(approaches: DataFrame) -> DataFrame:
 def update_changes(staged: DataFrame, updates: DataFrame) -> DataFrame:
     """Per column, what merging the updates would do to approaches that are staged already.
 
-    Each approach's newest update is compared with its first staged row. Of the ``matched`` approaches, it counts
-    those whose value is ``changed``, whose null is ``filled`` and whose value is ``cleared`` to null.
+    Each approach's newest update is compared with all the staged rows that it would replace. Of the ``matched``
+    approaches, it counts those in which any row's value is ``changed``, null is ``filled`` or value is ``cleared``.
     """
     compared = [name for name in APPROACH_COLUMNS if name not in APPROACH_KEY]
     candidates, _ = split_by_keys(staged, updates, APPROACH_KEY)
-    old = first_per_key(candidates, APPROACH_KEY, ["record_id"]).select(*APPROACH_KEY, F.struct(*compared).alias("old"))
+    # Some value differs from the new one exactly if the least or the greatest does.
+    old = candidates.groupBy(*APPROACH_KEY).agg(
+        *(
+            struct_of(low=F.min(name), high=F.max(name), any_null=F.bool_or(F.isnull(name))).alias(f"old_{name}")
+            for name in compared
+        )
+    )
     pairs = null_safe_join(last_per_key(updates, APPROACH_KEY, ["fetched_at", "update_id"]), old, APPROACH_KEY)
     counts = (
         struct_of(
             column_name=F.lit(name),
             matched=F.count("*"),
-            changed=F.count_if(F.col(name) != F.col(f"old.{name}")),
-            filled=F.count_if(F.isnotnull(name) & F.isnull(f"old.{name}")),
-            cleared=F.count_if(F.isnull(name) & F.isnotnull(f"old.{name}")),
+            changed=F.count_if((F.col(name) != F.col(f"old_{name}.low")) | (F.col(name) != F.col(f"old_{name}.high"))),
+            filled=F.count_if(F.isnotnull(name) & F.col(f"old_{name}.any_null")),
+            cleared=F.count_if(F.isnull(name) & F.isnotnull(f"old_{name}.low")),
         )
         for name in compared
     )

@@ -85,13 +85,13 @@ UNIT_MISMATCHES = "\nUNION ALL ".join(
 
 UPDATE_CHANGES = f"""
 WITH pairs AS (
-    SELECT s AS old, u AS new
-    FROM (FROM staged_approaches QUALIFY record_id = min(record_id) OVER (PARTITION BY {APPROACH_KEY})) AS s
+    SELECT update_id, s AS old, u AS new FROM staged_approaches AS s
     JOIN {NEWEST_UPDATES} AS u ON {same_approach("s", "u")})
 """ + "\nUNION ALL ".join(
-    f"""SELECT '{name}' AS column_name, count(*) AS matched, count(*) FILTER (old.{name} <> new.{name}) AS changed,
-        count(new.{name}) FILTER (old.{name} IS NULL) AS filled,
-        count(old.{name}) FILTER (new.{name} IS NULL) AS cleared
+    f"""SELECT '{name}' AS column_name, count(DISTINCT update_id) AS matched,
+        count(DISTINCT update_id) FILTER (old.{name} <> new.{name}) AS changed,
+        count(DISTINCT update_id) FILTER (old.{name} IS NULL AND new.{name} IS NOT NULL) AS filled,
+        count(DISTINCT update_id) FILTER (old.{name} IS NOT NULL AND new.{name} IS NULL) AS cleared
     FROM pairs"""
     for name in APPROACH_COLUMNS.replace(",", "").split()
     if name not in APPROACH_KEY.split(", ")
