@@ -3,15 +3,13 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flyby.functions.literals import array_of
 from flyby.operators.dedupe import first_per_key
+from flyby.operators.frames import small_table
 
 ROWS_PER_SALT = 50_000
-SALTS_PER_CORE = 8
-MAX_HOT_KEYS = 1_000
 
 # 8 bytes each, whatever the length of the key.
 MAX_BROADCAST_HASHES = 2_000_000
@@ -33,22 +31,27 @@ def salted_join(
     ``row_id``, and its lookup row is repeated for each share. The lookup is read twice, so pass a stored one. If it
     is small, Spark sees that from its files and broadcasts it.
     """
-    heaviest = lookup.where(F.col(matches) > ROWS_PER_SALT).orderBy(F.desc(matches)).limit(MAX_HOT_KEYS)
-    hot = dict(heaviest.select(F.xxhash64(*key), matches).collect())
+    hot = _salts_by_hash(lookup, key, matches)
     lookup = lookup.drop(matches)
     if not hot:
         return null_safe_join(rows, lookup, key, how)
-    salts = _salt_count(key, hot, SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*row_id), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return null_safe_join(dealt, repeated, [*key, "_salt"], how).drop("_salt")
+    listed = F.broadcast(small_table(rows.sparkSession, hot.items(), "_hot_hash bigint, _salts int"))
+    is_listed, salts = F.xxhash64(*key) == F.col("_hot_hash"), F.coalesce("_salts", F.lit(1))
+    dealt = rows.join(listed, is_listed, "left").withColumn("_salt", F.pmod(F.hash(*row_id), salts))
+    repeated = lookup.join(listed, is_listed, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    sides = (side.drop(*listed.columns) for side in (dealt, repeated))
+    return null_safe_join(*sides, [*key, "_salt"], how).drop("_salt")
 
 
-def _salt_count(key: Sequence[str], hot: dict[int, int], most: int) -> Column:
-    counts = [min(math.ceil(matches / ROWS_PER_SALT), most) for matches in hot.values()]
-    by_hash = F.map_from_arrays(array_of(hot, "bigint"), array_of(counts, "int"))
-    key_hash = F.xxhash64(*key)
-    return F.when(key_hash.isin(*hot), by_hash[key_hash]).otherwise(1)
+def _salts_by_hash(lookup: DataFrame, key: Sequence[str], matches: str) -> dict[int, int]:
+    """The number of shares of every key that has more rows than one share.
+
+    If such keys are too many to broadcast, the share grows. It is then still a tiny fraction of all rows.
+    """
+    share, sizes = ROWS_PER_SALT, lookup.select(F.xxhash64(*key), matches)
+    while len(hot := sizes.where(F.col(matches) > share).take(MAX_BROADCAST_HASHES + 1)) > MAX_BROADCAST_HASHES:
+        share *= 4
+    return {key_hash: math.ceil(count / share) for key_hash, count in hot}
 
 
 def split_by_keys(stored: DataFrame, arrivals: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -69,3 +72,9 @@ def new_rows(arrivals: DataFrame, stored: DataFrame, key: Sequence[str], order:
     candidates, _ = split_by_keys(stored.select(*key), arrivals, key)
     firsts = first_per_key(arrivals, key, order) if order else arrivals.dropDuplicates(list(key))
     return null_safe_join(firsts, candidates.distinct(), key, "left_anti")
+
+
+def without_keys(stored: DataFrame, arrivals: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows whose key no arrival has. The key is unique, or nearly so, on both sides."""
+    candidates, others = split_by_keys(stored, arrivals, key)
+    return others.unionByName(null_safe_join(candidates, arrivals.select(*key), key, "left_anti"))

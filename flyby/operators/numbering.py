@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flyby.functions.literals import array_of
 from flyby.operators.joins import null_safe_join
-from flyby.operators.ranges import MAX_RANGES, RANGE, KeyRanges
+from flyby.operators.ranges import MAX_RANGES, RANGE, TASK, KeyRanges
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
@@ -18,9 +18,9 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
     rows once, and evenly even when most of them share their leading columns.
     """
     ranges = KeyRanges.sample(rows, order)
-    within = F.row_number().over(Window.partitionBy(RANGE).orderBy(*order))
+    within = F.row_number().over(Window.partitionBy(TASK, RANGE).orderBy(*order))
     number = _rows_before(ranges.assign(rows), ranges)[F.col(RANGE)] + within + after
-    return ranges.distribute(rows).withColumn(name, number).drop(RANGE)
+    return ranges.distribute(rows).withColumn(name, number).drop(TASK, RANGE)
 
 
 def number_chosen_rows(chosen: DataFrame, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 Spark's ``percentile`` and ``median`` hold all distinct values of a group in one task. Here a first pass counts the
 rows per range of values, which tells the one or two ranges that hold a quantile, and a second pass sorts only those.
+If such a range is still too large for a task, it is split again first.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -12,28 +14,42 @@ from pyspark.sql import functions as F
 from flyby.functions.literals import array_of
 from flyby.operators.frames import local_copy
 from flyby.operators.joins import null_safe_join
-from flyby.operators.ranges import RANGE, KeyRanges
+from flyby.operators.ranges import RANGE, ROWS_PER_TASK, KeyRanges
 
 MAX_BROADCAST_TARGETS = 200_000
 
 
 def exact_quantiles(
-    rows: DataFrame, value: str, fractions: Sequence[float], by: Sequence[str] = (), ranges: KeyRanges | None = None
+    rows: DataFrame,
+    value: str,
+    fractions: Sequence[float],
+    by: Sequence[str] = (),
+    ranges: KeyRanges | None = None,
+    copies: str | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles of the non-null values.
 
     One row per group with values and per fraction: the ``by`` columns, ``fraction``, ``quantile`` and ``rows_above``,
     the number of values strictly above the quantile. Pass ``ranges`` of the value if some are at hand already.
+    The column ``copies`` tells how many values a row stands for, if not one.
     """
-    values = rows.select(*by, value).where(F.col(value).isNotNull())
-    ranged = (ranges or KeyRanges.sample(values, [value])).assign(values)
-    cell = [*by, RANGE]
-    targets = _target_ranges(ranged, fractions, by)
-    few_targets = local_copy(targets, MAX_BROADCAST_TARGETS)
+    values = rows.select(*by, value, F.expr(copies or "1").alias("count")).where(F.col(value).isNotNull())
+    ranges, largest = ranges or KeyRanges.sample(values, [value]), math.inf
+    while True:
+        ranged = ranges.assign(values)
+        targets = _target_ranges(ranged, fractions, by)
+        few_targets = local_copy(targets, MAX_BROADCAST_TARGETS)
+        crowded = (few_targets or targets).where(F.col("_rows") > ROWS_PER_TASK).select(RANGE, "_rows").collect()
+        # A range that no longer shrinks is mostly one value, whose rows are counted before they are sorted.
+        if not crowded or max(size for _, size in crowded) > largest / 2:
+            break
+        ranges, largest = ranges.zoomed(values, dict(crowded)), max(size for _, size in crowded)
+
+    cell, total = [*by, RANGE], F.sum("count").alias("count")
     if few_targets is None:
-        near = null_safe_join(ranged.groupBy(*cell, value).count(), targets, cell)
+        near = null_safe_join(ranged.groupBy(*cell, value).agg(total), targets, cell)
     else:
-        near = null_safe_join(ranged, F.broadcast(few_targets), cell).groupBy(*targets.columns, value).count()
+        near = null_safe_join(ranged, F.broadcast(few_targets), cell).groupBy(*targets.columns, value).agg(total)
 
     rising = Window.partitionBy(*by, "fraction").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     ranked = near.withColumn("_through", F.min("_before").over(rising) + F.sum("count").over(rising))
@@ -53,7 +69,7 @@ def _target_ranges(ranged: DataFrame, fractions: Sequence[float], by: Sequence[s
     total = F.sum("count").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (
         ranged.groupBy(*by, RANGE)
-        .count()
+        .agg(F.sum("count").alias("count"), F.count("*").alias("_rows"))
         .withColumns({"_before": through - F.col("count"), "_total": total})
         .withColumn("fraction", F.explode(array_of(sorted(set(fractions)), "double")))
         # In decimal arithmetic a position that should be whole, such as 0.98 * 50, is whole.

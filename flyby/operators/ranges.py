@@ -6,7 +6,9 @@ plan, so every pass over the rows, and every retried task, puts a row in the sam
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import math
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,7 +17,7 @@ from pyspark.sql.types import DoubleType
 
 from flyby.functions.literals import json_array
 
-RANGE = "_range"
+RANGE, TASK = "_range", "_task"
 
 ROWS_PER_RANGE = 50_000
 ROWS_PER_TASK = 400_000
@@ -48,6 +50,14 @@ class KeyRanges:
         # Through Arrow, one task sorts the few keys. collect() would merge every task's keys into the list one by one.
         return cls(key, ordered.select(F.to_json(F.struct(*key))).toArrow().column(0).to_pylist())
 
+    def zoomed(self, rows: DataFrame, numbers: Collection[int]) -> KeyRanges:
+        """Finer ranges in place of those with these numbers, and one for each stretch between. The key is a number."""
+        finer = KeyRanges.sample(self.assign(rows).where(F.col(RANGE).isin(*numbers)), self.key)
+        ends = {split for number in numbers for split in self.splits[max(number - 1, 0) : number + 1]}
+        values = {split: float(*json.loads(split).values()) for split in ends.union(finer.splits)}
+        ascending = sorted(values, key=lambda split: (math.isnan(values[split]), values[split]))
+        return KeyRanges(self.key, ascending, self.row_count)
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's range number, found by a binary search with one generated projection per step."""
         searching = rows.withColumns({"_key": F.struct(*self.key), RANGE: F.lit(0)})
@@ -59,13 +69,15 @@ class KeyRanges:
         return searching.drop("_key")
 
     def distribute(self, rows: DataFrame) -> DataFrame:
-        """The rows with their range numbers, shuffled for a window that is partitioned by range and ordered by key.
+        """The rows with ``TASK`` and ``RANGE``, shuffled for a window that is partitioned by both and ordered by key.
 
-        Ranges are dealt to tasks in turn, which is more even than hashing them. Spark sorts by one number much faster
-        than by several columns, and nearly ordered rows faster still, so they are sorted by a measure beforehand.
+        Each task gets equally many neighbouring ranges, so what it writes covers one short stretch of the order. Spark
+        sorts by one number much faster than by several columns, and nearly ordered rows faster still, so they are
+        sorted by a measure beforehand.
         """
         cores = rows.sparkSession.sparkContext.defaultParallelism
         tasks = min(max(cores, self.row_count // ROWS_PER_TASK), len(self.splits) + 1)
-        dealt = self.assign(rows).repartitionById(tasks, RANGE)
+        task = F.floor(F.col(RANGE).cast("bigint") * tasks / (len(self.splits) + 1)).cast("int")
+        dealt = self.assign(rows).withColumn(TASK, task).repartitionById(tasks, TASK)
         measures = [name for name in self.key if isinstance(rows.schema[name].dataType, DoubleType)]
         return dealt.sortWithinPartitions(measures[0]) if measures else dealt
