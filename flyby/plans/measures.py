@@ -2,18 +2,20 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flyby.functions.numeric import percent, ratio
+from flyby.operators.conditions import Condition
 from flyby.operators.frames import as_rows, side_by_side, small_table
 from flyby.plans import marts, risk, star
 from flyby.plans.report import TRAILING_DAYS, UNFILTERED
 from flyby.plans.warehouse import DIM_DATE, FACT, MART_ANOMALIES, MART_RISK, Warehouse
 from flyby.schemas import DAY, HAZARD, MISS_KM, MISS_LUNAR, SENTRY, SIZE, SPEED
 from flyby.settings import DEFAULTS, DateWindow
+from flyby.sources.scratch import materialize
 
 MEASURES = {
     # Overview
@@ -43,13 +45,18 @@ MEASURES = {
     "anomalies": "Approaches flagged by the forest or by a rule",
     "anomaly_pct": "Flagged percentage of the approaches examined",
 }
+_MEASURED = (
+    *("approach_id", "neo_id", "name", DAY),
+    *(SIZE, SPEED, MISS_KM, MISS_LUNAR, HAZARD, SENTRY, "risk_score", "is_anomaly"),
+)
 
 
 @dataclass(frozen=True)
 class ReportFilter:
     """A selection: a range of dates, and a SQL condition on the columns of :func:`report_model`.
 
-    The dates are separate because the trend measures look back beyond them, while the condition still applies.
+    The trend measures start from the last day of the calendar that is selected, by the dates or by conditions such as
+    ``month = 3``, and are null if there is none. They look back beyond those limits; other conditions still apply.
     """
 
     dates: DateWindow | None = None
@@ -58,7 +65,7 @@ class ReportFilter:
 
 def standard_filters(window: DateWindow = DEFAULTS.window) -> dict[str, ReportFilter]:
     """No filter, and each choice of the report's month, hazard and size selectors."""
-    months = {(window.start + timedelta(offset)).replace(day=1) for offset in range(window.days)}
+    months = {day.replace(day=1) for day in window}
     return {
         UNFILTERED: ReportFilter(),
         **{f"{month:%Y-%m}": ReportFilter(DateWindow.month(month.year, month.month)) for month in sorted(months)},
@@ -84,25 +91,31 @@ def evaluate(
     warehouse: Warehouse, filters: Mapping[str, ReportFilter], calendar: DateWindow = DEFAULTS.window
 ) -> DataFrame:
     """One row per named filter: ``report_filter`` and the :data:`MEASURES`. Trends use only the calendar's days."""
-    periods = [_trend_periods(selection.dates or calendar, calendar) for selection in filters.values()]
-    matches = {f"_matches_{number}": F.expr(selection.where) for number, selection in enumerate(filters.values())}
-    selected = [
-        F.col(match) & selection.dates.contains(DAY) if selection.dates else F.col(match)
-        for match, selection in zip(matches, filters.values())
-    ]
-    model = report_model(warehouse).withColumns(matches)
+    trends = _trend_bases(warehouse.spark, list(filters.values()), calendar)
+    periods = [_trend_periods(last_day, calendar) for last_day, _ in trends]
+    selected = {
+        f"_selected_{number}": F.expr(selection.where) & _within(selection.dates)
+        for number, selection in enumerate(filters.values())
+    }
+    in_trend = {f"_in_trend_{number}": condition for number, (_, condition) in enumerate(trends)}
+
+    # Both the totals and the distinct objects need the joined model, so its few needed columns are stored once.
+    overall = Observation()
+    narrow = report_model(warehouse).withColumns(selected | in_trend).select(*_MEASURED, *selected, *in_trend)
+    model = materialize(narrow.observe(overall, *marts.approach_counts()), "report")
 
     # Rows of one day that match the same conditions count alike. So they are added up first, and only those few
     # cells are repeated for each filter.
     partials = _partials()
-    cells = model.groupBy(DAY, *matches).agg(*(combine(x).alias(name) for name, (combine, x) in partials.items()))
+    sums = (combine(value).alias(name) for name, (combine, value) in partials.items())
+    cells = model.groupBy(DAY, *selected, *in_trend).agg(*sums)
     memberships = as_rows(
         {
             "filter_no": F.lit(number),
-            "selected": selected[number],
-            **{name: F.col(match) & period.contains(DAY) for name, period in periods[number].items()},
+            "selected": F.col(is_selected),
+            **{name: F.col(is_in_trend) & period.contains(DAY) for name, period in periods[number].items()},
         }
-        for number, match in enumerate(matches)
+        for number, (is_selected, is_in_trend) in enumerate(zip(selected, in_trend, strict=True))
     )
     totals = (
         cells.select("*", memberships)
@@ -117,17 +130,39 @@ def evaluate(
         ((n, name, periods[n]["last_week"].days, periods[n]["month_before"].days) for n, name in enumerate(filters)),
         "filter_no int, report_filter string, days_in_week int, days_in_month_before int",
     )
-    figures = side_by_side([header, totals, _distinct_objects(model, selected)], ["filter_no"])
+    figures = side_by_side([header, totals, _distinct_objects(model, list(selected))], ["filter_no"])
     counts = [name for name, dtype in figures.dtypes if dtype == "bigint"]
-    return figures.fillna(0, counts).withColumns(_derived(warehouse)).select("report_filter", *MEASURES)
+    return figures.fillna(0, counts).withColumns(_derived(overall.get)).select("report_filter", *MEASURES)
+
+
+def _within(dates: DateWindow | None) -> Column:
+    return dates.contains(DAY) if dates else F.lit(True)
+
+
+def _trend_bases(
+    spark: SparkSession, filters: Sequence[ReportFilter], calendar: DateWindow
+) -> list[tuple[date | None, Column]]:
+    """Per filter: its last day in the calendar, and whether a row would be selected if it were dated on that day."""
+    days = star.calendar(spark, calendar).withColumn(DAY, F.col("date"))
+    conditions = [Condition(spark, selection.where, days.columns) for selection in filters]
+    [last_days] = days.agg(
+        *(
+            F.max(F.when(condition.may_hold() & _within(selection.dates), F.struct("date", *condition.known_parts())))
+            for selection, condition in zip(filters, conditions, strict=True)
+        )
+    ).collect()
+    return [
+        (last[0], condition.given(last[1:])) if last else (None, F.lit(False))
+        for last, condition in zip(last_days, conditions, strict=True)
+    ]
 
 
-def _trend_periods(dates: DateWindow, calendar: DateWindow) -> dict[str, DateWindow]:
-    end = min(dates.end, calendar.end)
-    last_day = end - timedelta(1)
+def _trend_periods(last_day: date | None, calendar: DateWindow) -> dict[str, DateWindow]:
+    """The calendar's part of the week and the two months that end with this day; all empty if there is none."""
+    last_day = last_day or calendar.start.replace(day=1) - timedelta(1)
     day_before_month = last_day.replace(day=1) - timedelta(1)
     periods = {
-        "last_week": DateWindow(end - timedelta(TRAILING_DAYS), end),
+        "last_week": DateWindow(last_day - timedelta(TRAILING_DAYS - 1), last_day + timedelta(1)),
         "last_month": DateWindow.month(last_day.year, last_day.month),
         "month_before": DateWindow.month(day_before_month.year, day_before_month.month),
     }
@@ -161,17 +196,15 @@ def _partials() -> dict[str, tuple[Callable[[Column], Column], Column]]:
     }
 
 
-def _distinct_objects(model: DataFrame, selected: Sequence[Column]) -> DataFrame:
+def _distinct_objects(model: DataFrame, flags: Sequence[str]) -> DataFrame:
     """Each id is shuffled once, with a flag per filter that selects any of its approaches."""
-    flags = {f"_selected_{number}": F.bool_or(condition) for number, condition in enumerate(selected)}
-    objects = star.of_known_objects(model).groupBy("neo_id").agg(*(flag.alias(name) for name, flag in flags.items()))
+    objects = star.of_known_objects(model).groupBy("neo_id").agg(*(F.bool_or(flag).alias(flag) for flag in flags))
     counts = objects.agg(F.array(*map(F.count_if, flags)).alias("counts"))
     return counts.select(F.posexplode("counts").alias("filter_no", "distinct_neos"))
 
 
-def _derived(warehouse: Warehouse) -> dict[str, Column]:
-    [overall] = warehouse.read(FACT).agg(*marts.approach_counts()).collect()
-    all_approaches, all_hazardous = map(F.lit, overall)
+def _derived(overall: Mapping[str, int]) -> dict[str, Column]:
+    all_approaches, all_hazardous = F.lit(overall["approaches"]), F.lit(overall["hazardous_count"])
     hazardous = F.col("hazardous_count")
     before = F.when(F.col("days_in_month_before") > 0, F.col("month_before"))
     return {

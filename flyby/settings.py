@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from typing import Any
 
@@ -30,6 +30,9 @@ class DateWindow:
     def days(self) -> int:
         return max((self.end - self.start).days, 0)
 
+    def __iter__(self) -> Iterator[date]:
+        return (self.start + timedelta(offset) for offset in range(self.days))
+
     def contains(self, day: str) -> Column:
         return (F.col(day) >= date_literal(self.start)) & (F.col(day) < date_literal(self.end))
 

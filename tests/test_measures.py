@@ -29,7 +29,7 @@ CASES = {
         ("2024-01-01", "2024-01-03"),
         ("2024-01", None),
     ),
-    "nothing": (ReportFilter(where="weekday = 7"), "false", ("2024-06-24", "2024-06-30"), ("2024-06", "2024-05")),
+    "nothing": (ReportFilter(where="band_order = 7"), "false", ("2024-06-24", "2024-06-30"), ("2024-06", "2024-05")),
 }
 
 
@@ -73,6 +73,36 @@ def test_every_measure_under_every_filter(warehouse):
     assert_same_rows(found, [(name, *expected_measures(connection, *case)) for name, case in CASES.items()])
 
 
+def test_a_month_gives_the_same_measures_however_it_is_selected(warehouse):
+    march, others = DateWindow.month(2024, 3), "name IS NOT NULL AND (size_band LIKE '3%' OR band_order IN (2, 3))"
+    spellings = [
+        "month = 3",
+        "Month_Name = 'March' AND year = 2024",
+        "NOT (month < 3 OR date_key > 20240331)",
+        "close_approach_date BETWEEN '2024-03-01' AND DATE '2024-03-31'",
+    ]
+    filters = {text: ReportFilter(where=f"{text} AND {others}") for text in spellings}
+    found = measures.evaluate(warehouse, filters | {"dates": ReportFilter(march, others)}).drop("report_filter")
+    first = found.first()
+    assert first.moving_avg_7d > 0 and first.previous_month_approaches > 0
+    assert_same_rows(found, [first] * 5)
+
+
+def test_selections_outside_the_calendar_have_no_trends(warehouse):
+    months = {str(month): ReportFilter(DateWindow.month(*month)) for month in [(2023, 12), (2024, 7), (2025, 12)]}
+    found = measures.evaluate(warehouse, months | {"no day": ReportFilter(where="weekday = 7")})
+    assert rows_of(found, "moving_avg_7d", "previous_month_approaches", "month_over_month_pct") == [(None,) * 3] * 4
+
+
+def test_the_fact_is_joined_to_each_mart_once(warehouse, monkeypatch, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    stored, materialize = [], measures.materialize
+    monkeypatch.setattr(measures, "materialize", lambda rows, name: stored.append(rows) or materialize(rows, name))
+    result = measures.evaluate(warehouse, measures.standard_filters())
+    plans = (rows._jdf.queryExecution().sparkPlan().toString() for rows in [*stored, result])
+    assert [plan.count("SortMergeJoin") for plan in plans] == [2, 0]
+
+
 def test_the_overview_and_the_measure_set_agree_with_their_sources(spark, data_dir):
     totals = run_sql(
         data_dir,
