@@ -24,7 +24,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run all steps, or some")
     resume = commands.add_parser("resume", help="run the steps that have not finished")
     status = commands.add_parser("status", help="show the settings and the reports of the finished steps")
-    sql = commands.add_parser("sql", help="run a statement on the warehouse's tables")
+    sql = commands.add_parser("sql", help="run a statement on the staged table and the warehouse")
 
     for command in (run, resume, status, sql):
         command.add_argument("folder", help="where the run keeps its tables; any path that Spark can write to")
@@ -32,6 +32,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--settings", type=_settings, default=DEFAULTS, metavar="FILE", help="YAML or JSON")
     for command in (run, resume):
         command.add_argument("--steps", nargs="+", choices=[*ALL_STEPS, *ALIASES], default=ALL_STEPS)
+        command.add_argument("--buckets", type=int, help="divide each staged day by key, for cheaper merges")
         source = command.add_mutually_exclusive_group()
         source.add_argument("--endpoint", action="append", metavar="URL", help=f"a live feed; see ${API_KEY_VARIABLE}")
         source.add_argument("--replay", metavar="DATA_DIR", help="a folder with a feed_responses.parquet log")
@@ -71,14 +72,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _execute(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.command == "sql":
-        Workflow(spark, options.folder).warehouse.register()
+        Workflow(spark, options.folder).register()
         spark.sql(options.statement).show(options.rows, truncate=False)
         return
     if options.command == "status":
         finished = Workflow(spark, options.folder, options.settings).finished()
         report = {"settings": options.settings.to_mapping(), "finished": finished}
     else:
-        workflow = Workflow(spark, options.folder, options.settings, _source(spark, options))
+        workflow = Workflow(spark, options.folder, options.settings, _source(spark, options), options.buckets)
         resuming = options.command == "resume"
         report = workflow.resume(options.steps) if resuming else workflow.run(options.steps, options.force_fetch)
     print(json.dumps(report, indent=2, default=str))

@@ -14,6 +14,7 @@ from flyby.functions.numeric import percent
 from flyby.operators.dedupe import first_per_key
 from flyby.operators.frames import as_rows, small_table
 from flyby.operators.isolation_forest import NODE_SCHEMA, forest_score, grow_forest
+from flyby.operators.joins import split_by_keys
 from flyby.operators.quantiles import exact_quantiles
 from flyby.operators.ranges import KeyRanges
 from flyby.operators.scaling import StandardScaler
@@ -186,8 +187,11 @@ def publish(warehouse: Warehouse, contamination: float = DEFAULTS.contamination)
     # Drawing by staged record gives the same forest as the staged rows do. Facts appended later have only their id.
     row_id = ["record_id", F.when(F.isnull("record_id"), F.col("approach_id"))]
     examined = examine(warehouse.table(FACT).read(), ["approach_id", "neo_id", *_COPIED], contamination, row_id)
-    named = star.with_names(examined.where("is_anomaly"), warehouse.read(DIM_OBJECT))
-    flagged = named.select(*ANOMALY_COLUMNS).orderBy(F.desc("anomaly_score"), "approach_id")
+    unusual = examined.where("is_anomaly")
+    their_objects, _ = split_by_keys(warehouse.read(DIM_OBJECT), unusual, ["neo_id"])
+    # A sort reads its input twice. The shuffle in between keeps it from joining twice.
+    named = star.with_names(unusual, their_objects).select(*ANOMALY_COLUMNS).hint("rebalance")
+    flagged = named.orderBy(F.desc("anomaly_score"), "approach_id")
     report = {"approaches": examined.count(), "anomalies": warehouse.replace(MART_ANOMALIES, flagged)}
     log.info("flagged %(anomalies)d of %(approaches)d approaches", report)
     return report

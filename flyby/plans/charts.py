@@ -13,7 +13,7 @@ from flyby.plans import marts, risk, star
 from flyby.plans.warehouse import MART_DAILY, MART_RANKING, MART_RISK, MART_SIZE_BANDS, MART_SIZE_BINS, Warehouse
 from flyby.schemas import HAZARD, MISS_KM, SIZE, SPEED
 from flyby.session import run_together
-from flyby.sources.editions import current_edition, new_edition
+from flyby.sources.editions import new_edition
 
 log = logging.getLogger(__name__)
 
@@ -88,9 +88,9 @@ def write_figures(warehouse: Warehouse, folder: str) -> dict[str, Any]:
     }
     with new_edition(warehouse.spark, folder) as path:
         run_together(warehouse.spark, (partial(rows.write.parquet, f"{path}/{name}") for name, rows in figures.items()))
-    log.info("wrote the figures' data to %s", path)
-    return {"figures": list(figures), "path": path}
+    log.info("wrote the figures' data to %s", folder)
+    return {"figures": list(figures), "path": folder}
 
 
 def read_figure(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{current_edition(spark, folder)}/{name}")
+    return spark.read.parquet(f"{folder}/{name}")

@@ -141,7 +141,7 @@ def tally_totals() -> list[Column]:
         return F.zeroifnull(F.sum(F.when(condition, F.col("copies"))))
 
     reason = F.col("reason")
-    rows_raw, rows_clean = rows_where(F.lit(True)), F.count(F.when(reason.isNull(), 1))
+    rows_raw, rows_clean = rows_where(F.lit(True)), F.count(F.when(reason.isNull() & (F.col("copies") > 0), 1))
     return [
         rows_raw.alias("rows_raw"),
         rows_clean.alias("rows_clean"),

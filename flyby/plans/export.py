@@ -1,4 +1,4 @@
-"""The export for reporting tools. An edition has the folders ``parquet/<table>``, ``csv/<table>`` and ``manifest``."""
+"""The export for reporting tools, in the fixed folders ``parquet/<table>``, ``csv/<table>`` and ``manifest``."""
 
 import logging
 from functools import partial
@@ -11,7 +11,7 @@ from flyby.plans.warehouse import Warehouse
 from flyby.session import run_together
 from flyby.settings import DEFAULTS
 from flyby.sources.csv_extract import write_csv
-from flyby.sources.editions import current_edition, new_edition
+from flyby.sources.editions import new_edition
 
 log = logging.getLogger(__name__)
 
@@ -21,17 +21,17 @@ MANIFEST_SCHEMA = "table_name string, row_count bigint, column_names array<strin
 def export_tables(warehouse: Warehouse, folder: str, csv_row_limit: int = DEFAULTS.csv_row_limit) -> dict[str, Any]:
     """Replace the export in ``folder`` with one of every finished table. Tables above the limit get no CSV."""
     spark = warehouse.spark
-    with new_edition(spark, folder) as path:
+    with new_edition(spark, folder, seal="manifest") as path:
         exports = (partial(_export_table, warehouse, name, path, csv_row_limit) for name in warehouse.names())
         entries = run_together(spark, exports)
         small_table(spark, entries, MANIFEST_SCHEMA).coalesce(1).write.json(f"{path}/manifest")
-    log.info("exported %d tables to %s", len(entries), path)
-    return {"tables": len(entries), "path": path}
+    log.info("exported %d tables to %s", len(entries), folder)
+    return {"tables": len(entries), "path": folder}
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The current export's tables, in name order."""
-    return spark.read.schema(MANIFEST_SCHEMA).json(f"{current_edition(spark, folder)}/manifest")
+    return spark.read.schema(MANIFEST_SCHEMA).json(f"{folder}/manifest")
 
 
 def _export_table(warehouse: Warehouse, name: str, path: str, csv_row_limit: int) -> tuple:

@@ -5,22 +5,21 @@ running a job again with the same input changes nothing.
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flyby.operators.dedupe import first_per_key, last_per_key
-from flyby.operators.frames import small_table
+from flyby.operators.history import versions
 from flyby.operators.joins import new_rows, null_safe_join, salted_join, split_by_keys
-from flyby.plans import marts, risk, staging, star
-from flyby.schemas import APPROACH_KEY, DAY
-from flyby.settings import DEFAULTS, DateWindow, RiskWeights, Settings
+from flyby.plans import staging, star
+from flyby.plans.warehouse import DIM_OBJECT, FACT, Warehouse
+from flyby.schemas import APPROACH_KEY, DAY, HAZARD, SENTRY, SIZE
+from flyby.settings import Settings
 from flyby.sources.scratch import materialized
 from flyby.sources.table import StoredTable
 
-# What identifies a row of the staged table. As a tie order it puts 'staged' before 'update'.
-SOURCE_ORDER = ("source", "source_id", "source_pos")
+OBJECT_STATE = ("name", SIZE, HAZARD, SENTRY)
 
 
 def merge_approaches(staged: StoredTable, arrivals: DataFrame, order: Sequence[Column | str], last_wins: bool) -> None:
@@ -30,11 +29,11 @@ def merge_approaches(staged: StoredTable, arrivals: DataFrame, order: Sequence[C
     """
     winners = (last_per_key if last_wins else first_per_key)(arrivals, APPROACH_KEY, order)
     if not staged.version().folders:
-        staged.replace(staging.arranged(winners, staged))
+        staged.replace(staged.arranged(winners), **staged.version().notes | {"changed_days": None})
         return
 
     rank, stored_rank = F.struct(*order), F.col("stored_rank")
-    candidates, _ = split_by_keys(staged.read(), arrivals, APPROACH_KEY)
+    candidates, _ = split_by_keys(_same_buckets(staged, arrivals), arrivals, APPROACH_KEY)
     rivals = candidates.groupBy(*APPROACH_KEY).agg(
         (F.max(rank) if last_wins else F.min(rank)).alias("stored_rank"),
         F.count("*").alias("stored_rows"),
@@ -46,12 +45,20 @@ def merge_approaches(staged: StoredTable, arrivals: DataFrame, order: Sequence[C
         _apply_changes(staged, changes)
 
 
+def _same_buckets(staged: StoredTable, arrivals: DataFrame) -> DataFrame:
+    """The stored rows in the arrivals' buckets, on every day, because a correction may move an approach."""
+    if len(staged.partition_by) == 1:
+        return staged.read()
+    buckets = {name.partition("/")[2] for name in staged.partitions_of(arrivals)}
+    return staged.read({name for name in staged.version().folders if name.partition("/")[2] in buckets})
+
+
 def _apply_changes(staged: StoredTable, changes: DataFrame) -> None:
+    new_and_old_days = F.array_prepend(F.coalesce("stored_days", F.array()), F.col(DAY))
     touched = (
-        changes.select(F.posexplode(F.array_prepend(F.coalesce("stored_days", F.array()), F.col(DAY))))
-        .groupBy(F.col("col").alias(DAY))
-        .agg(F.bool_or(F.col("pos") > 0).alias("loses_rows"))
-        .select(F.col(DAY).cast("string"), staged.partition(), "loses_rows")
+        changes.select(*APPROACH_KEY, F.posexplode(new_and_old_days).alias("position", DAY))
+        .groupBy(F.col(DAY).cast("string"), staged.partition())
+        .agg(F.bool_or(F.col("position") > 0).alias("loses_rows"))
         .collect()
     )
     if not touched:
@@ -62,11 +69,11 @@ def _apply_changes(staged: StoredTable, changes: DataFrame) -> None:
         changes.where(F.col("stored_rows") > 0).select(*APPROACH_KEY, "stored_rows"),
         APPROACH_KEY,
         matches="stored_rows",
-        row_id=SOURCE_ORDER,
+        row_id=staging.SOURCE,
         how="left_anti",
     )
-    rows = survivors.unionByName(staging.arranged(changes.select(*survivors.columns), staged))
-    staged.swap(rewritten, rows, changed_days=sorted(day for day, _, _ in touched))
+    rows = survivors.unionByName(staged.arranged(changes.select(*survivors.columns)))
+    staged.swap(rewritten, rows, **staging.change_notes(staged, {day for day, _, _ in touched}))
 
 
 def upsert(staged: StoredTable, updates: DataFrame) -> None:
@@ -77,54 +84,16 @@ def upsert(staged: StoredTable, updates: DataFrame) -> None:
 
 def backfill(staged: StoredTable, raw: DataFrame, settings: Settings) -> None:
     """Replace the staged rows in the settings' window with the clean rows of a new delivery, even if there are none."""
-    days = star.calendar(staged.spark, settings.window).select(F.col("date").alias(DAY))
-    partition_of = dict(days.select(F.col(DAY).cast("string"), staged.partition()).collect())
-    partitions = set(partition_of.values())
-    neighbours = staged.read(partitions).where(~settings.window.contains(DAY))
-    rows = neighbours.unionByName(staging.arranged(staging.clean_delivery(raw, settings), staged))
-    staged.swap(partitions, rows, changed_days=sorted(partition_of))
-
-
-def refresh_daily_mart(
-    staged: StoredTable, mart: StoredTable, window: DateWindow = DEFAULTS.window
-) -> list[date] | None:
-    """Recompute the days that changed in the staged table since the mart last saw it.
-
-    Returns those days, or None if the whole mart had to be built. A day left without approaches loses its row.
-    """
-    basis = {"staged_path": staged.path, "window": str(window)}
-    version, seen = staged.version().number, mart.version().notes
-    days = _changed_days(staged, seen["staged_version"], version, window) if seen.get("basis") == basis else None
-
-    def summarize(approaches: DataFrame) -> DataFrame:
-        facts = star.with_date_key(approaches.where(window.contains(DAY)))
-        return marts.daily_activity(facts, star.calendar(staged.spark, window))
-
-    if days is None:
-        mart.replace(summarize(staged.read()), basis=basis, staged_version=version)
-    elif days:
-        partitions = staged.partitions_of(small_table(staged.spark, zip(days), f"{DAY} date"))
-        recomputed = summarize(staged.read(partitions).where(F.col(DAY).isin(days)))
-        untouched = mart.read().where(~F.col("date").isin(days))
-        mart.replace(untouched.unionByName(recomputed), basis=basis, staged_version=version)
-    return days
-
-
-def _changed_days(staged: StoredTable, after: int, through: int, window: DateWindow) -> list[date] | None:
-    """The window's days that these commits changed; None if one of them may have changed any day."""
-    days: set[date] = set()
-    for number in range(after + 1, through + 1):
-        noted = staged.version(number).notes.get("changed_days")
-        if noted is None:
-            return None
-        days.update(map(date.fromisoformat, noted))
-    return sorted(day for day in days if window.start <= day < window.end)
+    days = {day.isoformat() for day in settings.window}
+    partitions = {name for name in staged.version().folders if name.partition("/")[0] in days}
+    rows = staged.arranged(staging.clean_delivery(raw, settings))
+    staged.swap(partitions, rows, **staging.change_notes(staged, days, backfilled=days))
 
 
 def append_new_facts(fact: StoredTable, updates: DataFrame) -> DataFrame:
     """Append the first delivery of each approach that the fact lacks, numbering on. Returns the rows as stored."""
     stored = fact.read()
-    [(last_id,)] = stored.agg(F.zeroifnull(F.max("approach_id"))).collect()
+    last_id = star.last_id(stored)
     delivered = updates.select("update_id", *(name for name in star.FACT_COLUMNS if name in updates.columns))
     with materialized(new_rows(delivered, stored, APPROACH_KEY, ["update_id"]), "new-facts") as new:
         if not new.isEmpty():
@@ -137,21 +106,12 @@ def append_new_facts(fact: StoredTable, updates: DataFrame) -> DataFrame:
 def fold_objects(dimension: StoredTable, origin: str, approaches: DataFrame, through: int) -> None:
     """Merge more approaches into the object dimension, unless it has this origin's batches ``through`` this number.
 
-    Counts cannot tell a repeat, so the number is committed with them. Only buckets with a changed object are
-    rewritten, and their other objects are copied without a shuffle.
+    Counts cannot tell a repeat, so the number is committed with them. Only the batch's own objects are written, as
+    partial rows, so the table must be one that combines them, such as a warehouse's.
     """
-    current = dimension.version()
-    if current.notes.get(origin, -1) >= through:
-        return
-    progress = {**current.notes, origin: through}
-    if not current.folders:
-        dimension.replace(star.object_dimension(approaches), **progress)
-        return
-    with materialized(star.object_dimension(approaches), "objects") as changed:
-        buckets = dimension.partitions_of(changed)
-        candidates, others = split_by_keys(dimension.read(buckets), changed, ["neo_id"])
-        merged = star.combine_objects(candidates.unionByName(changed))
-        dimension.swap(buckets, others.unionByName(merged), **progress)
+    notes = dimension.version().notes
+    if notes.get(origin, -1) < through:
+        dimension.append(star.object_dimension(approaches), **notes | {origin: through, "seen": None})
 
 
 def delivery_ledger(spark: SparkSession, path: str) -> StoredTable:
@@ -183,9 +143,27 @@ def object_changes(dimension: StoredTable, ledger: StoredTable) -> DataFrame:
     return objects.withColumn("change", change).drop("count")
 
 
-def rescore(
-    staged: StoredTable, mart: StoredTable, ranking: StoredTable, weights: RiskWeights = DEFAULTS.weights
-) -> None:
-    """Replace both risk tables from the staged table. A new extreme moves every score, so none can be kept."""
-    scored = risk.score(staged.read(), weights).select(*SOURCE_ORDER, "neo_id", DAY, *risk.FACTORS, "risk_score")
-    risk.store_scores(scored, mart, ranking, SOURCE_ORDER)
+def load_new_approaches(staged: StoredTable, warehouse: Warehouse, ledger: StoredTable, updates: DataFrame) -> None:
+    """Add the first delivery of each unknown approach to the object dimension, the fact and the staged table.
+
+    Nothing stored is rewritten or renumbered. Each table skips what it has, so a rerun finishes a stopped load.
+    """
+    with materialized(new_rows(updates, _same_buckets(staged, updates), APPROACH_KEY, ["update_id"]), "new") as new:
+        if days := {name.partition("/")[0] for name in staged.partitions_of(new)}:
+            merge_new_objects(warehouse.table(DIM_OBJECT), ledger, new.limit(0), new)
+            append_new_facts(warehouse.table(FACT), new)
+            rows = staged.arranged(staging.with_source(new, "update", "update_id"))
+            staged.append(rows, **staging.change_notes(staged, days))
+
+
+def store_object_history(updates: DataFrame, history: StoredTable) -> None:
+    """Replace a table with each object's delivered names, sizes and flags, and the periods in which they held.
+
+    Of the updates fetched at one time, that with the highest id gives the whole state. Arrival order does not matter.
+    """
+    delivered = star.of_known_objects(updates).select("neo_id", "fetched_at", "update_id", *OBJECT_STATE)
+    with (
+        materialized(last_per_key(delivered, ["neo_id", "fetched_at"], ["update_id"]), "states") as states,
+        versions(states, "neo_id", "fetched_at", OBJECT_STATE) as rows,
+    ):
+        history.replace(rows)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from flyby.functions.dates import date_literal, day_offsets
 from flyby.functions.redaction import scrub
-from flyby.operators.dedupe import last_per_key
-from flyby.operators.frames import as_rows
+from flyby.operators.frames import as_rows, union_all
+from flyby.operators.joins import without_keys
 from flyby.settings import DEFAULTS, DateWindow, Settings
 from flyby.sources.feed import REQUEST_KEY, FeedSource
 from flyby.sources.payloads import HTTP_OK, OUTLINE, object_count, size_or_zero, total_size, with_feed
+from flyby.sources.scratch import materialized
 from flyby.sources.table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -29,6 +30,11 @@ def raw_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, f"if(status = '{LANDED}', date_format(start_date, 'yyyy-MM'), status)")
 
 
+def last_landing(raw: StoredTable) -> str:
+    """A mark that changes whenever a response lands, and not when a fetch brings only failures."""
+    return max((max(folders) for name, folders in raw.version().folders.items() if name != FAILED), default="")
+
+
 def request_ranges(windows: DataFrame) -> DataFrame:
     """Split each row's ``[window_start, window_end)`` into ranges of ``chunk_days`` days, both ends included."""
     start, end, step = map(F.col, _WINDOW_COLUMNS)
@@ -77,10 +83,10 @@ def _land(source: FeedSource, raw: StoredTable, settings: Settings, force: bool,
         raw.replace(_fetch(source, requests))
     elif force:
         months = raw.partitions_of(_planned_ranges(raw.spark, settings).withColumn("status", F.lit(LANDED)))
-        stored = raw.read(months).withColumn("fresh", F.lit(False))
-        fetched = _fetch(source, requests).withColumn("fresh", F.lit(True))
-        best = last_per_key(stored.unionByName(fetched), REQUEST_KEY, [F.col("status") == LANDED, "fresh"])
-        raw.swap(months | forget, best)
+        with materialized(_fetch(source, requests), "fetched") as fetched:
+            stored, fresh = raw.read(months), fetched.where(F.col("status") == LANDED)
+            failed = fetched.where(F.col("status") == FAILED).join(stored, list(REQUEST_KEY), "left_anti")
+            raw.swap(months | forget, union_all([without_keys(stored, fresh, REQUEST_KEY), fresh, failed]))
     else:
         landed = raw.read().where(F.col("status") == LANDED)
         raw.swap(forget, _fetch(source, requests.join(landed, list(REQUEST_KEY), "left_anti")))

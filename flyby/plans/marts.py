@@ -1,5 +1,7 @@
 """The aggregate marts. Each reduces the fact first and only then joins the calendar, which drops days outside it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from flyby.functions.banding import band, capped_bin
 from flyby.functions.numeric import percent, round_half_away
 from flyby.operators.frames import side_by_side
 from flyby.operators.quantiles import exact_quantiles
+from flyby.operators.ranges import KeyRanges
 from flyby.schemas import HAZARD, MISS_KM, MISS_LUNAR, SIZE, SPEED
 
 # Size bands in metres, with labels that sort in order, and the histogram's bins.
@@ -14,6 +17,8 @@ SIZE_CUTS = (50, 140, 300, 1000)
 SIZE_BANDS = ("1. <50 m", "2. 50-140 m", "3. 140-300 m", "4. 300-1000 m", "5. >1000 m")
 BIN_WIDTH, LAST_BIN = 50, 1000
 
+_AVERAGED = (SIZE, MISS_LUNAR, SPEED)
+
 
 def size_band() -> Column:
     return band(F.col(SIZE), SIZE_CUTS, SIZE_BANDS).alias("size_band")
@@ -39,11 +44,43 @@ def running_day_totals() -> list[Column]:
     ]
 
 
-def daily_activity(fact: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One row per calendar day with approaches. The distinct count and the median are exact."""
-    totals = fact.groupBy("date_key").agg(*running_day_totals())
+def cells(fact: DataFrame, by: Sequence[str] = ("date_key", "size_band", "size_bin_m")) -> DataFrame:
+    """The counts, sums and extremes from which the marts are added up: per day, size band and bin, or some of these."""
+    sized = fact.select("*", size_band(), capped_bin(F.col(SIZE), BIN_WIDTH, LAST_BIN).alias("size_bin_m"))
+    return sized.groupBy(*by).agg(
+        *approach_counts(),
+        *(F.sum(name).alias(f"sum_{name}") for name in _AVERAGED),
+        *(F.count(name).alias(f"count_{name}") for name in _AVERAGED),
+        F.min(MISS_KM).alias(MISS_KM),
+        F.max(SPEED).alias(SPEED),
+    )
+
+
+def _added_counts() -> list[Column]:
+    counts = [F.sum(name).alias(name) for name in ("approaches", "hazardous_count")]
+    return [*counts, _hazardous_share(*counts)]
+
+
+def _mean(measure: str, decimals: int) -> Column:
+    return round_half_away(F.try_divide(F.sum(f"sum_{measure}"), F.sum(f"count_{measure}")), decimals)
+
+
+def daily_activity(
+    fact: DataFrame, calendar: DataFrame, day_cells: DataFrame | None = None, row_count: int | None = None
+) -> DataFrame:
+    """One row per calendar day with approaches. The distinct count and the median are exact.
+
+    The fact's :func:`cells` and its ``row_count`` each save a pass if they are at hand.
+    """
+    days = (day_cells or cells(fact, ["date_key"])).groupBy("date_key")
+    totals = days.agg(
+        *_added_counts(),
+        _mean(SIZE, 1).alias("avg_diameter_m"),
+        round_half_away(F.min(MISS_KM)).alias("closest_miss_km"),
+        round_half_away(F.max(SPEED)).alias("max_velocity_kmh"),
+    )
     objects = fact.groupBy("date_key").agg(F.count_distinct("neo_id").alias("distinct_neos"))
-    medians = exact_quantiles(fact, SIZE, [0.5], by=["date_key"])
+    medians = exact_quantiles(fact, SIZE, [0.5], ["date_key"], KeyRanges.sample(fact, [SIZE], row_count))
     return (
         side_by_side([totals, objects, medians], ["date_key"])
         .join(calendar, "date_key")
@@ -62,25 +99,18 @@ def daily_activity(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def monthly_activity(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+def monthly_activity(day_cells: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per calendar month with approaches. The mean size is over approaches, not over days."""
-    days = fact.groupBy("date_key").agg(*approach_counts(), F.sum(SIZE).alias("size_sum"), F.count(SIZE).alias("sized"))
-    counts = [F.sum(name).alias(name) for name in ("approaches", "hazardous_count")]
-    mean_size = round_half_away(F.try_divide(F.sum("size_sum"), F.sum("sized")), 1).alias("avg_diameter_m")
-    months = days.join(calendar, "date_key").groupBy("year", "month", "month_name")
-    return months.agg(*counts, _hazardous_share(*counts), mean_size)
+    months = day_cells.join(calendar, "date_key").groupBy("year", "month", "month_name")
+    return months.agg(*_added_counts(), _mean(SIZE, 1).alias("avg_diameter_m"))
 
 
-def hazard_by_size_band(fact: DataFrame) -> DataFrame:
+def hazard_by_size_band(band_cells: DataFrame) -> DataFrame:
     """One row per occupied size band: are larger objects more often hazardous?"""
-    return fact.groupBy(size_band()).agg(
-        *approach_counts(),
-        _hazardous_share(*approach_counts()),
-        round_half_away(F.avg(MISS_LUNAR), 2).alias("avg_miss_lunar"),
-        round_half_away(F.avg(SPEED)).alias("avg_velocity_kmh"),
-    )
+    means = _mean(MISS_LUNAR, 2).alias("avg_miss_lunar"), _mean(SPEED, 0).alias("avg_velocity_kmh")
+    return band_cells.groupBy("size_band").agg(*_added_counts(), *means)
 
 
-def size_histogram(fact: DataFrame) -> DataFrame:
+def size_histogram(bin_cells: DataFrame) -> DataFrame:
     """One row per occupied size bin, named by its lower edge."""
-    return fact.groupBy(capped_bin(F.col(SIZE), BIN_WIDTH, LAST_BIN).alias("size_bin_m")).agg(*approach_counts())
+    return bin_cells.groupBy("size_bin_m").agg(*_added_counts()).drop("hazardous_share_pct")

@@ -18,7 +18,7 @@ from flyby.operators.validation import (
     with_failures,
 )
 from flyby.schemas import DAY, HAZARD, KEY_MEASURES, MAGNITUDE, MISS_KM, MISS_LUNAR, SENTRY, SIZE, SPEED
-from flyby.sources.editions import current_edition, new_edition
+from flyby.sources.editions import new_edition
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +38,7 @@ APPROACH_CONTRACT = (
     Field(MISS_LUNAR, "double", at_least(0)),
 )
 
+REPORT = "quality_report"
 REPORT_SCHEMA = """
     status string, distinct_neos bigint, row_count bigint, hazardous_share double, date_min date, date_max date,
     checks array<struct<check_name: string, failures: bigint>>,
@@ -84,8 +85,9 @@ def report(approaches: DataFrame) -> DataFrame:
 
 def write_report(approaches: DataFrame, folder: str) -> dict[str, Any]:
     """Replace the JSON report in ``folder`` and return its headline. A failed contract is reported, not raised."""
-    with new_edition(approaches.sparkSession, folder) as path:
-        report(approaches).write.json(path, ignoreNullFields=False)
+    with new_edition(approaches.sparkSession, folder) as draft:
+        report(approaches).write.json(f"{draft}/{REPORT}", ignoreNullFields=False)
+    path = f"{folder}/{REPORT}"
     [stored] = read_report(approaches.sparkSession, folder).select("status", "row_count", "checks").collect()
     headline = {"status": stored.status, "row_count": stored.row_count, "failures": dict(stored.checks), "path": path}
     log.info("data quality: %(status)s over %(row_count)d rows, failures by check: %(failures)s", headline)
@@ -93,4 +95,4 @@ def write_report(approaches: DataFrame, folder: str) -> dict[str, Any]:
 
 
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(REPORT_SCHEMA).json(current_edition(spark, folder))
+    return spark.read.schema(REPORT_SCHEMA).json(f"{folder}/{REPORT}")

@@ -24,7 +24,6 @@ from flyby.plans.warehouse import DIM_OBJECT, FACT, MART_RANKING, MART_RISK, War
 from flyby.schemas import APPROACH_ORDER, DAY, HAZARD, MISS_KM, MISS_LUNAR, SIZE, SPEED
 from flyby.settings import DEFAULTS, RiskWeights
 from flyby.sources.scratch import materialize
-from flyby.sources.table import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -82,24 +81,19 @@ def places(scored: DataFrame, length: int, tie_order: Sequence[str] = APPROACH_O
     return scored.orderBy(*order).limit(length).withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
-def store_scores(scored: DataFrame, mart: StoredTable, top: StoredTable, tie_order: Sequence[str]) -> dict[str, Any]:
-    """Replace one table with all scored rows and another with the riskiest. Returns their count and highest score."""
-    totals = Observation()
-    mart.replace(scored.observe(totals, F.count("*").alias("scored"), F.max("risk_score").alias("max_risk")))
-    top.replace(mart.read().orderBy(*riskiest_first(tie_order)).limit(RANKING_LENGTH))
+def publish(
+    warehouse: Warehouse, weights: RiskWeights = DEFAULTS.weights, tie_order: Sequence[str] = ("approach_id",)
+) -> dict[str, Any]:
+    """Score the stored fact and replace the risk mart and the ranking. Returns the rows scored and the top score."""
+    scored = star.with_names(score(warehouse.table(FACT).read(), weights), warehouse.read(DIM_OBJECT))
+    mart, totals = warehouse.table(MART_RISK), Observation()
+    observed = scored.observe(totals, F.count("*").alias("scored"), F.max("risk_score").alias("max_risk"))
+    mart.replace(observed.select(*RISK_COLUMNS, "record_id"))
+    warehouse.table(MART_RANKING).replace(mart.read().orderBy(*riskiest_first(tie_order)).limit(RANKING_LENGTH))
     log.info("scored %(scored)d approaches; the highest risk is %(max_risk)s", totals.get)
     return totals.get
 
 
-def publish(warehouse: Warehouse, weights: RiskWeights = DEFAULTS.weights) -> dict[str, Any]:
-    """Score the stored fact and replace the risk mart and the ranking."""
-    scored = star.with_names(score(warehouse.table(FACT).read(), weights), warehouse.read(DIM_OBJECT))
-    mart, top = warehouse.table(MART_RISK), warehouse.table(MART_RANKING)
-    report = store_scores(scored.select(*RISK_COLUMNS, "record_id"), mart, top, ["approach_id"])
-    warehouse.register([MART_RISK, MART_RANKING])
-    return report
-
-
 def ranking(staged: DataFrame, weights: RiskWeights = DEFAULTS.weights, length: int = RANKING_LENGTH) -> DataFrame:
     """The ranking mart straight from staged rows. Ids and names are worked out for the ranked rows only."""
     top = top_rows(score(staged, weights).select("record_id", "neo_id", *_SCORED_COLUMNS), riskiest_first(), length)

@@ -1,16 +1,19 @@
 """Staging: store clean approaches, and keep the rejected ones where someone can look at them."""
 
 import logging
+from collections.abc import Iterable
+from datetime import date
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from flyby.operators.joins import salted_join
+from flyby.operators.joins import null_safe_join, salted_join
 from flyby.plans import cleaning
 from flyby.schemas import APPROACH_COLUMNS, APPROACH_KEY, DAY
 from flyby.session import run_together
-from flyby.settings import DEFAULTS, Settings
+from flyby.settings import DEFAULTS, DateWindow, Settings
 from flyby.sources.scratch import materialized
 from flyby.sources.table import StoredTable
 
@@ -18,23 +21,48 @@ log = logging.getLogger(__name__)
 
 STAGED_VIEW = "stg_approaches"
 
-# Layouts for a table of approaches. A correction rewrites the partitions it touches, so large tables go by day.
-BY_MONTH = f"trunc({DAY}, 'month')"
-BY_DAY = DAY
+# What identifies a row of the staged table. As a tie order it puts 'staged' before 'update'.
+SOURCE = ("source", "source_id", "source_pos")
 
 # The source of rows listed in responses, and their order: lowest response first, then earliest in the payload's text.
 FROM_FEED = "feed"
 FEED_ORDER = ("source_id", "source_pos")
 
 
-def staged_table(spark: SparkSession, path: str, layout: str = BY_MONTH) -> StoredTable:
-    """A table of approaches in the form of :func:`with_source`."""
-    return StoredTable(spark, path, layout)
+def staged_table(spark: SparkSession, path: str, buckets: int | None = None) -> StoredTable:
+    """A table of approaches in the form of :func:`with_source`, stored by day, with the view ``stg_approaches``.
 
+    ``buckets`` divides each day further by a hash of the approach's key. A merge then searches and rewrites only the
+    buckets of its keys; choose as many as make a day's bucket a file or two. By default a table keeps its layout, and a
+    new one has whole days.
+    """
+    layout = [DAY, f"pmod(xxhash64({', '.join(APPROACH_KEY)}), {buckets})"] if buckets and buckets > 1 else [DAY]
+    if buckets is None:
+        layout = StoredTable(spark, path).version().partition_by or layout
+    return StoredTable(spark, path, *layout, view=STAGED_VIEW, hidden=[*SOURCE, "fetched_at"])
+
+
+def change_notes(staged: StoredTable, days: Iterable[str], backfilled: Iterable[str] = ()) -> dict[str, Any]:
+    """The notes of a commit that changes only these days. They pass on what a later staging must know."""
+    notes = staged.version().notes
+    return notes | {"changed_days": sorted(days), "backfilled": sorted({*notes.get("backfilled", []), *backfilled})}
+
+
+def bookmark(staged: StoredTable) -> dict[str, Any]:
+    """The table's present state, for whatever is derived from it to note."""
+    return {"path": staged.path, "version": staged.version().number}
 
-def arranged(approaches: DataFrame, staged: StoredTable) -> DataFrame:
-    """New rows, ready to be written. Without a shuffle, every task would add a small file to every day's partition."""
-    return approaches.hint("rebalance", DAY) if staged.partition_by == BY_DAY else approaches
+
+def changed_days(staged: StoredTable, since: dict[str, Any] | None) -> list[date] | None:
+    """The days that have changed since a :func:`bookmark`; None if any day may have."""
+    if not since or since["path"] != staged.path:
+        return None
+    days: set[str] = set()
+    for number in range(since["version"] + 1, staged.version().number + 1):
+        if (noted := staged.version(number).notes.get("changed_days")) is None:
+            return None
+        days.update(noted)
+    return sorted(map(date.fromisoformat, days))
 
 
 def with_source(approaches: DataFrame, source: str, id_column: str) -> DataFrame:
@@ -56,7 +84,7 @@ def with_source(approaches: DataFrame, source: str, id_column: str) -> DataFrame
 
 def records(staged: StoredTable) -> DataFrame:
     """The stored approaches as later stages take them: where a row came from serves as its ``record_id``."""
-    return staged.read().select(F.struct("source", "source_id", "source_pos").alias("record_id"), *APPROACH_COLUMNS)
+    return staged.read().select(F.struct(*SOURCE).alias("record_id"), *APPROACH_COLUMNS)
 
 
 def listed_approaches(responses: DataFrame) -> DataFrame:
@@ -70,22 +98,45 @@ def clean_delivery(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def stage(responses: DataFrame, staged: StoredTable, settings: Settings = DEFAULTS) -> dict[str, int]:
-    """Replace the staged table with the responses' clean approaches. Returns how many rows were kept and removed."""
-    accounts = Observation()
-    tallied = arranged(cleaning.tally(listed_approaches(responses), FEED_ORDER, settings), staged)
-    kept = tallied.observe(accounts, *cleaning.tally_totals()).where(F.col("reason").isNull())
-    staged.replace(kept.drop("reason", "copies"))
-    staged.read().select(*APPROACH_COLUMNS).createOrReplaceTempView(STAGED_VIEW)
+    """Stage the responses' clean approaches in place of all earlier listings. Returns how many were kept and removed.
+
+    Corrections and backfills outlast this, and no listing displaces them. They go only when their day leaves the
+    window.
+    """
+    accounts, earlier = Observation(), staged.version()
+    tallied = cleaning.tally(listed_approaches(responses), FEED_ORDER, settings)
+    window = [settings.window.start.isoformat(), settings.window.end.isoformat()]
+    first, end = earlier.notes.get("window", window)
+    backfilled = [
+        day for day in earlier.notes.get("backfilled", []) if window[0] <= day < window[1] or not first <= day < end
+    ]
+    if earlier.folders:
+        expired = DateWindow(*map(date.fromisoformat, (first, end))).contains(DAY) & ~settings.window.contains(DAY)
+        tallied = _with_corrections(tallied, staged.read().where((F.col("source") != FROM_FEED) & ~expired), backfilled)
+    else:
+        tallied = tallied.withColumn("displaced", F.lit(False))
+    observed = staged.arranged(tallied).observe(accounts, *cleaning.tally_totals())
+    kept = observed.where(F.isnull("reason") & ~F.col("displaced")).drop("reason", "copies", "displaced")
+    staged.replace(kept, window=window, backfilled=backfilled)
     log.info("staged %(rows_clean)d of %(rows_raw)d rows and removed %(rows_removed)d", accounts.get)
     return accounts.get
 
 
+def _with_corrections(tallied: DataFrame, corrections: DataFrame, backfilled: list[str]) -> DataFrame:
+    """Mark the listings that are ``displaced``, and add the corrections as rows that stand for no listing."""
+    corrected = corrections.select(*APPROACH_KEY).distinct().withColumn("displaced", F.lit(True))
+    displaced = F.isnotnull("displaced") | F.col(DAY).cast("string").isin(backfilled)
+    marked = null_safe_join(tallied, corrected, APPROACH_KEY, "left").withColumn("displaced", displaced)
+    added = corrections.withColumns({"copies": F.lit(0), "displaced": F.lit(False)})
+    return marked.unionByName(added, allowMissingColumns=True)
+
+
 def quarantine(raw: DataFrame, staged: StoredTable, rejects: StoredTable, settings: Settings = DEFAULTS) -> None:
     """Split an unnested delivery between two tables: clean approaches, and all other rows as they were delivered.
 
     A rejected row has its ``reason`` and, if it is a repeat, ``duplicate_of``: the ``row_seq`` of the row kept.
     """
-    kept = arranged(clean_delivery(raw, settings), staged)
+    kept = staged.arranged(clean_delivery(raw, settings))
     run_together(raw.sparkSession, [partial(staged.replace, kept), partial(_store_rejected, raw, rejects, settings)])
 
 

@@ -93,6 +93,11 @@ def fact(approaches: DataFrame, after: int = 0) -> DataFrame:
     return with_date_key(numbered).select(*FACT_COLUMNS, "record_id")
 
 
+def last_id(facts: DataFrame) -> int:
+    """The highest ``approach_id``; 0 if there are no facts."""
+    return facts.agg(F.zeroifnull(F.max("approach_id"))).first()[0]
+
+
 def of_known_objects(approaches: DataFrame) -> DataFrame:
     """The approaches with an object id. Only these are scored for risk and examined for anomalies."""
     return approaches.where(F.col("neo_id").isNotNull())

@@ -1,17 +1,20 @@
 """The warehouse: a folder of named tables, and the jobs that build its star schema and aggregate marts."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flyby.operators.frames import counted, union_all
 from flyby.plans import marts, star
+from flyby.schemas import DAY, HAZARD, SIZE
 from flyby.session import run_together
 from flyby.settings import DEFAULTS, DateWindow
 from flyby.sources.files import list_names
+from flyby.sources.scratch import materialized
 from flyby.sources.table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -29,23 +32,40 @@ MART_RANKING = "mart_risk_ranking"
 MART_STATS = "mart_hazard_stats"
 MART_ANOMALIES = "mart_neo_anomalies"
 
-OBJECT_BUCKETS = 8
+# The column of each table whose sum serves as its control total.
+CONTROL_COLUMNS = {
+    DIM_DATE: "weekday",
+    DIM_OBJECT: SIZE,
+    FACT: SIZE,
+    MART_DAILY: "median_diameter_m",
+    MART_MONTHLY: "avg_diameter_m",
+    MART_SIZE_BANDS: "avg_miss_lunar",
+    MART_SIZE_BINS: "approaches",
+    MART_RISK: "risk_score",
+    MART_RANKING: "risk_score",
+    MART_STATS: "statistic",
+    MART_ANOMALIES: SIZE,
+}
 
 
 class Warehouse:
-    """Stored tables in one folder, each also a temporary view of the same name.
+    """Stored tables in one folder, each also a temporary view of the same name that follows its changes.
 
-    The object dimension is stored in ``object_buckets`` hash buckets, of which a merge rewrites those it touches.
+    The fact is stored by day. The object dimension takes partial rows, which are combined when it is read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, object_buckets: int = OBJECT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        # The hash is that of Spark's shuffle: if the buckets divide its partitions, a task writes to just one.
-        self._layouts = {DIM_OBJECT: f"pmod(hash(neo_id), {object_buckets})"}
+        self._tables: dict[str, StoredTable] = {}
 
     def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", self._layouts.get(name))
+        if name not in self._tables:
+            layout, combine = [DAY] if name == FACT else [], star.combine_objects if name == DIM_OBJECT else None
+            self._tables[name] = StoredTable(
+                self.spark, f"{self.folder}/{name}", *layout, view=name, hidden=["record_id"], combine=combine
+            )
+        return self._tables[name]
 
     def names(self) -> list[str]:
         """The finished tables, in name order."""
@@ -55,55 +75,82 @@ class Warehouse:
         """A table as its users see it, without the ``record_id`` that leads back to a staged row."""
         return self.table(name).read().drop("record_id")
 
-    def replace(self, name: str, rows: DataFrame) -> int:
+    def replace(self, name: str, rows: DataFrame, **notes: Any) -> int:
         """Replace a table and its view. Returns the number of rows written."""
         rows, row_count = counted(rows)
-        self.table(name).replace(rows)
-        self.register([name])
+        self.table(name).replace(rows, **notes)
         return row_count()
 
-    def register(self, names: Iterable[str] | None = None) -> None:
-        """Point the views of these tables, or of all, at their current rows, for use in ``spark.sql``."""
-        for name in self.names() if names is None else names:
-            self.read(name).createOrReplaceTempView(name)
+    def register(self) -> None:
+        """Make every table known to ``spark.sql`` by its name, as a new session must once."""
+        for name in self.names():
+            self.table(name).register()
 
     def contents(self) -> DataFrame:
         """Per stored table: its rows and, where it accounts for approaches, how many."""
-        return union_all(map(self._measure, self.names()))
+        return union_all(measure(name, self.read(name)) for name in self.names())
 
-    def _measure(self, name: str) -> DataFrame:
-        rows = self.read(name)
-        approaches = F.count("*") if name == FACT else F.lit(None).cast("bigint")
-        for counter in {"approaches", "approach_count"}.intersection(rows.columns):
-            approaches = F.zeroifnull(F.sum(counter))
-        return rows.agg(F.lit(name), F.count("*"), approaches).toDF("table_name", "row_count", "approaches")
+    def control_totals(self) -> DataFrame:
+        """Per standard table: its rows, how many are hazardous, and one column's sum, to reconcile two builds."""
+        return union_all(_control_total(name, self.read(name)) for name in self.names() if name in CONTROL_COLUMNS)
 
 
-def build_star(staged: DataFrame, warehouse: Warehouse, window: DateWindow = DEFAULTS.window) -> dict[str, int]:
-    """Replace both dimensions and the fact. Returns the rows of each."""
+def measure(name: str, rows: DataFrame) -> DataFrame:
+    """One row of ``table_name``, ``row_count`` and ``approaches`` for the rows of a table, stored or exported."""
+    approaches = F.count("*") if name == FACT else F.lit(None).cast("bigint")
+    for counter in {"approaches", "approach_count"}.intersection(rows.columns):
+        approaches = F.zeroifnull(F.sum(counter))
+    return rows.agg(F.lit(name), F.count("*"), approaches).toDF("table_name", "row_count", "approaches")
+
+
+def _control_total(name: str, rows: DataFrame) -> DataFrame:
+    if name == MART_ANOMALIES:
+        # Which rows the forest flags depends on its draws, so only those that fire a rule can be reconciled.
+        rows = rows.where(F.col("rules") != "")
+    hazardous = F.lit(None).cast("bigint")
+    if "hazardous_count" in rows.columns:
+        hazardous = F.zeroifnull(F.sum("hazardous_count"))
+    elif HAZARD in rows.columns and name != MART_RANKING:
+        hazardous = F.count_if(HAZARD)
+    totals = rows.agg(F.lit(name), F.count("*"), hazardous, F.zeroifnull(F.sum(CONTROL_COLUMNS[name])).cast("double"))
+    return totals.toDF("table_name", "row_count", "hazardous", "control_total")
+
+
+def build_star(
+    staged: DataFrame, warehouse: Warehouse, window: DateWindow = DEFAULTS.window, seen: dict[str, Any] | None = None
+) -> dict[str, int]:
+    """Replace both dimensions and the fact. Returns the rows of each.
+
+    With ``seen``, the bookmark of the staged table that the rows come from, a refresh can go on from this build.
+    """
     plans = {
         FACT: lambda: star.fact(staged),
         DIM_OBJECT: lambda: star.object_dimension(staged),
         DIM_DATE: lambda: star.calendar(warehouse.spark, window),
     }
-    return _build(warehouse, plans)
+    return _build(warehouse, plans, seen=seen, window=str(window))
 
 
-def build_marts(warehouse: Warehouse) -> dict[str, int]:
-    """Replace the four aggregate marts, from the stored fact and calendar. Returns the rows of each."""
-    fact, calendar = warehouse.read(FACT), warehouse.read(DIM_DATE)
-    plans = {
-        MART_DAILY: lambda: marts.daily_activity(fact, calendar).orderBy("date"),
-        MART_MONTHLY: lambda: marts.monthly_activity(fact, calendar).orderBy("year", "month"),
-        MART_SIZE_BANDS: lambda: marts.hazard_by_size_band(fact).orderBy("size_band"),
-        MART_SIZE_BINS: lambda: marts.size_histogram(fact).orderBy("size_bin_m"),
-    }
-    return _build(warehouse, plans)
+def build_marts(warehouse: Warehouse, skip: Collection[str] = ()) -> dict[str, int]:
+    """Replace the four aggregate marts, from the stored fact and calendar. Returns the rows of each.
 
-
-def _build(warehouse: Warehouse, plans: Mapping[str, Callable[[], DataFrame]]) -> dict[str, int]:
+    One pass over the fact serves all that can be added up. Only the daily medians and distinct counts take more.
+    """
+    fact, calendar = warehouse.read(FACT), warehouse.read(DIM_DATE)
+    total = Observation()
+    with materialized(marts.cells(fact).observe(total, F.sum("approaches").alias("rows")), "cells") as cells:
+        plans = {
+            MART_DAILY: lambda: marts.daily_activity(fact, calendar, cells, total.get["rows"]).orderBy("date"),
+            MART_MONTHLY: lambda: marts.monthly_activity(cells, calendar).orderBy("year", "month"),
+            MART_SIZE_BANDS: lambda: marts.hazard_by_size_band(cells).orderBy("size_band"),
+            MART_SIZE_BINS: lambda: marts.size_histogram(cells).orderBy("size_bin_m"),
+        }
+        return _build(warehouse, {name: plan for name, plan in plans.items() if name not in skip})
+
+
+def _build(warehouse: Warehouse, plans: Mapping[str, Callable[[], DataFrame]], **notes: Any) -> dict[str, int]:
     def build(name: str) -> int:
-        return warehouse.replace(name, plans[name]())
+        return warehouse.replace(name, plans[name](), **notes)
 
     built = dict(zip(plans, run_together(warehouse.spark, (partial(build, name) for name in plans))))
     log.info("built tables, with their rows: %s", built)

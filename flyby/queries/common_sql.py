@@ -13,9 +13,9 @@ DATE_KEY = "strftime(close_approach_date, '%Y%m%d')::INT"
 
 HAZARDOUS_COUNT = "count(*) FILTER (is_potentially_hazardous)"
 HAZARDOUS_SHARE = f"round(1e4 * {HAZARDOUS_COUNT} / count(*)) / 100"
-# The size bands' labels, chosen by how many of their lower edges the size reaches.
-SIZE_BAND = """['1. <50 m', '2. 50-140 m', '3. 140-300 m', '4. 300-1000 m', '5. >1000 m'][
-    1 + len([edge FOR edge IN [50, 140, 300, 1000] IF edge <= est_diameter_mean_m])]"""
+SIZE_BAND = """CASE WHEN est_diameter_mean_m < 50 THEN '1. <50 m' WHEN est_diameter_mean_m < 140 THEN '2. 50-140 m'
+    WHEN est_diameter_mean_m < 300 THEN '3. 140-300 m' WHEN est_diameter_mean_m < 1000 THEN '4. 300-1000 m'
+    ELSE '5. >1000 m' END"""
 RULES = """concat_ws(',', if(est_diameter_mean_m > 1000, 'very_large', NULL),
     if(miss_distance_lunar < 1, 'very_close', NULL), if(relative_velocity_kmh > 120000, 'very_fast', NULL))"""
 

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flyby.plans import incremental, risk, staging, star
-from flyby.plans.warehouse import DIM_OBJECT, FACT, MART_DAILY, MART_RANKING, MART_RISK, Warehouse
+from flyby.operators.frames import side_by_side, small_table
+from flyby.plans import incremental, publication, refresh, risk, staging, star, window_counts
+from flyby.plans.warehouse import DIM_OBJECT, FACT, MART_DAILY, MART_RANKING, Warehouse, build_star
 from flyby.schemas import APPROACH_COLUMNS
-from flyby.settings import DateWindow, Settings
+from flyby.session import own_session, run_together
+from flyby.settings import DEFAULTS, DateWindow, Settings
 from flyby.sources import inputs
 from flyby.sources.scratch import scratch_folder
 from flyby.sources.table import StoredTable
@@ -29,22 +31,21 @@ def backfill_month(spark: SparkSession, data_dir: str, year: int = 2024, month:
 def refresh_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart after the updates, with ``refreshed`` marking the days that had to be recomputed."""
     staged, mart = _stored_staged(spark, data_dir), _empty_warehouse(spark).table(MART_DAILY)
-    incremental.refresh_daily_mart(staged, mart)
+    refresh.refresh_daily_mart(staged, mart)
     incremental.upsert(staged, inputs.approach_updates(spark, data_dir))
-    days = incremental.refresh_daily_mart(staged, mart)
+    days = refresh.refresh_daily_mart(staged, mart)
     return mart.read().withColumn("refreshed", F.lit(True) if days is None else F.col("date").isin(days))
 
 
 def rescore_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk ranking after the updates, whose new extremes can shift every score."""
     staged, warehouse = _stored_staged(spark, data_dir), _empty_warehouse(spark)
-    mart, ranking = warehouse.table(MART_RISK), warehouse.table(MART_RANKING)
-    incremental.rescore(staged, mart, ranking)
+    refresh.rescore(staged, warehouse)
     incremental.upsert(staged, inputs.approach_updates(spark, data_dir))
-    incremental.rescore(staged, mart, ranking)
-    scored = ranking.read().where(F.col("risk_score").isNotNull())
-    ranked = risk.places(scored, risk.RANKING_LENGTH, incremental.SOURCE_ORDER)
-    return ranked.select("place", "source", "source_id", "neo_id", "risk_score")
+    refresh.rescore(staged, warehouse)
+    scored = warehouse.table(MART_RANKING).read().where(F.col("risk_score").isNotNull())
+    ranked = risk.places(scored, risk.RANKING_LENGTH, ["record_id"])
+    return ranked.select("place", "record_id.source", "record_id.source_id", "neo_id", "risk_score")
 
 
 def append_new_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +65,61 @@ def merge_dim_object(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.object_changes(dimension, ledger)
 
 
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all eleven tables, merge the updates, refresh from the changed days, and give each table's totals."""
+    staged, warehouse = _stored_staged(spark, data_dir), _empty_warehouse(spark)
+    refresh.refresh(staged, warehouse)
+    incremental.upsert(staged, inputs.approach_updates(spark, data_dir))
+    refresh.refresh(staged, warehouse)
+    return warehouse.control_totals()
+
+
+def republish_outputs(spark: SparkSession, data_dir: str, csv_row_limit: int = DEFAULTS.csv_row_limit) -> DataFrame:
+    """Publish all outputs, merge the updates, publish at the same paths again, and tell what a reader finds there."""
+    staged, warehouse = _stored_staged(spark, data_dir), _empty_warehouse(spark)
+    folder = scratch_folder(spark, "outputs")
+
+    def publish() -> DataFrame:
+        refresh.refresh(staged, warehouse, analyses=["risk", "stats"])
+        publication.publish(staged, warehouse, folder, csv_row_limit)
+        return publication.inventory(spark, folder)
+
+    before = publish().selectExpr("output_name", "row_count AS rows_before")
+    incremental.upsert(staged, inputs.approach_updates(spark, data_dir))
+    return side_by_side([before, publish().withColumnRenamed("row_count", "rows_after")], ["output_name"])
+
+
+def query_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SQL by table name over each saved date window: when built, after a load, and from a new session."""
+    windows = {key: settings.window for key, settings in inputs.saved_profiles(spark, data_dir).items()}
+    session, reopened = own_session(spark), own_session(spark)
+    staged, warehouse = _stored_staged(session, data_dir), _empty_warehouse(session)
+    build_star(inputs.staged_approaches(session, data_dir), warehouse)
+    counts = {"built": window_counts.count_windows(session, windows)}
+
+    ledger = incremental.delivery_ledger(session, scratch_folder(session, "ledger"))
+    incremental.load_new_approaches(staged, warehouse, ledger, inputs.approach_updates(session, data_dir))
+    counts["loaded"] = window_counts.count_windows(session, windows)
+
+    staging.staged_table(reopened, staged.path).register()
+    Warehouse(reopened, warehouse.folder).register()
+    counts["reopened"] = window_counts.count_windows(reopened, windows)
+    answers = run_together(spark, [found.collect for found in counts.values()])
+    rows = [(moment, *row) for moment, answer in zip(counts, answers, strict=True) for row in answer]
+    return small_table(spark, rows, f"moment string, {counts['built'].schema.toDDL()}")
+
+
+def object_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each object's delivered names, sizes and flags as numbered versions, with the periods in which they held."""
+    history = StoredTable(spark, scratch_folder(spark, "history"))
+    incremental.store_object_history(inputs.approach_updates(spark, data_dir), history)
+    return history.read()
+
+
 def _stored_staged(spark: SparkSession, data_dir: str) -> StoredTable:
     staged = staging.staged_table(spark, scratch_folder(spark, "staged"))
-    staged.replace(staging.with_source(inputs.staged_approaches(spark, data_dir), "staged", "record_id"))
+    rows = staging.with_source(inputs.staged_approaches(spark, data_dir), "staged", "record_id")
+    staged.replace(staged.arranged(rows))
     return staged
 
 

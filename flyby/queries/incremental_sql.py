@@ -1,8 +1,18 @@
 """The results of :mod:`flyby.queries.incremental` in DuckDB SQL, each computed from scratch."""
 
-from flyby.queries.common_sql import APPROACH_COLUMNS, APPROACH_KEY, COMPLETE, NEWEST_UPDATES, same_approach, scored
+from flyby.queries.common_sql import (
+    APPROACH_COLUMNS,
+    APPROACH_KEY,
+    CALENDAR,
+    COMPLETE,
+    HAZARDOUS_COUNT,
+    NEWEST_UPDATES,
+    RULES,
+    same_approach,
+    scored,
+)
 from flyby.queries.staging_sql import TYPED_DELIVERY
-from flyby.queries.warehouse_sql import FACT_COLUMNS, days, objects
+from flyby.queries.warehouse_sql import FACT_COLUMNS, days, described, months, objects, size_bands, size_bins
 
 _NEW_APPROACHES = f"""(
     SELECT * FROM approach_updates AS u ANTI JOIN staged_approaches AS s ON {same_approach("u", "s")}
@@ -49,3 +59,91 @@ changes AS (
         CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated' ELSE 'unchanged' END AS change
     FROM everything GROUP BY neo_id)
 SELECT * EXCLUDE (id) FROM ({objects("everything")}) JOIN changes ON id IS NOT DISTINCT FROM neo_id"""
+
+
+def _statistics(approaches: str) -> str:
+    return f"""
+WITH sizes AS (
+    SELECT is_potentially_hazardous AS flag, log10(est_diameter_mean_m) AS x
+    FROM {approaches} WHERE est_diameter_mean_m > 0 AND isfinite(est_diameter_mean_m)),
+ranked AS (SELECT *, rank() OVER (ORDER BY x) + (count(*) OVER (PARTITION BY x) - 1) / 2 AS place FROM sizes)
+SELECT unnest([
+    round(corr(flag::INT, x), 4), sum(place) FILTER (flag) - count_if(flag) * (count_if(flag) + 1) / 2,
+    round(10 ** quantile_cont(x, 0.5) FILTER (flag), 1), round(10 ** quantile_cont(x, 0.5) FILTER (NOT flag), 1)
+]) AS statistic FROM ranked"""
+
+
+def _tables(approaches: str) -> dict[str, tuple[str, str, str, str]]:
+    """Per warehouse table: its rows, and aggregates for its approaches, its hazardous ones and its control total."""
+    counts = "coalesce(sum(approaches), 0)", "coalesce(sum(hazardous_count), 0)"
+    flagged = f"FROM {approaches} WHERE neo_id IS NOT NULL AND {RULES} <> ''"
+    risks, size = f"FROM {scored(approaches)}", "sum(est_diameter_mean_m)"
+    return {
+        "dim_date": (described(CALENDAR), "NULL", "NULL", "sum(weekday)"),
+        "dim_neo": (objects(approaches), "coalesce(sum(approach_count), 0)", HAZARDOUS_COUNT, size),
+        "fact_close_approach": (f"FROM {approaches}", "count(*)", HAZARDOUS_COUNT, size),
+        "mart_close_approach_risk": (risks, "NULL", HAZARDOUS_COUNT, "sum(risk_score)"),
+        "mart_daily_neo": (days(approaches), *counts, "sum(median_diameter_m)"),
+        "mart_hazard_stats": (_statistics(approaches), "NULL", "NULL", "sum(statistic)"),
+        "mart_hazard_summary": (size_bands(approaches), *counts, "sum(avg_miss_lunar)"),
+        "mart_monthly_neo": (months(approaches), *counts, "sum(avg_diameter_m)"),
+        "mart_neo_anomalies": (flagged, "NULL", HAZARDOUS_COUNT, size),
+        "mart_risk_ranking": (f"{risks} ORDER BY risk_score DESC LIMIT 100", "NULL", "NULL", "sum(risk_score)"),
+        "mart_size_distribution": (size_bins(approaches), *counts, "sum(approaches)"),
+    }
+
+
+def _outputs(approaches: str) -> str:
+    tables = {name: table for name, table in _tables(approaches).items() if name != "mart_neo_anomalies"}
+    series = ("mart_size_distribution",) * 2 + ("mart_hazard_summary",) + ("mart_daily_neo",) * 2
+    others = {
+        "chart_series": " UNION ALL ".join(f"SELECT 1 FROM ({tables[name][0]})" for name in series),
+        "scatter_points": f"FROM {approaches} WHERE neo_id IS NOT NULL",
+        "risk_leaderboard": f"FROM {approaches} WHERE neo_id IS NOT NULL LIMIT 12",
+        "quality_report": f"FROM {approaches}",
+    }
+    outputs = [(name, True, *table[:2]) for name, table in tables.items()]
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS output_name, {is_table} AS is_table, count(*) AS n, {total}::BIGINT AS total FROM ({rows})"
+        for name, is_table, rows, total in outputs + [(name, False, rows, "NULL") for name, rows in others.items()]
+    )
+
+
+REFRESH_WAREHOUSE = f"WITH merged AS ({UPSERT_APPROACHES})\n" + "\nUNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, count(*) AS row_count, ({hazardous})::BIGINT AS hazardous,
+        coalesce({total}, 0)::DOUBLE AS control_total FROM ({rows})"""
+    for name, (rows, _, hazardous, total) in _tables("merged").items()
+)
+
+REPUBLISH_OUTPUTS = f"""
+WITH merged AS ({UPSERT_APPROACHES})
+SELECT output_name, earlier.n AS rows_before, later.n AS rows_after,
+    if(later.is_table AND later.n <= 1000000, later.n, NULL) AS csv_rows,
+    if(later.is_table, later.n, NULL) AS manifest_rows, later.total AS approaches
+FROM ({_outputs("staged_approaches")}) AS earlier JOIN ({_outputs("merged")}) AS later USING (output_name)"""
+
+QUERY_WAREHOUSE = f"""
+WITH moments(moment) AS (VALUES ('built'), ('loaded'), ('reopened')),
+stored AS (
+    SELECT moment, {APPROACH_COLUMNS} FROM moments, staged_approaches
+    UNION ALL SELECT moment, {APPROACH_COLUMNS} FROM moments, {_NEW_APPROACHES} WHERE moment <> 'built'),
+flagged AS (
+    SELECT moment AS seen_at, neo_id, close_approach_date AS day,
+        bool_or(is_potentially_hazardous) OVER (PARTITION BY moment, neo_id) AS flag
+    FROM stored)
+SELECT moment, profile_id, count(day) AS staged_rows, count(day) AS fact_rows,
+    count(DISTINCT day) FILTER (day BETWEEN '2024-01-01' AND '2024-06-30') AS active_days,
+    count(DISTINCT neo_id) AS distinct_neos, count(DISTINCT neo_id) FILTER (flag) AS hazardous_neos
+FROM (FROM moments, run_settings) LEFT JOIN flagged
+    ON seen_at = moment AND day >= coalesce(window_start, '2024-01-01') AND day < coalesce(window_end, '2024-07-01')
+GROUP BY ALL"""
+
+OBJECT_HISTORY = """
+WITH states AS (
+    SELECT *, (name, est_diameter_mean_m, is_potentially_hazardous, is_sentry_object) AS state
+    FROM approach_updates WHERE neo_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY neo_id, fetched_at ORDER BY update_id DESC) = 1),
+starts AS (FROM states QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY neo_id ORDER BY fetched_at))
+SELECT neo_id, row_number() OVER in_time AS version_no, name, est_diameter_mean_m, is_potentially_hazardous,
+    is_sentry_object, fetched_at AS valid_from, lead(fetched_at) OVER in_time AS valid_to
+FROM starts WINDOW in_time AS (PARTITION BY neo_id ORDER BY fetched_at)"""

@@ -4,9 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flyby.plans import anomalies, charts, export, marts, measures, report, risk, star, stats
+from flyby.plans import anomalies, charts, export, measures, report, risk, star, stats
 from flyby.plans.warehouse import FACT, build_marts
-from flyby.queries.warehouse import scratch_warehouse
+from flyby.queries.warehouse import hazard_by_size_band, scratch_warehouse
 from flyby.session import run_together
 from flyby.settings import DEFAULTS
 from flyby.sources import inputs
@@ -49,7 +49,7 @@ def volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hazard_share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each size band's share of all hazardous approaches, beside its own and the overall hazard rate."""
-    return report.hazard_shares(marts.hazard_by_size_band(inputs.staged_approaches(spark, data_dir)))
+    return report.hazard_shares(hazard_by_size_band(spark, data_dir))
 
 
 def chart_tables(spark: SparkSession, data_dir: str) -> DataFrame:

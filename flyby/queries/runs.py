@@ -1,10 +1,14 @@
 """Whole runs, fed from the response log."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flyby.operators.frames import small_table
-from flyby.plans.warehouse import MART_MONTHLY
-from flyby.settings import DEFAULTS, Settings
+from flyby.operators.frames import side_by_side, small_table
+from flyby.plans.warehouse import DIM_DATE, MART_DAILY, MART_MONTHLY, MART_RISK, Warehouse
+from flyby.schemas import DAY
+from flyby.settings import DEFAULTS, DateWindow, Settings
 from flyby.sources import inputs
 from flyby.sources.feed import LoggedFeed
 from flyby.sources.scratch import scratch_folder
@@ -38,3 +42,26 @@ def resume_run(spark: SparkSession, data_dir: str) -> DataFrame:
     restarted = Workflow(spark, folder)
     restarted.resume(["ingest", "stage", "warehouse"])
     return restarted.warehouse.read(MART_MONTHLY)
+
+
+def advance_window(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
+    """Run without retries, move the window on and resume with them; per day, the approaches and top risk of both."""
+    folder, responses = scratch_folder(spark, "run"), inputs.feed_responses(spark, data_dir)
+    first = Workflow(spark, folder, source=LoggedFeed(responses, retries=False))
+    first.run()
+    previous = _day_figures(first.warehouse).toDF("date", "was_in_window", "previous_approaches", "previous_max_risk")
+
+    moved = DateWindow(DEFAULTS.window.start + timedelta(days), DEFAULTS.window.end + timedelta(days))
+    second = Workflow(spark, folder, Settings(moved), LoggedFeed(responses))
+    second.resume()
+    return (
+        side_by_side([previous, _day_figures(second.warehouse)], ["date"])
+        .fillna({"in_window": False, "previous_approaches": 0, "approaches": 0})
+        .select("date", "in_window", "previous_approaches", "approaches", "previous_max_risk", "max_risk")
+    )
+
+
+def _day_figures(warehouse: Warehouse) -> DataFrame:
+    calendar = warehouse.read(DIM_DATE).select("date", F.lit(True).alias("in_window"))
+    risks = warehouse.read(MART_RISK).groupBy(F.col(DAY).alias("date")).agg(F.max("risk_score").alias("max_risk"))
+    return side_by_side([calendar, warehouse.read(MART_DAILY).select("date", "approaches"), risks], ["date"])

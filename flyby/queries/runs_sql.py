@@ -1,7 +1,32 @@
-"""The result of a resumed run in DuckDB SQL: that of a run which never stopped."""
+"""The results of resumed runs in DuckDB SQL: those of fresh runs that never stopped."""
 
+from flyby.queries.common_sql import GOOD_RESPONSE, scored
 from flyby.queries.ingestion_sql import LANDED_RESPONSES
 from flyby.queries.staging_sql import staged
 from flyby.queries.warehouse_sql import months
 
+_EARLIEST = """
+    QUALIFY row_number() OVER (PARTITION BY feed_id, start_date, end_date ORDER BY fetched_at, response_id) = 1"""
+
+
+def _day_figures(answers: str, first_day: str) -> str:
+    in_window = f"close_approach_date - DATE '{first_day}' BETWEEN 0 AND 181"
+    return f"""(
+    WITH landed AS (
+        FROM ({answers})
+        WHERE start_date - DATE '{first_day}' IN (FROM range(0, 182, 7)) AND end_date = start_date + 6),
+    clean AS ({staged("landed", in_window)})
+    FROM (SELECT close_approach_date AS date, count(*) AS approaches FROM clean GROUP BY 1)
+    LEFT JOIN (SELECT close_approach_date AS date, max(risk_score) AS max_risk FROM {scored("clean")} GROUP BY 1)
+        USING (date))"""
+
+
 RESUME_RUN = months(f"({staged(LANDED_RESPONSES)})")
+
+ADVANCE_WINDOW = f"""
+SELECT date, date >= DATE '2024-01-15' AS in_window, coalesce(earlier.approaches, 0) AS previous_approaches,
+    coalesce(later.approaches, 0) AS approaches, earlier.max_risk AS previous_max_risk, later.max_risk
+FROM (SELECT DATE '2024-01-01' + i::INT AS date FROM range(196) AS t(i))
+LEFT JOIN {_day_figures(f"FROM feed_responses {_EARLIEST}", "2024-01-01")} AS earlier USING (date)
+LEFT JOIN {_day_figures(f"FROM feed_responses WHERE {GOOD_RESPONSE} {_EARLIEST}", "2024-01-15")} AS later
+    USING (date)"""

@@ -1,6 +1,15 @@
 """The results of :mod:`flyby.queries.staging` in DuckDB SQL."""
 
-from flyby.queries.common_sql import APPROACH_COLUMNS, APPROACH_KEY, COMPLETE, GOOD_RESPONSE, REJECTION, number, typed
+from flyby.queries.common_sql import (
+    APPROACH_COLUMNS,
+    APPROACH_KEY,
+    COMPLETE,
+    GOOD_RESPONSE,
+    IN_WINDOW,
+    REJECTION,
+    number,
+    typed,
+)
 
 FEED_ORDER = "response_id, day_pos, object_pos, approach_pos"
 TYPED_DELIVERY = typed("raw_approaches")
@@ -43,9 +52,9 @@ def listed(responses: str) -> str:
     FROM approaches)""")
 
 
-def staged(responses: str) -> str:
+def staged(responses: str, in_window: str = IN_WINDOW) -> str:
     return f"""
-SELECT {APPROACH_COLUMNS} FROM {listed(responses)} WHERE {REJECTION} IS NULL
+SELECT {APPROACH_COLUMNS} FROM {listed(responses)} WHERE {COMPLETE} AND {in_window} AND miss_distance_lunar <= 200
 QUALIFY row_number() OVER (PARTITION BY {APPROACH_KEY} ORDER BY {FEED_ORDER}) = 1"""
 
 

@@ -29,7 +29,8 @@ def stream_upsert_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts, hazard share and extremes, kept current from a stream of staged rows."""
     daily = StoredTable(spark, scratch_folder(spark, "daily"))
-    tables.total_days(inputs.as_stream(spark, data_dir, "staged_approaches"), daily).awaitTermination()
+    approaches = inputs.as_stream(tables.daily_session(spark), data_dir, "staged_approaches")
+    tables.total_days(approaches, daily).awaitTermination()
     return daily.read()
 
 
@@ -50,7 +51,7 @@ def stream_contract_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each approach and physical rule that an arriving update fires."""
-    alerts = StoredTable(spark, scratch_folder(spark, "alerts"))
+    alerts = monitors.alert_log(spark, scratch_folder(spark, "alerts"))
     monitors.raise_alerts(_updates(spark, data_dir), alerts).awaitTermination()
     return alerts.read()
 

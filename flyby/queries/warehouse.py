@@ -46,17 +46,18 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month of the window: approaches, hazard share and mean size."""
-    return marts.monthly_activity(_dated_facts(spark, data_dir), star.calendar(spark, DEFAULTS.window))
+    days = marts.cells(_dated_facts(spark, data_dir), ["date_key"])
+    return marts.monthly_activity(days, star.calendar(spark, DEFAULTS.window))
 
 
 def hazard_by_size_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per size band: hazard share, mean distance and mean speed."""
-    return marts.hazard_by_size_band(inputs.staged_approaches(spark, data_dir))
+    return marts.hazard_by_size_band(marts.cells(inputs.staged_approaches(spark, data_dir), ["size_band"]))
 
 
 def size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """All and hazardous approaches per 50 m of size."""
-    return marts.size_histogram(inputs.staged_approaches(spark, data_dir))
+    return marts.size_histogram(marts.cells(inputs.staged_approaches(spark, data_dir), ["size_bin_m"]))
 
 
 def _dated_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,9 @@ _HAZARD_FIGURES = f"{HAZARDOUS_COUNT} AS hazardous_count, {HAZARDOUS_SHARE} AS h
 
 def objects(approaches: str) -> str:
     return f"""
-SELECT neo_id, max(name) AS name, max(COLUMNS('^(absolute_magnitude_h|est_diameter_.*)$')),
+SELECT neo_id, max(name) AS name, max(absolute_magnitude_h) AS absolute_magnitude_h,
+    max(est_diameter_min_m) AS est_diameter_min_m, max(est_diameter_max_m) AS est_diameter_max_m,
+    max(est_diameter_mean_m) AS est_diameter_mean_m,
     max(is_sentry_object) AS is_sentry_object, max(is_potentially_hazardous) AS is_potentially_hazardous,
     max(nasa_jpl_url) AS nasa_jpl_url, count(*) AS approach_count
 FROM {approaches} GROUP BY neo_id"""
@@ -34,6 +36,20 @@ SELECT year(close_approach_date)::INT AS year, month(close_approach_date)::INT A
 FROM {approaches} WHERE {IN_WINDOW} GROUP BY 1, 2, 3"""
 
 
+def size_bands(approaches: str) -> str:
+    return f"""
+SELECT {SIZE_BAND} AS size_band, count(*) AS approaches, {_HAZARD_FIGURES},
+    round(avg(miss_distance_lunar), 2) AS avg_miss_lunar, round(avg(relative_velocity_kmh)) AS avg_velocity_kmh
+FROM {approaches} GROUP BY 1"""
+
+
+def size_bins(approaches: str) -> str:
+    return f"""
+SELECT TRY_CAST(least(50 * floor(est_diameter_mean_m / 50), 1000) AS INT) AS size_bin_m, count(*) AS approaches,
+    {HAZARDOUS_COUNT} AS hazardous_count
+FROM {approaches} GROUP BY 1"""
+
+
 def described(dates: str) -> str:
     return f"""
 SELECT * EXCLUDE (date), strftime(date, '%Y%m%d')::INT AS date_key, date, year(date)::INT AS year,
@@ -58,15 +74,9 @@ DAILY_ACTIVITY = days("staged_approaches")
 
 MONTHLY_ACTIVITY = months("staged_approaches")
 
-HAZARD_BY_SIZE_BAND = f"""
-SELECT {SIZE_BAND} AS size_band, count(*) AS approaches, {_HAZARD_FIGURES},
-    round(avg(miss_distance_lunar), 2) AS avg_miss_lunar, round(avg(relative_velocity_kmh)) AS avg_velocity_kmh
-FROM staged_approaches GROUP BY 1"""
+HAZARD_BY_SIZE_BAND = size_bands("staged_approaches")
 
-SIZE_HISTOGRAM = f"""
-SELECT TRY_CAST(least(50 * floor(est_diameter_mean_m / 50), 1000) AS INT) AS size_bin_m, count(*) AS approaches,
-    {HAZARDOUS_COUNT} AS hazardous_count
-FROM staged_approaches GROUP BY 1"""
+SIZE_HISTOGRAM = size_bins("staged_approaches")
 
 BUILD_WAREHOUSE = "SELECT 'dim_date' AS table_name, 182::BIGINT AS row_count, NULL::BIGINT AS approaches" + "".join(
     f"\nUNION ALL SELECT '{table}', count(*), coalesce(sum({approaches}), 0)::BIGINT FROM ({rows})"

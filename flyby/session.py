@@ -1,8 +1,7 @@
 """Starting a Spark session and sharing it between concurrent jobs."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.util import inheritable_thread_target
@@ -15,6 +14,11 @@ TUNING = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A whole run compiles several hundred distinct stages, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Payloads compress well and are slow to parse, so even small files are worth splitting over the cores.
+    "spark.sql.files.openCostInBytes": "128k",
+    # Tables have a folder per day. Listing one is too little work for a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording the Python call site of every column expression triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -26,15 +30,13 @@ def start_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def overridden(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
-    """Change a session setting for the length of a block."""
-    previous = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, previous)
+def own_session(spark: SparkSession, conf: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the settings of this one and then ``conf``, whose views and later changes are its own."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **(conf or {})}.items() - session.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
 
 
 def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -1,4 +1,4 @@
-"""Folders of plain files for other tools, replaced as a whole."""
+"""Plain files at fixed paths for other tools, replaced as a whole and without deleting anything."""
 
 import uuid
 from collections.abc import Iterator
@@ -6,25 +6,29 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from flyby.sources.files import Journal
+from flyby.sources.files import Journal, exists, list_names, move
 
 
 @contextmanager
-def new_edition(spark: SparkSession, folder: str) -> Iterator[str]:
-    """A new subfolder to write to. It replaces the current edition if, and only when, the block succeeds.
+def new_edition(spark: SparkSession, folder: str, seal: str | None = None) -> Iterator[str]:
+    """A hidden draft to write to. If the block succeeds, its entries take the place of the last edition in ``folder``.
 
-    Readers therefore never see a mix of old and new files. Earlier editions are left to the retention policy.
+    The last edition stays readable until then, and is afterwards kept under ``_editions``. The entry named ``seal``
+    leaves first and arrives last, so an edition is whole whenever that is there. Only entries that were published this
+    way are ever moved; anything else that is in the way is an error.
     """
     journal = Journal(spark, f"{folder}/_editions")
-    number = journal.last_number() + 1
-    name = f"edition-{number:08d}-{uuid.uuid4().hex[:8]}"
-    yield f"{folder}/{name}"
-    journal.write(number, {"folder": name})
-
-
-def current_edition(spark: SparkSession, folder: str) -> str:
-    """The path of the newest finished edition."""
-    journal = Journal(spark, f"{folder}/_editions")
-    if number := journal.last_number():
-        return f"{folder}/{journal.read(number)['folder']}"
-    raise FileNotFoundError(f"no finished edition in {folder}")
+    last = journal.last_number()
+    edition = f"{journal.folder}/{last + 1:08d}-{uuid.uuid4().hex[:8]}"
+    yield f"{edition}/draft"
+
+    published = set(journal.read(last).get("names", [])) if last else set()
+    names = list_names(spark, f"{edition}/draft")
+    if foreign := [name for name in names if name not in published and exists(spark, f"{folder}/{name}")]:
+        raise FileExistsError(f"{folder} already holds {', '.join(foreign)} from elsewhere")
+    journal.write(last + 1, {"names": sorted(published.union(names))})
+    for name in sorted(published, key=lambda name: name != seal):
+        if exists(spark, f"{folder}/{name}"):
+            move(spark, f"{folder}/{name}", f"{edition}/superseded/{name}")
+    for name in sorted(names, key=lambda name: name == seal):
+        move(spark, f"{edition}/draft/{name}", f"{folder}/{name}")

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flyby.operators.dedupe import first_per_key, last_per_key
+from flyby.operators.joins import split_by_keys
 from flyby.sources.inputs import RESPONSE_SCHEMA
 from flyby.sources.payloads import HTTP_OK, OUTLINE, with_feed
 
@@ -44,22 +45,28 @@ class FeedSource(Protocol):
 
 @dataclass(frozen=True)
 class LoggedFeed:
-    """Answers requests from a table of logged responses, with the earliest good attempt or else the ``latest``."""
+    """Answers requests from a table of logged responses, with the earliest good attempt or else the ``latest``.
+
+    Without ``retries``, the earliest or latest attempt is the answer whether it was good or not.
+    """
 
     responses: DataFrame
     latest: bool = False
     ranges_per_commit: int | None = None
+    retries: bool = True
 
     def feeds(self, spark: SparkSession) -> DataFrame:
         return self.responses.select("feed_id").distinct()
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        attempts = with_feed(self.responses, OUTLINE).withColumn("good", F.col("feed").isNotNull()).drop("feed")
-        if self.latest:
-            answers = last_per_key(attempts, REQUEST_KEY, ["good", "fetched_at", "response_id"])
-        else:
-            answers = first_per_key(attempts, REQUEST_KEY, [~F.col("good"), "fetched_at", "response_id"])
-        # Joining after the reduction reuses its partitioning, and a range with countless attempts is one row by now.
+        # Only the payloads that were asked for are parsed and shuffled.
+        attempts, _ = split_by_keys(self.responses, requests, REQUEST_KEY)
+        order = ["fetched_at", "response_id"]
+        if self.retries:
+            attempts = with_feed(attempts, OUTLINE).withColumn("good", F.col("feed").isNotNull()).drop("feed")
+            order = [F.col("good") == self.latest, *order]
+        answers = (last_per_key if self.latest else first_per_key)(attempts, REQUEST_KEY, order)
+        # The exact match follows the reduction, so a range with countless attempts is one row by now.
         return answers.join(requests, list(REQUEST_KEY), "left_semi").select(*self.responses.columns)
 
 

@@ -26,6 +26,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def list_matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The whole paths that match a pattern with wildcards."""
+    file_system, location = locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is still free."""
+    file_system, location = locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(locate(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from flyby.schemas import APPROACH_SCHEMA
 from flyby.settings import DEFAULTS, Settings
-from flyby.sources.files import size_of
 
 RESPONSE_SCHEMA = (
     "response_id bigint, feed_id bigint, start_date date, end_date date, fetched_at timestamp_ntz, "
@@ -20,8 +19,6 @@ SCHEMAS = {
         "w_size double, w_proximity double, w_velocity double, w_hazard double, contamination double"
     ),
 }
-MAX_PROFILES = 10_000
-UNSPLIT_BYTES = 32 * 2**20
 
 
 def as_delivered(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -43,14 +40,8 @@ def as_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: i
 
 
 def feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per request to a feed, with the answer's status and payload.
-
-    Payloads compress well and are slow to parse, so a table too small for Spark to split is spread over the cores.
-    """
-    responses = _declared(spark, data_dir, "feed_responses")
-    if size_of(spark, f"{data_dir}/feed_responses.parquet") > UNSPLIT_BYTES:
-        return responses
-    return responses.repartition(spark.sparkContext.defaultParallelism, "response_id")
+    """One row per request to a feed, with the answer's status and payload."""
+    return _declared(spark, data_dir, "feed_responses")
 
 
 def raw_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +67,6 @@ def run_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_profiles(spark: SparkSession, data_dir: str) -> dict[int, Settings]:
-    """The saved configurations by ``profile_id``, as parameters for a sweep."""
-    rows = _declared(spark, data_dir, "run_settings").take(MAX_PROFILES + 1)
-    if len(rows) > MAX_PROFILES:
-        raise ValueError(f"a sweep takes at most {MAX_PROFILES} saved configurations")
-    profiles = [row.asDict() for row in rows]
+    """The saved configurations by ``profile_id``, as parameters. People write them; they do not grow with the data."""
+    profiles = [row.asDict() for row in _declared(spark, data_dir, "run_settings").collect()]
     return {profile.pop("profile_id"): Settings.from_mapping(profile) for profile in profiles}

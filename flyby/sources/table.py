@@ -7,22 +7,23 @@ up the table from then on. Nothing is deleted here, which also keeps running rea
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DateType, StructType
 
 from flyby.operators.frames import small_table
-from flyby.sources.files import Journal, list_names
+from flyby.sources.files import Journal, list_matches, list_names, size_of
 
-MAX_FOLDERS = 100
+MAX_FOLDERS = 32
 
-_PARTITION = "part"
+_COMMIT = "commit"
 _WHOLE_TABLE = "all"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -33,7 +34,7 @@ class Version:
 
     number: int = 0
     schema: dict[str, Any] | None = None
-    partition_by: str | None = None
+    partition_by: list[str] = field(default_factory=list)
     folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
@@ -41,15 +42,29 @@ class Version:
 class StoredTable:
     """A table in the folder ``path``, changed by one job at a time.
 
-    ``partition_by`` is a SQL expression over the table's columns. Rows with the same value are stored together and
-    can be read and replaced without touching the others. Only replacing the whole table can change it.
+    ``partition_by`` are SQL expressions over the table's columns. Rows with the same values are stored together and
+    can be read and replaced without touching the others; if one is a date column, a filter on it skips the other
+    days' files. Only replacing the whole table can change the layout.
+
+    ``view`` names a temporary view, without the ``hidden`` columns, that follows every change made through this
+    object. With ``combine``, appended rows are partial results, which that function merges when they are read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        *partition_by: str,
+        view: str | None = None,
+        hidden: Sequence[str] = (),
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self.spark = spark
         self.path = path
-        self.partition_by = partition_by
+        self.partition_by = list(partition_by)
+        self._view, self._hidden, self._combine = view, hidden, combine
         self._journal = Journal(spark, f"{path}/_versions")
+        self._last_read: tuple[list[str], DataFrame] | None = None
 
     def version(self, number: int | None = None) -> Version:
         """The given version, or else the current one. Its number is 0 while nothing has been committed."""
@@ -66,35 +81,36 @@ class StoredTable:
             raise FileNotFoundError(f"no finished table in {self.path}")
         if partitions is not None:
             self._check_layout(current)
-        schema = StructType.fromJson(current.schema)
-        paths = [
-            f"{self.path}/{folder}"
-            for partition, folders in current.folders.items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
+        chosen = [folders for name, folders in current.folders.items() if partitions is None or name in partitions]
+        rows = self._scan(current, [folder for folders in chosen for folder in folders])
+        return self._combine(rows) if self._combine and any(len(folders) > 1 for folders in chosen) else rows
+
+    def register(self) -> None:
+        """Point the view at the current rows, as a new session must once."""
+        if self._view and self.exists():
+            self.read().drop(*self._hidden).createOrReplaceTempView(self._view)
 
     def partition(self) -> Column:
-        """The name of the partition that a row belongs to."""
-        if self.partition_by is None:
-            return F.lit(_WHOLE_TABLE)
-        value = f"CAST({self.partition_by} AS string)"
-        return F.expr(f"decode({value}, NULL, '{_NULL_PARTITION}', '', '(empty)', {value})")
+        """The name of the partition that a row belongs to: its values, joined by slashes."""
+        return F.concat_ws("/", *map(_as_name, self.partition_by)) if self.partition_by else F.lit(_WHOLE_TABLE)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that these rows belong to."""
         return {name for (name,) in rows.select(self.partition()).distinct().collect()}
 
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """Unordered rows, ready to be written: otherwise every task would add a small file to every partition."""
+        return rows.withColumn("_partition", self.partition()).hint("rebalance", "_partition").drop("_partition")
+
     def create(self, schema: StructType) -> None:
         """Start an empty table, unless there is one already."""
         if not self.exists():
             self._journal.write(1, asdict(Version(1, schema.jsonValue(), self.partition_by)))
+        self.register()
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make these rows the whole table."""
-        current = self.version()
-        self._commit(current, rows, current.folders, notes)
+        self._commit(self.version(), {}, rows, notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         self.swap((), rows, **notes)
@@ -102,50 +118,74 @@ class StoredTable:
     def swap(self, partitions: Collection[str], rows: DataFrame, **notes: Any) -> None:
         """Empty the given partitions and add the rows, in one step. The rows may be derived from this table.
 
-        A partition that many appends have scattered over small folders is gathered into one on the way.
+        Where many appends have scattered a partition, the smaller half of its folders is gathered on the way. Large
+        folders are thus left alone until others have grown as large.
         """
         current = self.version()
         if current.schema is not None:
             self._check_layout(current)
             columns = StructType.fromJson(current.schema)
             rows = rows.selectExpr(*(f"CAST(`{c.name}` AS {c.dataType.simpleString()})" for c in columns))
-        scattered = {name for name, kept in current.folders.items() if len(kept) >= MAX_FOLDERS} - set(partitions)
-        if scattered:
-            rows = rows.unionByName(self.read(scattered))
-        self._commit(current, rows, {*partitions, *scattered}, notes)
+        kept = {name: list(folders) for name, folders in current.folders.items() if name not in partitions}
+        small = []
+        for folders in kept.values():
+            if len(folders) >= MAX_FOLDERS:
+                folders.sort(key=lambda folder: -size_of(self.spark, f"{self.path}/{folder}"))
+                small += folders[MAX_FOLDERS // 2 :]
+                del folders[MAX_FOLDERS // 2 :]
+        if small:
+            rows = rows.unionByName(self._scan(current, small))
+            rows = self._combine(rows) if self._combine else rows
+        self._commit(current, kept, rows, notes)
 
     def unused_folders(self) -> list[str]:
         """Subfolders left by earlier versions and stopped jobs, for the storage's retention policy to remove."""
-        used = {folder for folders in self.version().folders.values() for folder in folders}
+        current = self.version()
+        used = {folder for folders in current.folders.values() for folder in folders}
         partly_used = {folder.partition("/")[0] for folder in used} - used
-        found = [name for name in list_names(self.spark, self.path) if name.startswith("rows-")]
-        found += [folder for name in partly_used for folder in self._partitions_in(name).values()]
+        found = [name for name in list_names(self.spark, self.path) if name.startswith(f"{_COMMIT}=")]
+        found += [folder for name in partly_used for folder in self._partitions_in(name, current.partition_by).values()]
         return sorted(f"{self.path}/{folder}" for folder in set(found) - used - partly_used)
 
     def _check_layout(self, current: Version) -> None:
         if current.partition_by != self.partition_by:
             raise ValueError(f"{self.path} is partitioned by {current.partition_by}, not by {self.partition_by}")
 
-    def _commit(self, current: Version, rows: DataFrame, emptied: Collection[str], notes: dict[str, Any]) -> None:
+    def _scan(self, version: Version, folders: list[str]) -> DataFrame:
+        """The rows in some subfolders. These never change, so the last listing of their files is used again."""
+        schema, last = StructType.fromJson(version.schema), self._last_read
+        if not folders:
+            return small_table(self.spark, [], schema)
+        if last and last[0] == folders:
+            return last[1]
+        reader = self.spark.read.schema(StructType([*schema]).add(_COMMIT, "string")).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*schema.names)
+        self._last_read = folders, rows
+        return rows
+
+    def _commit(self, current: Version, folders: dict[str, list[str]], rows: DataFrame, notes: dict[str, Any]) -> None:
         number = current.number + 1
-        folders = {name: list(kept) for name, kept in current.folders.items() if name not in emptied}
-        for name, folder in self._write(rows, f"rows-{number:08d}-{uuid.uuid4().hex[:8]}").items():
+        for name, folder in self._write(rows, f"{_COMMIT}={number:08d}-{uuid.uuid4().hex[:8]}").items():
             folders.setdefault(name, []).append(folder)
         self._journal.write(number, asdict(Version(number, rows.schema.jsonValue(), self.partition_by, folders, notes)))
+        self.register()
 
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
-        path = f"{self.path}/{folder}"
-        if self.partition_by is None:
-            rows.write.parquet(path)
-            return {_WHOLE_TABLE: folder}
-        # Dates and numbers are quicker to sort as they are, and Spark names their folders as partition() does.
-        placed = rows.withColumn(_PARTITION, F.expr(self.partition_by))
-        if isinstance(placed.schema[_PARTITION].dataType, StringType):
-            placed = rows.withColumn(_PARTITION, self.partition())
-        placed.write.partitionBy(_PARTITION).parquet(path)
-        return self._partitions_in(folder)
-
-    def _partitions_in(self, folder: str) -> dict[str, str]:
-        prefix = f"{_PARTITION}="
-        written = [name for name in list_names(self.spark, f"{self.path}/{folder}") if name.startswith(prefix)]
-        return {unquote(name.removeprefix(prefix)): f"{folder}/{name}" for name in written}
+        dates = {column.name for column in rows.schema if isinstance(column.dataType, DateType)}
+        levels = {value if value in dates else f"part{depth}": value for depth, value in enumerate(self.partition_by)}
+        placed = rows.withColumns({level: _as_name(value) for level, value in levels.items() if value not in dates})
+        placed.write.partitionBy(*levels).parquet(f"{self.path}/{folder}")
+        return self._partitions_in(folder, self.partition_by) if levels else {_WHOLE_TABLE: folder}
+
+    def _partitions_in(self, folder: str, partition_by: Sequence[str]) -> dict[str, str]:
+        pattern = re.sub(r"[][{}*?\\]", r"\\\g<0>", f"{self.path}/{folder}") + "/*=*" * len(partition_by)
+        written = (path.split("/")[-len(partition_by) :] for path in list_matches(self.spark, pattern))
+        return {
+            "/".join(unquote(level.partition("=")[2]) for level in levels): "/".join([folder, *levels])
+            for levels in written
+        }
+
+
+def _as_name(expression: str) -> Column:
+    value = f"CAST({expression} AS string)"
+    return F.expr(f"decode({value}, NULL, '{_NULL_PARTITION}', '', '(empty)', {value})")

@@ -36,9 +36,9 @@ def fetch_date() -> Column:
     return F.col("fetched_at").cast("date").alias("fetch_date")
 
 
-def update_log(spark: SparkSession, path: str, period: str = "month") -> StoredTable:
+def update_log(spark: SparkSession, path: str) -> StoredTable:
     """A table with rows per update, stored by ``fetch_date``. A redelivery has the date of its original."""
-    return StoredTable(spark, path, f"CAST(date_trunc('{period}', fetch_date) AS date)")
+    return StoredTable(spark, path, "fetch_date")
 
 
 def append_unseen(log: StoredTable, batch: DataFrame, key: Sequence[str]) -> None:
@@ -48,8 +48,8 @@ def append_unseen(log: StoredTable, batch: DataFrame, key: Sequence[str]) -> Non
     """
     distinct = batch.dropDuplicates(list(key))
     if not log.version().folders:
-        log.append(distinct)
+        log.append(log.arranged(distinct))
         return
     with materialized(distinct, "batch") as arrivals:
         if partitions := log.partitions_of(arrivals):
-            log.append(new_rows(arrivals, log.read(partitions), key))
+            log.append(log.arranged(new_rows(arrivals, log.read(partitions), key)))

@@ -1,6 +1,6 @@
 """Streams that watch arriving updates for broken data and for physical extremes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,14 +11,16 @@ from flyby.schemas import APPROACH_KEY
 from flyby.sources.table import StoredTable
 from flyby.streaming.batches import append_unseen, fetch_date, start
 
+ALERT_BUCKETS = 16
+
 
 def count_failures(
     updates: DataFrame, failures: StoredTable, counts: StoredTable, every: str | None = None
 ) -> StreamingQuery:
     """Log each cell that breaks the data contract once, and keep counts per fetch day, column and check.
 
-    Both tables are :func:`~flyby.streaming.batches.update_log` tables of the same period. The periods that a batch
-    touches are counted again from the log, which makes a repeated batch harmless.
+    Both tables are :func:`~flyby.streaming.batches.update_log` tables. The days that a batch touches are counted
+    again from the log, which makes a repeated batch harmless.
     """
     if failures.partition_by != counts.partition_by:
         raise ValueError("the log of failures and their counts must be partitioned alike")
@@ -28,15 +30,20 @@ def count_failures(
         return logged.groupBy("fetch_date", "column_name", "check_name").agg(F.count("*").alias("failures"))
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        if periods := failures.partitions_of(batch):
+        if days := failures.partitions_of(batch):
             append_unseen(failures, batch, ["update_id", "column_name", "check_name"])
-            counts.swap(periods, totals(failures.read(periods)))
+            counts.swap(days, totals(failures.read(days)))
 
     failures.create(cells.schema)
     counts.create(totals(cells).schema)
     return start(cells, counts, store, every)
 
 
+def alert_log(spark: SparkSession, path: str, buckets: int = ALERT_BUCKETS) -> StoredTable:
+    """A table of alerts, stored by a hash of the approach so that a batch searches only its own buckets."""
+    return StoredTable(spark, path, f"pmod(xxhash64({', '.join(APPROACH_KEY)}), {buckets})")
+
+
 def raise_alerts(updates: DataFrame, alerts: StoredTable, every: str | None = None) -> StreamingQuery:
     """Append one alert per approach and rule in the batch that first shows it. No correction withdraws an alert."""
     rule_name = F.explode(F.array_compact(F.array(*fired_rules()))).alias("rule_name")

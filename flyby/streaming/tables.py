@@ -2,13 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flyby.plans import cleaning, incremental, marts, staging, star
 from flyby.schemas import DAY
-from flyby.session import overridden
+from flyby.session import own_session
 from flyby.settings import DEFAULTS, DateWindow, Settings
 from flyby.sources.scratch import materialized
 from flyby.sources.table import StoredTable
@@ -42,15 +42,18 @@ def upsert_updates(updates: DataFrame, staged: StoredTable, every: str | None =
     return start(updates, staged, lambda batch, _batch_id: incremental.upsert(staged, batch), every)
 
 
+def daily_session(spark: SparkSession) -> SparkSession:
+    """A session in which to read the input of :func:`total_days`: every batch checkpoints each state partition."""
+    return own_session(spark, {"spark.sql.shuffle.partitions": str(DAILY_STATE_PARTITIONS)})
+
+
 def total_days(
     approaches: DataFrame, daily: StoredTable, window: DateWindow = DEFAULTS.window, every: str | None = None
 ) -> StreamingQuery:
     """Keep each day's counts and extremes current. The stream's state is one small row per day of the window."""
     days = approaches.where(window.contains(DAY)).groupBy(F.col(DAY).alias("date")).agg(*marts.running_day_totals())
     daily.create(days.schema)
-    # A stream keeps the settings that it starts with, and checkpoints every state partition in every batch.
-    with overridden(daily.spark, "spark.sql.shuffle.partitions", DAILY_STATE_PARTITIONS):
-        return start(days, daily, lambda totals, _batch_id: daily.replace(totals), every, output_mode="complete")
+    return start(days, daily, lambda totals, _batch_id: daily.replace(totals), every, output_mode="complete")
 
 
 def describe_objects(approaches: DataFrame, dimension: StoredTable, every: str | None = None) -> StreamingQuery:

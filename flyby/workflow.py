@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from flyby.plans import anomalies, charts, export, ingest, quality, risk, staging, stats
+from flyby.plans import anomalies, charts, export, ingest, publication, quality, risk, staging, stats
 from flyby.plans.warehouse import FACT, Warehouse, build_marts, build_star
 from flyby.session import run_together
 from flyby.settings import DEFAULTS, Settings
@@ -44,7 +44,10 @@ type Results = dict[str, dict[str, Any]]
 
 
 class Workflow:
-    """Runs any or all steps on the layers in ``folder``. Only ingestion needs a ``source``."""
+    """Runs any or all steps on the layers in ``folder``. Only ingestion needs a ``source``.
+
+    ``staged_buckets`` is the layout of a new staged table; see :func:`flyby.plans.staging.staged_table`.
+    """
 
     def __init__(
         self,
@@ -52,17 +55,17 @@ class Workflow:
         folder: str,
         settings: Settings = DEFAULTS,
         source: FeedSource | None = None,
-        staged_layout: str = staging.BY_MONTH,
+        staged_buckets: int | None = None,
     ):
         self.spark = spark
         self.settings = settings
         self.source = source
         self.raw = ingest.raw_table(spark, f"{folder}/raw")
-        self.staged = staging.staged_table(spark, f"{folder}/staged", staged_layout)
+        self.staged = staging.staged_table(spark, f"{folder}/staged", staged_buckets)
         self.warehouse = Warehouse(spark, f"{folder}/warehouse")
-        self.reports_folder = f"{folder}/reports"
-        self.figures_folder = f"{folder}/figures"
-        self.export_folder = f"{folder}/export"
+        self.reports_folder = f"{folder}/{publication.REPORTS}"
+        self.figures_folder = f"{folder}/{publication.FIGURES}"
+        self.export_folder = f"{folder}/{publication.EXPORT}"
         self._progress = Journal(spark, f"{folder}/progress")
 
     def run(self, steps: Collection[str] = ALL_STEPS, force_fetch: bool = False) -> Results:
@@ -70,7 +73,7 @@ class Workflow:
         wanted, jobs = _expand(steps), self._jobs(force_fetch)
         if "anomalies" in wanted:
             anomalies.check_contamination(self.settings.contamination)
-        staged_version, finished, results = self.staged.version().number, self.finished(), {}
+        inputs, finished, results = self._inputs(), self.finished(), {}
 
         def run_step(name: str) -> None:
             started = time.monotonic()
@@ -79,20 +82,27 @@ class Workflow:
 
         for together in STEPS:
             if due := [name for name in together if name in wanted]:
-                # From now on, whatever was built on these steps' earlier output no longer counts as finished.
-                finished = _without(finished, {*due, *_later_steps(due)})
-                self._record(finished, staged_version)
+                # From now on, whatever was built on these steps' earlier output no longer counts as finished. An
+                # ingestion may well land nothing, so it outdates the rest only by what it stores.
+                finished = _without(finished, {*due, *_later_steps(set(due) - {"ingest"})})
+                self._record(finished, inputs)
                 try:
                     run_together(self.spark, (partial(run_step, name) for name in due))
                 finally:
-                    staged_version = self.staged.version().number if "stage" in due else staged_version
-                    finished |= results
-                    self._record(finished, staged_version)
+                    finished = self.finished() | {name: results[name] for name in due if name in results}
+                    inputs |= {name: state for name, state in self._inputs().items() if name in due}
+                    self._record(finished, inputs)
         return {name: results[name] for name in ALL_STEPS if name in wanted}
 
     def resume(self, steps: Collection[str] = ALL_STEPS) -> Results:
-        """Run those of the steps that are not :meth:`finished`, and any after them. Returns the reports of all."""
-        wanted, finished = _expand(steps), self.finished()
+        """Run those of the steps that are not :meth:`finished`, and any after them. Returns the reports of all.
+
+        Given a source, it first asks again for the ranges that failed or got no answer.
+        """
+        wanted, fetched = _expand(steps), self.finished().get("ingest")
+        if "ingest" in wanted and (not fetched or self.source and fetched[ingest.FAILED] + fetched[ingest.MISSING]):
+            self.run(["ingest"])
+        finished = self.finished()
         pending = wanted - finished.keys()
         reports = finished | self.run(pending | (wanted & _later_steps(pending)))
         return {name: reports[name] for name in ALL_STEPS if name in wanted}
@@ -100,21 +110,28 @@ class Workflow:
     def finished(self) -> Results:
         """The reports of the steps whose stored output is complete and up to date.
 
-        A changed setting outdates the first step that uses it and all later ones. A merge or backfill of the staged
-        table outdates those that follow staging.
+        A changed setting outdates the first step that uses it and all later ones. Newly landed responses outdate the
+        steps that follow ingestion, and a merge or backfill of the staged table those that follow staging.
         """
         number = self._progress.last_number()
         if not number:
             return {}
         entry = self._progress.read(number)
         changed = {FIRST_USED_BY[name] for name, _ in self._fingerprint().items() - entry["settings"].items()}
-        outdated = changed | _later_steps(changed)
-        if entry["staged_version"] != self.staged.version().number:
-            outdated |= _later_steps(["stage"])
-        return _without(entry["finished"], outdated)
+        rewritten = {name for name, _ in self._inputs().items() - entry["inputs"].items()}
+        return _without(entry["finished"], changed | _later_steps(changed | rewritten))
+
+    def register(self) -> None:
+        """Make the staged table and those of the warehouse known to ``spark.sql``, as a new session must once."""
+        self.staged.register()
+        self.warehouse.register()
+
+    def _inputs(self) -> dict[str, Any]:
+        """The state of the two tables that can change between steps, each under the step that fills it."""
+        return {"ingest": ingest.last_landing(self.raw), "stage": self.staged.version().number}
 
-    def _record(self, finished: Results, staged_version: int) -> None:
-        entry = {"settings": self._fingerprint(), "staged_version": staged_version, "finished": finished}
+    def _record(self, finished: Results, inputs: dict[str, Any]) -> None:
+        entry = {"settings": self._fingerprint(), "inputs": inputs, "finished": finished}
         self._progress.write(self._progress.last_number() + 1, entry)
 
     def _fingerprint(self) -> dict[str, Any]:

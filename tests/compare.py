@@ -1,12 +1,14 @@
 """Comparing results whose row order means nothing."""
 
 import math
+from itertools import chain
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from flyby.sources.table import StoredTable
 from tests.builders import SCHEMAS
 
 
@@ -59,3 +61,11 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     expected = run_sql(data_dir, statement)
     assert result.columns == expected.columns
     assert_same_rows(result, expected.fetchall())
+
+
+def rows_written(table: StoredTable) -> int:
+    """The rows in the files of a table's last commit."""
+    version = table.version()
+    newest = (folder for folder in chain(*version.folders.values()) if f"={version.number:08d}-" in folder)
+    files = (file for folder in newest for file in Path(table.path, folder).glob("*.parquet"))
+    return sum(pq.read_metadata(file).num_rows for file in files)

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from flyby.session import overridden, start_session
+from flyby.session import start_session
 from tests.awkward import write_awkward_tables
 from tests.builders import data_set
 
@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample data sets, such as sf0.01", returncode=2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -59,4 +61,9 @@ def data_dir(request) -> str:
 def configure(spark):
     """Sets Spark options until the end of the test."""
     with ExitStack() as changes:
-        yield lambda key, value: changes.enter_context(overridden(spark, key, value))
+
+        def change(key: str, value: str | int | bool) -> None:
+            changes.callback(spark.conf.set, key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+        yield change

@@ -1,15 +1,18 @@
+import random
 from datetime import date
+from itertools import groupby
 
 import pytest
 
 from flyby import DateWindow, Settings
-from flyby.operators import joins
-from flyby.plans import incremental, staging, star
+from flyby.operators import joins, ranges
+from flyby.plans import consistency, incremental, refresh, staging, star
 from flyby.plans.warehouse import DIM_OBJECT, Warehouse
-from flyby.schemas import DAY, SIZE
+from flyby.schemas import APPROACH_KEY, DAY, SIZE
+from flyby.sources import inputs
 from flyby.sources.table import StoredTable
 from tests.builders import frame, raw, staged, update
-from tests.compare import rows_of
+from tests.compare import rows_of, rows_written
 from tests.faults import stop_at_commit
 
 JANUARY, FEBRUARY, MARCH, LATE_MARCH = date(2024, 1, 1), date(2024, 2, 1), date(2024, 3, 1), date(2024, 3, 31)
@@ -97,23 +100,23 @@ def test_a_backfill_without_rows_empties_its_window(spark, table, end, left):
 
 def test_the_daily_mart_catches_up_on_the_days_that_changed(spark, table, updates, tmp_path):
     mart = StoredTable(spark, str(tmp_path / "mart"))
-    assert incremental.refresh_daily_mart(table, mart) is None
+    assert refresh.refresh_daily_mart(table, mart) is None
     incremental.upsert(table, updates(update(10, neo_id="C", day=MARCH, size=300.0)))
     incremental.upsert(table, updates(update(11, neo_id="A", size=7.0)))
     with stop_at_commit(mart.path):
-        incremental.refresh_daily_mart(table, mart)
-    assert incremental.refresh_daily_mart(table, mart) == [JANUARY, MARCH, LATE_MARCH]
-    assert incremental.refresh_daily_mart(table, mart) == []
+        refresh.refresh_daily_mart(table, mart)
+    assert refresh.refresh_daily_mart(table, mart) == [JANUARY, MARCH, LATE_MARCH]
+    assert refresh.refresh_daily_mart(table, mart) == []
     expected = [(JANUARY, 1, 7.0), (FEBRUARY, 1, 100.0), (MARCH, 2, 200.0)]
     assert rows_of(mart.read(), "date", "approaches", "median_diameter_m") == expected
 
 
 def test_the_daily_mart_is_rebuilt_after_a_restaging_or_for_another_window(spark, table, tmp_path):
     mart = StoredTable(spark, str(tmp_path / "mart"))
-    incremental.refresh_daily_mart(table, mart)
+    refresh.refresh_daily_mart(table, mart)
     table.replace(table.read().where("source_id > 2"))
-    assert incremental.refresh_daily_mart(table, mart) is None
-    assert incremental.refresh_daily_mart(table, mart, DateWindow(JANUARY, LATE_MARCH)) is None
+    assert refresh.refresh_daily_mart(table, mart) is None
+    assert refresh.refresh_daily_mart(table, mart, DateWindow(JANUARY, LATE_MARCH)) is None
     assert rows_of(mart.read(), "date") == [(MARCH,)]
 
 
@@ -147,3 +150,68 @@ def test_the_dimension_counts_no_approach_twice(spark, history, updates, tmp_pat
         ("C", 1, "unchanged", 100.0),
         ("N", 1, "inserted", 100.0),
     ]
+
+
+def test_a_small_batch_writes_little_more_than_itself(spark, sample_dir, tmp_path):
+    approaches = inputs.staged_approaches(spark, sample_dir)
+    stored = staging.staged_table(spark, str(tmp_path / "staged"))
+    stored.replace(stored.arranged(staging.with_source(approaches, "staged", "record_id")))
+    one = approaches.where(f"{DAY} = '2024-03-05'").orderBy("record_id").limit(1)
+    resent = one.selectExpr("record_id AS update_id", "TIMESTAMP_NTZ '2024-08-01' AS fetched_at", "*")
+    incremental.upsert(stored, resent)
+    assert 0 < rows_written(stored) < approaches.count() / 100
+
+    dimension = Warehouse(spark, str(tmp_path / "warehouse")).table(DIM_OBJECT)
+    dimension.replace(star.object_dimension(approaches))
+    incremental.fold_objects(dimension, "test", approaches.limit(50), through=1)
+    assert 0 < rows_written(dimension) <= 50
+    assert rows_of(spark.sql("SELECT sum(approach_count) FROM dim_neo")) == [(approaches.count() + 50,)]
+
+
+def test_a_merge_opens_only_the_buckets_of_its_keys(spark, updates, tmp_path):
+    rows = frame(spark, "staged_approaches", [staged(n, km=float(n), day=(JANUARY, MARCH)[n % 2]) for n in range(400)])
+    created = staging.staged_table(spark, str(tmp_path), buckets=8)
+    created.replace(created.arranged(staging.with_source(rows, "staged", "record_id")))
+    delivery = updates(update(1000, km=2.0, day=FEBRUARY))
+    (bucket,) = (name.partition("/")[2] for name in created.partitions_of(delivery))
+    others = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet") if file.parent.name != f"part1={bucket}"}
+
+    reopened = staging.staged_table(spark, str(tmp_path))
+    for file, content in others.items():
+        # Spoilt on purpose, so that reading it would fail.
+        file.write_bytes(bytes(len(content)))
+    incremental.upsert(reopened, delivery)
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert rows_written(reopened) < 50
+    assert source_ids(reopened) == [0, 1, *range(3, 400), 1000]
+
+
+def test_the_dry_run_foretells_what_a_merge_does_to_copies_that_disagree(spark, updates, tmp_path):
+    copies = [staged(1, name="new"), staged(2, name="old", size=7.0), staged(3, name=None), staged(4, neo_id="B")]
+    before = frame(spark, "staged_approaches", copies)
+    delivery = updates(update(8, name="stale"), update(9, name="new"), update(10, neo_id="B", name=None))
+    foretold = {name: counts for name, *counts in consistency.update_changes(before, delivery).collect()}
+    assert (foretold["name"], foretold[SIZE], foretold[DAY]) == ([2, 1, 1, 1], [2, 1, 0, 0], [2, 0, 0, 0])
+
+    stored = staging.staged_table(spark, str(tmp_path))
+    stored.replace(staging.with_source(before, "staged", "record_id"))
+    incremental.upsert(stored, delivery)
+    pairs = before.alias("old").join(stored.read().alias("new"), list(APPROACH_KEY))
+    changes = pairs.selectExpr(*(f"count(DISTINCT if(old.{c} <> new.{c}, source_id, NULL))" for c in foretold))
+    assert list(changes.first()) == [changed for _, changed, _, _ in foretold.values()]
+
+
+def test_object_versions_are_stitched_across_ranges(spark, updates, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranges, "ROWS_PER_RANGE", 20)
+    chance = random.Random(4)
+    names = [name for _ in range(60) for name in [chance.choice([None, "a", "A"])] * chance.choice([1, 1, 2, 70])]
+    rows = [update(2 * hour + 1, hour, name=name) for hour, name in enumerate(names)]
+    outranked = [update(2 * hour, hour, name="outranked") for hour in range(0, len(names), 7)]
+    history = StoredTable(spark, str(tmp_path))
+    incremental.store_object_history(updates(*rows[::-1], *rows[:9], *outranked, update(-1, neo_id=None)), history)
+
+    starts = [(name, next(run)["fetched_at"]) for name, run in groupby(rows, key=lambda row: row["name"])]
+    ends = [*(start for _, start in starts[1:]), None]
+    expected = [(number, *start, end) for number, (start, end) in enumerate(zip(starts, ends), 1)]
+    assert rows_of(history.read(), "version_no", "name", "valid_from", "valid_to") == expected

@@ -31,6 +31,7 @@ from tests.compare import assert_matches_sql
 
 STATEMENTS = {
     runs.resume_run: runs_sql.RESUME_RUN,
+    runs.advance_window: runs_sql.ADVANCE_WINDOW,
     ingestion.date_chunks: ingestion_sql.DATE_CHUNKS,
     ingestion.ingest_feed: ingestion_sql.INGEST_FEED,
     ingestion.refetch_feed: ingestion_sql.REFETCH_FEED,
@@ -89,6 +90,10 @@ STATEMENTS = {
     incremental.rescore_after_updates: incremental_sql.RESCORE_AFTER_UPDATES,
     incremental.append_new_facts: incremental_sql.APPEND_NEW_FACTS,
     incremental.merge_dim_object: incremental_sql.MERGE_DIM_OBJECT,
+    incremental.refresh_warehouse: incremental_sql.REFRESH_WAREHOUSE,
+    incremental.republish_outputs: incremental_sql.REPUBLISH_OUTPUTS,
+    incremental.query_warehouse: incremental_sql.QUERY_WAREHOUSE,
+    incremental.object_history: incremental_sql.OBJECT_HISTORY,
     streams.stream_stage_feed: streams_sql.STREAM_STAGE_FEED,
     streams.stream_upsert_approaches: streams_sql.STREAM_UPSERT_APPROACHES,
     streams.stream_daily_activity: streams_sql.STREAM_DAILY_ACTIVITY,

@@ -19,6 +19,6 @@ def test_anomaly_scores(spark, awkward_dir):
 
 def test_staged_rows_and_their_counts(spark, awkward_dir, tmp_path):
     responses = inputs.feed_responses(spark, awkward_dir)
-    retried, smooth = (staging.staged_table(spark, str(tmp_path / name), staging.BY_DAY) for name in "ab")
+    retried, smooth = (staging.staged_table(spark, str(tmp_path / name)) for name in "ab")
     assert staging.stage(failing_once(responses), retried) == staging.stage(responses, smooth)
     assert rows_of(retried.read()) == rows_of(smooth.read())

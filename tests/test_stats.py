@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from flyby.operators.frames import small_table
 from flyby.operators.hypothesis import mann_whitney, point_biserial_r
-from flyby.operators.logistic import fit_logistic
-from flyby.plans.stats import METHODS, PILOT_ROWS, hazard_stats
+from flyby.operators.logistic import NotConverged, fit_logistic
+from flyby.plans.stats import METHODS, PILOT_ROWS, hazard_regression, hazard_stats
 from flyby.queries import stats
 from flyby.schemas import DAY, HAZARD, KEY_MEASURES
+from flyby.sources import inputs
 from tests.brute_force import correlation, features_of, rank_test
 from tests.builders import frame, staged
 from tests.compare import read_rows
@@ -108,10 +109,9 @@ def test_mann_whitney(spark, data_dir):
 
 
 @pytest.mark.parametrize("pilot_rows", [20, PILOT_ROWS])
-def test_the_logistic_fit_is_where_the_likelihood_is_flat(spark, data_dir, monkeypatch, pilot_rows):
-    monkeypatch.setattr("flyby.plans.stats.PILOT_ROWS", pilot_rows)
+def test_the_logistic_fit_is_where_the_likelihood_is_flat(spark, data_dir, pilot_rows):
     rows = [row for row in read_rows(data_dir, "staged_approaches") if None not in features_of(row)]
-    found = stats.hazard_logistic_fit(spark, data_dir).collect()
+    found = hazard_regression(inputs.staged_approaches(spark, data_dir), pilot_rows).collect()
     assert [(row.term, row.n) for row in found] == [
         (term, len(rows)) for term in ("intercept", "log_size", "log_distance", "velocity")
     ]
@@ -148,3 +148,26 @@ def test_no_logistic_fit_without_a_unique_optimum(spark, row_at):
     chance = random.Random(3)
     rows = [row_at(chance.gauss(0, 1), chance.gauss(0, 1), chance.random() < 0.5) for _ in range(80)]
     assert fit_logistic(small_table(spark, rows, "y boolean, x double, z double"), "y", ["x", "z"]) is None
+
+
+@pytest.mark.parametrize("absurd_speed", [1e12, 1e15])
+@pytest.mark.parametrize("hazard", [False, True])
+def test_one_absurd_speed_only_rescales_the_logistic_fit(spark, absurd_speed, hazard):
+    chance = random.Random(5)
+    draws = [(chance.uniform(10, 999), chance.uniform(1, 99), chance.uniform(1e4, 9e4)) for _ in range(500)]
+    rows = [
+        staged(number, size=size, lunar=lunar, kmh=kmh, hazard=chance.random() < size / 2e3 + (9e4 - kmh) / 2e5)
+        for number, (size, lunar, kmh) in enumerate(draws)
+    ]
+
+    def size_and_distance(speed: float) -> list[float]:
+        fitted = hazard_regression(frame(spark, "staged_approaches", [*rows, staged(-1, kmh=speed, hazard=hazard)]))
+        return [row.coefficient for row in fitted.collect()[1:3]]
+
+    assert size_and_distance(absurd_speed) == pytest.approx(size_and_distance(1e9), abs=1e-3)
+
+
+def test_running_out_of_steps_is_not_taken_for_an_answer(spark):
+    rows = small_table(spark, [(True, 1.0)] * 9 + [(False, 1.0), (True, -1.0), (False, -1.0)], "y boolean, x double")
+    with pytest.raises(NotConverged):
+        fit_logistic(rows, "y", ["x"], max_steps=2)

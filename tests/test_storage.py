@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from flyby.operators.frames import small_table
 from flyby.sources.csv_extract import read_csv, write_csv
+from flyby.sources.editions import new_edition
 from flyby.sources.files import Journal, exists
 from flyby.sources.scratch import CHECKPOINT_SETTING, materialized, scratch_folder
 from flyby.sources.table import StoredTable
-from tests.compare import rows_of
+from tests.compare import rows_of, rows_written
 from tests.faults import stop_at_commit
 
 SCHEMA = "key string, value int"
@@ -48,7 +49,7 @@ def test_a_swap_may_read_what_it_replaces_and_leaves_other_files_alone(table):
     assert rows_of(table.read({"a"})) == [("a", 20), ("a", 30)]
     assert others < set(table.read().inputFiles())
     assert rows_of(before) == ROWS
-    assert [os.path.basename(folder) for folder in table.unused_folders()] == ["part=a"]
+    assert [os.path.basename(folder) for folder in table.unused_folders()] == ["part0=a"]
 
 
 def test_appending_keeps_all_rows_and_replacing_none(spark, table):
@@ -68,6 +69,25 @@ def test_many_appends_do_not_pile_up_folders(spark, table, monkeypatch):
     assert rows_of(table.read({"a"}), "value") == [(2,), (3,), (7,), (8,), (9,)]
 
 
+def test_gathering_folders_leaves_the_large_ones_alone_and_combines_partial_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("flyby.sources.table.MAX_FOLDERS", 2)
+    totals = StoredTable(spark, str(tmp_path), combine=lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    totals.replace(spark.range(5_000).selectExpr("id", "1L AS n"))
+    large = set(totals.read().inputFiles())
+    for _ in range(3):
+        totals.append(spark.range(1).selectExpr("id", "1L AS n"))
+    assert large < set(totals.read().inputFiles()) and rows_written(totals) == 1
+    assert rows_of(totals.read().where("id < 2")) == [(0, 4), (1, 1)]
+
+
+def test_an_edition_never_moves_what_it_did_not_publish(spark, tmp_path):
+    (tmp_path / "numbers").mkdir()
+    (tmp_path / "numbers" / "notes.txt").write_text("someone else's")
+    with pytest.raises(FileExistsError, match="numbers"), new_edition(spark, str(tmp_path)) as draft:
+        spark.range(3).write.parquet(f"{draft}/numbers")
+    assert os.listdir(tmp_path / "numbers") == ["notes.txt"]
+
+
 def test_a_failed_or_stopped_write_leaves_the_table_whole(spark, table):
     with pytest.raises(Exception, match="bad row"):
         table.replace(table.read().withColumn("value", F.expr("if(value < 4, 1, raise_error('bad row'))")))

@@ -10,7 +10,6 @@ from flyby.plans import charts, export, risk
 from flyby.plans import warehouse as tables
 from flyby.plans.warehouse import Warehouse, build_marts, build_star
 from flyby.sources.csv_extract import read_csv
-from flyby.sources.editions import current_edition
 from tests.builders import frame, staged
 from tests.compare import rows_of
 from tests.faults import stop_at_commit
@@ -92,11 +91,14 @@ def test_figures_include_the_scatter_and_the_leaderboard(spark, warehouse, appro
 def test_an_export_reads_back_and_replaces_the_earlier_one(spark, warehouse, tmp_path):
     with stop_at_commit(warehouse.table("unfinished").path):
         warehouse.replace("unfinished", spark.range(1))
-    export.export_tables(warehouse, str(tmp_path))
+    earlier = Warehouse(spark.newSession(), str(tmp_path / "earlier"))
+    for name in (tables.MART_RISK, "retired"):
+        earlier.replace(name, earlier.spark.range(2))
+    export.export_tables(earlier, str(tmp_path))
     path = export.export_tables(warehouse, str(tmp_path), csv_row_limit=3)["path"]
     with stop_at_commit(str(tmp_path)):
         export.export_tables(warehouse, str(tmp_path), csv_row_limit=0)
-    assert current_edition(spark, str(tmp_path)) == path
+    assert path == str(tmp_path) and not Path(path, "parquet", "retired").exists()
 
     manifest = export.read_manifest(spark, str(tmp_path)).collect()
     assert [entry.table_name for entry in manifest] == sorted(warehouse.names()) and len(manifest) == 9

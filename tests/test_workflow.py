@@ -14,9 +14,10 @@ from flyby.queries.ingestion_sql import LANDED_RESPONSES
 from flyby.queries.quality_sql import failing_cells
 from flyby.queries.runs import run_all
 from flyby.queries.staging_sql import listed, staged
+from flyby.sources import feed
 from flyby.sources.feed import LoggedFeed
 from flyby.workflow import FIRST_USED_BY, Workflow
-from tests.builders import data_set, frame, listed_object, payload, response, update
+from tests.builders import data_set, frame, listed_object, payload, raw, response, update
 from tests.compare import rows_of, run_sql
 from tests.faults import stop_at_commit
 
@@ -102,6 +103,45 @@ def test_corrections_flow_from_the_staged_table_into_the_warehouse(spark, source
     assert rows_of(flagged) == [(1, "very_large"), (4, "very_large,very_close"), (5, "very_fast")]
 
 
+def test_corrections_outlast_an_idle_ingestion_and_a_restaging(spark, source, tmp_path):
+    workflow, steps = Workflow(spark, str(tmp_path), source=source), ["ingest", "stage"]
+    reports = workflow.run(steps)
+    corrections = [update(7, km=1.0), update(8, neo_id="late", day=date(2024, 7, 9))]
+    incremental.upsert(workflow.staged, frame(spark, "approach_updates", corrections))
+    second_day = Settings(DateWindow(date(2024, 1, 2), date(2024, 1, 3)))
+    incremental.backfill(workflow.staged, frame(spark, "raw_approaches", [raw(9, neo_id="D", day=None)]), second_day)
+    corrected = [("A", "update"), ("B", "feed"), ("D", "raw"), ("far", "feed"), ("late", "update")]
+
+    version = workflow.staged.version()
+    workflow.run(["ingest"])
+    assert workflow.resume(steps) == reports and workflow.staged.version() == version
+    assert workflow.run(steps, force_fetch=True) == reports
+    assert rows_of(workflow.staged.read(), "neo_id", "source") == corrected
+
+    Workflow(spark, str(tmp_path), Settings(DateWindow(date(2024, 1, 8), date(2024, 7, 8))), source).resume(steps)
+    assert rows_of(workflow.staged.read(), "neo_id", "source") == corrected[-1:]
+
+
+def test_resuming_after_an_outage_ends_like_an_unbroken_run(spark, tmp_path):
+    later = response(3, payload({"2024-01-08": [listed_object("D", day="2024-01-08")]}), week=1, hour=2)
+    during = [*RESPONSES, response(2, "busy", week=1, status=503)]
+    outage, recovered = (LoggedFeed(frame(spark, "feed_responses", log)) for log in (during, [*during, later]))
+    steps = ["ingest", "stage", "star"]
+    assert Workflow(spark, str(tmp_path / "broken"), source=outage).run(steps)["ingest"]["failed"] == 1
+    resumed, unbroken = (Workflow(spark, str(tmp_path / name), source=recovered) for name in ("broken", "unbroken"))
+    assert resumed.resume(steps) == unbroken.run(steps)
+    assert rows_of(resumed.warehouse.read(FACT)) == rows_of(unbroken.warehouse.read(FACT))
+
+
+def test_a_rerun_parses_only_the_payloads_of_ranges_that_have_not_landed(spark, source, tmp_path, monkeypatch):
+    Workflow(spark, str(tmp_path), source=source).run(["ingest"])
+    parsed, with_feed = [], feed.with_feed
+    monkeypatch.setattr(feed, "with_feed", lambda rows, fields: parsed.append(rows) or with_feed(rows, fields))
+    log = frame(spark, "feed_responses", [*RESPONSES, response(2, payload({}), week=1), response(3, "{}", week=40)])
+    assert Workflow(spark, str(tmp_path), source=LoggedFeed(log)).run(["ingest"])["ingest"]["chunks"] == 2
+    assert [rows_of(rows, "response_id") for rows in parsed] == [[(2,)]]
+
+
 def test_bad_requests_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="unknown steps: polish"):
         Workflow(spark, str(tmp_path)).run(["polish"])
