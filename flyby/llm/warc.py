@@ -16,7 +16,7 @@ from flyby.llm import warc_format
 from flyby.llm.batches import PORTION_BYTES, portions
 from flyby.llm.columns import utf8_bytes
 from flyby.llm.groups import lookup_join
-from flyby.sources.files import list_names, locate
+from flyby.sources.files import list_names, move
 from flyby.sources.scratch import materialize, materialized
 
 SEGMENT_BYTES = 16 * 1024
@@ -142,9 +142,7 @@ def _as_line(members: bytes) -> bytes:
 def _name_as_archives(spark: SparkSession, folder: str) -> None:
     for name in list_names(spark, folder):
         if name.endswith(".txt"):
-            file_system, written = locate(spark, f"{folder}/{name}")
-            if not file_system.rename(written, locate(spark, f"{folder}/{name.removesuffix('.txt')}.warc.gz")[1]):
-                raise OSError(f"could not rename {folder}/{name}")
+            move(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
 
 
 def read_archives(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
