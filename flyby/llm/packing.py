@@ -4,8 +4,10 @@ Spark counts the pieces of each length, which is all that the plan needs. It the
 piece's number tells its slot in the plan. The packing is thus one for the whole corpus, not one per partition.
 """
 
+import codecs
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import partial
@@ -28,6 +30,12 @@ WORDS_PER_CALL = 10_000
 
 _PIECE_COLUMNS = "piece int, start bigint, length bigint, ids_crc32 bigint"
 
+# A to Z, and the letters from U+00C0 to U+01FF in UTF-8.
+_LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]|[\xc4-\xc7][\x80-\xbf])++")
+# Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others in order from U+0100.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
+
 
 def token_pieces(
     docs: DataFrame,
@@ -54,7 +62,7 @@ def token_pieces(
     shared = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_str(definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = WordMemo(partial(_encode, shared.value))
+        memo = WordMemo(partial(_encode_words if by_words else _encode, shared.value))
         for portion in (batch[rows] for batch in batches for rows in portions(batch["text"])):
             data, offsets = flat_bytes(portion["text"])
             ids = memo.encode(data, offsets, _word_starts(data, offsets) if by_words else np.zeros(len(data), bool))
@@ -144,6 +152,17 @@ def _encode(tokenizer: Tokenizer, texts: list[bytes]) -> list[list[int]]:
     return [found.ids for call in calls for found in tokenizer.encode_batch_fast(list(call), add_special_tokens=False)]
 
 
+def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[list[int]]:
+    """A word of Latin letters is one unit of the byte-level split, so it goes straight to the tokenizer's merges."""
+    is_unit = [bool(_LATIN_WORD.fullmatch(word)) for word in words]
+    others = iter(_encode(tokenizer, [word for word, unit in zip(words, is_unit) if not unit]))
+    merge = tokenizer.model.tokenize
+    return [
+        [token.id for token in merge(codecs.charmap_decode(word, "strict", _BYTE_SYMBOLS)[0])] if unit else next(others)
+        for word, unit in zip(words, is_unit)
+    ]
+
+
 def _splits_at_byte_level(definition: dict) -> bool:
     """Whether the tokenizer does nothing but the usual byte-level split, so that :func:`_word_starts` holds for it."""
     splitter = definition.get("pre_tokenizer") or {}

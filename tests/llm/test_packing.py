@@ -53,7 +53,7 @@ def test_the_sample_documents_are_cut_right_and_packed_tightly(spark, sample_dir
 def test_tokens_equal_those_of_whole_texts(spark, large_plan, tokenizer_dir, name):
     parts = [*" \n\t\r\v'.,-aZs7é漢🙂 \u0085 　\x1c\0", "  ", "\n\n", "'ll", "the", "<|endoftext|>"]
     rng = random.Random(1)
-    texts = [*ODD_TEXTS, "long text. " * 30_000]
+    texts = [*ODD_TEXTS, "long text. " * 30_000, *(f" in{chr(code)}ing" for code in range(0x250))]
     texts += ["".join(rng.choices(parts, k=rng.randint(1, 20))) for _ in range(3000)]
     docs = with_clashing_columns(documents(spark, texts))
     found = packing.token_pieces(docs, f"{tokenizer_dir}/{name}", end_id=2, capacity=8)
