@@ -77,8 +77,10 @@ def drop_near_duplicates(
     rank = struct_of(nameless=F.isnull(id_col), id=F.col(id_col), text=F.xxhash64(text_col))
     work = set_aside(docs, rank=rank, text=F.col(text_col))
     groups = near_duplicates(work, "rank", "text", shingle_words, max_distance)
-    firsts = groups.where(F.col("rank") == F.col("component_id")).select("rank")
-    return bring_back(work.join(firsts, "rank", "left_semi").drop("text").dropDuplicates(["rank"]), {})
+    # On a plain key, the join and the removal of repeated rows share one shuffle of the texts.
+    key = F.to_json("rank").alias("key")
+    firsts = groups.where(F.col("rank") == F.col("component_id")).select(key)
+    return bring_back(work.select("*", key).join(firsts, "key", "left_semi").dropDuplicates(["key"]), {})
 
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -163,7 +165,7 @@ def _mask(bits: range) -> int:
 
 
 def _links(prints: DataFrame, ring: Ring) -> DataFrame:
-    """Links that connect all close fingerprints. Copies take part once, and tasks pass on stars, not pairs."""
+    """Stored links that connect all close fingerprints. Copies take part once, and tasks pass on stars, not pairs."""
     keys = F.transform(array_of(ring.key_masks().tolist(), "bigint"), lambda mask: mask.bitwiseAND(F.col("node")))
     keyed = prints.select("node").distinct().select("node", F.posexplode(keys).alias("table", "bucket"))
 
@@ -171,7 +173,7 @@ def _links(prints: DataFrame, ring: Ring) -> DataFrame:
         return star_batches(pair for whole in _whole_tiles(batches) for pair in _close_pairs(*whole, ring))
 
     tiles = _tiled(keyed).repartition(*_TILE).sortWithinPartitions("bucket", "table", "tile")
-    return tiles.mapInArrow(link, LINK_SCHEMA)
+    return materialize(tiles.mapInArrow(link, LINK_SCHEMA), "links")
 
 
 def _tiled(keyed: DataFrame) -> DataFrame:
