@@ -7,17 +7,29 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-PORTION_BYTES = 4 * 2**20
+PORTION_BYTES = 2 * 2**20
 MEMO_BYTES = 8 * 2**20
 
 # Never part of UTF-8, so it can mark where a text begins.
 BEGIN = b"\xff"
 IDS = pa.list_(pa.int32())
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _WHITE_SPACE = re.compile(rb"\s")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a portion at a time, unless the session names a limit of its own.
+
+    Spark's default batch is thirty times as large, and is held several times over outside the heap. The limit changes
+    no result. It has to stay set, because a plan reads it only when it runs.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, PORTION_BYTES)
+
+
 def flat_bytes(texts: pa.Array, prefix: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
     """Binary texts end to end, each after ``prefix``, and the offsets that bound them. Null counts as empty."""
     joined = pc.binary_join_element_wise(prefix, texts.cast(pa.binary()).fill_null(b""), b"")
@@ -28,7 +40,7 @@ def flat_bytes(texts: pa.Array, prefix: bytes = b"") -> tuple[np.ndarray, np.nda
 def portions(texts: pa.Array) -> Iterator[slice]:
     """Runs of whole texts with about ``PORTION_BYTES`` in all."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // PORTION_BYTES, prepend=-1))
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes, dtype=np.int64) - sizes) // PORTION_BYTES, prepend=-1))
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 
@@ -61,6 +73,8 @@ class WordMemo:
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
+        # The arrays below differ in size from call to call, and Arrow would hold on to the space of each.
+        pa.default_memory_pool().release_unused()
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         ids = pa.concat_arrays([self._ids, pa.array(self._encode(coded.dictionary[known:].to_pylist()), IDS)])

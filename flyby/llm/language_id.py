@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flyby.llm.batches import BEGIN, flat_bytes
+from flyby.llm.batches import BEGIN, flat_bytes, limit_batches
 from flyby.llm.columns import utf8_bytes
 from flyby.llm.groups import lookup_join
 from flyby.sources.scratch import materialized
@@ -29,7 +29,7 @@ MAX_ORDER = 6
 MAX_NODES = 4_000_000
 MIN_SCORE = 0.65
 
-WINDOW_BYTES = 2**21
+WINDOW_BYTES = 1_200_000
 # Code lengths are whole numbers of this many bits, so that their sums do not depend on how texts are batched.
 UNIT = 2.0**-24
 
@@ -94,6 +94,7 @@ class LanguageModel:
         """
         if not 1 <= order <= MAX_ORDER:
             raise ValueError(f"order must be from 1 to {MAX_ORDER}")
+        limit_batches(docs.sparkSession)
         labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), utf8_bytes(text_col).alias("text"))
         with materialized(_string_counts(labelled.where(F.isnotnull("lang")), order), "contexts") as counts:
             sizes = counts.where(F.col("string") < 1 << 16).groupBy("lang").agg(F.sum("count").alias("bytes"))
@@ -153,6 +154,7 @@ def keep_identified(
 
 
 def _best_language(docs: DataFrame, model: LanguageModel, text_col: str) -> Column:
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang string, score double, bits double")

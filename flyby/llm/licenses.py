@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from flyby.llm.batches import word_runs
+from flyby.llm.batches import limit_batches, word_runs
 from flyby.llm.columns import utf8_bytes
 from flyby.llm.license_templates import TEMPLATES, Template
 
@@ -54,6 +54,7 @@ def scan_licenses(
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage must be above 0 and at most 1")
+    limit_batches(docs.sparkSession)
     vocabulary = {word for template in templates for word in _words(template.text)}
     frequencies = dict.fromkeys(vocabulary, 0) | document_frequencies(docs, text_col, vocabulary)
     index = docs.sparkSession.sparkContext.broadcast(RareWordIndex(templates, frequencies, min_coverage))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from flyby.llm.batches import WordMemo, flat_bytes, portions
+from flyby.llm.batches import WordMemo, flat_bytes, limit_batches, portions
 from flyby.llm.columns import bring_back, set_aside, utf8_bytes
 from flyby.llm.packing_plan import GROUPS, Bins, plan_bins
 from flyby.operators.numbering import number_rows
@@ -57,6 +57,7 @@ def token_pieces(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
+    limit_batches(docs.sparkSession)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     by_words = _splits_at_byte_level(json.loads(definition))
     shared = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_str(definition))

@@ -10,7 +10,7 @@ import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from flyby.llm.batches import BEGIN, WordMemo, flat_bytes, portions
+from flyby.llm.batches import BEGIN, WordMemo, flat_bytes, limit_batches, portions
 from flyby.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, PieceModel
 from flyby.llm.piece_transducer import Transducer
 
@@ -26,6 +26,7 @@ class PieceCodec:
     """
 
     def __init__(self, spark: SparkSession, model_path: str):
+        limit_batches(spark)
         model = PieceModel.load(model_path)
         share = spark.sparkContext.broadcast
         self._transducer = share(Transducer(model))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flyby.functions.literals import array_of
-from flyby.llm.batches import word_runs
+from flyby.llm.batches import limit_batches, word_runs
 from flyby.llm.columns import bring_back, set_aside, utf8_bytes
 from flyby.llm.components import LINK_SCHEMA, Links, star_batches, with_components
 from flyby.llm.groups import lookup_join
@@ -52,6 +52,7 @@ def near_duplicates(
     Null and wordless texts have the fingerprint 0 and link like any other. Repeated rows each count. A null id is
     never the smallest unless its group has no other. Other columns are ignored; an empty table gives an empty result.
     """
+    limit_batches(docs.sparkSession)
     prints = docs.select(id_col, fingerprint(text_col, shingle_words).alias("fingerprint"))
     return group_fingerprints(prints, id_col, max_distance)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from flyby.llm import warc_format
-from flyby.llm.batches import PORTION_BYTES, portions
+from flyby.llm.batches import PORTION_BYTES, limit_batches, portions
 from flyby.llm.columns import utf8_bytes
 from flyby.llm.groups import lookup_join
 from flyby.sources.files import list_names, move
@@ -68,6 +68,7 @@ def write_archives(
     """
     if min(segment_bytes, chunk_bytes) < 1:
         raise ValueError("segment_bytes and chunk_bytes must be positive")
+    limit_batches(pages.sparkSession)
     moment = F.coalesce(F.lit(captured_at).cast("timestamp"), F.current_timestamp())
     captures = pages.select(
         F.col(id_col).alias("id"),
@@ -260,5 +261,6 @@ def _scan(spark: SparkSession, path: str, segmented: bool) -> DataFrame:
         if waiting:
             yield as_batch(waiting)
 
+    limit_batches(spark)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return files.select("content").mapInArrow(parse, from_arrow_schema(_RECORDS))
