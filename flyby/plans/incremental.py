@@ -99,7 +99,7 @@ def append_new_facts(fact: StoredTable, updates: DataFrame) -> DataFrame:
         if not new.isEmpty():
             numbered = star.fact(new.withColumnRenamed("update_id", "record_id"), after=last_id)
             # These rows never were staged, so there is no record to lead back to.
-            fact.append(numbered.withColumn("record_id", F.lit(None)))
+            fact.append(numbered.withColumn("record_id", F.lit(None)), **fact.version().notes)
     return fact.read().where(F.col("approach_id") > last_id).select(*star.FACT_COLUMNS)
 
 

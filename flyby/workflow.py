@@ -139,12 +139,12 @@ class Workflow:
         return {name: value.isoformat() if isinstance(value, date) else value for name, value in values.items()}
 
     def _jobs(self, force_fetch: bool) -> dict[str, Callable[[], dict[str, Any]]]:
-        settings, warehouse = self.settings, self.warehouse
+        settings, staged, warehouse = self.settings, self.staged, self.warehouse
         return {
             "ingest": lambda: ingest.ingest(self._required_source(), self.raw, settings, force_fetch),
-            "stage": lambda: staging.stage(ingest.landed_responses(self.raw, settings), self.staged, settings),
-            "quality": lambda: quality.write_report(self.staged.read(), self.reports_folder),
-            "star": lambda: build_star(staging.records(self.staged), warehouse, settings.window),
+            "stage": lambda: staging.stage(ingest.landed_responses(self.raw, settings), staged, settings),
+            "quality": lambda: quality.write_report(staged.read(), self.reports_folder),
+            "star": lambda: build_star(staging.records(staged), warehouse, settings.window, staging.bookmark(staged)),
             "marts": lambda: build_marts(warehouse),
             "risk": lambda: risk.publish(warehouse, settings.weights),
             "stats": lambda: stats.publish(warehouse.read(FACT), warehouse),
