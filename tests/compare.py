@@ -9,7 +9,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from flyby.sources.table import StoredTable
-from tests.builders import SCHEMAS
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
@@ -47,9 +46,8 @@ def assert_same_rows(result: DataFrame, expected) -> None:
 def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL over views of the input tables."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(data_dir, f"{table}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection.sql(statement)
 
 
