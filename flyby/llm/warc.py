@@ -112,8 +112,8 @@ def _records(page: dict[str, Any], segment_bytes: int, chunk_bytes: int) -> Iter
     if page["id"] is not None:
         first[PAGE_ID] = page["id"]
     if page["refers_to"]:
-        reference = {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": f"<{page['refers_to']}>"}
-        yield warc_format.gzipped_record({"WARC-Type": "revisit", **first, **reference}, b"")
+        pointer = {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": f"<{page['refers_to']}>"}
+        yield warc_format.gzipped_record({"WARC-Type": "revisit", **first, **pointer}, b"")
         return
 
     block = warc_format.chunked_response(page["payload"], chunk_bytes)
