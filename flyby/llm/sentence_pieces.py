@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from flyby.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, PieceMo
 from flyby.llm.piece_transducer import Transducer
 
 DECODED_ROWS = 1024
+# Every call of the word memo hashes its known words again, so it gets several portions at a time.
+PORTIONS_PER_CALL = 4
 
 _INVALID_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -84,7 +87,8 @@ def _encoded(
     """The binary texts in portions, each with its ids."""
     memo = WordMemo(lambda words: [transducer.encode(word) for word in words])
     map_characters = _character_mapper(character_map)
-    for texts in (batch[rows] for batch in batches for rows in portions(batch)):
+    parts = (batch[rows] for batch in batches for rows in portions(batch))
+    for texts in map(pa.concat_arrays, batched(parts, PORTIONS_PER_CALL)):
         data, offsets = flat_bytes(map_characters(texts), BEGIN)
         ids = memo.encode(data, offsets, transducer.word_starts(data))
         yield texts, _without_repeats(ids, transducer.unknown_id, texts.is_null())
