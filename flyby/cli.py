@@ -32,7 +32,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--settings", type=_settings, default=DEFAULTS, metavar="FILE", help="YAML or JSON")
     for command in (run, resume):
         command.add_argument("--steps", nargs="+", choices=[*ALL_STEPS, *ALIASES], default=ALL_STEPS)
-        command.add_argument("--buckets", type=int, help="divide each staged day by key, for cheaper merges")
+        command.add_argument("--buckets", type=int, help="key buckets per staged day; by default, by size")
         source = command.add_mutually_exclusive_group()
         source.add_argument("--endpoint", action="append", metavar="URL", help=f"a live feed; see ${API_KEY_VARIABLE}")
         source.add_argument("--replay", metavar="DATA_DIR", help="a folder with a feed_responses.parquet log")

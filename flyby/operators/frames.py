@@ -61,3 +61,8 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
     """The same rows, and a function that tells their number once they have been written."""
     observation = Observation()
     return rows.observe(observation, F.count("*").alias("rows")), lambda: observation.get["rows"]
+
+
+def stored_bytes(scan: DataFrame) -> int:
+    """The size of a scan of files as Spark's planner sees it, from the listing that it has made already."""
+    return int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

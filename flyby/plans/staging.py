@@ -1,6 +1,7 @@
 """Staging: store clean approaches, and keep the rejected ones where someone can look at them."""
 
 import logging
+import math
 from collections.abc import Iterable
 from datetime import date
 from functools import partial
@@ -9,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from flyby.operators.frames import stored_bytes
 from flyby.operators.joins import null_safe_join, salted_join
 from flyby.plans import cleaning
 from flyby.schemas import APPROACH_COLUMNS, APPROACH_KEY, DAY
@@ -28,20 +30,32 @@ SOURCE = ("source", "source_id", "source_pos")
 FROM_FEED = "feed"
 FEED_ORDER = ("source_id", "source_pos")
 
+# About how much of an average day is rewritten to correct one row, whatever the size of the table.
+BUCKET_BYTES = 512 * 2**20
+
 
 def staged_table(spark: SparkSession, path: str, buckets: int | None = None) -> StoredTable:
     """A table of approaches in the form of :func:`with_source`, stored by day, with the view ``stg_approaches``.
 
     ``buckets`` divides each day further by a hash of the approach's key. A merge then searches and rewrites only the
-    buckets of its keys; choose as many as make a day's bucket a file or two. By default a table keeps its layout, and a
-    new one has whole days.
+    buckets of its keys. By default a table keeps its layout; :func:`size_buckets` chooses that of a new one.
     """
-    layout = [DAY, f"pmod(xxhash64({', '.join(APPROACH_KEY)}), {buckets})"] if buckets and buckets > 1 else [DAY]
+    layout = _layout(buckets or 1)
     if buckets is None:
         layout = StoredTable(spark, path).version().partition_by or layout
     return StoredTable(spark, path, *layout, view=STAGED_VIEW, hidden=[*SOURCE, "fetched_at"])
 
 
+def size_buckets(staged: StoredTable, source: DataFrame, window: DateWindow = DEFAULTS.window) -> None:
+    """Give a new table one bucket per ``BUCKET_BYTES`` and day of ``source``, a scan of the files that will fill it."""
+    if not staged.exists():
+        staged.partition_by = _layout(math.ceil(stored_bytes(source) / max(window.days, 1) / BUCKET_BYTES))
+
+
+def _layout(buckets: int) -> list[str]:
+    return [DAY, f"pmod(xxhash64({', '.join(APPROACH_KEY)}), {buckets})"] if buckets > 1 else [DAY]
+
+
 def change_notes(staged: StoredTable, days: Iterable[str], backfilled: Iterable[str] = ()) -> dict[str, Any]:
     """The notes of a commit that changes only these days. They pass on what a later staging must know."""
     notes = staged.version().notes

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flyby.operators.frames import side_by_side, small_table
 from flyby.plans import incremental, publication, refresh, risk, staging, star, window_counts
 from flyby.plans.warehouse import DIM_OBJECT, FACT, MART_DAILY, MART_RANKING, Warehouse, build_star
+from flyby.queries.staging import scratch_staged
 from flyby.schemas import APPROACH_COLUMNS
 from flyby.session import own_session, run_together
 from flyby.settings import DEFAULTS, DateWindow, Settings
@@ -117,9 +118,9 @@ def object_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_staged(spark: SparkSession, data_dir: str) -> StoredTable:
-    staged = staging.staged_table(spark, scratch_folder(spark, "staged"))
-    rows = staging.with_source(inputs.staged_approaches(spark, data_dir), "staged", "record_id")
-    staged.replace(staged.arranged(rows))
+    approaches = inputs.staged_approaches(spark, data_dir)
+    staged = scratch_staged(approaches)
+    staged.replace(staged.arranged(staging.with_source(approaches, "staged", "record_id")))
     return staged
 
 

@@ -10,6 +10,13 @@ from flyby.sources.scratch import scratch_folder
 from flyby.sources.table import StoredTable
 
 
+def scratch_staged(source: DataFrame) -> StoredTable:
+    """A new staged table in a scratch folder, laid out for the size of this input table."""
+    staged = staging.staged_table(source.sparkSession, scratch_folder(source.sparkSession, "staged"))
+    staging.size_buckets(staged, source)
+    return staged
+
+
 def flatten_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per listed approach, with its place in the payload. Nothing is filtered."""
     return cleaning.type_fields(cleaning.unnest(inputs.feed_responses(spark, data_dir))).drop("day_pos")
@@ -17,8 +24,9 @@ def flatten_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the staged table of clean, distinct approaches from the responses, and return it."""
-    staged = staging.staged_table(spark, scratch_folder(spark, "staged"))
-    staging.stage(inputs.feed_responses(spark, data_dir), staged)
+    responses = inputs.feed_responses(spark, data_dir)
+    staged = scratch_staged(responses)
+    staging.stage(responses, staged)
     return staged.read().select(*APPROACH_COLUMNS)
 
 
@@ -45,9 +53,8 @@ def dedupe_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the delivery into a staged and a quarantine table, and return each rejected row's reason."""
-    folder = scratch_folder(spark, "quarantine")
-    staged, rejects = staging.staged_table(spark, f"{folder}/staged"), StoredTable(spark, f"{folder}/rejects")
-    staging.quarantine(inputs.raw_approaches(spark, data_dir), staged, rejects)
+    raw, rejects = inputs.raw_approaches(spark, data_dir), StoredTable(spark, scratch_folder(spark, "rejects"))
+    staging.quarantine(raw, scratch_staged(raw), rejects)
     return rejects.read().select("row_seq", "neo_id", "reason", "duplicate_of")
 
 

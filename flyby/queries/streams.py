@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flyby.plans.staging import staged_table
 from flyby.plans.warehouse import DIM_OBJECT, Warehouse
+from flyby.queries.staging import scratch_staged
 from flyby.schemas import APPROACH_COLUMNS
 from flyby.sources import inputs
 from flyby.sources.scratch import scratch_folder
@@ -14,14 +14,14 @@ from flyby.streaming.batches import update_log
 
 def stream_stage_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged table, kept current from a stream of responses."""
-    staged = staged_table(spark, scratch_folder(spark, "staged"))
+    staged = scratch_staged(inputs.feed_responses(spark, data_dir))
     tables.stage_responses(inputs.as_stream(spark, data_dir, "feed_responses"), staged).awaitTermination()
     return staged.read().select(*APPROACH_COLUMNS)
 
 
 def stream_upsert_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of each approach in a stream of updates."""
-    newest = staged_table(spark, scratch_folder(spark, "staged"))
+    newest = scratch_staged(inputs.approach_updates(spark, data_dir))
     tables.upsert_updates(_updates(spark, data_dir), newest).awaitTermination()
     return newest.read().selectExpr("source_id AS update_id", *APPROACH_COLUMNS)
 

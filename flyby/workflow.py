@@ -46,7 +46,8 @@ type Results = dict[str, dict[str, Any]]
 class Workflow:
     """Runs any or all steps on the layers in ``folder``. Only ingestion needs a ``source``.
 
-    ``staged_buckets`` is the layout of a new staged table; see :func:`flyby.plans.staging.staged_table`.
+    ``staged_buckets`` is the number of key buckets per day of a new staged table. By default it follows the size of the
+    landed responses; give it if the table will grow far beyond its first load.
     """
 
     def __init__(
@@ -66,6 +67,7 @@ class Workflow:
         self.reports_folder = f"{folder}/{publication.REPORTS}"
         self.figures_folder = f"{folder}/{publication.FIGURES}"
         self.export_folder = f"{folder}/{publication.EXPORT}"
+        self._staged_buckets = staged_buckets
         self._progress = Journal(spark, f"{folder}/progress")
 
     def run(self, steps: Collection[str] = ALL_STEPS, force_fetch: bool = False) -> Results:
@@ -138,11 +140,17 @@ class Workflow:
         values = self.settings.to_mapping()
         return {name: value.isoformat() if isinstance(value, date) else value for name, value in values.items()}
 
+    def _stage(self) -> dict[str, int]:
+        responses = ingest.landed_responses(self.raw, self.settings)
+        if self._staged_buckets is None:
+            staging.size_buckets(self.staged, self.raw.read(), self.settings.window)
+        return staging.stage(responses, self.staged, self.settings)
+
     def _jobs(self, force_fetch: bool) -> dict[str, Callable[[], dict[str, Any]]]:
         settings, staged, warehouse = self.settings, self.staged, self.warehouse
         return {
             "ingest": lambda: ingest.ingest(self._required_source(), self.raw, settings, force_fetch),
-            "stage": lambda: staging.stage(ingest.landed_responses(self.raw, settings), staged, settings),
+            "stage": self._stage,
             "quality": lambda: quality.write_report(staged.read(), self.reports_folder),
             "star": lambda: build_star(staging.records(staged), warehouse, settings.window, staging.bookmark(staged)),
             "marts": lambda: build_marts(warehouse),
