@@ -5,8 +5,13 @@ import io
 import re
 
 import pytest
+from pyspark import Accumulator
+from pyspark.sql import DataFrame
 
+from flyby.plans.stats import hazard_stats
+from flyby.plans.warehouse import FACT, build_marts
 from flyby.queries import anomalies, ingestion, quality, reporting, risk, staging, stats, warehouse
+from tests.builders import frame, staged
 
 
 @pytest.fixture
@@ -69,3 +74,33 @@ def test_scans_read_only_the_needed_columns_and_days(plan_of):
     plan = plan_of(warehouse.monthly_activity)
     assert "struct<est_diameter_mean_m:double,is_potentially_hazardous:boolean,close_approach_date:date>" in plan
     assert "GreaterThanOrEqual(close_approach_date,2024-01-01), LessThan(close_approach_date,2024-07-01)" in plan
+
+
+def tallied(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them all jobs have read."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(tally, rows.schema), read
+
+
+@pytest.fixture
+def hundred_approaches(spark) -> DataFrame:
+    return frame(spark, "staged_approaches", [staged(n, size=n + 1.0, hazard=n % 3 == 0) for n in range(100)])
+
+
+def test_the_size_tests_read_their_input_once(hundred_approaches):
+    approaches, read = tallied(hundred_approaches.coalesce(1))
+    assert len(hazard_stats(approaches).collect()) == 4 and read.value == 100
+
+
+def test_the_four_marts_read_the_fact_at_most_five_times(hundred_approaches, monkeypatch):
+    stored = warehouse.scratch_warehouse(hundred_approaches)
+    (fact, read), plain = tallied(stored.read(FACT).coalesce(1)), stored.read
+    monkeypatch.setattr(stored, "read", lambda name: fact if name == FACT else plain(name))
+    build_marts(stored)
+    assert 100 <= read.value <= 500
