@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flyby.operators.joins import null_safe_join, split_by_keys, without_keys
+from flyby.operators.reconcile import differing_groups
 from flyby.plans import anomalies, marts, risk, staging, star, stats
 from flyby.plans.warehouse import DIM_DATE, DIM_OBJECT, FACT, MART_DAILY, Warehouse, build_marts
 from flyby.schemas import DAY
@@ -87,6 +88,14 @@ def _refresh_objects(
         objects.replace(without_keys(objects.read(), touched, ["neo_id"]).unionByName(described), seen=seen)
 
 
+def stale_days(staged: StoredTable, warehouse: Warehouse) -> DataFrame:
+    """The days on which the fact differs from the staged table, with the rows of each. After a refresh there are none.
+
+    This audits the rows and trusts no notes, so it also finds what was changed past them.
+    """
+    return differing_groups(staged.read(), warehouse.read(FACT), [DAY]).toDF(DAY, "staged_rows", "fact_rows")
+
+
 def refresh_daily_mart(
     staged: StoredTable, mart: StoredTable, window: DateWindow = DEFAULTS.window
 ) -> list[date] | None:

@@ -75,6 +75,14 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.control_totals()
 
 
+def reconcile_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which the stored fact no longer holds the staged rows after a merge, found from the rows alone."""
+    staged, warehouse = _stored_staged(spark, data_dir), _empty_warehouse(spark)
+    warehouse.replace(FACT, star.fact(staging.records(staged)))
+    incremental.upsert(staged, inputs.approach_updates(spark, data_dir))
+    return refresh.stale_days(staged, warehouse)
+
+
 def republish_outputs(spark: SparkSession, data_dir: str, csv_row_limit: int = DEFAULTS.csv_row_limit) -> DataFrame:
     """Publish all outputs, merge the updates, publish at the same paths again, and tell what a reader finds there."""
     staged, warehouse = _stored_staged(spark, data_dir), _empty_warehouse(spark)

@@ -23,6 +23,18 @@ SELECT 'staged' AS source, record_id AS source_id, {APPROACH_COLUMNS}
 FROM staged_approaches AS s ANTI JOIN approach_updates AS u ON {same_approach("u", "s")}
 UNION ALL SELECT 'update', update_id, {APPROACH_COLUMNS} FROM {NEWEST_UPDATES}"""
 
+RECONCILE_FACT = f"""
+WITH sides AS (
+    SELECT true AS is_staged, {APPROACH_COLUMNS} FROM ({UPSERT_APPROACHES})
+    UNION ALL SELECT false, {APPROACH_COLUMNS} FROM staged_approaches),
+copies AS (
+    SELECT close_approach_date, count(*) FILTER (is_staged) AS staged, count(*) FILTER (NOT is_staged) AS facts
+    FROM sides
+    GROUP BY {APPROACH_KEY}, close_approach_date, relative_velocity_kmh, relative_velocity_kps, miss_distance_lunar,
+        miss_distance_au, est_diameter_mean_m, is_potentially_hazardous, is_sentry_object, orbiting_body)
+SELECT close_approach_date, sum(staged)::BIGINT AS staged_rows, sum(facts)::BIGINT AS fact_rows
+FROM copies GROUP BY close_approach_date HAVING bool_or(staged <> facts)"""
+
 BACKFILL_MONTH = f"""
 SELECT 'staged' AS source, record_id AS source_id, {APPROACH_COLUMNS}
 FROM staged_approaches WHERE strftime(close_approach_date, '%Y-%m') <> '2024-03'

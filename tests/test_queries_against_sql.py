@@ -24,6 +24,8 @@ from flyby.queries import (
     staging_sql,
     streams,
     streams_sql,
+    tracking,
+    tracking_sql,
     warehouse,
     warehouse_sql,
 )
@@ -94,6 +96,10 @@ STATEMENTS = {
     incremental.republish_outputs: incremental_sql.REPUBLISH_OUTPUTS,
     incremental.query_warehouse: incremental_sql.QUERY_WAREHOUSE,
     incremental.object_history: incremental_sql.OBJECT_HISTORY,
+    incremental.reconcile_fact: incremental_sql.RECONCILE_FACT,
+    tracking.return_intervals: tracking_sql.RETURN_INTERVALS,
+    tracking.flags_as_known: tracking_sql.FLAGS_AS_KNOWN,
+    tracking.measure_drift: tracking_sql.MEASURE_DRIFT,
     streams.stream_stage_feed: streams_sql.STREAM_STAGE_FEED,
     streams.stream_upsert_approaches: streams_sql.STREAM_UPSERT_APPROACHES,
     streams.stream_daily_activity: streams_sql.STREAM_DAILY_ACTIVITY,
