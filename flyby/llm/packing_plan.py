@@ -8,13 +8,14 @@ capacity and not on the number of items.
 
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict, deque
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 GROUPS = 256
-SMALL_SHARE = 1 / 5
+# Lengths up to such a share of a bin are small. A low one gives the program more choice; a high one rounds fewer up.
+SMALL_SHARES = (9 / 20, 2 / 5, 1 / 3, 1 / 4, 1 / 5)
 
 # The program stops within this share of its optimum. Every step is a valid packing, so its limit costs only density.
 TOLERANCE = 1e-4
@@ -35,11 +36,16 @@ class Bins(NamedTuple):
 
 
 def plan_bins(
-    counts: Mapping[int, int], capacity: int, groups: int = GROUPS, small_share: float = SMALL_SHARE
+    counts: Mapping[int, int], capacity: int, groups: int = GROUPS, small_shares: Sequence[float] = SMALL_SHARES
 ) -> list[Bins]:
-    """Bins for exactly ``counts[length]`` items of each length. Those up to ``small_share`` of a bin are small."""
+    """Bins for exactly ``counts[length]`` items of each length: the fewest that any of the ``small_shares`` gives."""
     if not all(length is not None and 0 < length <= capacity for length in counts):
         raise ValueError(f"every length must be from 1 to {capacity}")
+    plans = (_grouped_plan(counts, capacity, groups, share) for share in small_shares)
+    return min(plans, key=lambda plan: sum(bins.copies for bins in plan))
+
+
+def _grouped_plan(counts: Mapping[int, int], capacity: int, groups: int, small_share: float) -> list[Bins]:
     large = {length: count for length, count in counts.items() if capacity * small_share < length < capacity}
     members = _rounded_groups(large, groups)
     demand = {size: sum(count for _, count in runs) for size, runs in members.items()}

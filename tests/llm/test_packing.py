@@ -89,6 +89,13 @@ def test_configurations_reach_the_optimum_where_best_fit_does_not():
     assert sum(bins.copies for bins in plan_bins(counts, 100, groups=10)) == 9_000
 
 
+def test_lengths_that_rounding_would_inflate_are_left_to_best_fit():
+    rng = random.Random(4)
+    counts = Counter(rng.randint(1, 255) for _ in range(20_000))
+    one_share = sum(bins.copies for bins in plan_bins(counts, 256, groups=16, small_shares=[1 / 5]))
+    assert sum(bins.copies for bins in plan_bins(counts, 256, groups=16)) < one_share
+
+
 def test_a_plan_for_billions_of_pieces_is_small_and_tight():
     counts = {length: int(1e9 * math.exp(-length / 700)) for length in range(1, 1025)}
     plan = plan_bins(counts, 1024)
