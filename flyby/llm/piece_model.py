@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -50,8 +51,8 @@ class PieceModel:
         kind = trainer.get(_MODEL_KIND, UNIGRAM)
         if kind not in (UNIGRAM, BPE) or trainer.get(_SPACE_AS_SUFFIX):
             raise ValueError(f"{path} is not a unigram or BPE model that marks the beginnings of words")
-        if any(piece.kind in (USER_DEFINED, UNUSED) for piece in pieces):
-            raise ValueError(f"{path} has user-defined or unused pieces, which are not supported")
+        if any(piece.kind == UNUSED for piece in pieces):
+            raise ValueError(f"{path} has unused pieces, which are not supported")
         return cls(
             pieces=pieces,
             kind=kind,
@@ -63,8 +64,13 @@ class PieceModel:
             serialized=serialized,
         )
 
-    def ids_of(self, kind: int) -> dict[str, int]:
-        return {piece.text: number for number, piece in enumerate(self.pieces) if piece.kind == kind}
+    def ids_of(self, *kinds: int) -> dict[str, int]:
+        return {piece.text: number for number, piece in enumerate(self.pieces) if piece.kind in kinds}
+
+    def user_defined_pattern(self) -> str | None:
+        """A group that matches the longest user-defined piece at a position; None if the model has none."""
+        longest_first = sorted(self.ids_of(USER_DEFINED), key=len, reverse=True)
+        return f"({'|'.join(map(re.escape, longest_first))})" if longest_first else None
 
 
 def _piece(fields: dict[int, int | bytes]) -> Piece:

@@ -9,19 +9,26 @@ arc weighs its piece's negative log probability.
 A BPE model has merge ranks instead, and no sum of weights per piece reproduces them. But a sequence is the BPE
 encoding exactly if no merge would fire across any two neighbours (Berglund and van der Merwe, 2023). The merge filter
 remembers the last piece and weighs the next 0 or infinite by that rule, so the shortest path is the BPE encoding.
+
+User-defined pieces, such as chat markers, are the cheapest arcs of a unigram model. In a BPE model every path must take
+them, leftmost and longest first.
 """
 
 import math
+import re
 from heapq import heappop, heappush
 from itertools import pairwise, product
 
 import numpy as np
 
 from flyby.llm.batches import BEGIN
-from flyby.llm.piece_model import BPE, BYTE, NORMAL, UNKNOWN, PieceModel
+from flyby.llm.piece_model import BPE, BYTE, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
 
 START, IN_WORD, IN_GAP = range(3)
 UNKNOWN_PENALTY = 10.0
+# What a user-defined unigram piece gains per byte after its first. All paths read the same bytes, so the other arcs pay
+# this per byte instead, and no weight is negative.
+USER_DEFINED_BONUS = 0.1
 
 # The key under which a state of the lexicon holds its arc back to the root: the piece, its ids and its weight.
 _ARC = ""
@@ -34,11 +41,18 @@ class Transducer:
     """The compiled cascade. It is composed with an input lazily, as the search reaches its states."""
 
     def __init__(self, model: PieceModel):
-        ids = model.ids_of(NORMAL)
-        costs = {piece: -model.pieces[number].score for piece, number in ids.items()}
+        self._ids = ids = model.ids_of(NORMAL, USER_DEFINED)
+        costs = {piece: -model.pieces[number].score for piece, number in model.ids_of(NORMAL).items()}
         self._normaliser = _compile_normaliser(model)
         self._filter = MergeFilter(costs) if model.kind == BPE else None
-        weights = dict.fromkeys(self._filter.stages, 0.0) if self._filter else costs
+        user_defined = model.user_defined_pattern()
+        self._forced = re.compile(user_defined) if user_defined and self._filter else None
+        self._toll = USER_DEFINED_BONUS if user_defined and not self._filter else 0.0
+        if self._filter:
+            weights = dict.fromkeys(self._filter.stages, 0.0)
+        else:
+            weights = {piece: cost + self._toll * len(piece.encode()) for piece, cost in costs.items()}
+            weights |= dict.fromkeys(model.ids_of(USER_DEFINED), self._toll)
         self._lexicon = _compile_lexicon([(piece, (ids[piece],), weight) for piece, weight in weights.items()])
         self._fallback_weight = 0.0 if self._filter else max(costs.values(), default=0.0) + UNKNOWN_PENALTY
         self._byte_ids = {int(piece[1:-1], 16): number for piece, number in model.ids_of(BYTE).items()}
@@ -57,7 +71,10 @@ class Transducer:
         for character in word.removeprefix(BEGIN).decode(errors="replace"):
             before, copies, state = self._normaliser[state][character == " "]
             normalised.append(before + character if copies else before)
-        return self._shortest_path("".join(normalised))
+        if not self._forced:
+            return self._shortest_path("".join(normalised))
+        parts = enumerate(self._forced.split("".join(normalised)))
+        return [number for at, part in parts for number in ([self._ids[part]] if at % 2 else self._shortest_path(part))]
 
     def _shortest_path(self, text: str) -> list[int]:
         """Dijkstra's search. Of equally near states the one furthest into the text goes first.
@@ -90,8 +107,9 @@ class Transducer:
         return backwards[::-1]
 
     def _fallback(self, character: str) -> Arc:
-        ids = tuple(self._byte_ids[byte] for byte in character.encode()) if self._byte_ids else (self.unknown_id,)
-        return character, ids, self._fallback_weight
+        encoded = character.encode()
+        ids = tuple(self._byte_ids[byte] for byte in encoded) if self._byte_ids else (self.unknown_id,)
+        return character, ids, self._fallback_weight + self._toll * len(encoded)
 
 
 class MergeFilter:

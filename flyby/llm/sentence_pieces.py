@@ -12,7 +12,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from flyby.llm.batches import BEGIN, WordMemo, flat_bytes, limit_batches, portions
-from flyby.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, PieceModel
+from flyby.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, USER_DEFINED, PieceModel
 from flyby.llm.piece_transducer import Transducer
 
 DECODED_ROWS = 1024
@@ -33,7 +33,7 @@ class PieceCodec:
         model = PieceModel.load(model_path)
         share = spark.sparkContext.broadcast
         self._transducer = share(Transducer(model))
-        self._character_map = share(model.serialized if model.maps_characters else None)
+        self._character_map = share(model if model.maps_characters else None)
         self._surfaces = share(_Surfaces(model))
 
     def encode(self, text: Column) -> Column:
@@ -82,7 +82,7 @@ class PieceCodec:
 
 
 def _encoded(
-    batches: Iterator[pa.Array], transducer: Transducer, character_map: bytes | None
+    batches: Iterator[pa.Array], transducer: Transducer, character_map: PieceModel | None
 ) -> Iterator[tuple[pa.Array, pa.ListArray]]:
     """The binary texts in portions, each with its ids."""
     memo = WordMemo(lambda words: [transducer.encode(word) for word in words])
@@ -94,14 +94,24 @@ def _encoded(
         yield texts, _without_repeats(ids, transducer.unknown_id, texts.is_null())
 
 
-def _character_mapper(model: bytes | None) -> Callable[[pa.Array], pa.Array]:
-    """A model's character map, such as NFKC. The file holds it as a finished transducer for its own library."""
+def _character_mapper(model: PieceModel | None) -> Callable[[pa.Array], pa.Array]:
+    """A model's character map, such as NFKC, which spares user-defined pieces.
+
+    The file holds it as a finished transducer for its own library.
+    """
     if model is None:
         return lambda texts: texts
     mapper = sentencepiece.SentencePieceNormalizer(
-        model_proto=model, add_dummy_prefix=False, escape_whitespaces=False, remove_extra_whitespaces=False
+        model_proto=model.serialized, add_dummy_prefix=False, escape_whitespaces=False, remove_extra_whitespaces=False
     )
-    return lambda texts: pa.array([text and mapper.normalize(text) for text in texts.to_pylist()], pa.binary())
+    spared = re.compile(pattern.encode()) if (pattern := model.user_defined_pattern()) else None
+
+    def mapped(text: bytes) -> bytes:
+        parts = spared.split(text) if spared else [text]
+        parts[::2] = [part and mapper.normalize(part) or b"" for part in parts[::2]]
+        return b"".join(parts)
+
+    return lambda texts: pa.array([text and mapped(text) for text in texts.to_pylist()], pa.binary())
 
 
 def _without_repeats(lists: pa.ListArray, unknown_id: int, is_null: pa.Array) -> pa.ListArray:
@@ -116,7 +126,7 @@ class _Surfaces:
 
     def __init__(self, model: PieceModel):
         spell = {
-            NORMAL: lambda text: text.replace(SPACE, " ").encode(),
+            **dict.fromkeys((NORMAL, USER_DEFINED), lambda text: text.replace(SPACE, " ").encode()),
             BYTE: lambda text: bytes([int(text[1:-1], 16)]),
             UNKNOWN: lambda _: model.unknown_surface.encode(),
             CONTROL: lambda _: b"",
@@ -125,7 +135,8 @@ class _Surfaces:
         self._sizes = pc.binary_length(self._bytes).to_pylist()
         self._squeezes = model.squeezes_spaces
         trims = model.adds_prefix or model.squeezes_spaces
-        self._word_starts = {number for text, number in model.ids_of(NORMAL).items() if trims and text[0] == SPACE}
+        spelled = model.ids_of(NORMAL, USER_DEFINED)
+        self._word_starts = {number for text, number in spelled.items() if trims and text[0] == SPACE}
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()

@@ -34,13 +34,14 @@ def field(number: int, value: int | float | bytes) -> bytes:
     return varint(number * 8 + 2) + varint(len(value)) + value
 
 
-def made_up_model(kind: int, byte_fallback: bool, normaliser: bytes) -> bytes:
+def made_up_model(kind: int, byte_fallback: bool, normaliser: bytes, user_defined: tuple[str, ...] = ()) -> bytes:
     """A model file with random pieces over three letters, and random scores that do not tie."""
     rng = random.Random(kind)
     words = ["".join(letters) for length in (2, 3, 4) for letters in product("▁abc", *["abc"] * (length - 1))]
     pieces = [("<unk>", 0.0, piece_model.UNKNOWN), *((text, 0.0, piece_model.CONTROL) for text in ("<s>", "</s>"))]
     pieces += [(f"<0x{byte:02X}>", 0.0, piece_model.BYTE) for byte in range(256 * byte_fallback)]
     pieces += [(text, -rng.uniform(1, 9), piece_model.NORMAL) for text in [*"▁abc", "c▁a", *rng.sample(words, 70)]]
+    pieces += [(text, 0.0, piece_model.USER_DEFINED) for text in user_defined]
     messages = (field(1, text.encode()) + field(2, score) + field(3, own) for text, score, own in pieces)
     listed = b"".join(field(1, message) for message in messages)
     return listed + field(2, field(3, kind) + field(35, byte_fallback)) + field(3, normaliser)
@@ -105,6 +106,22 @@ def test_other_models_and_normalisers(spark, tmp_path, kind, byte_fallback, norm
         assert decoded == (original.decode(ids) or "")
 
 
+@pytest.mark.parametrize("kind", [piece_model.UNIGRAM, piece_model.BPE], ids=["unigram", "BPE"])
+@pytest.mark.parametrize("normaliser", [field(4, False), NFKC], ids=["plain", "NFKC"])
+def test_user_defined_pieces_stay_whole(spark, tmp_path, kind, normaliser):
+    # Made-up markers: nested, overlapping, beginning a word, and changed by NFKC.
+    markers = ("<t>", "<t>a", "<t><t>", "t>bca", "▁<u>", "\t", "ａｂ", "abcab")
+    (path := tmp_path / "made-up.model").write_bytes(made_up_model(kind, True, normaliser, markers))
+    original, rng = sentencepiece.SentencePieceProcessor(model_file=str(path)), random.Random(4)
+    parts = [*"aaabbbccc   éａ<>", "<u>", "＜t＞", *(marker.replace("▁", " ") for marker in markers)]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(1500)]
+    found = encoded_and_decoded(spark, PieceCodec(spark, str(path)), texts)
+    for text, (ids, decoded) in zip(texts, found, strict=True):
+        comparable = sorted if kind == piece_model.UNIGRAM else list
+        assert comparable(ids) == comparable(original.encode(text)), text
+        assert decoded == (original.decode(ids) or "")
+
+
 def test_an_empty_table_and_an_unsupported_model(spark, codec, tmp_path):
     assert encoded_and_decoded(spark, codec, []) == []
     (path := tmp_path / "words.model").write_bytes(made_up_model(3, False, b""))
