@@ -5,6 +5,7 @@ that they continue, ordered by number, and checked against the total length that
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 from typing import Any
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ from flyby.sources.scratch import materialize, materialized
 
 SEGMENT_BYTES = 16 * 1024
 CHUNK_BYTES = 4 * 1024
+FILE_BYTES = 128 * 2**20
 MAX_RECORD_BYTES = 2**30
 
 PAGE_ID = "Page-ID"
@@ -56,12 +58,14 @@ def write_archives(
     segment_bytes: int = SEGMENT_BYTES,
     chunk_bytes: int = CHUNK_BYTES,
     min_revisit_bytes: int = 0,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
     """Write a record per page to ``.warc.gz`` files in a new folder. The header ``Page-ID`` holds the page's id.
 
     Of the pages with the same payload of at least ``min_revisit_bytes``, the one with the smallest id is a response
     and the others revisit it. A response is framed in chunks, and cut into segments if it exceeds ``segment_bytes``.
-    ``captured_at`` is each page's timestamp, by default the present.
+    ``captured_at`` is each page's timestamp, by default the present. A task starts another file after about
+    ``file_bytes`` of payloads at most, so that a reader can hold one, however large the partitions of ``pages`` are.
 
     Null html is an empty payload, a null URL is ``about:blank`` and a null id comes after all others. Repeated rows
     are written as often as they occur. Other columns are ignored. An empty table gives an empty archive.
@@ -86,8 +90,8 @@ def write_archives(
         for batch in batches:
             for rows in portions(batch["payload"]):
                 written = (_records(page, segment_bytes, chunk_bytes) for page in batch[rows].to_pylist())
-                lines = [_as_line(b"".join(members)) for members in written]
-                yield pa.record_batch({"value": pa.array(lines, pa.binary())})
+                line = _as_line(b"".join(chain.from_iterable(written)))
+                yield pa.record_batch({"value": pa.array([line], pa.binary())})
 
     with materialized(groups.where(F.col("copies") > 1).drop("copies"), "payloads") as repeated:
         revisits = F.isnotnull("first_id") & ~F.col("id").eqNullSafe(F.col("first_id"))
@@ -95,7 +99,8 @@ def write_archives(
             {"record_id": _record_id(folder, "id"), "refers_to": F.when(revisits, _record_id(folder, "first_id"))}
         )
         lines = identified.mapInArrow(serialise, "value binary").select(F.col("value").cast("string"))
-        lines.write.text(folder, compression="none", lineSep="\0")
+        writer = lines.write.option("maxRecordsPerFile", max(file_bytes // PORTION_BYTES, 1))
+        writer.text(folder, compression="none", lineSep="\0")
     _name_as_archives(pages.sparkSession, folder)
 
 

@@ -15,6 +15,7 @@ _END = b"\r\n\r\n"
 _VERSION = b"WARC/1."
 _GZIP = 31
 _GZIP_MAGIC = b"\x1f\x8b"
+_MEMBER_START = re.compile(_GZIP_MAGIC + b"\x08")
 _READ_BYTES = 2**14
 _LENGTH = re.compile(r"[0-9]{1,18}")
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
@@ -32,6 +33,13 @@ class Record(NamedTuple):
     fault: str | None
 
 
+class _BrokenMember(Exception):
+    """The gzip member at the offset ``start`` is corrupt or cut off."""
+
+    def __init__(self, start: int):
+        self.start = start
+
+
 def sha1_label(data: bytes) -> str:
     return f"sha1:{base64.b32encode(hashlib.sha1(data).digest()).decode()}"
 
@@ -50,10 +58,26 @@ def gzipped(data: bytes) -> bytes:
 def read_records(content: memoryview) -> Iterator[Record]:
     """The records of a plain or gzipped file.
 
-    Each stretch of bytes that is no record gives an ``unreadable`` one, and reading goes on at the next. Nothing is
-    read after a break in the compression.
+    Each stretch of bytes that is no record gives an ``unreadable`` one, and reading goes on at the next. After a break
+    in the compression, it goes on at the next gzip member.
     """
-    pieces, buffer = _inflated(content), bytearray()
+    reported = False
+    while True:
+        try:
+            for record in _parsed(_inflated(content)):
+                reported = record.fault == UNREADABLE
+                yield record
+            return
+        except _BrokenMember as broken:
+            if not reported:
+                yield Record({}, None, UNREADABLE)
+            if not (following := _MEMBER_START.search(content, broken.start + 1)):
+                return
+            content, reported = content[following.start() :], True
+
+
+def _parsed(pieces: Iterator[bytes]) -> Iterator[Record]:
+    buffer = bytearray()
 
     def read_more() -> bool:
         piece = next(pieces, None)
@@ -68,28 +92,25 @@ def read_records(content: memoryview) -> Iterator[Record]:
                 break
         return at
 
-    try:
-        while (start := find(_VERSION)) >= 0:
-            if buffer[:start].strip():
-                yield Record({}, None, UNREADABLE)
-            del buffer[:start]
-            if (head_end := find(_END)) < 0:
-                break
-            headers = _parse_headers(buffer[:head_end])
-            if not _LENGTH.fullmatch(headers.get("content-length", "")):
-                del buffer[:1]
-                continue
-            block_start = head_end + len(_END)
-            end = block_start + int(headers["content-length"])
-            while len(buffer) < end:
-                if not read_more():
-                    yield Record(headers, None, UNREADABLE)
-                    return
-            yield _verified(headers, bytes(buffer[block_start:end]))
-            del buffer[:end]
-        if buffer.strip():
+    while (start := find(_VERSION)) >= 0:
+        if buffer[:start].strip():
             yield Record({}, None, UNREADABLE)
-    except zlib.error:
+        del buffer[:start]
+        if (head_end := find(_END)) < 0:
+            break
+        headers = _parse_headers(buffer[:head_end])
+        if not _LENGTH.fullmatch(headers.get("content-length", "")):
+            del buffer[:1]
+            continue
+        block_start = head_end + len(_END)
+        end = block_start + int(headers["content-length"])
+        while len(buffer) < end:
+            if not read_more():
+                yield Record(headers, None, UNREADABLE)
+                return
+        yield _verified(headers, bytes(buffer[block_start:end]))
+        del buffer[:end]
+    if buffer.strip():
         yield Record({}, None, UNREADABLE)
 
 
@@ -98,14 +119,19 @@ def _inflated(content: memoryview) -> Iterator[bytes]:
     if bytes(content[:2]) != _GZIP_MAGIC:
         yield from steps
         return
-    member = None
+    member, member_start, taken = None, 0, 0
     for data in steps:
+        taken += len(data)
         while data:
-            member = member or zlib.decompressobj(_GZIP)
-            yield member.decompress(data)
+            if not member:
+                member, member_start = zlib.decompressobj(_GZIP), taken - len(data)
+            try:
+                yield member.decompress(data)
+            except zlib.error as error:
+                raise _BrokenMember(member_start) from error
             data, member = member.unused_data, None if member.eof else member
     if member:
-        raise zlib.error("the last member is cut off")
+        raise _BrokenMember(member_start)
 
 
 def _parse_headers(head: bytearray) -> dict[str, str]:

@@ -3,6 +3,7 @@ import gzip
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -70,6 +71,15 @@ def test_archives_are_ordinary_gzip_files_and_payloads_are_exact(spark, tmp_path
     assert_same_rows(found, [(f"http://example.org/{at}", text.encode(), None) for at, text in enumerate(texts)])
 
 
+def test_one_large_partition_becomes_several_bounded_files(spark, tmp_path):
+    texts = [random.Random(at).randbytes(50_000).hex() for at in range(70)]
+    pages = small_table(spark, [(at, None, text) for at, text in enumerate(texts)], SCHEMA)
+    warc.write_archives(pages.coalesce(1), f"{tmp_path}/out", file_bytes=2 * 2**20)
+    sizes = [len(gzip.decompress(file.read_bytes())) for file in (tmp_path / "out").glob("*.warc.gz")]
+    assert len(sizes) >= 3 and max(sizes) < 2.5 * 2**20
+    assert_same_rows(warc.read_archives(spark, f"{tmp_path}/out").select("payload"), [(t.encode(),) for t in texts])
+
+
 def test_segments_are_gathered_from_all_files_and_verified(spark, tmp_path):
     message = CHUNKED + b"4;name=value\r\n\x00\xff\r\n\r\nA\r\n0123456789\r\n0\r\nExpires: never\r\n\r\n"
     blocks, total = [message[at : at + 8] for at in range(0, len(message), 8)], len(message)
@@ -126,6 +136,20 @@ def test_damage_in_a_file_is_reported(content, faults):
     assert [found.fault for found in warc_format.read_records(memoryview(content))] == faults
 
 
+@pytest.mark.parametrize("size", [50, 40_000])
+@pytest.mark.parametrize("spoilt", [0, 2, 4])
+@pytest.mark.parametrize("cut", [False, True])
+def test_a_broken_gzip_member_hides_no_other_record(size, spoilt, cut):
+    blocks = [random.Random(at).randbytes(size) + b"\x1f\x8b\x08" for at in range(5)]
+    members = [warc_format.gzipped_record({"WARC-Type": "resource"}, block) for block in blocks]
+    # One member is cut short or partly overwritten on purpose.
+    half = len(members[spoilt]) // 2
+    members[spoilt] = members[spoilt][:half] + (b"" if cut else bytes(9) + members[spoilt][half + 9 :])
+    found = list(warc_format.read_records(memoryview(pa.py_buffer(b"".join(members)))))
+    assert [one.block for one in found if not one.fault] == blocks[:spoilt] + blocks[spoilt + 1 :]
+    assert found[spoilt].fault
+
+
 @given(st.binary(max_size=200), st.integers(1, 40), st.data())
 def test_chunked_framing_round_trips_and_a_cut_is_noticed(payload, chunk_bytes, data):
     message = warc_format.chunked_response(payload, chunk_bytes)
