@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flyby.operators.frames import stored_bytes
 from flyby.operators.joins import null_safe_join
 
 _SHARE = "_share"
@@ -49,4 +50,4 @@ def _dealt(rows: DataFrame, spread_by: str) -> DataFrame:
 
 def _may_broadcast(stored: DataFrame) -> bool:
     threshold = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return stored_bytes(stored) <= threshold
