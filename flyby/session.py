@@ -19,6 +19,8 @@ TUNING = {
     # Tables have a folder per day. Listing one is too little work for a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # Opening a file per day is slow however few the rows, so a small delivery must not be written by a single task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Recording the Python call site of every column expression triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
