@@ -125,7 +125,7 @@ class StoredTable:
         if current.schema is not None:
             self._check_layout(current)
             columns = StructType.fromJson(current.schema)
-            rows = rows.selectExpr(*(f"CAST(`{c.name}` AS {c.dataType.simpleString()})" for c in columns))
+            rows = rows.selectExpr(*(f"CAST({_quoted(c.name)} AS {c.dataType.simpleString()})" for c in columns))
         kept = {name: list(folders) for name, folders in current.folders.items() if name not in partitions}
         small = []
         for folders in kept.values():
@@ -159,7 +159,7 @@ class StoredTable:
         if last and last[0] == folders:
             return last[1]
         reader = self.spark.read.schema(StructType([*schema]).add(_COMMIT, "string")).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*schema.names)
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*map(_quoted, schema.names))
         self._last_read = folders, rows
         return rows
 
@@ -186,6 +186,10 @@ class StoredTable:
         }
 
 
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
 def _as_name(expression: str) -> Column:
     value = f"CAST({expression} AS string)"
     return F.expr(f"decode({value}, NULL, '{_NULL_PARTITION}', '', '(empty)', {value})")
