@@ -4,14 +4,16 @@ Lay the segments of a fingerprint in a ring. If two fingerprints differ in at mo
 start from which every chain of l consecutive segments differs in at most l * d / m bits. With m = d + 1 that means
 no difference in the first segment, at most one in the first two, and so on.
 
-The first two links of the chain are the shuffle key: the whole first segment, and the second without one of its
-quarters, where the one permitted difference may lie. Tasks test the longer chains, and only candidates that pass them
-all get the full Hamming check.
+The start of the chain is the shuffle key: the whole first segment, and the next ones without the quarters in which
+their permitted differences may lie. Tasks test the longer chains, and only candidates that pass them all get the full
+Hamming check. A longer key takes more tables and leaves fewer chance candidates. At four bits, two segments give 20
+tables with keys of about 22 bits, three give 110 with 32, and four give 700 with 42. All find the same links.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise, repeat
+from functools import partial
+from itertools import accumulate, combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,8 @@ BITS = 64
 
 # A bucket with more than twice as many fingerprints is cut into parts of this size, and tasks take two at a time.
 PART_SIZE = 4096
+# An estimate of how many candidates can be tested in the time that it takes to shuffle and sort one row.
+CANDIDATES_PER_ROW = 64
 
 _QUARTERS = 4
 _TILE = ("table", "bucket", "tile")
@@ -57,11 +61,18 @@ def near_duplicates(
     return group_fingerprints(prints, id_col, max_distance)
 
 
-def group_fingerprints(prints: DataFrame, id_col: str = "doc_id", max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """The result of :func:`near_duplicates` for rows that have their ``fingerprint`` already. Null counts as 0."""
-    ring = Ring(max_distance)
+def group_fingerprints(
+    prints: DataFrame, id_col: str = "doc_id", max_distance: int = MAX_DISTANCE, key_segments: int | None = None
+) -> DataFrame:
+    """The result of :func:`near_duplicates` for rows that have their ``fingerprint`` already. Null counts as 0.
+
+    ``key_segments`` is the length of the chains that serve as shuffle keys. It never changes the result; by default
+    it is the one that makes the least work for the number of rows.
+    """
+    rings = [Ring(max_distance, length) for length in ([key_segments] if key_segments else _key_lengths(max_distance))]
     nodes = prints.select(F.col(id_col).alias("id"), F.coalesce("fingerprint", F.lit(0)).alias("node"))
     stored = materialize(nodes, "fingerprints")
+    ring = min(rings, key=partial(Ring.work, fingerprints=stored.count()))
     return with_components(stored, _links(stored, ring), "id").select(
         F.col("id").alias(id_col), F.col("node").alias("fingerprint"), "component_id", "component_size"
     )
@@ -125,19 +136,32 @@ class Ring:
     """The segments of a fingerprint, one more than the bits in which linked fingerprints may differ."""
 
     max_distance: int
+    key_segments: int = 2
 
     def __post_init__(self):
         if not 0 <= self.max_distance < BITS // _QUARTERS:
             raise ValueError(f"max_distance must be from 0 to {BITS // _QUARTERS - 1}")
+        if self.key_segments not in (lengths := _key_lengths(self.max_distance)):
+            raise ValueError(f"key_segments must be from {lengths[0]} to {lengths[-1]} at this distance")
 
     def key_masks(self) -> np.ndarray:
-        """The bits that candidates share in each table. There are four tables for each start of a chain."""
+        """The bits that candidates share in each table."""
         masks = []
         for start in range(self.max_distance + 1):
-            first, second = self._segment(start), self._segment(start + 1)
-            masks += [_mask(first) | _mask(second) & ~_mask(quarter) for quarter in _cut(second, _QUARTERS)]
+            first, *later = (self._segment(start + step) for step in range(self.key_segments))
+            quarters = [_mask(quarter) for segment in later for quarter in _cut(segment, _QUARTERS)]
+            masks += [_mask(first) | sum(quarters) - sum(quarters[at] for at in gaps) for gaps in self._gaps()]
         return np.array(masks, np.uint64).view(np.int64)
 
+    def table_starts(self) -> np.ndarray:
+        """The segment at which the chains of each table start."""
+        return np.repeat(np.arange(self.max_distance + 1), len(self._gaps()))
+
+    def work(self, fingerprints: int) -> float:
+        """What one of so many evenly spread fingerprints costs in shuffled rows and chance candidates."""
+        chance = 0.5 ** np.bitwise_count(self.key_masks().view(np.uint64))
+        return float(np.sum(CANDIDATES_PER_ROW + fingerprints * chance / 2))
+
     def viable(self, differences: np.ndarray, starts: np.ndarray, chains: np.ndarray) -> np.ndarray:
         """The positions of the candidates whose every chain from its start is within its share of the distance."""
         alive = np.arange(len(differences))
@@ -152,11 +176,21 @@ class Ring:
         by_start = [list(accumulate(_mask(self._segment(start + step)) for step in places)) for start in places]
         return np.array(by_start, np.uint64).T
 
+    def _gaps(self) -> list[tuple[int, ...]]:
+        """The choices of quarters to leave out of a key: at most n from the first n segments after its first."""
+        later = self.key_segments - 1
+        choices = combinations(range(later * _QUARTERS), later)
+        return [gaps for gaps in choices if all(gap // _QUARTERS >= before for before, gap in enumerate(gaps))]
+
     def _segment(self, place: int) -> range:
         segments = _cut(range(BITS), self.max_distance + 1)
         return segments[place % len(segments)]
 
 
+def _key_lengths(max_distance: int) -> range:
+    return range(2, min(max(max_distance + 1, 2), _QUARTERS) + 1)
+
+
 def _cut(bits: range, parts: int) -> list[range]:
     return [bits[start:end] for start, end in pairwise(len(bits) * part // parts for part in range(parts + 1))]
 
@@ -204,7 +238,7 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray
 
 def _close_pairs(rows: np.ndarray, bounds: np.ndarray, ring: Ring) -> Iterator[Links]:
     """The close pairs of many tiles at once: first of rows that are neighbours, then two apart, and so on."""
-    starts, nodes, chains = rows[0] // _QUARTERS, rows[-1], ring.chain_masks()
+    starts, nodes, chains = ring.table_starts()[rows[0]], rows[-1], ring.chain_masks()
     tile_end = np.repeat(bounds[1:], np.diff(bounds))
     left, gap = np.arange(len(nodes)), 1
     while len(left := left[left + gap < tile_end[left]]):

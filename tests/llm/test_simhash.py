@@ -51,6 +51,23 @@ def test_every_close_pair_shares_a_key_and_has_a_viable_chain(distance, data):
     assert len(ring.viable(np.full(len(starts), difference), starts, ring.chain_masks()))
 
 
+@pytest.mark.parametrize(("distance", "key_segments"), [(1, 2), (2, 3), (3, 3), (3, 4), (4, 2), (4, 3), (4, 4)])
+def test_keys_of_any_length_find_every_possible_difference(distance, key_segments):
+    ring = simhash.Ring(distance, key_segments)
+    bits, chains = [1 << bit for bit in range(64)], ring.chain_masks()
+    missed = np.array([sum(chosen) for count in range(distance + 1) for chosen in combinations(bits, count)], np.uint64)
+    for mask, start in zip(ring.key_masks().view(np.uint64), ring.table_starts(), strict=True):
+        sharing = np.flatnonzero(missed & mask == 0)
+        missed = np.delete(missed, sharing[ring.viable(missed[sharing], np.full(len(sharing), start), chains)])
+    assert not len(missed)
+
+
+def test_keys_grow_with_the_corpus():
+    rings = [simhash.Ring(4, length) for length in (2, 3, 4)]
+    assert [len(ring.key_masks()) for ring in rings] == [20, 110, 700]
+    assert [np.argmin([ring.work(size) for ring in rings]) for size in (10**8, 10**11, 10**14)] == [0, 1, 2]
+
+
 def test_chains_prune_nearly_all_chance_candidates():
     ring = simhash.Ring(4)
     differences = np.random.default_rng(0).integers(2**64, size=100_000, dtype=np.uint64)
@@ -58,13 +75,15 @@ def test_chains_prune_nearly_all_chance_candidates():
     assert len(ring.viable(differences, np.zeros(len(differences), int), ring.chain_masks())) < 5
 
 
-def test_crowded_buckets_lose_no_link(spark, large_plan, monkeypatch):
+@pytest.mark.parametrize("key_segments", [None, 3])
+def test_crowded_buckets_lose_no_link(spark, large_plan, monkeypatch, key_segments):
     monkeypatch.setattr(simhash, "PART_SIZE", 40)
     rng = random.Random(4)
     prints = [rng.getrandbits(30) - 2**62 for _ in range(700)] + [rng.getrandbits(64) - 2**63 for _ in range(100)]
     for _ in range(500):
         prints.append(rng.choice(prints) ^ sum(1 << bit for bit in rng.sample(range(63), rng.choice([0, 4, 4, 5]))))
-    found = simhash.group_fingerprints(small_table(spark, enumerate(prints), "doc_id bigint, fingerprint bigint"))
+    table = small_table(spark, enumerate(prints), "doc_id bigint, fingerprint bigint")
+    found = simhash.group_fingerprints(table, key_segments=key_segments)
     assert dict(rows_of(found, "doc_id", "component_id")) == slow_components(dict(enumerate(prints)), 4)
 
 
