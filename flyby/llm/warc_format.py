@@ -18,6 +18,9 @@ _GZIP_MAGIC = b"\x1f\x8b"
 _MEMBER_START = re.compile(_GZIP_MAGIC + b"\x08")
 _READ_BYTES = 2**14
 _LENGTH = re.compile(r"[0-9]{1,18}")
+# Some writers end a record with other white space than the standard asks for, or with none.
+_LOOSE_END = re.compile(rb"\s*(?:WARC/1\.|\Z)")
+_LOOSE_END_BYTES = 16
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _CHUNKED = re.compile(rb"^transfer-encoding:[^\n]*\bchunked\b", re.IGNORECASE | re.MULTILINE)
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,16})[ \t]*(?:;[^\n]*|\r?)\n")
@@ -58,8 +61,9 @@ def gzipped(data: bytes) -> bytes:
 def read_records(content: memoryview) -> Iterator[Record]:
     """The records of a plain or gzipped file.
 
-    Each stretch of bytes that is no record gives an ``unreadable`` one, and reading goes on at the next. After a break
-    in the compression, it goes on at the next gzip member.
+    Each stretch of bytes that is no record gives an ``unreadable`` one, and reading goes on at the next. So does a
+    record that does not end where its length says, which therefore hides none of those behind it. After a break in the
+    compression, reading goes on at the next gzip member.
     """
     reported = False
     while True:
@@ -92,10 +96,22 @@ def _parsed(pieces: Iterator[bytes]) -> Iterator[Record]:
                 break
         return at
 
+    def peek(start: int, size: int) -> bytearray:
+        while len(buffer) < start + size and read_more():
+            pass
+        return buffer[start : start + size]
+
+    def record_ends_at(end: int) -> bool:
+        if peek(end, len(_END)) == _END:
+            return True
+        return len(buffer) >= end and bool(_LOOSE_END.match(peek(end, _LOOSE_END_BYTES)))
+
+    within_damage = False
     while (start := find(_VERSION)) >= 0:
-        if buffer[:start].strip():
+        if not within_damage and buffer[:start].strip():
             yield Record({}, None, UNREADABLE)
         del buffer[:start]
+        within_damage = False
         if (head_end := find(_END)) < 0:
             break
         headers = _parse_headers(buffer[:head_end])
@@ -104,13 +120,14 @@ def _parsed(pieces: Iterator[bytes]) -> Iterator[Record]:
             continue
         block_start = head_end + len(_END)
         end = block_start + int(headers["content-length"])
-        while len(buffer) < end:
-            if not read_more():
-                yield Record(headers, None, UNREADABLE)
-                return
-        yield _verified(headers, bytes(buffer[block_start:end]))
-        del buffer[:end]
-    if buffer.strip():
+        if record_ends_at(end):
+            yield _verified(headers, bytes(buffer[block_start:end]))
+            del buffer[:end]
+        else:
+            yield Record(headers, None, UNREADABLE)
+            del buffer[:block_start]
+            within_damage = True
+    if not within_damage and buffer.strip():
         yield Record({}, None, UNREADABLE)
 
 

@@ -136,6 +136,22 @@ def test_damage_in_a_file_is_reported(content, faults):
     assert [found.fault for found in warc_format.read_records(memoryview(content))] == faults
 
 
+@pytest.mark.parametrize("pack", [bytes, warc_format.gzipped])
+@pytest.mark.parametrize("stated", [2, 30, len(GOOD) + 20, 10**12])
+def test_a_wrong_length_is_reported_and_hides_no_later_record(pack, stated):
+    # The length is falsified on purpose.
+    wrong = record(b"block", Record_ID="wrong").replace(b"Length: 5", b"Length: %d" % stated)
+    found = warc_format.read_records(memoryview(b"".join(map(pack, [wrong, GOOD, GOOD]))))
+    expected = [("wrong", None, "unreadable"), *[("good", b"block", None)] * 2]
+    assert [(one.headers.get("warc-record-id"), one.block, one.fault) for one in found] == expected
+
+
+@pytest.mark.parametrize("ending", [b"", b"\n\n", b"\r\n", b"\r\n" * 3])
+def test_records_with_unusual_endings_are_sound(ending):
+    found = warc_format.read_records(memoryview((GOOD[:-4] + ending) * 2))
+    assert [(one.block, one.fault) for one in found] == [(b"block", None)] * 2
+
+
 @pytest.mark.parametrize("size", [50, 40_000])
 @pytest.mark.parametrize("spoilt", [0, 2, 4])
 @pytest.mark.parametrize("cut", [False, True])
