@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flyby.llm.batches import BEGIN, flat_bytes, limit_batches
@@ -33,12 +33,15 @@ WINDOW_BYTES = 1_200_000
 # Code lengths are whole numbers of this many bits, so that their sums do not depend on how texts are batched.
 UNIT = 2.0**-24
 
+_NODES = pa.schema({"lang": pa.string(), "string": pa.int64(), "count": pa.int64()})
+
 
 @dataclass(frozen=True)
 class ContextTree:
     """One language: what it costs to code each seen string's last byte, and to escape from each seen context."""
 
     strings: np.ndarray
+    counts: np.ndarray
     string_costs: np.ndarray
     contexts: np.ndarray
     escape_costs: np.ndarray
@@ -57,7 +60,7 @@ class ContextTree:
         excluded = np.bincount(context_of[longer], in_shorter_context, len(contexts))
         shorter_weight = weight[contexts.searchsorted(_shorter(contexts[1:]))]
         remaining = np.append(256 - kinds[0], 1 - excluded[1:] / shorter_weight)
-        return cls(strings, _cost(weight[context_of] / counts), contexts, _cost(weight / kinds * remaining))
+        return cls(strings, counts, _cost(weight[context_of] / counts), contexts, _cost(weight / kinds * remaining))
 
     def costs(self, strings: np.ndarray, order: int) -> np.ndarray:
         """The code length of the last byte of each string of ``order + 1`` bytes."""
@@ -101,8 +104,26 @@ class LanguageModel:
             with materialized(sizes, "languages") as languages:
                 share = max_nodes / (max(languages.count(), 1) * (order + 1))
                 sized = lookup_join(counts, languages, ["lang"], "string")
-                nodes = sized.where(F.col("count") * share >= F.col("bytes")).drop("bytes").toArrow().sort_by("string")
-        trees = {}
+                return cls._from_nodes(sized.where(F.col("count") * share >= F.col("bytes")), order)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the frozen counts to a new Parquet folder, so that later corpora need no labels of their own."""
+        batches = [
+            pa.record_batch([pa.repeat(lang, len(tree.strings)), tree.strings, tree.counts], schema=_NODES)
+            for lang, tree in self.trees.items()
+        ]
+        nodes = spark.createDataFrame(pa.Table.from_batches(batches, _NODES))
+        nodes.withColumn("order", F.lit(self.order)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """The model that :meth:`save` wrote. It gives exactly the same code lengths."""
+        nodes = spark.read.parquet(path)
+        return cls._from_nodes(nodes, nodes.agg(F.max("order")).first()[0] or ORDER)
+
+    @classmethod
+    def _from_nodes(cls, pruned: DataFrame, order: int) -> LanguageModel:
+        nodes, trees = pruned.select(*_NODES.names).toArrow().sort_by("string"), {}
         for lang in sorted(nodes["lang"].unique().to_pylist()):
             own = nodes.filter(pc.equal(nodes["lang"], lang))
             trees[lang] = ContextTree.from_counts(own["string"].to_numpy(), own["count"].to_numpy())

@@ -77,6 +77,14 @@ def test_a_pruned_model_is_bounded_and_still_a_distribution(spark, large_plan):
             assert np.exp2(-tree.costs(strings, 6) * language_id.UNIT).sum() == pytest.approx(1, abs=1e-6)
 
 
+@pytest.mark.parametrize("training", [TRAINING, []], ids=["trained", "blank"])
+def test_a_saved_model_judges_exactly_alike(spark, tmp_path, training):
+    fitted = LanguageModel.fit(small_table(spark, training, SCHEMA), order=2)
+    fitted.save(spark, f"{tmp_path}/model")
+    texts = pa.array([*ODD_TEXTS, "abba", "xyz"], pa.binary())
+    assert LanguageModel.load(spark, f"{tmp_path}/model").choose(texts) == fitted.choose(texts)
+
+
 def test_odd_repeated_and_very_long_texts(spark, model):
     texts = [None, "", "12 !? 🙂", "abba", "abba", "xyz " * 1_000_000]
     docs = with_clashing_columns(documents(spark, texts))
