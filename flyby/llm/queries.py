@@ -62,10 +62,11 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packing_layout(_documents(spark, data_dir), tokenizer_dir)
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of these documents with their sequences and offsets, and a checksum in place of their ids."""
+def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
+    """The pieces of these documents with their sequences, offsets and checksums and, on request, their token ids."""
     tokenizer = _tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
-    return packing.pack(materialize(packing.token_pieces(docs, tokenizer, END_OF_DOCUMENT, with_ids=False), "pieces"))
+    pieces = packing.token_pieces(docs, tokenizer, END_OF_DOCUMENT, with_ids=with_ids)
+    return packing.pack(materialize(pieces, "pieces"))
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
