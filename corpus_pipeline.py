@@ -1,18 +1,22 @@
-"""From raw documents to the layout of packed training sequences, in five stages.
+"""From raw documents to packed training sequences, in five stages: ``spark-submit corpus_pipeline.py DATA_DIR FOLDER``.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All but the
 last return the columns that they were given. Every stage accepts nulls in any column, repeated rows, extra columns and
 an empty table; the operators that they call say what each of these gives.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flyby.llm import language_id, line_dedup, pii, simhash
+from flyby.llm import language_id, line_dedup, packing, pii, simhash
 from flyby.llm.columns import bring_back, set_aside
 from flyby.llm.queries import packing_layout
-from flyby.sources.inputs import as_delivered
-from flyby.sources.scratch import materialize
+from flyby.llm.stages import run_stages, stage_report
+from flyby.session import start_session
+from flyby.sources.scratch import scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,11 +56,34 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is written to the shared folder and read again."""
-    docs = as_delivered(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return run_stages(spark, sf_dir, STAGES, scratch_folder(spark, "corpus"))
+
+
+def prepare(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Like :func:`run`, but the results stay in ``folder``, and the last is the sequences' token ids, not their layout.
+
+    A second call goes on where the first stopped. Returns what each stage has left, and where.
+    """
+    stages = [*STAGES[:-1], ("sequences", _token_sequences)]
+    run_stages(spark, data_dir, stages, folder)
+    return stage_report(spark, [name for name, _ in stages], folder)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("folder", help="where each stage's result is kept; name it again to resume a stopped run")
+    options = parser.parse_args(arguments)
+    prepare(start_session(), options.data_dir, options.folder).show(truncate=False)
+
+
+def _token_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return packing.sequences(packing_layout(docs, with_ids=True))
 
 
 def _with_new_text(work: DataFrame) -> DataFrame:
     return bring_back(work, {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")})
+
+
+if __name__ == "__main__":
+    main()
