@@ -1,8 +1,12 @@
 """The texts and the personal data here are made up for the tests."""
 
 import random
+from itertools import pairwise
+
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from flyby.llm.queries import PACKING_TOKENIZER
 from flyby.operators.frames import small_table
 from flyby.sources.scratch import materialize
 from tests.compare import rows_of
@@ -35,6 +39,19 @@ def test_each_stage_does_its_part_and_keeps_the_columns(spark, large_plan):
     assert rows_of(pieces.where("piece = 0"), "doc_id") == rows_of(docs, "doc_id")
 
 
+def test_the_prepared_sequences_decode_to_the_texts_that_stay(spark, tmp_path, tokenizer_dir):
+    clean = [prose(random.Random(seed), 90) for seed in range(12)]
+    rows = [(at, text, "one", "site", None) for at, text in enumerate([*clean, clean[0], "123", None])]
+    small_table(spark, [(*row, None) for row in rows], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    report = corpus_pipeline.prepare(spark, str(tmp_path), f"{tmp_path}/prepared").collect()
+    assert [stage.rows for stage in report[:-1]] == [13, 13, 12, 12]
+
+    sequences = spark.read.parquet(report[-1].path).collect()
+    pieces = [row.ids[start : end - 1] for row in sequences for start, end in pairwise([*row.offsets, len(row.ids)])]
+    assert sorted(Tokenizer.from_file(f"{tokenizer_dir}/{PACKING_TOKENIZER}").decode_batch(pieces)) == sorted(clean)
+    assert len(sequences) < len(clean) and all(len(row.ids) <= 1024 for row in sequences)
+
+
 def test_a_run_on_an_empty_table(spark, tmp_path):
     small_table(spark, [], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
