@@ -7,7 +7,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
 
 PORTION_BYTES = 2 * 2**20
 MEMO_BYTES = 8 * 2**20
@@ -16,20 +15,9 @@ MEMO_BYTES = 8 * 2**20
 BEGIN = b"\xff"
 IDS = pa.list_(pa.int32())
 
-_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _WHITE_SPACE = re.compile(rb"\s")
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Have Spark send texts to Python a portion at a time, unless the session names a limit of its own.
-
-    Spark's default batch is thirty times as large, and is held several times over outside the heap. The limit changes
-    no result. It has to stay set, because a plan reads it only when it runs.
-    """
-    if spark.conf.get(_BATCH_LIMIT, None) is None:
-        spark.conf.set(_BATCH_LIMIT, PORTION_BYTES)
-
-
 def flat_bytes(texts: pa.Array, prefix: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
     """Binary texts end to end, each after ``prefix``, and the offsets that bound them. Null counts as empty."""
     joined = pc.binary_join_element_wise(prefix, texts.cast(pa.binary()).fill_null(b""), b"")

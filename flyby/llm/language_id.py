@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flyby.llm.batches import BEGIN, flat_bytes, limit_batches
+from flyby.functions.arrow import limit_batches
+from flyby.llm.batches import BEGIN, flat_bytes
 from flyby.llm.columns import utf8_bytes
 from flyby.llm.groups import lookup_join
 from flyby.sources.scratch import materialized

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from flyby.llm.batches import limit_batches, word_runs
+from flyby.functions.arrow import limit_batches
+from flyby.llm.batches import word_runs
 from flyby.llm.columns import utf8_bytes
 from flyby.llm.license_templates import TEMPLATES, Template
 

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from flyby.llm.batches import WordMemo, flat_bytes, limit_batches, portions
+from flyby.functions.arrow import limit_batches
+from flyby.llm.batches import WordMemo, flat_bytes, portions
 from flyby.llm.columns import bring_back, set_aside, utf8_bytes
 from flyby.llm.packing_plan import GROUPS, Bins, plan_bins
 from flyby.operators.numbering import number_rows

@@ -11,7 +11,8 @@ import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from flyby.llm.batches import BEGIN, WordMemo, flat_bytes, limit_batches, portions
+from flyby.functions.arrow import limit_batches
+from flyby.llm.batches import BEGIN, WordMemo, flat_bytes, portions
 from flyby.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, USER_DEFINED, PieceModel
 from flyby.llm.piece_transducer import Transducer
 

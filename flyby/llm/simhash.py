@@ -21,8 +21,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flyby.functions.arrow import limit_batches
 from flyby.functions.literals import array_of
-from flyby.llm.batches import limit_batches, word_runs
+from flyby.llm.batches import word_runs
 from flyby.llm.columns import bring_back, set_aside, utf8_bytes
 from flyby.llm.components import LINK_SCHEMA, Links, star_batches, with_components
 from flyby.llm.groups import lookup_join

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from flyby.functions.arrow import limit_batches
 from flyby.llm import warc_format
-from flyby.llm.batches import PORTION_BYTES, limit_batches, portions
+from flyby.llm.batches import PORTION_BYTES, portions
 from flyby.llm.columns import utf8_bytes
 from flyby.llm.groups import lookup_join
 from flyby.sources.files import list_names, move

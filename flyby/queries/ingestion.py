@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flyby.functions.arrow import limit_batches
 from flyby.functions.redaction import scrub
 from flyby.operators.frames import filter_in_place
 from flyby.plans import ingest
@@ -42,6 +43,7 @@ def refetch_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redact_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payload, error bodies included, without link blocks or API keys, and how many of each it had."""
+    limit_batches(spark)
     scrubbed = inputs.feed_responses(spark, data_dir).withColumn("scrubbed", scrub(F.col("payload")))
     return scrubbed.select("response_id", "scrubbed.*")
 

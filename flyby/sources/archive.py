@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flyby.functions.arrow import as_texts, limit_batches, utf8_views
 from flyby.operators.frames import small_table
 from flyby.sources.payloads import FEED, STRICT_JSON
 
@@ -15,17 +16,26 @@ _ROW_BITS = 33
 def write_archive(responses: DataFrame, path: str) -> None:
     """Write the ``payload`` column, which must hold JSON objects, to a new archive.
 
-    Each Arrow batch becomes one file. That needs no shuffle, and Spark's limits on a batch (64 MB by default) bound
-    the files, which a reader must parse whole.
+    Each Arrow batch becomes one file. That needs no shuffle, and the limit on a batch (2 MB and one payload, unless the
+    session has its own) bounds both a task's memory and the files, which a reader must parse whole.
     """
 
     def to_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"value": ["[\n" + ",\n".join(batch["payload"].to_pylist()) + "\n]"]})
+        return map(_as_json_array, batches)
 
+    limit_batches(responses.sparkSession)
     responses.select("payload").mapInArrow(to_arrays, "value string").write.option("maxRecordsPerFile", 1).text(path)
 
 
+def _as_json_array(batch: pa.RecordBatch) -> pa.RecordBatch:
+    array = bytearray(b"[")
+    for number, payload in enumerate(utf8_views(batch["payload"])):
+        array += b",\n" if number else b"\n"
+        array += payload
+    array += b"\n]"
+    return pa.record_batch({"value": as_texts(array, [0, len(array)])})
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """One row per archived payload, parsed into the column ``feed``. A damaged file fails the job."""
     # Without a stated encoding, Spark goes back to the file for every bare number that it reads as text.
