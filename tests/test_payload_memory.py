@@ -48,3 +48,10 @@ def refuse_large_batches(monkeypatch):
 def test_a_run_lands_payloads_in_portions(spark, bulky_dir, tmp_path):
     workflow = Workflow(spark, f"{tmp_path}/run", source=LoggedFeed(inputs.feed_responses(spark, bulky_dir)))
     assert workflow.run(["ingest"])["ingest"]["chunks"] == FEEDS
+
+
+def test_an_archive_is_framed_in_portions(spark, bulky_dir, tmp_path):
+    write_archive(inputs.feed_responses(spark, bulky_dir), f"{tmp_path}/archive")
+    files = list(tmp_path.glob("archive/part-*"))
+    assert max(file.stat().st_size for file in files) < PORTION_BYTES
+    assert sum(len(json.loads(file.read_text())) for file in files) == 2 * FEEDS
