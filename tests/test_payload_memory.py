@@ -55,3 +55,8 @@ def test_an_archive_is_framed_in_portions(spark, bulky_dir, tmp_path):
     files = list(tmp_path.glob("archive/part-*"))
     assert max(file.stat().st_size for file in files) < PORTION_BYTES
     assert sum(len(json.loads(file.read_text())) for file in files) == 2 * FEEDS
+
+
+def test_a_forced_fetch_replaces_payloads_in_portions(spark, bulky_dir):
+    found = rows_of(ingestion.refetch_feed(spark, bulky_dir), "previous_response_id", "response_id", "objects")
+    assert found == [(n, n + FEEDS, 1) for n in range(FEEDS)]
