@@ -60,3 +60,10 @@ def test_an_archive_is_framed_in_portions(spark, bulky_dir, tmp_path):
 def test_a_forced_fetch_replaces_payloads_in_portions(spark, bulky_dir):
     found = rows_of(ingestion.refetch_feed(spark, bulky_dir), "previous_response_id", "response_id", "objects")
     assert found == [(n, n + FEEDS, 1) for n in range(FEEDS)]
+
+
+def test_a_resumed_run_lands_the_missing_payloads_in_portions(spark, bulky_dir, tmp_path):
+    responses, folder = inputs.feed_responses(spark, bulky_dir), f"{tmp_path}/run"
+    Workflow(spark, folder, source=LoggedFeed(responses.where("feed_id = 0"))).run(["ingest"])
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert Workflow(spark, folder, source=LoggedFeed(responses)).resume(["ingest"])["ingest"]["chunks"] == FEEDS
