@@ -67,3 +67,8 @@ def test_a_resumed_run_lands_the_missing_payloads_in_portions(spark, bulky_dir,
     Workflow(spark, folder, source=LoggedFeed(responses.where("feed_id = 0"))).run(["ingest"])
     spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
     assert Workflow(spark, folder, source=LoggedFeed(responses)).resume(["ingest"])["ingest"]["chunks"] == FEEDS
+
+
+def test_a_log_is_scrubbed_in_portions(spark, bulky_dir):
+    whole = ingestion.redact_payloads(spark, bulky_dir).select("is_json", F.length("clean_payload") > PAYLOAD_BYTES)
+    assert rows_of(whole) == [(True, True)] * 2 * FEEDS
